@@ -14,7 +14,7 @@ from standpipe.functions.text import null_if_token
 RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 CELL_PATTERN = r'\G,((?:[^",]++|"[^"]*+"?)*+)'
 QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"?'
-BYTE_ORDER_MARK_PATTERN = r"\A﻿"
+BYTE_ORDER_MARK_PATTERN = r"\A\uFEFF"
 
 
 def records_of(content: Column) -> Column:
