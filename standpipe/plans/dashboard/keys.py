@@ -9,7 +9,7 @@ from standpipe import filesystem
 from standpipe.operators.dimensions import key_dimensions, listed_dimension, period_dimension
 from standpipe.operators.joins import join_on
 from standpipe.operators.reshape import stack
-from standpipe.plans.measures import current_values
+from standpipe.plans.measures import current_facts
 from standpipe.sinks.csv_report import Report
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_facts
@@ -47,7 +47,7 @@ def dashboard_key_tables(facts: DataFrame) -> DataFrame:
 
 def dashboard_star_schema(facts: DataFrame, key_tables: DataFrame) -> DataFrame:
     """The current facts with numbers in place of labels. A label without a number gives null."""
-    keyed = current_values(facts, "fact_id", "unit")
+    keyed = current_facts(facts, "unit")
     for dimension, column in OBSERVED_DIMENSIONS.items():
         numbers = key_tables.where(F.col("dimension") == dimension).select(
             F.col("label").alias(column), F.col("number").alias(f"{dimension}_key")

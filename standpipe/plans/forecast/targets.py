@@ -10,7 +10,7 @@ from standpipe.operators.grouping import last_per_key
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.reshape import scaffold
 from standpipe.operators.series import first_crossing, spells_above
-from standpipe.plans.measures import coverage, coverage_with_population
+from standpipe.plans.measures import RECENCY, coverage, coverage_with_population, valued
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import (
     ACCESS_INDICATORS,
@@ -84,17 +84,15 @@ def required_pace(facts: DataFrame) -> DataFrame:
 def full_access_year_as_of(facts: DataFrame) -> DataFrame:
     """The baseline's full-access year as it was known at the end of each month of loading."""
     month = utc_month(F.col("loaded_at"))
-    recency = ["exported_at", "fact_id"]
-    shares = facts.where(
+    shares = valued(facts).where(
         is_baseline()
         & F.col("indicator").isin(*ACCESS_INDICATORS)
         & F.col("status").isin(*COVERED_STATUSES)
-        & F.col("value").isNotNull()
-    ).select(*COUNTRY_INDICATOR, "year", "status", month.alias("load_month"), *recency, "value")
+    ).select(*COUNTRY_INDICATOR, "year", "status", month.alias("load_month"), *RECENCY, "value")
 
     # After this, a country and indicator has a bounded number of rows, so one more shuffle can
     # serve all the steps that follow.
-    loads = last_per_key(shares, [*COUNTRY_INDICATOR, "year", "status", "load_month"], recency)
+    loads = last_per_key(shares, [*COUNTRY_INDICATOR, "year", "status", "load_month"], RECENCY)
     loads = loads.repartition(*COUNTRY_INDICATOR)
 
     view = ["as_of_month", *COUNTRY_INDICATOR]
@@ -104,7 +102,7 @@ def full_access_year_as_of(facts: DataFrame) -> DataFrame:
         scaffold(loads, facts.select(month.alias("as_of_month")))
         .where(F.col("load_month") <= F.col("as_of_month"))
         .groupBy(*view, "year", "status")
-        .agg(F.max_by("value", F.struct(*recency)).alias("value"))
+        .agg(F.max_by("value", F.struct(*RECENCY)).alias("value"))
         .groupBy(*view, "year")
         .agg(F.sum("value").alias("coverage"))
         .groupBy(*view)

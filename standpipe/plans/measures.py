@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from standpipe import vocabulary
 from standpipe.functions.arithmetic import row_sum
 from standpipe.functions.classify import is_baseline
+from standpipe.operators.grouping import last_per_key
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.reshape import stack
 from standpipe.vocabulary import (
@@ -25,6 +26,9 @@ from standpipe.vocabulary import (
     VARIANT,
 )
 
+# Of two facts for one series and year, the one that is greater in these columns is newer.
+RECENCY = ("exported_at", "fact_id")
+
 # The columns that `yearly_profile` offers: the indicator of each, and the statuses it adds up.
 PROFILE_COLUMNS = {
     "water": (vocabulary.WATER_ACCESS, COVERED_STATUSES),
@@ -38,10 +42,25 @@ COVERAGE_COLUMNS = ("water", "sanitation")
 RATE_COLUMNS = ("poverty", "malnutrition", "stunting")
 
 
-def current_values(facts: DataFrame, *also: str) -> DataFrame:
-    """One row per series and year with its current ``value``, and ``also`` from the same fact."""
-    picked = [F.max_by(column, "_recency").alias(column) for column in ("value", *also)]
-    return _with_recency(facts).groupBy(*SERIES_YEAR).agg(*picked)
+def valued(facts: DataFrame) -> DataFrame:
+    """The facts that have a value."""
+    return facts.where(F.col("value").isNotNull())
+
+
+def current_facts(facts: DataFrame, *also: str) -> DataFrame:
+    """The current fact of each series and year: its ``RECENCY``, ``value`` and ``also``."""
+    needed = valued(facts).select(*SERIES_YEAR, *RECENCY, "value", *also)
+    return last_per_key(needed, SERIES_YEAR, RECENCY)
+
+
+def current_values(facts: DataFrame) -> DataFrame:
+    """One row per series and year with just its current ``value``."""
+    # One decimal that sorts like RECENCY. With a struct in its place, Spark would have to sort the
+    # facts instead of aggregating them in a hash table.
+    export_time = F.unix_micros("exported_at").cast("decimal(18, 0)")
+    recency = export_time * F.expr(f"{2**64}BD") + F.col("fact_id")
+    dated = valued(facts).withColumn("recency", recency)
+    return dated.groupBy(*SERIES_YEAR).agg(F.max_by("value", "recency").alias("value"))
 
 
 def current_columns(
@@ -52,11 +71,9 @@ def current_columns(
     Each column takes the facts that satisfy its condition, which together with ``keys`` must
     single out one series and year.
     """
-    picked = [
-        F.max_by("value", F.when(condition, F.col("_recency"))).alias(name)
-        for name, condition in columns.items()
-    ]
-    return _with_recency(facts.where(reduce(or_, columns.values()))).groupBy(*keys).agg(*picked)
+    dated = F.struct(*RECENCY, "value")
+    picked = [F.max(F.when(test, dated))["value"].alias(name) for name, test in columns.items()]
+    return valued(facts).where(reduce(or_, columns.values())).groupBy(*keys).agg(*picked)
 
 
 def access_shares(facts: DataFrame, statuses: Mapping[str, str]) -> DataFrame:
@@ -121,11 +138,3 @@ def against_baseline(
 def change_from_baseline(column: str) -> Column:
     """A column minus its baseline, on the rows of ``against_baseline``."""
     return F.col(column) - F.col(f"baseline_{column}")
-
-
-def _with_recency(facts: DataFrame) -> DataFrame:
-    # One decimal that sorts like (exported_at, fact_id). With a struct in its place, Spark would
-    # have to sort the facts instead of aggregating them in a hash table.
-    export_time = F.unix_micros("exported_at").cast("decimal(18, 0)")
-    recency = export_time * F.expr(f"{2**64}BD") + F.col("fact_id")
-    return facts.where(F.col("value").isNotNull()).withColumn("_recency", recency)

@@ -8,7 +8,7 @@ from standpipe.functions.classify import is_baseline
 from standpipe.functions.text import strip_semicolons
 from standpipe.operators.reshape import scaffold
 from standpipe.operators.series import by_year, point
-from standpipe.plans.measures import against_baseline, current_values
+from standpipe.plans.measures import against_baseline, current_facts, current_values, valued
 from standpipe.sources.lookups import Lookups, labels_in_force, read_lookup_tables
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import (
@@ -57,10 +57,9 @@ def panel_completeness(
     countries = labels_in_force(lookups.country).select(display_name).distinct()
     indicators = labels_in_force(lookups.indicator).select(F.col("label").alias("indicator"))
 
-    valued = facts.where(F.col("value").isNotNull())
     years = F.collect_set("year").alias("years")
-    baseline = valued.where(is_baseline()).groupBy(*keys).agg(years)
-    series = valued.groupBy(*SERIES).agg(years)
+    baseline = valued(facts).where(is_baseline()).groupBy(*keys).agg(years)
+    series = valued(facts).groupBy(*SERIES).agg(years)
     orphans = F.size(F.array_except("years", F.coalesce("baseline_years", F.array())))
     scenarios = (
         against_baseline(series, [*keys, "status"], "years", how="left")
@@ -108,7 +107,7 @@ def zero_fill_suspects(facts: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     same_sign = F.signum(before["value"]) * F.signum(after["value"]) > 0
     return (
-        current_values(facts, "fact_id")
+        current_facts(facts)
         .withColumns(
             {
                 "before": F.lag(point("value")).over(window),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.plans.dashboard.fact_table import SOURCE_ORDER, labelled_series, yearly_facts
+from standpipe.plans.measures import valued
 from standpipe.settings import FAITHFUL
 from standpipe.sinks.publish import current_edition, publish_table
 from standpipe.sources.lookups import Lookups, read_lookup_tables
@@ -30,7 +31,7 @@ def export_fact_merge(stored: DataFrame, files: DataFrame, lookups: Lookups) ->
 
     def side(rows: DataFrame, name: str, dated_by: str, *ties: str) -> DataFrame:
         entry = F.struct(F.col(dated_by).alias("as_of"), *ties, "value")
-        return rows.where(F.col("value").isNotNull()).select(*SERIES_YEAR, entry.alias(name))
+        return valued(rows).select(*SERIES_YEAR, entry.alias(name))
 
     both = side(stored, "old", "exported_at", "fact_id").unionByName(
         side(exported, "new", "arrived_at", *SOURCE_ORDER), allowMissingColumns=True

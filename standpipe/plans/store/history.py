@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.operators.ordering import WindowOrder, in_group_order
+from standpipe.plans.measures import valued
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import SERIES_YEAR
@@ -18,7 +19,7 @@ def fact_revision_history(facts: DataFrame) -> DataFrame:
     An export that repeats the value in force starts no version.
     """
     exports = (
-        facts.where(F.col("value").isNotNull())
+        valued(facts)
         .groupBy(*SERIES_YEAR, "exported_at")
         .agg(F.max_by("value", "fact_id").alias("value"))
     )

@@ -10,6 +10,7 @@ from standpipe import filesystem
 from standpipe.functions.dates import utc_month
 from standpipe.operators.grouping import last_per_key
 from standpipe.operators.reshape import collect_bounded
+from standpipe.plans.measures import RECENCY, valued
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
@@ -28,8 +29,7 @@ def newest_facts_table(spark: SparkSession, output_dir: str) -> MergeTable:
     """The table in which a key's latest export wins, whatever the order of loading."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        recency = ["exported_at", "fact_id"]
-        return last_per_key(rows, SERIES_YEAR, recency, first_loaded_at=F.min("first_loaded_at"))
+        return last_per_key(rows, SERIES_YEAR, RECENCY, first_loaded_at=F.min("first_loaded_at"))
 
     return MergeTable(spark, filesystem.join(output_dir, NEWEST_FACTS), SCHEMA, newest)
 
@@ -40,7 +40,7 @@ def upsert_by_month(facts: DataFrame, table: MergeTable) -> None:
     A batch is named after its month and a checksum of its facts. A rerun thus skips the months
     that are done and repeats only one that has grown since, which is harmless.
     """
-    accepted = facts.where(F.col("value").isNotNull())
+    accepted = valued(facts)
     checksums = accepted.groupBy(utc_month(F.col("loaded_at"))).agg(
         F.hex(F.bit_xor(F.xxhash64("fact_id")))
     )

@@ -125,13 +125,13 @@ def start_workbook_ingest(
 ) -> StreamingQuery:
     """Merge each batch of workbooks into the newest coverage, and set rejected ones aside."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
         rows = workbooks.survey_sheets(spread(batch, "file_name"))
         headers = materialize(workbooks.sheet_headers(rows))
         readings = workbooks.accepted_readings(rows, headers).dropna(subset=["country", "year"])
         rejected_sheets_table(spark, output_dir).merge(batch_id, workbooks.rejections(headers))
-        newest_coverage_table(spark, output_dir).merge(batch_id, readings)
+        return newest_coverage_table(spark, output_dir).merge(batch_id, readings)
 
     return for_each_batch(files, output_dir, NEWEST_COVERAGE, interval, merge)
 

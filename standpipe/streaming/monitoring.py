@@ -50,8 +50,8 @@ def start_load_monitor(
 ) -> StreamingQuery:
     """Count facts in the stream's state, and store the days that each batch changes."""
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        daily_loads_table(changed.sparkSession, output_dir).merge(batch_id, changed)
+    def merge(changed: DataFrame, batch_id: int) -> bool:
+        return daily_loads_table(changed.sparkSession, output_dir).merge(batch_id, changed)
 
     return for_each_batch(daily_loads(facts), output_dir, DAILY_LOADS, interval, merge)
 
@@ -110,8 +110,9 @@ def start_export_sessions(
 ) -> StreamingQuery:
     """Merge each batch into the stored sessions; a late fact may join two into one."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        export_sessions_table(batch.sparkSession, output_dir).merge(batch_id, export_bursts(batch))
+    def merge(batch: DataFrame, batch_id: int) -> bool:
+        sessions = export_sessions_table(batch.sparkSession, output_dir)
+        return sessions.merge(batch_id, export_bursts(batch))
 
     needed = facts.select("country", "scenario", "sector", "access_level", "exported_at")
     return for_each_batch(needed, output_dir, EXPORT_SESSIONS, interval, merge)

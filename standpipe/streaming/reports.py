@@ -10,7 +10,7 @@ from standpipe.operators.joins import attach_baseline
 from standpipe.operators.reshape import replicate
 from standpipe.operators.series import first_crossing
 from standpipe.plans.dashboard.differences import compared_facts
-from standpipe.plans.measures import coverage
+from standpipe.plans.measures import coverage, valued
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.runner import append_to_table, for_each_batch, read_appended
@@ -53,9 +53,9 @@ def start_full_access_year(
 ) -> StreamingQuery:
     """Track current coverage in the stream's state, and merge the years that each batch changes."""
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
+    def merge(changed: DataFrame, batch_id: int) -> bool:
         rows = _full_access_rows(changed.withColumn("batch", F.lit(batch_id).cast("bigint")))
-        full_access_table(changed.sparkSession, output_dir).merge(batch_id, rows)
+        return full_access_table(changed.sparkSession, output_dir).merge(batch_id, rows)
 
     return for_each_batch(coverage(facts), output_dir, FULL_ACCESS_YEARS, interval, merge)
 
@@ -66,8 +66,7 @@ def baseline_differences(facts: DataFrame) -> DataFrame:
     Adaptive execution can't split a hot key in a streaming join, so the key is salted: a scenario
     fact goes to one of ``SALTS`` tasks and a baseline fact to all of them.
     """
-    valued = facts.where(F.col("value").isNotNull()).select("fact_id", *SERIES_YEAR, "value")
-    scenarios, baseline = compared_facts(valued)
+    scenarios, baseline = compared_facts(valued(facts).select("fact_id", *SERIES_YEAR, "value"))
     pairs = attach_baseline(
         scenarios.withColumn("salt", F.pmod(F.hash("fact_id"), F.lit(SALTS))),
         replicate(baseline, "salt", range(SALTS)),

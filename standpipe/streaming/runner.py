@@ -35,9 +35,18 @@ def for_each_batch(
     output_dir: str,
     name: str,
     interval: str | None,
-    handle: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, int], bool],
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``handle``, which may get a batch twice."""
+    """Hand each batch's new or changed rows to ``store``, with the batch's number.
+
+    After a stop, ``store`` may get a batch again. It then returns False instead of storing it.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not store(batch, batch_id):
+            # The stream's state only moves on when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return _start(rows.sparkSession, writer, output_dir, name, interval)
 

@@ -59,10 +59,9 @@ def test_a_ranking_is_cut_before_its_shuffle(facts):
     assert re.search("WindowGroupLimit.*Partial", plan_of(top_countries_by_gain(facts)))
 
 
-def test_a_hot_country_is_split_in_the_join_with_its_baseline(spark, configure):
+def test_a_hot_country_is_split_in_the_join_with_its_baseline(spark, as_if_large, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
