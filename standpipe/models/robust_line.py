@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators.joins import join_on
-from standpipe.workspace import materialize
+from standpipe.workspace import materialize, stash
 
 # Cells per factor of e, pass by pass.
 RESOLUTIONS = (8, 8, 16, 16, 32, 32, 64, 64, 128, 128)
@@ -46,13 +46,13 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
         F.lit(None).cast("double").alias("mean_abs_error"),
     )
     is_open = F.col("slope").isNotNull() & F.col("mean_abs_error").isNull()
-    lines = materialize(lines)
+    lines = stash(lines)
     for resolution in RESOLUTIONS:
         cells = _pooled(join_on(examples, lines.where(is_open), keys), keys, resolution)
         improved = cells.groupBy(*keys).applyInPandas(
             lambda group: _accept_or_improve(group, keys, slack), lines.schema
         )
-        lines = materialize(lines.where(~is_open).unionByName(improved))
+        lines = stash(lines.where(~is_open).unionByName(improved))
         if lines.where(is_open).isEmpty():
             return lines.drop("centre")
     raise RuntimeError(f"a line was not within {slack:.1%} of the best after all passes")

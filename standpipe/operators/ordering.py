@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from standpipe.operators.joins import join_on, with_group_totals
-from standpipe.workspace import materialize
+from standpipe.workspace import materialize, stash
 
 GROUP_LIMIT_SETTING = "spark.standpipe.maxWindowRows"
 DEFAULT_GROUP_LIMIT = 200_000
@@ -162,7 +162,7 @@ def in_group_order(
     if oversized.isEmpty():
         return compute(rows, WindowOrder(keys, order))
 
-    oversized = materialize(oversized)
+    oversized = stash(oversized)
     small, large = (
         join_on(rows.select("*", group), oversized, ["_group"], how).drop("_group")
         for how in ("left_anti", "left_semi")

@@ -23,7 +23,7 @@ from standpipe.sinks.publish import new_edition, publish_table
 from standpipe.sources.exports import EXPORT_PATTERN, unusable_parts
 from standpipe.sources.folders import read_folder, unread_files
 from standpipe.sources.lookups import Lookups, read_lookup_folder
-from standpipe.workspace import materialize, side_by_side
+from standpipe.workspace import materialize, side_by_side, stash
 
 DASHBOARD = "dashboard"
 TYPED_FACTS = "typed_facts"
@@ -111,7 +111,7 @@ def _load_facts(
         facts, superseded = fact_table(files, lookups, settings)
         if superseded is not None:
             publish_table(superseded, output_dir, SUPERSEDED_ROWS)
-        return materialize(facts)
+        return stash(facts)
 
     def set_aside() -> None:
         unread = unread_files(spark, export_dir, EXPORT_PATTERN)

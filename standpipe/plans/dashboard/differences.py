@@ -7,6 +7,7 @@ from standpipe.functions.arithmetic import percent_change, round_exact
 from standpipe.functions.classify import horizon_of
 from standpipe.operators.joins import attach_baseline, join_on
 from standpipe.operators.reshape import stack
+from standpipe.plans.measures import facts_to_report
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.tables import read_facts
@@ -73,6 +74,7 @@ def run_scenario_difference_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = FAITHFUL
 ) -> DataFrame:
     """Publish the fact store's differences from the baseline as a CSV report and return them."""
-    rows = materialize(scenario_difference_report(read_facts(spark, data_dir), settings))
+    facts = facts_to_report(read_facts(spark, data_dir), settings)
+    rows = materialize(scenario_difference_report(facts, settings))
     DIFFERENCE_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows

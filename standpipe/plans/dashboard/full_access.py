@@ -10,6 +10,7 @@ from standpipe.operators.grouping import pivot_sum
 from standpipe.operators.joins import join_on, recode
 from standpipe.operators.reshape import replicate
 from standpipe.operators.series import first_crossing
+from standpipe.plans.measures import facts_to_report
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.lookups import labels_in_force, read_lookup_table
@@ -71,6 +72,7 @@ def run_full_access_year_report(
 ) -> DataFrame:
     """Publish the full-access years of the fact store as a CSV report and return its rows."""
     countries = read_lookup_table(spark, data_dir, "country")
-    rows = materialize(full_access_year_report(read_facts(spark, data_dir), countries, settings))
+    facts = facts_to_report(read_facts(spark, data_dir), settings)
+    rows = materialize(full_access_year_report(facts, countries, settings))
     FULL_ACCESS_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows

@@ -14,7 +14,7 @@ from standpipe.sinks.csv_report import Report
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import DASHBOARD_YEARS
-from standpipe.workspace import materialize, output_folder, side_by_side
+from standpipe.workspace import materialize, output_folder, side_by_side, stash
 
 KEY_TABLES = "key_tables"
 STAR_SCHEMA = "star_schema"
@@ -106,7 +106,7 @@ def run_dashboard_star_schema(
     """
     output_dir = output_folder(spark, output_dir)
     facts = read_facts(spark, data_dir)
-    key_tables = materialize(dashboard_key_tables(facts))
+    key_tables = stash(dashboard_key_tables(facts))
     keyed = dashboard_star_schema(facts, key_tables)
 
     def stored_facts(folder: str) -> DataFrame:

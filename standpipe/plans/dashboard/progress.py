@@ -8,6 +8,7 @@ from standpipe.functions.classify import horizon_of, sector_of
 from standpipe.operators.grouping import first_per_key, pivot_sum
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.series import mean_step
+from standpipe.plans.measures import facts_to_report
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.tables import read_facts
@@ -111,7 +112,8 @@ def run_progress_rate_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = FAITHFUL
 ) -> DataFrame:
     """Publish the fact store's progress rates over the chosen years and return them."""
-    rows = materialize(progress_rate_report(read_facts(spark, data_dir), settings))
+    facts = facts_to_report(read_facts(spark, data_dir), settings)
+    rows = materialize(progress_rate_report(facts, settings))
     rate_report_layout(settings).publish(rows, output_folder(spark, output_dir))
     return rows
 
@@ -120,8 +122,8 @@ def run_progress_factor_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = FAITHFUL
 ) -> DataFrame:
     """Publish the fact store's progress factors as a CSV report and return them."""
-    rates = progress_rate_report(read_facts(spark, data_dir), settings)
-    rows = materialize(progress_factor_report(rates))
+    facts = facts_to_report(read_facts(spark, data_dir), settings)
+    rows = materialize(progress_factor_report(progress_rate_report(facts, settings)))
     FACTOR_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows
 

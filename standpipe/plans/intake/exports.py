@@ -7,12 +7,12 @@ from standpipe.functions.text import first_subscript, forecast_value, strip_subs
 from standpipe.operators.joins import with_group_totals
 from standpipe.sinks.publish import publish_table
 from standpipe.sources import exports
-from standpipe.sources.tables import read_archive, read_table
+from standpipe.sources.tables import read_table
 from standpipe.workspace import materialize, output_folder
 
 STAGING_TABLE = "export_staging"
 QUARANTINE = "quarantined_exports"
-FAULTS = ("bad_columns", "bad_records", "ragged_records", "repeated_years")
+LAYOUT_FAULTS = ("bad_columns", "bad_records", "ragged_records")
 
 
 def export_series_catalog(files: DataFrame) -> DataFrame:
@@ -54,26 +54,22 @@ def export_unpivot(files: DataFrame) -> DataFrame:
 def export_file_validation(files: DataFrame) -> DataFrame:
     """Each file's layout, faults and ``verdict``: ignored, unusable, flawed or ok.
 
-    ``copy_of`` names the first file with the same content. Files are compared by digest, so their
-    content is never shuffled.
+    ``copy_of`` names the first file with the same content, going by their SHA-256 digests.
     """
-    grid, axis = F.col("grid"), F.col("time_axis")
-    ragged = F.filter(grid, lambda cells: F.size(cells) != F.size(grid[0]))
-    layouts = exports.with_layout(files).select(
+    digested = files.select("file_name", "content", F.sha2("content", 256).alias("digest"))
+    layouts = exports.file_layouts(digested).select(
         "file_name",
-        F.size(grid).alias("records"),
-        F.size(exports.data_columns()).alias("data_columns"),
-        F.size(axis).alias("year_records"),
-        F.size(exports.bad_columns()).alias("bad_columns"),
-        F.size(exports.bad_records()).alias("bad_records"),
-        F.size(ragged).alias("ragged_records"),
-        (F.size(axis) - F.size(F.array_distinct(axis["year"]))).alias("repeated_years"),
-        F.sha2("content", 256).alias("digest"),
+        "records",
+        "data_columns",
+        F.size("years").alias("year_records"),
+        *[F.size(fault).alias(fault) for fault in LAYOUT_FAULTS],
+        (F.size("years") - F.size(F.array_distinct("years"))).alias("repeated_years"),
+        "digest",
     )
     verdict = (
         F.when(~exports.is_export(), "ignored")
         .when(F.least("data_columns", "year_records") == 0, "unusable")
-        .when(F.greatest(*FAULTS) > 0, "flawed")
+        .when(F.greatest(*LAYOUT_FAULTS, "repeated_years") > 0, "flawed")
         .otherwise("ok")
     )
     return (
@@ -85,14 +81,14 @@ def export_file_validation(files: DataFrame) -> DataFrame:
 
 def run_export_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the series in the archived exports."""
-    return export_series_catalog(read_archive(spark, data_dir, "export_files"))
+    return export_series_catalog(read_table(spark, data_dir, "export_files"))
 
 
 def run_export_unpivot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the archived exports as a long, typed staging table and return it."""
-    points = export_unpivot(read_archive(spark, data_dir, "export_files"))
+    points = export_unpivot(read_table(spark, data_dir, "export_files"))
     return publish_table(points, output_folder(spark, output_dir), STAGING_TABLE)
 
 
@@ -100,8 +96,8 @@ def run_export_file_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the archived exports and copy the unusable and flawed ones into a quarantine table."""
-    verdicts = export_file_validation(read_archive(spark, data_dir, "export_files"))
+    files = read_table(spark, data_dir, "export_files")
+    verdicts = export_file_validation(files)
     failed = verdicts.where(F.col("verdict").isin("unusable", "flawed"))
-    quarantined = failed.join(read_table(spark, data_dir, "export_files"), "file_name")
-    publish_table(quarantined, output_folder(spark, output_dir), QUARANTINE)
+    publish_table(failed.join(files, "file_name"), output_folder(spark, output_dir), QUARANTINE)
     return verdicts

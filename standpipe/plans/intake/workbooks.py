@@ -12,7 +12,7 @@ from standpipe.functions.text import bound_marker, clean_survey_cell, survey_rea
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.folders import read_folder, unread_files
-from standpipe.sources.tables import read_archive, read_table
+from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import (
     SHEET,
     TOTAL_COLUMNS,
@@ -109,15 +109,15 @@ def run_workbook_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the archived workbooks and copy the rejected ones, with reasons, into a quarantine."""
-    rows = survey_sheets(read_archive(spark, data_dir, "survey_workbooks"))
+    files = read_table(spark, data_dir, "survey_workbooks")
+    rows = survey_sheets(files)
     headers = materialize(sheet_headers(rows))
     reasons = F.sort_array(F.collect_list(F.struct("sheet", "problem", "detail")))
     rejected = rejections(headers).groupBy("file_name").agg(reasons.alias("reasons"))
-    quarantined = rejected.join(read_table(spark, data_dir, "survey_workbooks"), "file_name")
-    publish_table(quarantined, output_folder(spark, output_dir), QUARANTINE)
+    publish_table(rejected.join(files, "file_name"), output_folder(spark, output_dir), QUARANTINE)
     return workbook_validation(rows, headers)
 
 
 def run_survey_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract all measures from the archived workbooks."""
-    return survey_all_measures(read_archive(spark, data_dir, "survey_workbooks"))
+    return survey_all_measures(read_table(spark, data_dir, "survey_workbooks"))

@@ -18,6 +18,7 @@ from standpipe.functions.classify import is_baseline
 from standpipe.operators.grouping import last_per_key
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.reshape import stack
+from standpipe.settings import Settings
 from standpipe.vocabulary import (
     ACCESS_INDICATORS,
     COVERED_STATUSES,
@@ -53,6 +54,11 @@ def current_facts(facts: DataFrame, *also: str) -> DataFrame:
     return last_per_key(needed, SERIES_YEAR, RECENCY)
 
 
+def facts_to_report(facts: DataFrame, settings: Settings) -> DataFrame:
+    """The stored facts that the dashboard's reports count: all, or only the current ones."""
+    return current_facts(facts, "unit") if settings.drop_repeated_keys else facts
+
+
 def current_values(facts: DataFrame) -> DataFrame:
     """One row per series and year with just its current ``value``."""
     # One decimal that sorts like RECENCY. With a struct in its place, Spark would have to sort the

@@ -13,7 +13,7 @@ from standpipe.sinks.csv_report import DIALECT, read_csv
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import SERIES, TRAJECTORY
-from standpipe.workspace import materialize, output_folder
+from standpipe.workspace import materialize, output_folder, stash
 
 FACT_EXPORT = "fact_export"
 MAX_FILE_BYTES = 100_000_000
@@ -58,7 +58,7 @@ def read_ordered_facts(spark: SparkSession, path: str) -> DataFrame:
     places = {"_file": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
     rows = materialize(read_csv(spark, path, schema).withColumns(places))
     files = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    ends = SlicedOrder([], ["_file"]).running(files, "_end", F.col("_rows"))
+    ends = stash(SlicedOrder([], ["_file"]).running(files, "_end", F.col("_rows")))
     position = F.col("_end") - (F.col("_last_id") - F.col("_id"))
     return join_on(rows, ends, ["_file"]).select(
         "fact_id", position.alias("position"), *schema.names[1:]

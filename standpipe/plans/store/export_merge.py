@@ -10,7 +10,7 @@ from standpipe.plans.measures import valued
 from standpipe.settings import FAITHFUL
 from standpipe.sinks.publish import current_edition, publish_table
 from standpipe.sources.lookups import Lookups, read_lookup_tables
-from standpipe.sources.tables import read_archive, read_facts
+from standpipe.sources.tables import read_facts, read_table
 from standpipe.vocabulary import SERIES_YEAR
 from standpipe.workspace import output_folder
 
@@ -70,6 +70,6 @@ def run_export_fact_merge(
     if earlier := current_edition(spark, output_dir, MERGED_FACTS):
         merged_before = spark.read.parquet(earlier).withColumnRenamed("as_of", "exported_at")
         stored = stored.unionByName(merged_before, allowMissingColumns=True)
-    files = read_archive(spark, data_dir, "export_files")
+    files = read_table(spark, data_dir, "export_files")
     merged = export_fact_merge(stored, files, read_lookup_tables(spark, data_dir))
     return publish_table(merged, output_dir, MERGED_FACTS)

@@ -36,12 +36,13 @@ class MergeTable:
         schema: The table's columns, in DDL.
         reduce: Folds rows of ``schema`` into one row per key. Folding partly folded rows must
             give the same as folding them all at once, as it does for sums, minima and maxima.
+            Without it, batches are simply appended and no snapshots are needed.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    reduce: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 10
 
     def merge(self, batch: str | int, rows: DataFrame, snapshot: bool = False) -> bool:
@@ -54,16 +55,16 @@ class MergeTable:
             return False
 
         live = _since_snapshot(commits)
-        snapshot = snapshot or not live or len(live) >= self.snapshot_every
-        columns = StructType.fromDDL(self.schema).names
-        rows = rows.select(*columns)
+        is_due = self.reduce is not None and len(live) >= self.snapshot_every
+        snapshot = snapshot or is_due or not live
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
         if snapshot and live:
             rows = rows.unionByName(self._scan(live))
 
         number = commits[-1].number + 1 if commits else 0
         kind = "snapshot" if snapshot else "changes"
         path = filesystem.join(self.folder, f"{number:010d}.{batch}.{kind}.{uuid.uuid4().hex}")
-        self.reduce(rows).select(*columns).write.parquet(path)
+        self._reduced(rows).write.parquet(path)
         filesystem.touch(self.spark, filesystem.join(path, MARKER))
         return True
 
@@ -73,7 +74,7 @@ class MergeTable:
         if not live:
             return self.spark.createDataFrame([], self.schema)
         stored = self._scan(live)
-        return stored if len(live) == 1 else self.reduce(stored).select(*stored.columns)
+        return stored if len(live) == 1 else self._reduced(stored)
 
     def commits(self) -> list[Commit]:
         """The finished merges, oldest first."""
@@ -84,6 +85,9 @@ class MergeTable:
             commits.append(Commit(int(number), batch, kind == "snapshot", path))
         return commits
 
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows).select(*rows.columns) if self.reduce else rows
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
 

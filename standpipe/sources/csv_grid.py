@@ -1,20 +1,25 @@
 """Headerless CSV files as grids of cells.
 
 Spark's CSV reader gives every file one width and no row numbers, while these files differ in
-width and carry meaning by position. So a file's text is cut up with Spark's string functions,
-in the task that reads it and without a shuffle.
+width and carry meaning by position. So a file's text is cut up with Spark's string functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.functions.arrays import computed_once
 from standpipe.functions.text import null_if_token
+from standpipe.workspace import task_count
 
 # Possessive quantifiers keep matching linear, and off the call stack, for lines of any length.
 RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-CELL_PATTERN = r'\G,((?:[^",]++|"[^"]*+"?)*+)'
+CELL_PATTERN = r'(?:[^",]++|"[^"]*+"?)*+'
 QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"?'
-BYTE_ORDER_MARK_PATTERN = r"\A\uFEFF"
+BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
+
+# A file with a longer record than this is cut into strips of this many columns.
+LONG_RECORD_BYTES = 4_096
+STRIP_COLUMNS = 128
 
 
 def records_of(content: Column) -> Column:
@@ -25,7 +30,7 @@ def records_of(content: Column) -> Column:
 
 def cells_of(record: Column) -> Column:
     """A record's cells, unquoted but not trimmed; empty ones are null."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL_PATTERN})"), 1)
     cells = F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(
         F.split(record, ",")
     )
@@ -34,25 +39,49 @@ def cells_of(record: Column) -> Column:
 
 def numbered_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's other columns, ``row_no`` from 0, and ``cells``."""
-    others = [name for name in files.columns if name != "content"]
-    records = files.select(
-        *others, F.posexplode(records_of(F.col("content"))).alias("row_no", "record")
-    )
-    return records.select(*others, "row_no", cells_of(F.col("record")).alias("cells"))
+    records = files.select("*", F.posexplode(records_of(F.col("content"))).alias("row_no", "record"))
+    dealt = records.drop("content").repartition(task_count(files), "file_name", "row_no")
+    return dealt.withColumn("cells", cells_of(F.col("record"))).drop("record")
 
 
-def with_grid(files: DataFrame) -> DataFrame:
-    """Add ``grid``: a file's records, each as an array of its cells."""
-    return files.withColumn("grid", computed_once(F.transform(records_of(F.col("content")), cells_of)))
+def grid_strips(files: DataFrame) -> DataFrame:
+    """Each file as one or more strips of columns, dealt out over the cluster.
 
+    A strip's ``grid`` has all of the file's records, each as an array of cells: first column 0,
+    then the strip's own columns. Cell ``n`` from 1 on is thus column ``offset + n`` of the file.
 
-def computed_once(value: Column) -> Column:
-    """A column that Spark evaluates once per row.
-
-    The optimizer may copy a plain column's expression into filters and array lambdas that use it,
-    which would parse a file again for each of its cells. It never copies a generator.
+    The task that reads a file only finds where to cut its text. Splitting cells and all later work
+    happens after the shuffle, so one very wide file keeps many tasks busy rather than one.
     """
-    return F.explode(F.array(value))
+    longest = F.array_max(F.transform("records", lambda record: F.octet_length(record)))
+    pieces = F.when(longest > LONG_RECORD_BYTES, F.transform("records", _cut_record))
+
+    def strip(number: Column) -> Column:
+        return F.transform("pieces", lambda cut: F.concat_ws("", cut[0], F.get(cut, number)))
+
+    most = F.array_max(F.transform("pieces", lambda cut: F.size(cut)))
+    cut_strips = F.transform(F.sequence(F.lit(1), most - 1), strip)
+    strips = F.when(most > 1, cut_strips).otherwise(F.array("records"))
+    others = [name for name in files.columns if name != "content"]
+    return (
+        files.select(*others, computed_once(records_of(F.col("content"))).alias("records"))
+        .withColumn("pieces", computed_once(pieces))
+        .select(*others, F.posexplode(strips).alias("strip_no", "strip"))
+        .repartition(task_count(files), "file_name", "strip_no")
+        .select(
+            *others,
+            (F.col("strip_no") * STRIP_COLUMNS).alias("offset"),
+            computed_once(F.transform("strip", cells_of)).alias("grid"),
+        )
+    )
+
+
+def _cut_record(record: Column) -> Column:
+    """The text of column 0, followed by that of each strip with its leading comma."""
+    first = F.regexp_extract(record, rf"\A{CELL_PATTERN}", 0)
+    rest = F.substr(record, F.length(first) + 1)
+    strip_pattern = f"(?:,{CELL_PATTERN}){{1,{STRIP_COLUMNS}}}+"
+    return F.concat(F.array(first), F.regexp_extract_all(rest, F.lit(strip_pattern), 0))
 
 
 def _unquote(cell: Column) -> Column:

@@ -4,11 +4,14 @@ A *data column* is one from 1 on that names an indicator, a country and a scenar
 is one below the headers with a year in column 0. A *point* is a cell where the two cross.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standpipe.functions.arrays import computed_once, union_of
 from standpipe.functions.text import to_year
-from standpipe.sources.csv_grid import computed_once, numbered_records, with_grid
+from standpipe.sources.csv_grid import grid_strips, numbered_records
 from standpipe.sources.folders import read_folder
 
 EXPORT_SUFFIX = ".csv"
@@ -31,34 +34,27 @@ def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("file_name", "row_no", F.size("cells").alias("cell_count"), "cells")
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's ``grid`` and its ``time_axis``: the ``row_no`` and ``year`` of year records."""
-    dated = F.transform(
-        "grid",
-        lambda cells, row_no: F.struct(row_no.alias("row_no"), to_year(cells[0]).alias("year")),
-    )
-    axis = F.filter(dated, lambda at: (at["row_no"] >= FIRST_BODY_RECORD) & at["year"].isNotNull())
-    return with_grid(files).withColumn("time_axis", computed_once(axis))
-
-
 def export_series(files: DataFrame) -> DataFrame:
     """One row per data column, with its headers as written and its ``points``.
 
     A point has ``row_no``, ``year`` and ``cell``. Keeping a series in one row lets filters and
-    lookups run once per series instead of once per value, and lets a shuffle spread a very wide
-    file before it is expanded.
+    lookups run once per series instead of once per value.
     """
     grid = F.col("grid")
 
-    def series(col_no: Column) -> Column:
-        points = F.transform(
-            "time_axis", lambda at: at.withField("cell", F.get(grid[at["row_no"]], col_no))
+    def series(column: Column) -> Column:
+        def point(at: Column) -> Column:
+            cell = F.get(grid[at["row_no"]], column)
+            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell.alias("cell"))
+
+        return F.struct(
+            _col_no(column).alias("col_no"),
+            *[_header(name, column).alias(name) for name in HEADER_RECORDS],
+            F.transform("time_axis", point).alias("points"),
         )
-        headers = [_header(name, col_no).alias(name) for name in HEADER_RECORDS]
-        return F.struct(col_no.alias("col_no"), *headers, points.alias("points"))
 
-    return with_layout(files.where(is_export())).select(
-        "file_name", "arrived_at", F.inline(F.transform(data_columns(), series))
+    return _dated_strips(files.where(is_export())).select(
+        "file_name", "arrived_at", F.inline(F.transform(_columns_where(_is_headed), series))
     )
 
 
@@ -67,60 +63,91 @@ def unpivot_series(series: DataFrame) -> DataFrame:
     return series.select("*", F.inline("points")).drop("points")
 
 
-def data_columns() -> Column:
-    """The numbers of a laid-out file's data columns."""
-    return F.filter(_series_columns(), _is_headed)
-
-
-def bad_columns() -> Column:
-    """The numbers of the columns from 1 on that hold something but lack a required header."""
-
-    def is_bad(col_no: Column) -> Column:
-        used = F.exists("grid", lambda cells: F.get(cells, col_no).isNotNull())
-        return ~_is_headed(col_no) & used
-
-    return F.filter(_series_columns(), is_bad)
+def file_layouts(files: DataFrame) -> DataFrame:
+    """One row per file with its other columns, read as an export whatever its name.
 
+    ``records`` and ``data_columns`` are counts, and ``years`` lists those of the year records.
+    Three lists give the positions of faults: ``bad_columns`` hold something but lack a required
+    header, ``bad_records`` hold something but lack a year, and ``ragged_records`` differ in width
+    from record 0.
+    """
 
-def bad_records() -> Column:
-    """The numbers of the records below the headers that hold something but have no year."""
+    def is_bad_column(column: Column) -> Column:
+        return ~_is_headed(column) & F.exists("grid", lambda cells: F.get(cells, column).isNotNull())
 
-    def number_if_bad(cells: Column, row_no: Column) -> Column:
+    def is_bad_record(cells: Column, row_no: Column) -> Column:
         undated = (row_no >= FIRST_BODY_RECORD) & to_year(cells[0]).isNull()
-        return F.when(undated & F.exists(cells, lambda cell: cell.isNotNull()), row_no)
-
-    return F.array_compact(F.transform("grid", number_if_bad))
+        return undated & F.exists(cells, lambda cell: cell.isNotNull())
+
+    def is_ragged(cells: Column, _: Column) -> Column:
+        return F.size(cells) != F.size(F.col("grid")[0])
+
+    faults = {
+        "bad_columns": F.transform(_columns_where(is_bad_column), _col_no),
+        "bad_records": _records_where(is_bad_record),
+        "ragged_records": _records_where(is_ragged),
+    }
+    others = [name for name in files.columns if name != "content"]
+    per_file = _dated_strips(files).groupBy(*others)
+    return per_file.agg(
+        F.max(F.size("grid")).alias("records"),
+        F.sum(F.size(_columns_where(_is_headed))).cast("int").alias("data_columns"),
+        F.first("time_axis.year").alias("years"),
+        *[union_of(positions).alias(name) for name, positions in faults.items()],
+    )
 
 
 def unusable_parts(files: DataFrame) -> DataFrame:
-    """What yields no points: ``file_name``, ``problem``, and a column's or record's ``position``."""
+    """What yields no points: ``file_name``, ``problem`` and a column's or record's ``position``."""
 
     def each(problem: str, positions: Column) -> Column:
         return F.transform(
             positions, lambda at: F.struct(F.lit(problem).alias("problem"), at.alias("position"))
         )
 
-    def if_none(found: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("int"), (F.size(found) == 0).cast("int"))
+    def whole_file_if(condition: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("int"), condition.cast("int"))
 
     problems = F.concat(
-        each("no_data_column", if_none(data_columns())),
-        each("no_year_record", if_none(F.col("time_axis"))),
-        each("column_without_header", bad_columns()),
-        each("record_without_year", bad_records()),
+        each("no_data_column", whole_file_if(F.col("data_columns") == 0)),
+        each("no_year_record", whole_file_if(F.size("years") == 0)),
+        each("column_without_header", F.col("bad_columns")),
+        each("record_without_year", F.col("bad_records")),
     )
-    return with_layout(files.where(is_export())).select("file_name", F.inline(problems))
+    layouts = file_layouts(files.where(is_export()).select("file_name", "content"))
+    return layouts.select("file_name", F.inline(problems))
 
 
-def _header(name: str, col_no: Column) -> Column:
-    return F.get(F.get("grid", HEADER_RECORDS[name]), col_no)
+def _dated_strips(files: DataFrame) -> DataFrame:
+    """The files' strips with their ``time_axis``: ``row_no`` and ``year`` of each year record."""
+    dated = F.transform(
+        "grid",
+        lambda cells, row_no: F.struct(row_no.alias("row_no"), to_year(cells[0]).alias("year")),
+    )
+    axis = F.filter(dated, lambda at: (at["row_no"] >= FIRST_BODY_RECORD) & at["year"].isNotNull())
+    return grid_strips(files).withColumn("time_axis", computed_once(axis))
 
 
-def _is_headed(col_no: Column) -> Column:
-    indicator, country, scenario = (_header(name, col_no) for name in REQUIRED_HEADERS)
-    return indicator.isNotNull() & country.isNotNull() & scenario.isNotNull()
+def _columns_where(test: Callable[[Column], Column]) -> Column:
+    """The positions, within a strip and from 1, of its columns that pass a test."""
+    width = F.coalesce(F.array_max(F.transform("grid", lambda cells: F.size(cells))), F.lit(1))
+    return F.filter(F.sequence(F.lit(0), width - 1), lambda column: (column > 0) & test(column))
 
 
-def _series_columns() -> Column:
-    width = F.coalesce(F.array_max(F.transform("grid", lambda cells: F.size(cells))), F.lit(1))
-    return F.array_remove(F.sequence(F.lit(0), width - 1), 0)
+def _records_where(test: Callable[[Column, Column], Column]) -> Column:
+    """The numbers of the records whose cells and number pass a test."""
+    numbers = F.transform("grid", lambda cells, row_no: F.when(test(cells, row_no), row_no))
+    return F.array_compact(numbers)
+
+
+def _col_no(column: Column) -> Column:
+    return F.col("offset") + column
+
+
+def _header(name: str, column: Column) -> Column:
+    return F.get(F.get("grid", HEADER_RECORDS[name]), column)
+
+
+def _is_headed(column: Column) -> Column:
+    indicator, country, scenario = (_header(name, column) for name in REQUIRED_HEADERS)
+    return indicator.isNotNull() & country.isNotNull() & scenario.isNotNull()

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standpipe.functions.arrays import computed_once
 from standpipe.operators.grouping import last_per_key
-from standpipe.sources.csv_grid import cells_of, computed_once, records_of
+from standpipe.sources.csv_grid import cells_of, records_of
 from standpipe.sources.folders import read_folder
 from standpipe.sources.tables import read_table
 from standpipe.workspace import materialize

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe import filesystem
-from standpipe.workspace import spread
 
 SCHEMAS = {
     "forecast_facts": """
@@ -46,17 +45,8 @@ def read_survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_rows")
 
 
-def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of whole files: ``file_name``, ``arrived_at`` and ``content``.
-
-    Decoding files takes far longer than their compressed size suggests, so an archive too small
-    to occupy every core is spread out first.
-    """
-    return spread(read_table(spark, data_dir, name), "file_name")
-
-
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table as a stream of its files, ``spark.standpipe.maxBytesPerBatch`` a batch."""
+    """Stream a stored table's files, in batches of ``spark.standpipe.maxBytesPerBatch``."""
     batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     # A stream takes a plain path only if it is a folder. A glob may also name a single file.
     pattern = filesystem.join(data_dir, f"{{{name}.parquet}}")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from standpipe.functions.arrays import computed_once
 from standpipe.functions.text import clean_survey_cell, survey_reading, to_year
 from standpipe.operators.joins import join_on
 from standpipe.operators.reshape import replicate
-from standpipe.sources.csv_grid import computed_once
 from standpipe.sources.xlsx import decode_workbooks
 from standpipe.vocabulary import SINGLE_SECTORS
 from standpipe.workspace import materialize

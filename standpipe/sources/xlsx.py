@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from standpipe.workspace import task_count
+
 ROW_SCHEMA = "sheet string, row_no int, cells array<string>, numeric array<boolean>, error string"
 ROW_TYPES = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.string())
 ROWS_PER_BATCH = 10_000
@@ -68,7 +70,7 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
                     arrays += map(pa.array, zip(*chunk), ROW_TYPES)
                     yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return files.mapInArrow(decode, schema)
+    return files.repartition(task_count(files), "file_name").mapInArrow(decode, schema)
 
 
 def _workbook_rows(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:

@@ -9,18 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from standpipe import filesystem
 from standpipe.functions.text import forecast_value, strip_subscripts, to_year
 from standpipe.operators.grouping import last_per_key
+from standpipe.operators.joins import join_on
 from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, labelled_series, yearly_facts
 from standpipe.plans.intake.cells import PLACE, layout_fault
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sources import workbooks
-from standpipe.sources.exports import EXPORT_PATTERN, HEADER_RECORDS, unusable_parts
+from standpipe.sources.exports import EXPORT_PATTERN, unusable_parts
 from standpipe.sources.folders import FILES_PER_BATCH, unread_files, watch_folder
 from standpipe.sources.lookups import Lookups
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.runner import append_to_table, for_each_batch, read_appended
-from standpipe.workspace import materialize, output_folder, side_by_side, spread
+from standpipe.workspace import materialize, output_folder, side_by_side, stash
 
 STREAMED_FACTS = "streamed_facts"
 UNUSABLE_PARTS = "unusable_export_parts"
@@ -32,10 +33,16 @@ REJECTED_SHEETS = "rejected_sheets"
 
 
 def export_facts(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> DataFrame:
-    """The facts in a stream of export files. Values stay yearly: a running total needs all files."""
+    """The facts in a stream of exports. Values stay yearly, as a running total needs all files."""
     return yearly_facts(labelled_series(files, lookups, settings), settings).select(*FACT_COLUMNS)
 
 
+def unusable_parts_table(spark: SparkSession, output_dir: str) -> MergeTable:
+    """The streamed files, columns and records that gave no facts, with the reason."""
+    folder = filesystem.join(output_dir, UNUSABLE_PARTS)
+    return MergeTable(spark, folder, "file_name string, problem string, position int")
+
+
 def start_export_ingest(
     files: DataFrame,
     lookups: Lookups,
@@ -44,10 +51,15 @@ def start_export_ingest(
     settings: Settings = FAITHFUL,
 ) -> list[StreamingQuery]:
     """Append the facts of each new export to one table, and its unusable parts to another."""
+
+    def set_aside(batch: DataFrame, batch_id: int) -> bool:
+        table = unusable_parts_table(batch.sparkSession, output_dir)
+        return table.merge(batch_id, unusable_parts(batch))
+
     facts = export_facts(files, lookups, settings)
     return [
         append_to_table(facts, output_dir, STREAMED_FACTS, interval),
-        append_to_table(unusable_parts(files), output_dir, UNUSABLE_PARTS, interval),
+        for_each_batch(files, output_dir, UNUSABLE_PARTS, interval, set_aside),
     ]
 
 
@@ -70,29 +82,54 @@ def ingest_export_folder(
     return read_appended(export_facts(files, lookups), output_dir, STREAMED_FACTS)
 
 
-def sorted_cells(cells: DataFrame) -> DataFrame:
-    """Each delivered cell once, typed, with its ``outcome``: accepted, or why it is left out.
+def cells_table(spark: SparkSession, output_dir: str) -> MergeTable:
+    """Each delivered cell once, typed, with its ``outcome``: accepted, or why it is quarantined."""
+    return MergeTable(
+        spark,
+        filesystem.join(output_dir, CELLS),
+        """file_id bigint, row_no int, col_no int, year int, indicator_code string, country string,
+        status string, unit string, scenario_code string, value double, outcome string,
+        delivered struct<year_text string, cell string>""",
+    )
 
-    Cells that are left out keep their year and value as delivered, for whoever repairs them.
-    """
+
+def typed_cells(cells: DataFrame) -> DataFrame:
+    """Cells as they are stored. Quarantined ones keep what was ``delivered``, for their repair."""
     fault = layout_fault()
-    code = F.col("indicator_code")
-    return cells.dropDuplicates(list(PLACE)).select(
-        *PLACE,
-        to_year(F.col("year_text")).alias("year"),
-        strip_subscripts(code).alias("indicator_code"),
-        *[name for name in HEADER_RECORDS if name != "indicator_code"],
-        forecast_value(F.col("cell")).alias("value"),
-        F.when(fault.isNotNull(), F.struct("year_text", "cell")).alias("delivered"),
-        F.coalesce(fault, F.lit(ACCEPTED)).alias("outcome"),
+    return cells.withColumns(
+        {
+            "year": to_year(F.col("year_text")),
+            "indicator_code": strip_subscripts(F.col("indicator_code")),
+            "value": forecast_value(F.col("cell")),
+            "outcome": F.coalesce(fault, F.lit(ACCEPTED)),
+            "delivered": F.when(fault.isNotNull(), F.struct("year_text", "cell")),
+        }
     )
 
 
+def unseen_cells(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cells of a batch that aren't stored yet, each once.
+
+    The table itself is the memory of what was seen. A stream's own state would have to hold every
+    cell for ever, and would send all copies of one through a single task.
+    """
+    files = stash(batch.select("file_id").distinct())
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    in_range = stored.where(F.col("file_id").between(first, last))
+    seen = join_on(in_range, files, ["file_id"], "left_semi").select(*PLACE)
+    return batch.drop("arrived_at").distinct().join(seen, list(PLACE), "left_anti")
+
+
 def start_cell_dedup(
     cells: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append new cells to a table partitioned by outcome, which is also their quarantine."""
-    return append_to_table(sorted_cells(cells), output_dir, CELLS, interval, "outcome")
+    """Append each batch's new cells, accepted and quarantined ones in the same step."""
+
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        table = cells_table(batch.sparkSession, output_dir)
+        return table.merge(batch_id, typed_cells(unseen_cells(batch, table.read())))
+
+    return for_each_batch(cells, output_dir, CELLS, interval, append)
 
 
 def newest_coverage_table(spark: SparkSession, output_dir: str) -> MergeTable:
@@ -116,7 +153,6 @@ def rejected_sheets_table(spark: SparkSession, output_dir: str) -> MergeTable:
         spark,
         filesystem.join(output_dir, REJECTED_SHEETS),
         "file_name string, sheet string, problem string, detail string",
-        reduce=lambda rows: rows.distinct(),
     )
 
 
@@ -127,7 +163,7 @@ def start_workbook_ingest(
 
     def merge(batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
-        rows = workbooks.survey_sheets(spread(batch, "file_name"))
+        rows = workbooks.survey_sheets(batch)
         headers = materialize(workbooks.sheet_headers(rows))
         readings = workbooks.accepted_readings(rows, headers).dropna(subset=["country", "year"])
         rejected_sheets_table(spark, output_dir).merge(batch_id, workbooks.rejections(headers))
@@ -143,7 +179,7 @@ def run_stream_cell_dedup(
     output_dir = output_folder(spark, output_dir)
     cells = watch_table(spark, data_dir, "forecast_cells")
     start_cell_dedup(cells, output_dir).awaitTermination()
-    stored = read_appended(sorted_cells(cells), output_dir, CELLS)
+    stored = cells_table(spark, output_dir).read()
     return stored.where(F.col("outcome") == ACCEPTED).drop("outcome", "delivered")
 
 

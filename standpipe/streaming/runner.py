@@ -21,12 +21,10 @@ STATE_SETTINGS = {
 
 
 def append_to_table(
-    rows: DataFrame, output_dir: str, name: str, interval: str | None, *partition_by: str
+    rows: DataFrame, output_dir: str, name: str, interval: str | None
 ) -> StreamingQuery:
     """Append a stream to the Parquet table ``output_dir/name``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", filesystem.join(output_dir, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     return _start(rows.sparkSession, writer, output_dir, name, interval)
 
 

@@ -55,10 +55,13 @@ def stash(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan over all cores if it has fewer tasks than that, ahead of heavy work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+def task_count(scan: DataFrame) -> int:
+    """How many tasks should decode the files that a scan reads: its own, but at least one a core.
+
+    Left to itself, Spark would go by their compressed size, which badly understates the work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.isStreaming else max(cores, scan.rdd.getNumPartitions())
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -66,6 +69,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     If one fails, its error is raised after all have ended.
     """
+    shared_folder(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

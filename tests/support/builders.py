@@ -323,7 +323,7 @@ def _odd_exports(draw: random.Random) -> dict[str, str]:
         ODD_SCENARIO_CODES,
     ]
     files = {}
-    for number, width in enumerate([1, 5, 60, 150, 90]):
+    for number, width in enumerate([1, 5, 60, 768, 90]):
         grid = [[None, *draw.choices(choices, k=width)] for choices in header_choices]
         for year in draw.sample(ODD_YEAR_TEXTS, 8):
             grid.append([year, *draw.choices(ODD_CELLS, k=width + draw.choice([-1, 0, 0, 0, 2]))])

@@ -198,6 +198,26 @@ def yearly_facts(data_dir) -> list[tuple]:
     return picked(filled, FACT_COLUMNS)
 
 
+def correction_impact(data_dir) -> list[tuple]:
+    old, new = (
+        dict(zip(picked(facts, ("file_name", "row_no", "col_no")), facts))
+        for facts in (fact_rows(data_dir), fact_rows(data_dir, corrected=True))
+    )
+    changes = defaultdict(list)
+    for place, row in (old | new).items():
+        change = None
+        if place not in old or place not in new:
+            effect = "dropped" if place in old else "added"
+        elif row["value"] is None:
+            effect = "blanked"
+        elif math.isclose(row["value"], old[place]["value"]):
+            effect = "unchanged"
+        else:
+            effect, change = "revalued", abs(row["value"] - old[place]["value"])
+        changes[row["country"].strip(" "), row["indicator"].strip(" "), effect].append(change)
+    return [(*key, len(found), found[0] and max(found)) for key, found in changes.items()]
+
+
 def merged_facts(data_dir) -> list[tuple]:
     def newest(rows, dated_by):
         rows = sorted((row for row in rows if row["value"] is not None), key=lambda r: r[dated_by])

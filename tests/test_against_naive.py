@@ -8,7 +8,7 @@ from standpipe.plans.intake.exports import run_export_unpivot
 from standpipe.plans.survey.history import survey_history
 from standpipe.settings import PRESETS
 from standpipe.sources.lookups import read_lookup_tables
-from standpipe.sources.tables import read_archive
+from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import sheet_headers, survey_sheets
 from tests.support import naive_exports, naive_workbooks
 from tests.support.compare import assert_same_rows, rows_of
@@ -17,6 +17,7 @@ NAIVE = {
     "export_series_catalog": naive_exports.series_catalog,
     "export_file_validation": naive_exports.validation,
     "export_fact_merge": naive_exports.merged_facts,
+    "correction_impact": naive_exports.correction_impact,
     "lookup_merge": naive_exports.merged_lookups,
     "workbook_validation": naive_workbooks.validation,
     "survey_all_measures": naive_workbooks.all_measures,
@@ -37,7 +38,7 @@ def test_export_unpivot(spark, data_dir):
 
 @pytest.mark.parametrize("preset", PRESETS)
 def test_fact_table(spark, data_dir, preset):
-    files = read_archive(spark, data_dir, "export_files")
+    files = read_table(spark, data_dir, "export_files")
     facts = fact_table(files, read_lookup_tables(spark, data_dir), PRESETS[preset]).facts
     expected = naive_exports.fact_rows(data_dir, corrected=preset == "corrected")
     assert_same_rows(rows_of(facts), naive_exports.picked(expected, facts.columns))
@@ -46,6 +47,6 @@ def test_fact_table(spark, data_dir, preset):
 @pytest.mark.parametrize("preset", PRESETS)
 def test_survey_history(spark, data_dir, preset):
     settings = PRESETS[preset]
-    rows = survey_sheets(read_archive(spark, data_dir, "survey_workbooks"))
+    rows = survey_sheets(read_table(spark, data_dir, "survey_workbooks"))
     history = survey_history(rows, sheet_headers(rows, settings.fill_merged_headers), settings)
     assert_same_rows(rows_of(history), naive_workbooks.history(data_dir, preset == "corrected"))

@@ -8,7 +8,7 @@ from standpipe import vocabulary as labels
 from standpipe.cli import main
 from standpipe.plans.dashboard import keys
 from standpipe.plans.dashboard.build import build_dashboard, build_fact_report, build_typed_facts
-from standpipe.plans.dashboard.progress import progress_rate_report
+from standpipe.plans.dashboard.progress import progress_rate_report, run_progress_rate_report
 from standpipe.settings import CORRECTED, FAITHFUL
 from standpipe.sinks.csv_report import Report
 from tests.support.builders import (
@@ -214,6 +214,13 @@ def test_year_columns_follow_the_range_only_if_corrected(spark):
     assert tuple(following)[-4:] == (3.0, 2.0, None, 8.0)
 
 
+def test_repeated_stored_facts_add_up_unless_corrected(spark, tmp_path):
+    facts = with_ids([fact(2020, 10.0), fact(2021, 11.0), fact(2021, 12.0)])
+    data_dir = write_tables(tmp_path, forecast_facts=facts)
+    reports = [run_progress_rate_report(spark, data_dir, settings=s) for s in (FAITHFUL, CORRECTED)]
+    assert [report.first().progress_rate for report in reports] == [13.0, 2.0]
+
+
 def test_star_schema_publishes_key_tables_and_counts_null_keys(spark, tmp_path):
     facts = [fact(1999, 1.0, country="b"), fact(2001, 1.0, country="C", **FASTER), fact(2001, None)]
     data_dir = write_tables(tmp_path / "in", forecast_facts=with_ids(facts))

@@ -49,10 +49,11 @@ def test_coverage_is_reduced_before_its_only_shuffle(facts):
     assert plan.count("Exchange") == 1 and "partial_" in plan and "In(indicator" in plan
 
 
-def test_exports_are_split_once_and_without_a_shuffle(spark, odd_dir):
+def test_exports_are_parsed_once_and_shuffled_only_as_text(spark, odd_dir):
     plan = plan_of(export_unpivot(read_table(spark, odd_dir, "export_files")))
-    assert "Exchange" not in plan
-    assert plan.count("uFEFF") == 1
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert plan.count("FEFF") == before_shuffle.count("FEFF") == 1
+    assert plan.count("split(") == after_shuffle.count("split(") == 1
 
 
 def test_a_ranking_is_cut_before_its_shuffle(facts):

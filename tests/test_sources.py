@@ -47,13 +47,16 @@ def test_any_written_grid_is_read_back(spark, grids, quoting):
     assert_same_rows(rows_of(records, "file_name", "row_no", "cells"), expected)
 
 
-def test_a_very_wide_export_is_unpivoted_whole(spark):
+def test_a_very_wide_export_is_unpivoted_whole_and_by_all_cores(spark):
     width = 20_000
     headers = ["POP", 'Bel, "mar"', None, None, "Million", "Base"]
     grid = [[None, *[header] * width] for header in headers]
     grid += [[year, *range(1, width + 1)] for year in (2020, 2021)]
     points = unpivot_series(export_series(export_frame(spark, {"wide.csv": csv_text(grid)})))
-    assert points.where("cell = string(col_no) and year = 2014 + row_no").count() == 2 * width
+    in_place = points.where("cell = string(col_no) and year = 2014 + row_no")
+    per_task = in_place.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert sum(row["count"] for row in per_task) == 2 * width
+    assert len(per_task) >= min(8, spark.sparkContext.defaultParallelism)
 
 
 def test_folder_scan_keeps_each_records_own_width(spark, tmp_path):

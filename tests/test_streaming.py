@@ -9,7 +9,12 @@ import pytest
 from standpipe.catalog import table_jobs
 from standpipe.sources.lookups import read_lookup_tables
 from standpipe.sources.tables import watch_table
-from standpipe.streaming.deliveries import ingest_export_folder, rejected_sheets_table
+from standpipe.streaming.deliveries import (
+    cells_table,
+    ingest_export_folder,
+    rejected_sheets_table,
+    unusable_parts_table,
+)
 from standpipe.streaming.monitoring import export_sessions_table, start_export_sessions
 from tests.support import naive_exports, naive_workbooks
 from tests.support.builders import NEW_YEAR, arrow_table, fact, with_ids, write_files
@@ -63,7 +68,7 @@ def test_fact_streams(spark, odd_dir, tmp_path, job):
 def test_each_cell_is_accepted_or_quarantined_once(spark, odd_dir, tmp_path):
     accepted = run_in_parts(spark, "stream_cell_dedup", odd_dir, "forecast_cells", tmp_path)
     assert_matches_sql(accepted, odd_dir, "stream_cell_dedup")
-    stored = spark.read.parquet(str(tmp_path / "cells"))
+    stored = cells_table(spark, str(tmp_path)).read()
     place = ("file_id", "row_no", "col_no")
     delivered = set(naive_exports.picked(stored_rows(odd_dir, "forecast_cells"), place))
     assert_same_rows(rows_of(stored, *place), delivered)
@@ -89,7 +94,7 @@ def test_export_folder_stream(spark, odd_dir, tmp_path):
 
     expected = [row for row in naive_exports.yearly_facts(odd_dir) if "/" not in row[0]]
     assert_same_rows(rows_of(facts), expected)
-    unusable = rows_of(spark.read.parquet(str(tmp_path / "unusable_export_parts")))
+    unusable = rows_of(unusable_parts_table(spark, str(tmp_path)).read())
     assert unusable.count(("cut.csv", "no_year_record", None)) == 1
     assert read_report(tmp_path / "unread_exports")[1] == [["empty.csv", "empty_file"]]
 
