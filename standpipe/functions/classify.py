@@ -53,8 +53,8 @@ def unit_multiplier(unit: Column) -> Column:
 def fits_sector(indicator: Column, scenario_code: Column, keep_combined: bool = False) -> Column:
     """Whether an indicator belongs in a scenario's results.
 
-    Exports repeat sanitation indicators under water scenarios and the other way round. Only the
-    baseline keeps both, as do scenarios for both sectors if ``keep_combined`` is set.
+    Exports repeat sanitation indicators under water scenarios and vice versa. Only the baseline
+    keeps both, as do scenarios for both sectors if ``keep_combined`` is set.
     """
     sector = sector_of(scenario_code)
     fits = (

@@ -45,7 +45,7 @@ def survey_coverage_backtest(rows: DataFrame, last_known_year: int = LAST_KNOWN_
 
 
 def errors_by_years_ahead(tested: DataFrame, last_known_year: int = LAST_KNOWN_YEAR) -> DataFrame:
-    """The mean absolute error of the model and of the naive forecast, by how far ahead they look."""
+    """The mean absolute error of the model and of the naive forecast, by years ahead."""
     return tested.groupBy((F.col("year") - last_known_year).alias("years_ahead")).agg(
         F.count("*").alias("readings"),
         *[

@@ -63,7 +63,8 @@ def _fit_curves(years: pd.Series, shares: pd.Series) -> pd.DataFrame:
         level_step = total(miss) / total(weight)
         slope_step = total(miss * offset) / total(weight * offset**2)
         # A step that moves no log-odds by more than 1 always raises the likelihood.
-        moved = np.maximum.reduceat(np.abs(level_step[series] + slope_step[series] * offset), starts)
+        moves = np.abs(level_step[series] + slope_step[series] * offset)
+        moved = np.maximum.reduceat(moves, starts)
         damping = np.maximum(moved, 1)
         intercept += (level_step - slope_step * pivot) / damping
         slope += slope_step / damping

@@ -5,7 +5,7 @@ from equal slices of the points in the order of their sum. Most of its iteration
 grid of the points, whose size is bounded, so that only the last few have to read the points.
 """
 
-import math
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,14 +32,14 @@ def cluster_points(
     clusters: int,
     dimensions: int,
     cell_size: float = 4.0,
-    tolerance: float = 0.25,
+    tolerance: float = 0.4,
 ) -> DataFrame:
     """Add each point's ``cluster``, that cluster's ``centre`` and the ``distance`` to it.
 
     Points have a ``name`` and a ``position`` in a bounded space, and are clustered separately for
     each of the few values of ``key``. Every point belongs to a nearest centre, and every centre
-    lies within ``tolerance`` of its members' mean. No cluster is empty; there are fewer only if
-    there are fewer distinct positions. Clusters are numbered by the sum of their centre.
+    lies within ``tolerance`` of its members' mean on every axis. No cluster is empty; there are
+    fewer only if there are fewer distinct positions. Clusters are numbered by their centre's sum.
     """
     points = materialize(points)
     centres = _rough_centres(points, key, clusters, dimensions, cell_size)
@@ -104,12 +104,9 @@ def _settle_on_grid(cells: pd.DataFrame) -> pd.DataFrame:
 def _assign(
     points: DataFrame, key: str, centres: dict[str, list[Centre]], dimensions: int
 ) -> DataFrame:
-    own_centres = F.coalesce(
-        *[F.when(F.col(key) == value, F.lit(found)) for value, found in centres.items()],
-        F.lit(None).cast("array<array<double>>"),
-    )
+    all_centres = F.from_json(F.lit(json.dumps(centres)), "map<string, array<array<double>>>")
     choices = F.transform(
-        own_centres,
+        all_centres[F.col(key)],
         lambda centre, index: F.struct(
             euclidean_distance(F.col("position"), centre, dimensions).alias("distance"),
             (index + 1).alias("cluster"),
@@ -123,7 +120,7 @@ def _is_settled(centres: list[Centre], found: list[Row], clusters: int, toleranc
     can_split = len(found) < clusters and any(row.least != row.greatest for row in found)
     if can_split or len(found) < len(centres):
         return False
-    return all(math.dist(row.mean, centres[row.cluster - 1]) <= tolerance for row in found)
+    return np.allclose([row.mean for row in found], centres, rtol=0, atol=tolerance)
 
 
 def _moved(found: list[Row], clusters: int) -> list[Centre]:

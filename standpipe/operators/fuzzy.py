@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from standpipe.operators.joins import join_on
 from standpipe.operators.reshape import stack
-from standpipe.workspace import materialize
+from standpipe.workspace import materialize, task_count
 
 MAX_EDITS = 2
 
@@ -29,8 +29,10 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
         table.select("text", F.lit(is_left).alias("is_left"))
         for table, is_left in ((left, True), (right, False))
     ]
-    texts = materialize(sides[0].union(sides[1]).dropna().distinct().withColumn("id", F.xxhash64("text")))
-    keys = _deletion_keys(texts.join(_forks(texts), "id", "left"))
+    distinct = sides[0].union(sides[1]).dropna().distinct()
+    texts = materialize(distinct.withColumn("id", F.xxhash64("text")))
+    dealt = texts.repartition(task_count(texts), "id")
+    keys = _deletion_keys(dealt.join(_forks(dealt), "id", "left"))
 
     def side(rows: DataFrame, name: str, column: Column) -> DataFrame:
         on_side = rows.where(F.col("is_left") == (name == "left"))
@@ -48,7 +50,7 @@ def _forks(texts: DataFrame) -> DataFrame:
     """Per text id, the positions from 1 of its forks, seen from the ``front`` and the ``back``."""
     views = {"front": F.col("text"), "back": F.reverse("text")}
     length, shared = F.col("length"), F.col("shared")
-    from_front = F.col("view") == "front"
+    position = F.when(F.col("view") == "front", shared + 1).otherwise(length - shared)
     steps = (
         stack(texts.withColumn("length", F.length("text")), "view", "word", views)
         .withColumn("shared", F.explode(F.sequence(F.lit(0), length)))
@@ -58,9 +60,7 @@ def _forks(texts: DataFrame) -> DataFrame:
             "view",
             F.xxhash64("view", F.substr("word", F.lit(1), shared)).alias("stem"),
             F.ascii(F.substr("word", shared + 1, F.lit(1))).alias("letter"),
-            F.when(shared < length, F.when(from_front, shared + 1).otherwise(length - shared)).alias(
-                "position"
-            ),
+            F.when(shared < length, position).alias("position"),
         )
     )
     # The end of a text counts as a letter of its own.
@@ -72,7 +72,8 @@ def _forks(texts: DataFrame) -> DataFrame:
         .where("forks")
     )
     positions = [
-        F.collect_set(F.when(F.col("view") == view, F.col("position"))).alias(view) for view in views
+        F.collect_set(F.when(F.col("view") == view, F.col("position"))).alias(view)
+        for view in views
     ]
     return join_on(steps, forked, ["stem"], "left_semi").groupBy("id").agg(*positions)
 

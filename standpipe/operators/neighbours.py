@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of points with few dimensions, without comparing all pairs.
+"""Exact nearest neighbours of points in two to five dimensions, without comparing all pairs.
 
 Points that follow each other along a Z-order curve tend to be close, which gives each point a
 *reach* that certainly holds enough neighbours. Each point then searches just that reach, on a
@@ -19,7 +19,7 @@ from standpipe.workspace import materialize
 
 # A curve makes long jumps at some places. Shifted copies, in shares of the extent, jump elsewhere.
 CURVE_SHIFTS = (0.0, 0.2, 0.4)
-CURVE_BITS = 30
+WORD_BITS = 60
 
 # Added to each reach, so that float error can't push a neighbour just outside it.
 MARGIN = 1e-9
@@ -54,11 +54,8 @@ def _reaches(
     peers: DataFrame, keys: Sequence[str], wanted: int, dimensions: int, extent: float
 ) -> DataFrame:
     """Per spot, a distance within which there are ``wanted`` peers, or all of them."""
-    scaled = F.transform(
-        "position", lambda at: F.floor((at / extent + F.col("shift")) * 2 ** (CURVE_BITS - 1))
-    )
-    curves = replicate(peers, "shift", CURVE_SHIFTS).withColumn("scaled", scaled)
-    curves = curves.select(*keys, "shift", "position", _z_order("scaled", dimensions).alias("z"))
+    shares = [(F.col("position")[axis] / extent + F.col("shift")) / 2 for axis in range(dimensions)]
+    curves = replicate(peers.drop("name"), "shift", CURVE_SHIFTS).withColumn("z", _z_order(shares))
 
     stretch = (
         Window.partitionBy(*keys, "shift", SLICE)
@@ -78,19 +75,20 @@ def _reaches(
     )
 
 
-def _z_order(column: str, dimensions: int) -> Column:
-    """The bits of an array of whole numbers, interleaved from the top, as an array of words."""
-    bits = [
-        f"cast(getbit({column}[{axis}], {bit}) as bigint)"
-        for bit in reversed(range(CURVE_BITS))
-        for axis in range(dimensions)
-    ]
-    words = [bits[start : start + 60] for start in range(0, len(bits), 60)]
-    packed = [
-        " + ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(reversed(word)))
-        for word in words
-    ]
-    return F.array(*map(F.expr, packed))
+def _z_order(shares: Sequence[Column]) -> Column:
+    """The place on the curve of a point with coordinates from 0 to 1, as an array of two words.
+
+    It interleaves the coordinates' bits. Reading binary digits in a larger base spaces them out.
+    """
+    dimensions = len(shares)
+    steps = 2 ** (WORD_BITS // dimensions)
+
+    def word(depth: int) -> Column:
+        chunks = [F.bin(F.floor(share * float(steps**depth)) % steps) for share in shares]
+        spaced = [F.conv(chunk, 2**dimensions, 10).cast("bigint") for chunk in chunks]
+        return sum(F.shiftleft(bits, axis) for axis, bits in enumerate(spaced))
+
+    return F.array(word(1), word(2))
 
 
 def _within_reach(

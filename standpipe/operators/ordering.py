@@ -129,6 +129,7 @@ class SlicedOrder(WindowOrder):
         return (
             sliced.withColumn("_edge", F.lit(0))
             .unionByName(carried, allowMissingColumns=True)
+            .repartitionById(max(1, sliced.rdd.getNumPartitions()), SLICE)
             .withColumn(name, result(window))
             .where(F.col("_edge") == 0)
             .drop("_value", SLICE, "_edge")

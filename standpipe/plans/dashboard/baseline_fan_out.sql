@@ -2,5 +2,6 @@ SELECT fact_id, access_level, false AS is_copy, country, indicator, status, scen
        value
 FROM forecast_facts WHERE scenario <> 'Base'
 UNION ALL
-SELECT fact_id, unnest(['ALB', 'SM']), true, country, indicator, status, scenario, sector, year, value
+SELECT fact_id, unnest(['ALB', 'SM']), true, country, indicator, status, scenario, sector, year,
+       value
 FROM forecast_facts WHERE scenario = 'Base'

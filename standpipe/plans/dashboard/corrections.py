@@ -40,7 +40,8 @@ def correction_impact(
         .otherwise("revalued")
     )
     # Settings may trim labels, which is no reason to list a country or indicator twice.
-    labels = [F.trim(F.coalesce("new", "old")[name]).alias(name) for name in ("country", "indicator")]
+    either = F.coalesce("new", "old")
+    labels = [F.trim(either[name]).alias(name) for name in ("country", "indicator")]
     return (
         old_facts.join(new_facts, list(SOURCE_ORDER), "full")
         .groupBy(*labels, effect.alias("effect"))

@@ -6,7 +6,8 @@ WITH totals AS (
 crossings AS (
     SELECT country, indicator, min(year) AS first_year FROM totals WHERE total > 99 GROUP BY ALL),
 wanted AS (
-    SELECT line_no, old_name, unnest((SELECT list(indicator) FROM ${access_indicators})) AS indicator
+    SELECT line_no, old_name,
+           unnest((SELECT list(indicator) FROM ${access_indicators})) AS indicator
     FROM country_lookup
     WHERE old_name IS NOT NULL)
 SELECT w.line_no, w.indicator, coalesce(l.label, w.old_name) AS country, c.first_year,

@@ -9,4 +9,5 @@ FROM priced o
 WHERE NOT EXISTS (
     SELECT 1 FROM priced r
     WHERE r.country = o.country AND r.sector = o.sector AND r.target_year = o.target_year
-      AND r.price <= o.price AND r.people >= o.people AND (r.price < o.price OR r.people > o.people))
+      AND r.price <= o.price AND r.people >= o.people
+      AND (r.price < o.price OR r.people > o.people))

@@ -8,5 +8,6 @@ SELECT country, indicator, scenario, sector, access_level, last_year, first_year
        baseline_year - first_year AS years_gained,
        CASE WHEN contains(scenario, '2050') THEN 2050
             WHEN contains(scenario, '2030') THEN 2030 END AS horizon,
-       CASE WHEN horizon IS NOT NULL THEN coalesce(first_year <= horizon, false) END AS meets_horizon
+       CASE WHEN horizon IS NOT NULL THEN coalesce(first_year <= horizon, false)
+       END AS meets_horizon
 FROM reached

@@ -10,7 +10,8 @@ volumes AS (
 SELECT v.kind, v.code, l.code IS NOT NULL AS listed, v.cells, v.files,
        (SELECT min(s.code) FROM labels s
         WHERE s.kind = v.kind AND s.label IS NOT NULL
-          AND lower(trim(replace(s.code, ';', ''), ' ')) = lower(trim(replace(v.code, ';', ''), ' '))
+          AND lower(trim(replace(s.code, ';', ''), ' '))
+              = lower(trim(replace(v.code, ';', ''), ' '))
        ) AS suggestion
 FROM volumes v LEFT JOIN labels l ON l.kind = v.kind AND l.code = v.code
 WHERE l.label IS NULL

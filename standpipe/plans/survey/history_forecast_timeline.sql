@@ -12,4 +12,5 @@ SELECT c.country, c.service, c.year, 'forecast', c.coverage,
 FROM ${coverage} c
 LEFT JOIN offsets f ON f.country = c.country AND f.sheet = c.service
 WHERE c.is_baseline AND NOT EXISTS (
-    SELECT 1 FROM observed o WHERE o.country = c.country AND o.sheet = c.service AND o.year >= c.year)
+    SELECT 1 FROM observed o
+    WHERE o.country = c.country AND o.sheet = c.service AND o.year >= c.year)

@@ -1,8 +1,9 @@
 WITH readings AS ${release_readings},
 releases AS (
     SELECT country, sheet, workbook_id,
-           lag(workbook_id) OVER (PARTITION BY country, sheet ORDER BY max(published_at), workbook_id)
-               AS previous_workbook_id
+           lag(workbook_id) OVER (
+               PARTITION BY country, sheet ORDER BY max(published_at), workbook_id
+           ) AS previous_workbook_id
     FROM readings
     GROUP BY country, sheet, workbook_id),
 figures AS (

@@ -39,8 +39,9 @@ def cells_of(record: Column) -> Column:
 
 def numbered_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's other columns, ``row_no`` from 0, and ``cells``."""
-    records = files.select("*", F.posexplode(records_of(F.col("content"))).alias("row_no", "record"))
-    dealt = records.drop("content").repartition(task_count(files), "file_name", "row_no")
+    numbered = F.posexplode(records_of(F.col("content"))).alias("row_no", "record")
+    records = files.select("*", numbered).drop("content")
+    dealt = records.repartition(task_count(files), "file_name", "row_no")
     return dealt.withColumn("cells", cells_of(F.col("record"))).drop("record")
 
 

@@ -44,8 +44,8 @@ def export_series(files: DataFrame) -> DataFrame:
 
     def series(column: Column) -> Column:
         def point(at: Column) -> Column:
-            cell = F.get(grid[at["row_no"]], column)
-            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell.alias("cell"))
+            cell = F.get(grid[at["row_no"]], column).alias("cell")
+            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell)
 
         return F.struct(
             _col_no(column).alias("col_no"),
@@ -73,7 +73,8 @@ def file_layouts(files: DataFrame) -> DataFrame:
     """
 
     def is_bad_column(column: Column) -> Column:
-        return ~_is_headed(column) & F.exists("grid", lambda cells: F.get(cells, column).isNotNull())
+        is_used = F.exists("grid", lambda cells: F.get(cells, column).isNotNull())
+        return ~_is_headed(column) & is_used
 
     def is_bad_record(cells: Column, row_no: Column) -> Column:
         undated = (row_no >= FIRST_BODY_RECORD) & to_year(cells[0]).isNull()

@@ -107,7 +107,7 @@ def required_cell(name: str) -> Column:
 
 
 def rejections(headers: DataFrame) -> DataFrame:
-    """The unfit sheets, each with its ``problem`` and the error or missing columns in ``detail``."""
+    """The unfit sheets with their ``problem``, and the error or missing columns in ``detail``."""
     detail = F.coalesce("error", F.array_join("missing", " | "))
     unfit = headers.where(F.col("problem").isNotNull())
     return unfit.select(*SHEET, "problem", detail.alias("detail"))

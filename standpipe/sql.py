@@ -8,7 +8,7 @@ from string import Template
 
 
 def sql_for(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``${other}`` replaced by that one as a subquery."""
+    """The statement in ``<name>.sql``, with each ``${other}`` filled in as a subquery."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")
     template = Template(path.read_text(encoding="utf-8"))
     subqueries = {other: f"(\n{sql_for(other)})" for other in template.get_identifiers()}

@@ -5,5 +5,6 @@ checkpoint in its output folder: started again with the same folder, it resumes
 and its result doesn't depend on how the input was ordered or batched.
 
 A ``start_`` function returns the running query. It stops once it has caught up, or keeps going if
-given an ``interval`` such as ``"5 minutes"``. A ``run_`` function catches up and returns the result.
+given an ``interval`` such as ``"5 minutes"``. A ``run_`` function catches up and returns the
+result.
 """

@@ -3,9 +3,11 @@ WITH marked AS (
                PARTITION BY country ORDER BY exported_at) > 30 * 60 * 1000000 AS starts
     FROM forecast_facts),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY country ORDER BY exported_at) AS session_no
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY country ORDER BY exported_at)
+               AS session_no
     FROM marked)
-SELECT country, min(exported_at) AS first_export, max(exported_at) AS last_export, count(*) AS facts,
+SELECT country, min(exported_at) AS first_export, max(exported_at) AS last_export,
+       count(*) AS facts,
        count(*) FILTER (scenario = 'Base' AND sector = 'Base' AND access_level = 'Base')
            AS baseline_facts
 FROM numbered

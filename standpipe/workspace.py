@@ -56,7 +56,7 @@ def stash(rows: DataFrame) -> DataFrame:
 
 
 def task_count(scan: DataFrame) -> int:
-    """How many tasks should decode the files that a scan reads: its own, but at least one a core.
+    """Over how many tasks to deal out rows that will expand a lot: the scan's, or one per core.
 
     Left to itself, Spark would go by their compressed size, which badly understates the work.
     """

@@ -7,6 +7,27 @@ from standpipe.operators.ordering import GROUP_LIMIT_SETTING
 from standpipe.session import build_session
 from tests.support.builders import odd_tables, write_tables
 
+# Settings under which small input takes the paths of a large one: hot groups, many slices and
+# no broadcasts.
+AS_IF_LARGE = {
+    GROUP_LIMIT_SETTING: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+UNUSUAL = AS_IF_LARGE | {
+    "spark.sql.session.timeZone": "America/Lima",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+# The tests run thousands of tiny queries, which never repay the JVM's optimising compiler.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +36,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -49,14 +70,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small input take the paths of a large one: many slices, hot groups, no broadcasts."""
-    configure(
-        {
-            GROUP_LIMIT_SETTING: "2",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -69,11 +83,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "odd"])
-def data_dir(request, data_root, configure) -> str:
+@pytest.fixture(scope="module", params=["typical", "odd"])
+def dataset(request, data_root, odd_dir) -> tuple[str, dict]:
     """Typical tables under the usual settings, then odd ones under unusual settings."""
-    if request.param == "typical":
-        return str(data_root / "sf0.01")
-    request.getfixturevalue("as_if_large")
-    configure({"spark.sql.session.timeZone": "America/Lima"})
-    return request.getfixturevalue("odd_dir")
+    return (odd_dir, UNUSUAL) if request.param == "odd" else (str(data_root / "sf0.01"), {})
+
+
+@pytest.fixture
+def data_dir(dataset, configure) -> str:
+    folder, settings = dataset
+    configure(settings)
+    return folder

@@ -123,7 +123,9 @@ def xlsx_package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
         )
         return f'<Relationships xmlns="{PACKAGE_NAMESPACE}">{entries}</Relationships>'
 
-    listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets))
+    listed = "".join(
+        f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets)
+    )
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
@@ -184,8 +186,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 ODD_COUNTRIES = ["Arden", "arden ", 'Bel, "mar"\n', "Édra"]
 ODD_RAW_COUNTRIES = ["Arden", "Arden", "Ed; ra", "Dray", "ARDEN ", "Corvo", None]
 ODD_CODES = ["H2O[1]", "H2O[2][30]", "H2O [1]", "CAP", "CAP[all]", "GDP", "POP", "POV", "pop", None]
-ODD_SCENARIO_CODES = ["Base", "Base", "Base;", "FW-ALB", "FW-SM;", "FWS-SM", "SI-BS", "x", ";", None]
-ODD_CELLS = ["1", "99.5", "2.25;", " 3 ", "-4", "0", "1e1", "NaN", "7d", "1,2", "5\n", " ; ", "", None]
+ODD_SCENARIOS = ["Base", "Base", "Base;", "FW-ALB", "FW-SM;", "FWS-SM", "SI-BS", "x", ";", None]
+ODD_NUMBERS = ["1", "99.5", "2.25;", " 3 ", "-4", "0", "1e1"]
+ODD_CELLS = [*ODD_NUMBERS, "NaN", "7d", "1,2", "5\n", " ; ", "", None]
 ODD_YEAR_TEXTS = ["2020", "2021.0", "2030", "2030", "2050", "2052", "2030.5", " 2030", "Mean", None]
 ODD_READINGS = ["10", "20.5", "55.25", "80", ">99", "<1", " 7 ", "0", "120", "-", "n.a.", "<", None]
 ODD_COUNTRY_LINES = [
@@ -284,7 +287,7 @@ def _odd_cells(draw: random.Random) -> list[dict]:
             "indicator_code": draw.choice(ODD_CODES),
             "country": draw.choice(ODD_RAW_COUNTRIES),
             "status": draw.choice(["Basic", None]),
-            "scenario_code": draw.choice(ODD_SCENARIO_CODES),
+            "scenario_code": draw.choice(ODD_SCENARIOS),
             "cell": draw.choice(ODD_CELLS),
             "arrived_at": NEW_YEAR,
         }
@@ -320,7 +323,7 @@ def _odd_exports(draw: random.Random) -> dict[str, str]:
         ["Basic", "SafelyManaged", ";", None],
         ['a "remark",\r\non two lines', None],
         ["Percent;", None],
-        ODD_SCENARIO_CODES,
+        ODD_SCENARIOS,
     ]
     files = {}
     for number, width in enumerate([1, 5, 60, 768, 90]):
@@ -352,10 +355,8 @@ def _odd_workbooks(draw: random.Random) -> dict[str, bytes]:
         return [*headers, *body[:5], [], *body[5:]]
 
     tops, bottoms = SURVEY_HEADERS
-    wide = [
-        [*tops, "RURAL", None, "-", "TOTAL", "TOTAL"],
-        [*bottoms, "At least basic", "Limited", "<Other", "At least basic", "At least basic (est.)"],
-    ]
+    more = ["At least basic", "Limited", "<Other", "At least basic", "At least basic (est.)"]
+    wide = [[*tops, "RURAL", None, "-", "TOTAL", "TOTAL"], bottoms + more]
     merged = [[*tops[:3], None, None, None], bottoms]
     files = {
         "plain.xlsx": xlsx({"Water": sheet(SURVEY_HEADERS), "Sanitation": sheet(SURVEY_HEADERS)}),

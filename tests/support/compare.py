@@ -12,10 +12,13 @@ from standpipe.sources.tables import SCHEMAS
 from standpipe.sql import sql_for
 
 
+def table_of(result):
+    return result.toArrow() if hasattr(result, "toArrow") else result
+
+
 def rows_of(result, *columns) -> list[tuple]:
     """A DataFrame or Arrow table as tuples, optionally of some columns only."""
-    table = result.toArrow() if hasattr(result, "toArrow") else result
-    table = table.select(list(columns)) if columns else table
+    table = table_of(result).select(list(columns)) if columns else table_of(result)
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
@@ -32,9 +35,10 @@ def run_sql(data_dir, statement: str):
 
 
 def assert_matches_sql(result, data_dir, name: str) -> None:
-    expected = run_sql(data_dir, sql_for(name))
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+    actual, expected = table_of(result), run_sql(data_dir, sql_for(name))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

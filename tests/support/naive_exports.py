@@ -53,7 +53,8 @@ def layout(grid):
 
 def exports(data_dir):
     files = stored_rows(data_dir, "export_files")
-    return [(file, grid_of(file["content"])) for file in files if file["file_name"].endswith(".csv")]
+    named = [file for file in files if file["file_name"].endswith(".csv")]
+    return [(file, grid_of(file["content"])) for file in named]
 
 
 def records(data_dir) -> list[tuple]:
@@ -184,7 +185,8 @@ def fact_rows(data_dir, corrected: bool = False) -> list[dict]:
         newest = dict(zip(picked(facts, (*keys, "year")), facts))
         facts = sorted(newest.values(), key=lambda row: row["year"])
     else:
-        facts = [row | dict.fromkeys(("value", "yearly_value"), row["value"] or 0.0) for row in facts]
+        for row in facts:
+            row["value"] = row["yearly_value"] = row["value"] or 0.0
     totals = defaultdict(float)
     for key, row in zip(picked(facts, keys), facts):
         if row["indicator"] in ACCUMULATED_INDICATORS and row["value"] is not None:

@@ -139,7 +139,9 @@ def all_measures(data_dir) -> list[tuple]:
     for file, book in workbooks(data_dir):
         for name in set(SHEETS) & set(book or ()):
             sheet = Sheet(book[name], fill=True)
-            for row_no, texts in () if set(REQUIRED[:2]) & set(sheet.missing) else sheet.rows.items():
+            if set(REQUIRED[:2]) & set(sheet.missing):
+                continue
+            for row_no, texts in sheet.rows.items():
                 keys = sheet.typed(row_no)[:2]
                 for col_no, text in texts.items():
                     (area, measure), value = sheet.headers[col_no], number(clean(text))
@@ -152,7 +154,9 @@ def all_measures(data_dir) -> list[tuple]:
 
 def newest_coverage(data_dir) -> list[tuple]:
     newest = {}
-    in_order = sorted(accepted_sheets(data_dir), key=lambda s: (s[0]["arrived_at"], s[0]["file_name"]))
+    in_order = sorted(
+        accepted_sheets(data_dir), key=lambda found: (found[0]["arrived_at"], found[0]["file_name"])
+    )
     for file, name, sheet in in_order:
         for row_no in sheet.rows:
             country, year, safe, basic, _, _ = sheet.typed(row_no)

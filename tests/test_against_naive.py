@@ -2,7 +2,6 @@
 
 import pytest
 
-from standpipe.catalog import table_jobs
 from standpipe.plans.dashboard.fact_table import fact_table
 from standpipe.plans.intake.exports import run_export_unpivot
 from standpipe.plans.survey.history import survey_history
@@ -12,6 +11,7 @@ from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import sheet_headers, survey_sheets
 from tests.support import naive_exports, naive_workbooks
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import run_selected_jobs
 
 NAIVE = {
     "export_series_catalog": naive_exports.series_catalog,
@@ -25,9 +25,14 @@ NAIVE = {
 }
 
 
-@pytest.mark.parametrize("name", NAIVE)
-def test_job(spark, data_dir, name):
-    assert_same_rows(rows_of(table_jobs()[name](spark, data_dir)), NAIVE[name](data_dir))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset):
+    return run_selected_jobs(request, spark, *dataset)
+
+
+@pytest.mark.parametrize("job", NAIVE)
+def test_job(outcomes, dataset, job):
+    assert_same_rows(rows_of(outcomes[job].result().table), NAIVE[job](dataset[0]))
 
 
 def test_export_unpivot(spark, data_dir):

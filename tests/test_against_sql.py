@@ -7,11 +7,17 @@ import pytest
 import standpipe
 from standpipe.catalog import table_jobs
 from tests.support.compare import assert_matches_sql
+from tests.support.jobs import run_selected_jobs
 
 JOBS = table_jobs()
 STATED = sorted({path.stem for path in Path(standpipe.__file__).parent.rglob("*.sql")} & set(JOBS))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset):
+    return run_selected_jobs(request, spark, *dataset)
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_job_matches_its_sql(outcomes, dataset, job):
+    assert_matches_sql(outcomes[job].result().table, dataset[0], job)

@@ -144,7 +144,9 @@ def test_junk_reads_zero_unless_corrected(faithful, corrected):
 
 def test_a_renamed_country_reaches_full_access_only_if_corrected(faithful, corrected):
     assert shown(faithful, FULL_ACCESS, "Country", Type="Water") == ["Corvo", "Arden", "Belmar"]
-    years = [shown(run, FULL_ACCESS, "YearOf99PctAccess", Type="Water") for run in (faithful, corrected)]
+    years = [
+        shown(run, FULL_ACCESS, "YearOf99PctAccess", Type="Water") for run in (faithful, corrected)
+    ]
     assert years == [["after 2100", "2030", "after 2100"], ["after 2051", "2030", "2020"]]
 
 

@@ -25,8 +25,8 @@ def check(spark):
 
 def test_only_finite_ascii_decimals_are_numbers(check):
     numbers = {" 1.5 ": 1.5, "+.5": 0.5, "5.": 5.0, "-2E3": -2000.0}
-    junk = ["NaN", "Infinity", "1e999", "12d", "0x1p3", "45%", "1,204.5", "1\n", "\t1", "٣", "", "."]
-    check(text.to_number, numbers | dict.fromkeys([*junk, None]))
+    junk = ["NaN", "Infinity", "1e999", "12d", "0x1p3", "45%", "1,204.5", "1\n", "\t1", "٣", "."]
+    check(text.to_number, numbers | dict.fromkeys([*junk, "", None]))
 
 
 def test_years(check):

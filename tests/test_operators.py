@@ -49,7 +49,8 @@ def test_mean_step_is_the_mean_of_the_steps(spark):
     points = [(k, year, draw.random()) for k in range(9) for year in draw.sample(range(30), k + 1)]
     rows = frame(spark, points, "key int, year int, value double")
     telescoped = rows.groupBy("key").agg(mean_step(path_of("value")))
-    assert_same_rows(rows_of(telescoped), rows_of(with_step(rows, ["key"]).groupBy("key").avg("step")))
+    averaged = with_step(rows, ["key"]).groupBy("key").avg("step")
+    assert_same_rows(rows_of(telescoped), rows_of(averaged))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -84,7 +85,8 @@ def test_a_hot_group_is_spread_over_all_slices(spark, as_if_large):
 def test_chains_loops_and_ways_into_loops(spark):
     chain = [(f"n{n}", f"n{n + 1}") for n in range(40)]
     looping = [("a", "b"), ("b", "c"), ("c", "a"), ("way in", "a")]
-    links = frame(spark, [*chain, *looping, ("end", None), ("x", "end")], "node string, next string")
+    ending = [("end", None), ("x", "end")]
+    links = frame(spark, chain + looping + ending, "node string, next string")
     expected = [(f"n{n}", "n40", 40 - n) for n in range(40)]
     expected += [(node, None, None) for node, _ in looping] + [("end", "end", 0), ("x", "end", 1)]
     assert_same_rows(rows_of(follow_chains(links)), expected)
@@ -103,7 +105,8 @@ def test_no_pair_within_two_edits_is_missed(spark, alphabet, length):
     right = {"".join(draw.choices(alphabet, k=draw.randint(0, length))) for _ in range(120)}
     left = {mistyped(word) for word in sorted(right)}
     distances = [(a, b, edit_distance(a, b)) for a in left for b in right]
-    found = pairs_within_two_edits(*[frame(spark, zip(side), "text string") for side in (left, right)])
+    sides = [frame(spark, zip(side), "text string") for side in (left, right)]
+    found = pairs_within_two_edits(*sides)
     assert_same_rows(rows_of(found), [pair for pair in distances if pair[2] <= 2])
 
 
@@ -117,7 +120,8 @@ def test_nearest_neighbours_are_exact(spark, as_if_large):
     points = [("many", f"p{n}", position) for n, position in enumerate(positions)]
     points += [("few", "a", [0.0] * 4), ("few", "b", [100.0] * 4), ("alone", "a", [1.0] * 4)]
     rows = frame(spark, points, "key string, name string, position array<double>")
-    assert_same_rows(rows_of(nearest_neighbours(rows, ["key"], 5, 4, 100)), nearest_peers(points, 5))
+    found = nearest_neighbours(rows, ["key"], count=5, dimensions=4, extent=100)
+    assert_same_rows(rows_of(found), nearest_peers(points, 5))
 
 
 @pytest.mark.parametrize(

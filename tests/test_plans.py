@@ -13,28 +13,28 @@ from standpipe.plans.intake.exports import export_unpivot
 from standpipe.plans.measures import coverage
 from standpipe.sources.tables import read_facts, read_table
 from tests.support.builders import FASTER, fact, facts_frame
-
-JOBS = table_jobs()
+from tests.support.jobs import plan_of, run_selected_jobs
 
 # What is left of a result when there is no input: fixed key tables, and the overall count.
 ROWS_FROM_NOTHING = {"dashboard_key_tables": 104, "approx_panel_cardinality": 1}
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def facts(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     return read_facts(spark, odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir, {"spark.sql.shuffle.partitions": "2"})
+
+
+@pytest.mark.parametrize("job", sorted(table_jobs()))
+def test_job_copes_with_empty_tables(outcomes, job):
+    table, plan = outcomes[job].result()
+    assert table.num_rows == ROWS_FROM_NOTHING.get(job, 0)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_the_progress_report_is_one_pruned_scan_and_one_shuffle(facts):

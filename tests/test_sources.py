@@ -32,10 +32,11 @@ def export_frame(spark, files: dict[str, str]):
 
 
 GRIDS = st.lists(st.lists(st.text('a ;,"\r\né😀\\', max_size=4), min_size=2, max_size=4), max_size=4)
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(GRIDS, min_size=20, max_size=20), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(GRIDS, min_size=20, max_size=20), QUOTING)
 def test_any_written_grid_is_read_back(spark, grids, quoting):
     files, expected = {}, []
     for name, grid in enumerate(grids):
@@ -65,7 +66,8 @@ def test_folder_scan_keeps_each_records_own_width(spark, tmp_path):
     write_files(tmp_path / "below", {"deep.csv": "3"})
     name = next(iter(files))
     expected = [(name, 0, 2, ["x", "y\nz"]), (name, 1, 3, [None] * 3), (name, 2, 1, ["last"])]
-    assert_same_rows(rows_of(scan_export_folder(spark, folder)), [*expected, ("n.csv", 0, 1, ["1"])])
+    expected.append(("n.csv", 0, 1, ["1"]))
+    assert_same_rows(rows_of(scan_export_folder(spark, folder)), expected)
 
 
 def test_files_that_spark_skips_are_named(spark, tmp_path):
@@ -79,7 +81,8 @@ def test_a_delivery_log_overrides_name_and_arrival(spark, tmp_path):
     os.utime(tmp_path / "2.csv", (86_400, 86_400))
     log = frame(spark, [("1.csv", "_first: a/b.csv", NEW_YEAR)], DELIVERY_LOG_SCHEMA)
     log.write.parquet(str(tmp_path / DELIVERY_LOG))
-    expected = [("_first: a/b.csv", NEW_YEAR, b"a"), ("2.csv", datetime(1970, 1, 2, tzinfo=UTC), b"b")]
+    modified = datetime(1970, 1, 2, tzinfo=UTC)
+    expected = [("_first: a/b.csv", NEW_YEAR, b"a"), ("2.csv", modified, b"b")]
     assert_same_rows(rows_of(read_folder(spark, folder)), expected)
 
 
@@ -106,11 +109,13 @@ def test_a_missing_lookup_is_an_error(spark, tmp_path):
 
 
 def test_workbook_cells_come_as_stored(spark, tmp_path):
-    shared = "<si><r><t>a </t></r><r><t>&lt;b_x000A__x005F_x0041_</t></r><rPh><t>hint</t></rPh></si>"
+    runs = "<r><t>a </t></r><r><t>&lt;b_x000A__x005F_x0041_</t></r>"
+    shared = f"<si>{runs}<rPh><t>hint</t></rPh></si>"
     sheet = (
         '<row r="3"><c r="B3" t="s"><v>0</v></c><c r="AA3"><f>1+1</f><v>2.50</v></c>'
         '<c t="b"><v>1</v></c><c r="AD3" s="4"/></row>'
-        '<row><c t="e"><v>#N/A</v></c><c t="str"><v>7</v></c><c t="inlineStr"><is><t/></is></c></row>'
+        '<row><c t="e"><v>#N/A</v></c><c t="str"><v>7</v></c>'
+        '<c t="inlineStr"><is><t/></is></c></row>'
     )
     # The last two workbooks are damaged on purpose.
     files = {

@@ -40,7 +40,8 @@ def test_upsert_resumes_after_a_stop(spark, odd_dir, tmp_path):
     done = table.commits()
     assert len(done) == 2
 
-    assert_matches_sql(run_fact_table_upsert(spark, odd_dir, tmp_path), odd_dir, "fact_table_upsert")
+    resumed = run_fact_table_upsert(spark, odd_dir, tmp_path)
+    assert_matches_sql(resumed, odd_dir, "fact_table_upsert")
     assert table.commits()[:2] == done
     nulls = sum(row["value"] is None for row in stored_rows(odd_dir, "forecast_facts"))
     assert spark.read.parquet(str(tmp_path / "rejected_facts")).count() == nulls

@@ -28,7 +28,7 @@ from tests.support.compare import (
 
 
 def forget_last_commit(output: Path) -> None:
-    """Leave the checkpoints as a crash would, after a batch was stored but before that was noted."""
+    """Leave the checkpoints as if a crash came between storing a batch and noting that."""
     for commits in output.glob("_checkpoints/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
