@@ -31,7 +31,7 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     ]
     distinct = sides[0].union(sides[1]).dropna().distinct()
     texts = materialize(distinct.withColumn("id", F.xxhash64("text")))
-    dealt = texts.repartition(task_count(texts), "id")
+    dealt = texts.repartition(task_count(texts.sparkSession), "id")
     keys = _deletion_keys(dealt.join(_forks(dealt), "id", "left"))
 
     def side(rows: DataFrame, name: str, column: Column) -> DataFrame:

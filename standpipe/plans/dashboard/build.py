@@ -49,7 +49,7 @@ def build_dashboard(
     lookups = read_lookup_folder(spark, lookup_dir)
     facts = _load_facts(spark, export_dir, lookups, output_dir, settings)
     full_access = full_access_year_report(facts, lookups.country, settings)
-    rates = progress_rate_report(facts, settings)
+    rates = materialize(progress_rate_report(facts, settings))
     reports = [
         (FACT_REPORT, facts, "value"),
         (FULL_ACCESS_REPORT, full_access, "year_text"),
@@ -59,9 +59,7 @@ def build_dashboard(
     ]
 
     def write(report: Report, rows: DataFrame, folder: str) -> None:
-        # Sorting reads its input twice, the first time to find its ranges.
-        stored = rows if rows is facts else materialize(rows)
-        report.write(stored, filesystem.join(folder, report.name))
+        report.write(rows, filesystem.join(folder, report.name))
 
     with new_edition(spark, output_dir, DASHBOARD) as staged:
         side_by_side(spark, *[partial(write, report, rows, staged) for report, rows, _ in reports])

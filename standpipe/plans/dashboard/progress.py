@@ -123,7 +123,8 @@ def run_progress_factor_report(
 ) -> DataFrame:
     """Publish the fact store's progress factors as a CSV report and return them."""
     facts = facts_to_report(read_facts(spark, data_dir), settings)
-    rows = materialize(progress_factor_report(progress_rate_report(facts, settings)))
+    rates = materialize(progress_rate_report(facts, settings))
+    rows = materialize(progress_factor_report(rates))
     FACTOR_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows
 

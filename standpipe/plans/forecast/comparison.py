@@ -43,7 +43,7 @@ def decade_progress_rates(facts: DataFrame) -> DataFrame:
     """
     start = F.col("period_start")
     in_reach = facts.where(F.col("year").between(DECADES[0], DECADES[-1] + 10))
-    rates = (
+    rates = materialize(
         replicate(coverage(in_reach), "period_start", DECADES)
         .where(F.col("year").between(start, start + 10))
         .groupBy(*TRAJECTORY, "period_start")

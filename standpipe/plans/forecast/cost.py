@@ -14,7 +14,8 @@ from standpipe.plans.measures import (
     COVERAGE_COLUMNS,
     against_baseline,
     change_from_baseline,
-    current_values,
+    current_facts,
+    indicator_of,
     own_sector_coverage,
     yearly_profile,
 )
@@ -42,10 +43,17 @@ def cost_per_person_served(
     """Each one-sector scenario's extra capital spending since 2020, and the extra people served."""
     option = ["country", *VARIANT, "target_year"]
     year = F.col("year")
-    facts = facts.where(is_baseline() | F.col("sector").isin(*SINGLE_SECTORS))
-
     columns = (*COVERAGE_COLUMNS, "population")
-    profile = yearly_profile(facts.where(year.isin(*target_years)), *columns)
+    counts_people = F.col("indicator").isin(*map(indicator_of, columns)) & year.isin(*target_years)
+    counts_money = (
+        F.col("indicator").isin(*CAPITAL_INDICATORS)
+        & year.between(START_YEAR, max(target_years))
+        & (is_baseline() | (F.col("sector") == sector_of(F.col("indicator"))))
+    )
+    compared = is_baseline() | F.col("sector").isin(*SINGLE_SECTORS)
+    current = materialize(current_facts(facts.where(compared & (counts_people | counts_money))))
+
+    profile = yearly_profile(current, *columns)
     served, served_anyway = (
         own_sector_coverage(prefix) / 100 * F.col(f"{prefix}population")
         for prefix in ("", "baseline_")
@@ -57,13 +65,8 @@ def cost_per_person_served(
         .where(F.col("extra_millions").isNotNull())
     )
 
-    capital = facts.where(
-        F.col("indicator").isin(*CAPITAL_INDICATORS)
-        & year.between(START_YEAR, max(target_years))
-        & (is_baseline() | (F.col("sector") == sector_of(F.col("indicator"))))
-    )
     spending = (
-        against_baseline(current_values(capital), PAIRING, "value")
+        against_baseline(current.where(counts_money), PAIRING, "value")
         .transform(replicate, "target_year", target_years)
         .where(year <= F.col("target_year"))
         .groupBy(*option)

@@ -17,6 +17,7 @@ from standpipe.plans.measures import (
 )
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import FULL_ACCESS, MILESTONE_YEARS, VARIANT
+from standpipe.workspace import materialize
 
 ACROSS_COUNTRIES = ("indicator", *VARIANT, "year")
 
@@ -63,7 +64,7 @@ def portfolio_coverage(facts: DataFrame) -> DataFrame:
 
 def top_countries_by_gain(facts: DataFrame, places: int = 3) -> DataFrame:
     """The countries that gain most coverage over their baseline, per scenario and milestone."""
-    milestones = coverage(facts.where(F.col("year").isin(*MILESTONE_YEARS)))
+    milestones = materialize(coverage(facts.where(F.col("year").isin(*MILESTONE_YEARS))))
     gains = against_baseline(milestones, ["country", "indicator", "year"], "coverage").select(
         *ACROSS_COUNTRIES, "country", change_from_baseline("coverage").alias("gain")
     )

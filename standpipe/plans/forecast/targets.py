@@ -20,13 +20,14 @@ from standpipe.vocabulary import (
     START_YEAR,
     TRAJECTORY,
 )
+from standpipe.workspace import materialize
 
 COUNTRY_INDICATOR = ("country", "indicator")
 
 
 def target_year_by_scenario(facts: DataFrame) -> DataFrame:
     """Each trajectory's first year of full access, against the baseline's and its own deadline."""
-    reached = (
+    reached = materialize(
         coverage(facts)
         .groupBy(*TRAJECTORY)
         .agg(

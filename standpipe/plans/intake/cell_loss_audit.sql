@@ -12,7 +12,8 @@ judged AS (
                     THEN 'unlisted_country'
                 WHEN try_cast(year_text AS DOUBLE) > 2051 THEN 'after_end_year'
                 WHEN regexp_matches(lower(indicator), 'water|sanitation')
-                     AND scenario_code <> 'Base' AND NOT contains(indicator, sector) THEN 'other_sector'
+                     AND scenario_code <> 'Base' AND NOT contains(indicator, sector)
+                    THEN 'other_sector'
                 WHEN regexp_full_match(
                          digits, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                      AND isfinite(try_cast(digits AS DOUBLE)) THEN 'kept'

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe.functions.arithmetic import interpolate, zero_fill
+from standpipe.functions.arrays import union_of
 from standpipe.functions.classify import is_baseline
 from standpipe.functions.text import strip_semicolons
 from standpipe.operators.reshape import scaffold
@@ -19,6 +20,7 @@ from standpipe.vocabulary import (
     TRAJECTORY,
     VARIANT,
 )
+from standpipe.workspace import materialize
 
 # The years that a complete baseline covers.
 EXPECTED_YEARS = (2019, 2050)
@@ -57,9 +59,9 @@ def panel_completeness(
     countries = labels_in_force(lookups.country).select(display_name).distinct()
     indicators = labels_in_force(lookups.indicator).select(F.col("label").alias("indicator"))
 
-    years = F.collect_set("year").alias("years")
-    baseline = valued(facts).where(is_baseline()).groupBy(*keys).agg(years)
-    series = valued(facts).groupBy(*SERIES).agg(years)
+    series = materialize(valued(facts).groupBy(*SERIES).agg(F.collect_set("year").alias("years")))
+    any_status = union_of(F.col("years")).alias("years")
+    baseline = series.where(is_baseline()).groupBy(*keys).agg(any_status)
     orphans = F.size(F.array_except("years", F.coalesce("baseline_years", F.array())))
     scenarios = (
         against_baseline(series, [*keys, "status"], "years", how="left")

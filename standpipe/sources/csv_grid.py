@@ -41,7 +41,7 @@ def numbered_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's other columns, ``row_no`` from 0, and ``cells``."""
     numbered = F.posexplode(records_of(F.col("content"))).alias("row_no", "record")
     records = files.select("*", numbered).drop("content")
-    dealt = records.repartition(task_count(files), "file_name", "row_no")
+    dealt = records.repartition(task_count(files.sparkSession), "file_name", "row_no")
     return dealt.withColumn("cells", cells_of(F.col("record"))).drop("record")
 
 
@@ -68,7 +68,7 @@ def grid_strips(files: DataFrame) -> DataFrame:
         files.select(*others, computed_once(records_of(F.col("content"))).alias("records"))
         .withColumn("pieces", computed_once(pieces))
         .select(*others, F.posexplode(strips).alias("strip_no", "strip"))
-        .repartition(task_count(files), "file_name", "strip_no")
+        .repartition(task_count(files.sparkSession), "file_name", "strip_no")
         .select(
             *others,
             (F.col("strip_no") * STRIP_COLUMNS).alias("offset"),

@@ -70,7 +70,8 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
                     arrays += map(pa.array, zip(*chunk), ROW_TYPES)
                     yield pa.RecordBatch.from_arrays(arrays, names)
 
-    return files.repartition(task_count(files), "file_name").mapInArrow(decode, schema)
+    dealt = files.repartition(task_count(files.sparkSession), "file_name")
+    return dealt.mapInArrow(decode, schema)
 
 
 def _workbook_rows(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:

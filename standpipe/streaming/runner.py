@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from standpipe import filesystem
+from standpipe.workspace import PARTITIONS_SETTING, task_count
 
 CHECKPOINTS = "_checkpoints"
 
@@ -66,9 +67,10 @@ def _start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = {**STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(spark))}
+    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from standpipe import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="standpipe-")
     if in_use is None:
@@ -55,13 +56,15 @@ def stash(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def task_count(scan: DataFrame) -> int:
-    """Over how many tasks to deal out rows that will expand a lot: the scan's, or one per core.
+def task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions for work that adaptive execution can't size.
 
-    Left to itself, Spark would go by their compressed size, which badly understates the work.
+    It goes by compressed bytes, which badly understate the decoding of files, and it leaves the
+    state of streams alone. A single machine that hasn't chosen a number gets one per core.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return cores if scan.isStreaming else max(cores, scan.rdd.getNumPartitions())
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -69,7 +72,12 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     If one fails, its error is raised after all have ended.
     """
+    # Settle the shared folder first, so that the threads don't race to choose one.
     shared_folder(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
