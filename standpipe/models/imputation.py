@@ -5,7 +5,7 @@ an estimate can never exceed basic coverage. It is tested on whole countries tha
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from standpipe.plans.survey.readings import SURVEY_SERIES, TOTALS, current_readi
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_survey_rows
-from standpipe.vocabulary import START_YEAR
+from standpipe.vocabulary import START_YEAR, WATER
 from standpipe.workspace import materialize, output_folder
 
 MODEL = "safely_managed_model"
 ERROR_REPORT = "safely_managed_error"
-NUMERIC_FEATURES = ("basic", "basic_squared", "urban_lead", "decades")
+
+# The region is left out on purpose: it fits the training countries but not unseen ones.
+FEATURES = ("basic", "basic_squared", "urban_lead", "decades", "is_water")
 
 
 def imputation_rows(rows: DataFrame, held_out_share: float = 0.2) -> DataFrame:
@@ -32,7 +34,7 @@ def imputation_rows(rows: DataFrame, held_out_share: float = 0.2) -> DataFrame:
     Countries with safely managed figures are lined up by a hash of their name, and the first
     ``held_out_share`` are held out. The share is thus exact, and no value has a say in it.
     """
-    readings = current_readings(rows, *TOTALS, "urban_basic", "rural_basic", "world_region")
+    readings = current_readings(rows, *TOTALS, "urban_basic", "rural_basic")
     readings = materialize(readings.where(F.col("total_basic").isNotNull()))
 
     in_line = SlicedOrder([], ["ticket", "country"])
@@ -48,11 +50,11 @@ def imputation_rows(rows: DataFrame, held_out_share: float = 0.2) -> DataFrame:
         "year",
         *TOTALS,
         held_out.eqNullSafe(True).alias("held_out"),
-        "world_region",
         basic.alias("basic"),
         (basic * basic).alias("basic_squared"),
         zero_fill(urban - rural).alias("urban_lead"),
         ((F.col("year") - START_YEAR) / 10).alias("decades"),
+        (F.col("sheet") == WATER).alias("is_water"),
     )
 
 
@@ -63,8 +65,7 @@ def train_share_model(rows: DataFrame) -> PipelineModel | None:
     if examples.isEmpty():
         return None
     stages = [
-        FeatureHasher(inputCols=["sheet", "world_region"], outputCol="groups", numFeatures=128),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "groups"], outputCol="features"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         # An error in the share is multiplied by basic coverage, hence the weight.
         LinearRegression(weightCol="basic_squared", regParam=1e-3, solver="normal"),
     ]

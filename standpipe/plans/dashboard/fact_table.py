@@ -14,14 +14,14 @@ from standpipe.functions.text import (
     strip_subscripts,
 )
 from standpipe.operators.grouping import last_per_key
-from standpipe.operators.joins import recode
+from standpipe.operators.joins import join_on, recode
 from standpipe.operators.ordering import running_total
 from standpipe.settings import FAITHFUL, Accumulation, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.exports import export_series, unpivot_series
 from standpipe.sources.lookups import Lookups, labels_in_force
 from standpipe.vocabulary import ACCUMULATED_INDICATORS
-from standpipe.workspace import materialize
+from standpipe.workspace import materialize, stash
 
 SOURCE_ORDER = ("file_name", "row_no", "col_no")
 CODED_SERIES = ("country", "indicator", "status", "scenario_code")
@@ -55,7 +55,7 @@ class FactTable(NamedTuple):
     """The facts, and the rows that lost to a newer export if the settings drop repeats.
 
     Besides ``FACT_COLUMNS``, the facts have their ``scenario_code`` and ``yearly_value``, which is
-    the value before any running total.
+    the value before any running total. A superseded row names the place of the ``winner``.
     """
 
     facts: DataFrame
@@ -67,8 +67,7 @@ def fact_table(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL
     series = materialize(labelled_series(files, lookups, settings))
     facts, superseded = yearly_facts(series, settings), None
     if settings.drop_repeated_keys:
-        newest = materialize(_newest_exports(facts))
-        facts, superseded = newest, facts.join(newest, list(SOURCE_ORDER), "left_anti")
+        facts, superseded = _without_repeats(facts)
     facts = facts.select(*FACT_COLUMNS, "scenario_code", F.col("value").alias("yearly_value"))
     if settings.accumulation is not Accumulation.NONE:
         keys, order = RUNNING_TOTALS[settings.accumulation]
@@ -125,8 +124,14 @@ def yearly_facts(series: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
     )
 
 
-def _newest_exports(facts: DataFrame) -> DataFrame:
-    """One row per series and year: one with a value if there is any, then the last to arrive."""
+def _without_repeats(facts: DataFrame) -> FactTable:
+    """Keep one row per series and year: one with a value if any has, then the last to arrive."""
+    keys = [*CODED_SERIES, "year"]
     ranked = facts.withColumn("has_value", F.col("value").isNotNull())
     preference = ["has_value", "arrived_at", *SOURCE_ORDER]
-    return last_per_key(ranked, [*CODED_SERIES, "year"], preference).drop("has_value")
+    kept = materialize(last_per_key(ranked, keys, preference, exports=F.count("*")))
+
+    # Usually few keys are repeated, so finding their losers needs no second shuffle of the facts.
+    place = F.struct(*SOURCE_ORDER)
+    contested = stash(kept.where(F.col("exports") > 1).select(*keys, place.alias("winner")))
+    return FactTable(kept, join_on(facts, contested, keys).where(place != F.col("winner")))

@@ -3,7 +3,8 @@
 Results never depend on these settings, so any other session works too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default type, this one has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,3 +34,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """For the length of a block, fill in those settings that the session leaves open."""
+    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, str(defaults[key]))
+    try:
+        yield
+    finally:
+        for key in open_settings:
+            spark.conf.unset(key)

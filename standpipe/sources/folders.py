@@ -16,12 +16,9 @@ DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
 FILES_PER_BATCH = 100_000
 
 
-def read_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", subfolders: bool = False
-) -> DataFrame:
-    """The files in ``folder`` whose names match ``pattern``; see also ``unread_files``."""
-    reader = spark.read.option("recursiveFileLookup", subfolders)
-    return _as_delivered(_scan(reader, folder, pattern), folder)
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files directly in ``folder`` whose names match ``pattern``; see also ``unread_files``."""
+    return _as_delivered(_scan(spark.read, folder, pattern), folder)
 
 
 def watch_folder(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standpipe import filesystem
 from standpipe.functions.arrays import computed_once
 from standpipe.operators.grouping import last_per_key
 from standpipe.sources.csv_grid import cells_of, records_of
@@ -58,12 +59,16 @@ def read_lookup_table(spark: SparkSession, data_dir: str, kind: str) -> DataFram
 
 
 def read_lookup_folder(spark: SparkSession, folder: str) -> Lookups:
-    """The lookups in the CSV files in and below a folder, recognised by their headers.
+    """The lookups in a folder of CSV files, which are recognised by their headers.
 
-    A lookup may span several files; they count in name order. A missing lookup is an error, as
-    the reports would come out empty or unlabelled without it.
+    A lookup may span several files, also in a subfolder named after its kind; they count in name
+    order. A missing lookup is an error, as the reports would come out empty or unlabelled.
     """
-    files = read_folder(spark, folder, "*.csv", subfolders=True)
+    places = [folder, *[filesystem.join(folder, kind) for kind in LOOKUP_HEADERS]]
+    scans = [read_folder(spark, at, "*.csv") for at in places if filesystem.exists(spark, at)]
+    if not scans:
+        raise FileNotFoundError(folder)
+    files = reduce(DataFrame.unionByName, scans)
     lines = materialize(lookup_lines(files.drop("arrived_at")))
     found = lines.agg(F.collect_set("kind")).first()[0]
     for kind, headers in LOOKUP_HEADERS.items():

@@ -12,6 +12,7 @@ from standpipe.operators.grouping import last_per_key
 from standpipe.operators.joins import join_on
 from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, labelled_series, yearly_facts
 from standpipe.plans.intake.cells import PLACE, layout_fault
+from standpipe.session import session_defaults
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.merge_table import MergeTable
@@ -21,7 +22,7 @@ from standpipe.sources.folders import FILES_PER_BATCH, unread_files, watch_folde
 from standpipe.sources.lookups import Lookups
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.runner import append_to_table, for_each_batch, read_appended
-from standpipe.workspace import materialize, output_folder, side_by_side, stash
+from standpipe.workspace import materialize, output_folder, side_by_side, stash, task_count
 
 STREAMED_FACTS = "streamed_facts"
 UNUSABLE_PARTS = "unusable_export_parts"
@@ -30,6 +31,7 @@ CELLS = "cells"
 ACCEPTED = "accepted"
 NEWEST_COVERAGE = "newest_coverage"
 REJECTED_SHEETS = "rejected_sheets"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def export_facts(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> DataFrame:
@@ -72,13 +74,14 @@ def ingest_export_folder(
 ) -> DataFrame:
     """Take in the exports that have landed since the last call, and return all facts so far."""
     files = watch_folder(spark, export_dir, EXPORT_PATTERN, files_per_batch)
-    queries = start_export_ingest(files, lookups, output_dir)
     unread = unread_files(spark, export_dir, EXPORT_PATTERN)
-    side_by_side(
-        spark,
-        partial(publish_listing, unread, output_dir, UNREAD_EXPORTS),
-        *[query.awaitTermination for query in queries],
-    )
+    # By default, Spark starts a task for each file of a batch just to look it up.
+    with session_defaults(spark, {LISTING_TASKS_SETTING: task_count(spark)}):
+        side_by_side(
+            spark,
+            partial(publish_listing, unread, output_dir, UNREAD_EXPORTS),
+            *[query.awaitTermination for query in start_export_ingest(files, lookups, output_dir)],
+        )
     return read_appended(export_facts(files, lookups), output_dir, STREAMED_FACTS)
 
 

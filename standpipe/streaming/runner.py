@@ -1,12 +1,12 @@
 """Starting streaming queries with a checkpoint, a trigger and a state store that spills to disk."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from standpipe import filesystem
+from standpipe.session import session_defaults
 from standpipe.workspace import PARTITIONS_SETTING, task_count
 
 CHECKPOINTS = "_checkpoints"
@@ -60,19 +60,6 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = filesystem.join(output_dir, CHECKPOINTS, name)
-    with _state_defaults(spark):
+    # A query copies the session's settings as it starts.
+    with session_defaults(spark, {**STATE_SETTINGS, PARTITIONS_SETTING: task_count(spark)}):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    defaults = {**STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(spark))}
-    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
