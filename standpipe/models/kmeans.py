@@ -76,7 +76,7 @@ def _rough_centres(
 ) -> dict[str, list[Centre]]:
     by_sum = SlicedOrder([key], ["sum", "name"])
     summed = points.withColumn("sum", sum(F.col("position")[axis] for axis in range(dimensions)))
-    ranked = by_sum.numbered(by_sum.counted(summed, "size"), "number")
+    ranked = by_sum.numbered(by_sum.overall(summed, "size", F.count("*")), "number")
     cells = ranked.groupBy(
         F.col(key).alias("key"),
         F.floor((F.col("number") - 1) * clusters / F.col("size")).alias("start"),

@@ -24,10 +24,10 @@ from standpipe.workspace import materialize, stash
 # Cells per factor of e, pass by pass.
 RESOLUTIONS = (8, 8, 16, 16, 32, 32, 64, 64, 128, 128)
 
-# Errors and distances below this are not told apart.
+# Errors below this, and distances below this share of the range of x, are not told apart.
 SMALLEST = 1e-7
 
-LINE = ("examples", "centre", "intercept", "slope")
+LINE = ("examples", "centre", "range", "intercept", "slope")
 
 
 def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.005) -> DataFrame:
@@ -41,6 +41,7 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
     lines = examples.groupBy(*keys).agg(
         F.count("*").alias("examples"),
         F.percentile_approx("x", 0.5, 100).alias("centre"),
+        (F.max("x") - F.min("x")).alias("range"),
         F.when(varies, F.percentile_approx("y", 0.5, 100)).alias("intercept"),
         F.when(varies, 0.0).alias("slope"),
         F.lit(None).cast("double").alias("mean_abs_error"),
@@ -54,7 +55,7 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
         )
         lines = stash(lines.where(~is_open).unionByName(improved))
         if lines.where(is_open).isEmpty():
-            return lines.drop("centre")
+            return lines.drop("centre", "range")
     raise RuntimeError(f"a line was not within {slack:.1%} of the best after all passes")
 
 
@@ -66,7 +67,7 @@ def _pooled(examples: DataFrame, keys: Sequence[str], resolution: int) -> DataFr
     return examples.groupBy(
         *keys,
         *LINE,
-        cell_of(F.col("x") - F.col("centre")).alias("x_cell"),
+        cell_of((F.col("x") - F.col("centre")) / F.col("range")).alias("x_cell"),
         cell_of(residual).alias("residual_cell"),
     ).agg(F.count("*").alias("weight"), F.avg("x").alias("x"), F.avg("y").alias("y"))
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from standpipe.operators.joins import join_on, with_group_totals
-from standpipe.workspace import materialize, stash
+from standpipe.operators.skew import split_hot_groups
+from standpipe.workspace import materialize
 
-GROUP_LIMIT_SETTING = "spark.standpipe.maxWindowRows"
-DEFAULT_GROUP_LIMIT = 200_000
 SLICE = "_slice"
 
 Combine = Callable[[Column], Column]
@@ -51,9 +50,9 @@ class WindowOrder:
         """Add ``value`` of the row after; null on a group's last row."""
         return rows.withColumn(name, F.lead(value).over(self._window()))
 
-    def counted(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of rows in each row's group."""
-        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+    def overall(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        """Add an aggregate of each row's whole group."""
+        return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.keys)))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -64,6 +63,7 @@ class SlicedOrder(WindowOrder):
 
     The sorted rows are cut into slices of similar size. Each slice is summarised in one row, the
     summaries tell each slice what came before it, and the window then runs inside the slices.
+    Rows that tie in ``order`` share a slice, so it should tell most rows apart.
     """
 
     def running(
@@ -102,10 +102,10 @@ class SlicedOrder(WindowOrder):
             carry_last=True,
         )
 
-    def counted(self, rows: DataFrame, name: str) -> DataFrame:
+    def overall(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         if not self.keys:
-            return rows.withColumn(name, rows.select(F.count("*")).scalar())
-        return with_group_totals(rows, self.keys, **{name: F.count("*")})
+            return rows.withColumn(name, rows.select(aggregate).scalar())
+        return with_group_totals(rows, self.keys, **{name: aggregate})
 
     def _across_slices(
         self,
@@ -149,28 +149,16 @@ def in_group_order(
     keys: Sequence[str],
     order: Sequence[str],
     compute: Callable[[DataFrame, WindowOrder], DataFrame],
-    sized_by: DataFrame | None = None,
+    sized_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``compute`` to all groups: plain windows for most, slices for oversized ones.
+    """Apply ``compute`` to all groups: with plain windows for most, with slices for hot ones.
 
-    A group is oversized above ``spark.standpipe.maxWindowRows`` rows. Counting reads ``rows`` an
-    extra time, unless ``sized_by`` offers a cheaper table with at least as many rows per key.
+    The ordinary groups come gathered, so aggregates inside them share the windows' shuffle.
+    ``sized_by`` may name fewer keys to measure by, which is cheaper if groups are tiny.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    group = F.xxhash64(*keys).alias("_group")
-    sizes = (rows if sized_by is None else sized_by).groupBy(group).count()
-    oversized = sizes.where(F.col("count") > limit).select("_group")
-    if oversized.isEmpty():
-        return compute(rows, WindowOrder(keys, order))
-
-    oversized = stash(oversized)
-    small, large = (
-        join_on(rows.select("*", group), oversized, ["_group"], how).drop("_group")
-        for how in ("left_anti", "left_semi")
-    )
-    return compute(small, WindowOrder(keys, order)).unionByName(
-        compute(large, SlicedOrder(keys, order))
-    )
+    ordinary, hot = split_hot_groups(rows, sized_by or keys)
+    result = compute(ordinary.repartition(*keys), WindowOrder(keys, order))
+    return result if hot is None else result.unionByName(compute(hot, SlicedOrder(keys, order)))
 
 
 def running_total(

@@ -14,6 +14,9 @@ from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import BASE, PAIRING, RATE_INDICATORS, TARGET_LEVELS, VARIANT
 from standpipe.workspace import materialize, output_folder
 
+# What tells facts apart: their id in the store, or their place in an export.
+IDENTITY = ("fact_id", "file_name", "row_no", "col_no")
+
 DIFFERENCE_REPORT = Report(
     "scenario_difference_report",
     {
@@ -29,7 +32,7 @@ DIFFERENCE_REPORT = Report(
         "access_level": "Scenario_type",
         "change_kind": "Change_(Pct_or_Abs)",
     },
-    order=("scenario", "-change_kind", *PAIRING, "sector", "access_level", "value"),
+    order=("scenario", "-change_kind", *PAIRING, "sector", "access_level", "pair_id"),
 )
 
 
@@ -49,13 +52,15 @@ def scenario_difference_report(facts: DataFrame, settings: Settings = FAITHFUL)
 
     The absolute change in poverty, malnutrition and stunting is weighted by the scenario's own
     population. Keys are not checked: a repeated baseline or population fact repeats the rows.
+    ``pair_id`` tells such repeats apart, so that sorting can spread any number of them.
     """
-    scenarios, baseline = compared_facts(facts, settings)
+    origin = F.xxhash64(*[name for name in IDENTITY if name in facts.columns], "value")
+    scenarios, baseline = compared_facts(facts.withColumn("origin", origin), settings)
     weight_keys = ["country", "year", *VARIANT]
     weights = scenarios.where(F.col("indicator") == settings.weight_indicator).select(
-        *weight_keys, F.col("value").alias("weight")
+        *weight_keys, F.col("value").alias("weight"), F.col("origin").alias("weight_origin")
     )
-    pairs = attach_baseline(scenarios, baseline, PAIRING, base="value")
+    pairs = attach_baseline(scenarios, baseline, PAIRING, base="value", base_origin="origin")
     pairs = join_on(pairs, weights, weight_keys, "left")
 
     value, base = F.col("value"), F.col("base")
@@ -67,6 +72,7 @@ def scenario_difference_report(facts: DataFrame, settings: Settings = FAITHFUL)
         *("value", "year", "indicator", "unit", "status", "country", *VARIANT),
         horizon_of(F.col("scenario")).alias("horizon"),
         "change_kind",
+        F.xxhash64("origin", "base_origin", "weight_origin").alias("pair_id"),
     )
 
 
@@ -77,4 +83,4 @@ def run_scenario_difference_report(
     facts = facts_to_report(read_facts(spark, data_dir), settings)
     rows = materialize(scenario_difference_report(facts, settings))
     DIFFERENCE_REPORT.publish(rows, output_folder(spark, output_dir))
-    return rows
+    return rows.drop("pair_id")

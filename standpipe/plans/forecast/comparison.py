@@ -9,7 +9,7 @@ from standpipe.operators.joins import attach_baseline
 from standpipe.operators.ordering import WindowOrder, in_group_order, percentile_of_numbered
 from standpipe.operators.reshape import replicate
 from standpipe.operators.series import change_per_year, first_crossing, path_of
-from standpipe.plans.measures import against_baseline, coverage, current_columns, current_values
+from standpipe.plans.measures import coverage, current_columns, current_values
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import BOTH_SECTORS, PAIRING, SANITATION, SERIES, TRAJECTORY, WATER
@@ -26,9 +26,15 @@ DIVERGENCE = 1.0
 def yearly_scenario_differences(facts: DataFrame) -> DataFrame:
     """Every scenario value's difference from the baseline, and the year its series diverges."""
     value, baseline = F.col("value"), F.col("baseline_value")
+
+    def with_baseline(part: DataFrame, pairings: WindowOrder) -> DataFrame:
+        of_baseline = F.max(F.when(is_baseline(), value))
+        return pairings.overall(current_values(part), "baseline_value", of_baseline)
+
     diverges = first_crossing(F.abs("percent_change"), DIVERGENCE)
     return (
-        against_baseline(current_values(facts), PAIRING, "value", how="left")
+        in_group_order(facts, PAIRING, [], with_baseline)
+        .where(~is_baseline())
         .withColumns(
             {"absolute_change": value - baseline, "percent_change": percent_change(value, baseline)}
         )
@@ -77,7 +83,8 @@ def scenario_spread(facts: DataFrame) -> DataFrame:
     keys = ["country", "indicator", "year"]
 
     def summarise(scenarios: DataFrame, by_coverage: WindowOrder) -> DataFrame:
-        numbered = by_coverage.counted(by_coverage.numbered(scenarios, "number"), "size")
+        sized = by_coverage.overall(scenarios, "size", F.count("*"))
+        numbered = by_coverage.numbered(sized, "number")
         value, number, size = F.col("coverage"), F.col("number"), F.col("size")
         return numbered.groupBy(*keys).agg(
             F.count("*").alias("variants"),

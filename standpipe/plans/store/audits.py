@@ -9,6 +9,7 @@ from standpipe.functions.classify import is_baseline
 from standpipe.functions.text import strip_semicolons
 from standpipe.operators.reshape import scaffold
 from standpipe.operators.series import by_year, point
+from standpipe.operators.skew import within_groups
 from standpipe.plans.measures import against_baseline, current_facts, current_values, valued
 from standpipe.sources.lookups import Lookups, labels_in_force, read_lookup_tables
 from standpipe.sources.tables import read_facts
@@ -31,20 +32,24 @@ HIGHEST_TOTAL = 100.5
 
 def duplicate_key_audit(facts: DataFrame) -> DataFrame:
     """The series and years stored more than once: a ``repeat``, or a ``conflict`` of values."""
-    per_value = facts.groupBy(*SERIES_YEAR, "value").agg(
-        F.count("*").alias("rows"), F.min("fact_id").alias("fact_id")
-    )
-    per_key = per_value.groupBy(*SERIES_YEAR).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.min("fact_id").alias("first_fact_id"),
-        F.min_by("value", "fact_id").alias("first_fact_value"),
-    )
+
+    def per_key(part: DataFrame) -> DataFrame:
+        per_value = part.groupBy(*SERIES_YEAR, "value").agg(
+            F.count("*").alias("rows"), F.min("fact_id").alias("fact_id")
+        )
+        return per_value.groupBy(*SERIES_YEAR).agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.min("fact_id").alias("first_fact_id"),
+            F.min_by("value", "fact_id").alias("first_fact_value"),
+        )
+
+    repeated = within_groups(facts, SERIES, per_key).where(F.col("row_count") > 1)
     kind = F.when(F.col("distinct_values") > 1, "conflict").otherwise("repeat")
-    return per_key.where(F.col("row_count") > 1).withColumn("kind", kind)
+    return repeated.withColumn("kind", kind)
 
 
 def panel_completeness(
@@ -105,17 +110,14 @@ def status_share_check(facts: DataFrame) -> DataFrame:
 
 def zero_fill_suspects(facts: DataFrame) -> DataFrame:
     """Zeros between two values of one sign, which were probably unreadable cells, with a repair."""
-    window = by_year(SERIES)
+    neighbours = {
+        "before": F.lag(point("value")).over(by_year(SERIES)),
+        "after": F.lead(point("value")).over(by_year(SERIES)),
+    }
     before, after = F.col("before"), F.col("after")
     same_sign = F.signum(before["value"]) * F.signum(after["value"]) > 0
     return (
-        current_facts(facts)
-        .withColumns(
-            {
-                "before": F.lag(point("value")).over(window),
-                "after": F.lead(point("value")).over(window),
-            }
-        )
+        within_groups(facts, SERIES, lambda part: current_facts(part).withColumns(neighbours))
         .where((F.col("value") == 0) & same_sign)
         .select(
             "fact_id",

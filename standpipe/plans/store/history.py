@@ -7,7 +7,7 @@ from standpipe.operators.ordering import WindowOrder, in_group_order
 from standpipe.plans.measures import valued
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
-from standpipe.vocabulary import SERIES_YEAR
+from standpipe.vocabulary import SERIES, SERIES_YEAR
 from standpipe.workspace import output_folder
 
 HISTORY_TABLE = "fact_history"
@@ -18,12 +18,7 @@ def fact_revision_history(facts: DataFrame) -> DataFrame:
 
     An export that repeats the value in force starts no version.
     """
-    exports = (
-        valued(facts)
-        .groupBy(*SERIES_YEAR, "exported_at")
-        .agg(F.max_by("value", "fact_id").alias("value"))
-    )
-    return in_group_order(exports, SERIES_YEAR, ["exported_at"], _versions, sized_by=facts)
+    return in_group_order(valued(facts), SERIES_YEAR, ["exported_at"], _versions, sized_by=SERIES)
 
 
 def run_fact_revision_history(
@@ -34,10 +29,12 @@ def run_fact_revision_history(
     return publish_table(history, output_folder(spark, output_dir), HISTORY_TABLE)
 
 
-def _versions(exports: DataFrame, in_time: WindowOrder) -> DataFrame:
+def _versions(facts: DataFrame, in_time: WindowOrder) -> DataFrame:
     value, before = F.col("value"), F.col("before")
     return (
-        exports.transform(in_time.previous, "before", value)
+        facts.groupBy(*SERIES_YEAR, "exported_at")
+        .agg(F.max_by(value, "fact_id").alias("value"))
+        .transform(in_time.previous, "before", value)
         .where(~value.eqNullSafe(before))
         .transform(in_time.numbered, "version_no")
         .transform(in_time.following, "valid_to", F.col("exported_at"))

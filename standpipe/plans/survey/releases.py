@@ -18,20 +18,20 @@ def survey_release_revisions(rows: DataFrame) -> DataFrame:
 
     A workbook is compared with the previous one that has the same country and sheet.
     """
-    releases = (
-        release_readings(rows, "total_basic")
-        .groupBy(*SURVEY_SERIES, "workbook_id")
-        .agg(
-            F.max("published_at").alias("published_at"),
-            F.map_from_entries(path_of("total_basic")).alias("figures"),
-        )
-    )
 
     def with_previous(part: DataFrame, in_time: WindowOrder) -> DataFrame:
-        return in_time.previous(part, "previous", F.struct("workbook_id", "figures"))
+        return (
+            release_readings(part, "total_basic")
+            .groupBy(*SURVEY_SERIES, "workbook_id")
+            .agg(
+                F.max("published_at").alias("published_at"),
+                F.map_from_entries(path_of("total_basic")).alias("figures"),
+            )
+            .transform(in_time.previous, "previous", F.struct("workbook_id", "figures"))
+        )
 
-    order = ["published_at", "workbook_id"]
-    pairs = in_group_order(releases, SURVEY_SERIES, order, with_previous, sized_by=rows)
+    named = rows.where(F.col("country").isNotNull())
+    pairs = in_group_order(named, SURVEY_SERIES, ["published_at", "workbook_id"], with_previous)
     years = F.array_union(F.map_keys("previous.figures"), F.map_keys("figures"))
     old, new = F.col("old_value"), F.col("new_value")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("revised")

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from standpipe.operators.ordering import GROUP_LIMIT_SETTING
+from standpipe.operators.skew import GROUP_LIMIT_SETTING
 from standpipe.session import build_session
 from tests.support.builders import odd_tables, write_tables
 

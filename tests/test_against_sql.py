@@ -6,6 +6,7 @@ import pytest
 
 import standpipe
 from standpipe.catalog import table_jobs
+from standpipe.operators.skew import GROUP_LIMIT_SETTING
 from tests.support.compare import assert_matches_sql
 from tests.support.jobs import run_selected_jobs
 
@@ -21,3 +22,11 @@ def outcomes(request, spark, dataset):
 @pytest.mark.parametrize("job", STATED)
 def test_job_matches_its_sql(outcomes, dataset, job):
     assert_matches_sql(outcomes[job].result().table, dataset[0], job)
+
+
+@pytest.mark.parametrize(
+    "name", ["yearly_steps", "yearly_scenario_differences", "fact_revision_history"]
+)
+def test_a_mix_of_hot_and_ordinary_groups(spark, odd_dir, configure, name):
+    configure({GROUP_LIMIT_SETTING: "10"})
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)

@@ -192,6 +192,9 @@ def test_robust_lines_on_awkward_groups(spark):
         "slips in y": (x, (2 + x + draw.normal(0, 0.1, 3000)) * slips),
         "slips in x": (x * slips, x + draw.normal(0, 0.1, 3000)),
         "two lumps": (1e3 * (x > 15) + x / 1e3, draw.standard_cauchy(3000)),
+        "x is only noise": (draw.integers(-1, 2, 3000) * 1e-14, x),
+        "whole numbers": (np.floor(x / 10), np.floor(draw.normal(x / 10, 0.6))),
+        "mostly zeros": (x * (slips > 1), draw.normal(x, 1) * (slips > 1)),
         "two points": (x[:2], x[2:4]),
     }
     rows = [(key, *point) for key, xy in groups.items() for point in np.transpose(xy).tolist()]

@@ -14,6 +14,7 @@ from standpipe.operators.neighbours import nearest_neighbours
 from standpipe.operators.ordering import SLICE, SlicedOrder, WindowOrder, cut_into_slices
 from standpipe.operators.reshape import collect_bounded, scaffold
 from standpipe.operators.series import mean_step, path_of, with_step
+from standpipe.operators.skew import split_hot_groups
 from standpipe.workspace import materialize
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -68,7 +69,7 @@ def test_slices_give_what_windows_give(spark, as_if_large, keys):
             .transform(order.numbered, "number")
             .transform(order.previous, "before", value)
             .transform(order.following, "after", value)
-            .transform(order.counted, "size")
+            .transform(order.overall, "size", F.count("*"))
         )
 
     sliced, windowed = (everything(kind(keys, ["n"])) for kind in (SlicedOrder, WindowOrder))
@@ -82,6 +83,14 @@ def test_a_hot_group_is_spread_over_all_slices(spark, as_if_large):
     assert len(sizes) == 8 and max(sizes) < (2000,)
 
 
+def test_only_hot_groups_are_split_off(spark, as_if_large):
+    rows = frame(spark, zip(["a", "a", None, None, None, "b"]), "key string")
+    ordinary, hot = split_hot_groups(rows, ["key"])
+    assert_same_rows(rows_of(ordinary), zip("aab"))
+    assert rows_of(hot) == [(None,)] * 3
+    assert split_hot_groups(ordinary, ["key"])[1] is None
+
+
 def test_chains_loops_and_ways_into_loops(spark):
     chain = [(f"n{n}", f"n{n + 1}") for n in range(40)]
     looping = [("a", "b"), ("b", "c"), ("c", "a"), ("way in", "a")]

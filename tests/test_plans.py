@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from standpipe.catalog import table_jobs
+from standpipe.operators.skew import GROUP_LIMIT_SETTING
 from standpipe.plans.dashboard.progress import progress_rate_report
 from standpipe.plans.forecast.comparison import years_ahead_of_baseline
 from standpipe.plans.forecast.portfolio import top_countries_by_gain
+from standpipe.plans.forecast.series import yearly_steps
 from standpipe.plans.intake.exports import export_unpivot
 from standpipe.plans.measures import coverage
 from standpipe.sources.tables import read_facts, read_table
@@ -49,6 +51,12 @@ def test_coverage_is_reduced_before_its_only_shuffle(facts):
     assert plan.count("Exchange") == 1 and "partial_" in plan and "In(indicator" in plan
 
 
+def test_ordinary_series_are_shuffled_once_and_hot_ones_reduced_first(facts, configure):
+    assert plan_of(yearly_steps(facts)).count("Exchange") == 1
+    configure({GROUP_LIMIT_SETTING: "12"})
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan_of(yearly_steps(facts)))
+
+
 def test_exports_are_parsed_once_and_shuffled_only_as_text(spark, odd_dir):
     plan = plan_of(export_unpivot(read_table(spark, odd_dir, "export_files")))
     after_shuffle, before_shuffle = plan.split("Exchange")

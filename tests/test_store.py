@@ -148,6 +148,8 @@ def test_the_sample_holds_whole_scenarios_and_their_baselines(spark, data_dir, t
     sizes = Counter(picked(stored_rows(data_dir, "forecast_facts"), ("country", *VARIANT)))
     rows = rows_of(run_dashboard_scenario_sample(spark, data_dir, tmp_path))
     drawn = {row[:4] for row in rows if row[1:4] != ("Base",) * 3}
+    units = sum(unit[1:] != ("Base",) * 3 for unit in sizes)
+    assert abs(len(drawn) - units / 10) <= 1.2 * math.sqrt(units) + 1
     wanted = (drawn | {(unit[0], *("Base",) * 3) for unit in drawn}) & sizes.keys()
     assert_same_rows(rows, [(*unit, sizes[unit]) for unit in wanted])
     assert len(read_report(tmp_path / "scenario_sample")[1]) == sum(row[4] for row in rows)
