@@ -24,7 +24,10 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 def watch_folder(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same files as a stream. Each is picked up once, however old its timestamp."""
+    """The same files as a stream. Each is picked up once, however old its timestamp.
+
+    Files must be moved in whole. Of a delivery log, only what is there at the start counts.
+    """
     reader = spark.readStream.schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     ).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -35,7 +35,10 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 
 
 def export_facts(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> DataFrame:
-    """The facts in a stream of exports. Values stay yearly, as a running total needs all files."""
+    """The facts in a stream of exports.
+
+    Values stay yearly and repeats stay in, whatever the settings: both would need all files.
+    """
     return yearly_facts(labelled_series(files, lookups, settings), settings).select(*FACT_COLUMNS)
 
 
