@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and taking away what executors hold."""
 
 import itertools
 from unittest import mock
@@ -18,3 +18,9 @@ def stop_at(owner, name: str, call: int = 1):
         return original(*arguments, **options)
 
     return mock.patch.object(owner, name, interrupted)
+
+
+def lose_shuffle_output(spark) -> None:
+    """Make Spark forget all shuffle files, as it does when their executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -18,6 +18,7 @@ from standpipe.operators.skew import split_hot_groups
 from standpipe.workspace import materialize
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import lose_shuffle_output
 from tests.support.naive_search import edit_distance, nearest_peers
 
 
@@ -83,6 +84,14 @@ def test_a_hot_group_is_spread_over_all_slices(spark, as_if_large):
     assert len(sizes) == 8 and max(sizes) < (2000,)
 
 
+def test_numbering_survives_the_loss_of_an_executor(spark, as_if_large):
+    numbered = SlicedOrder([], ["id"]).numbered(spark.range(1, 20_001).repartition(5), "number")
+    misnumbered = numbered.select(F.count("*"), F.count_if(F.col("id") != F.col("number")))
+    for _ in range(2):
+        lose_shuffle_output(spark)
+        assert misnumbered.collect() == [(20_000, 0)]
+
+
 def test_only_hot_groups_are_split_off(spark, as_if_large):
     rows = frame(spark, zip(["a", "a", None, None, None, "b"]), "key string")
     ordinary, hot = split_hot_groups(rows, ["key"])
