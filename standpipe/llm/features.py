@@ -13,13 +13,12 @@ from standpipe.llm.texts import (
     NOT_ALPHANUMERIC,
     WHITESPACE,
     Texts,
-    eight_bytes,
     offsets_of,
     owners_of,
     ranges,
     rolling_hashes,
     run_heads,
-    scramble,
+    span_hashes,
 )
 
 GAP, WORD, MARK = range(3)
@@ -46,7 +45,7 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: Texts) -> Self:
-        """Split ``texts``. A token is hashed by its length and its first and last eight bytes."""
+        """Split ``texts`` at whitespace, and between words and punctuation."""
         kinds = np.frombuffer(bytearray(texts.data).translate(BYTE_KINDS), np.uint8)
         for lead, length in SYMBOL_LEADS.items():
             kinds.put(np.flatnonzero(texts.data == lead)[:, None] + np.arange(length), MARK, "clip")
@@ -55,13 +54,8 @@ class Tokens:
         edges = np.append(np.flatnonzero(heads), len(kinds))
         runs = np.flatnonzero(kinds[edges[:-1]] != GAP)
         starts, ends = edges[runs], edges[runs + 1]
-
-        blocks, lengths = eight_bytes(texts.data), (ends - starts).astype(np.uint64)
-        unused = np.uint64(64) - np.uint64(8) * np.minimum(lengths, 8)
-        first, last = blocks[starts] << unused, blocks[np.maximum(ends - 8, starts)] << unused
-        hashes = scramble(scramble(first.byteswap() + lengths) + last.byteswap())
         owners = owners_of(np.diff(np.searchsorted(starts, texts.offsets)))
-        return cls(owners, starts, ends, kinds[starts] == WORD, hashes)
+        return cls(owners, starts, ends, kinds[starts] == WORD, span_hashes(texts.data, starts, ends))
 
 
 def lower_case(texts: Texts) -> Texts:

@@ -37,7 +37,7 @@ from standpipe.workspace import task_count
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 PIECES = "id_hash bigint, text_hash bigint, offset bigint, anchor bigint, piece binary"
-BATCH_PIECES = 2048
+BATCH_PIECES = 512
 
 
 def remove_repeats(

@@ -14,9 +14,9 @@ SPACE = 0x20
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-# Working arrays take some tens of bytes per byte of text, so this bounds a task's memory unless a
-# single text is longer.
-CHUNK_BYTES = 1 << 18
+# Working arrays take some tens of bytes per byte of text. At this size they stay in the processor's
+# cache, and a task's memory depends only on its longest text.
+CHUNK_BYTES = 1 << 16
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -185,6 +185,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each short, non-empty range, by its length and its first and last eight bytes."""
+    blocks, lengths = eight_bytes(data), (ends - starts).astype(np.uint64)
+    unused = np.uint64(64) - np.uint64(8) * np.minimum(lengths, 8)
+    first, last = blocks[starts] << unused, blocks[np.maximum(ends - 8, starts)] << unused
+    return scramble(scramble(first.byteswap() + lengths) + last.byteswap())
+
+
 def rolling_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """The Karp-Rabin hash of each run of ``width`` symbols.
 
