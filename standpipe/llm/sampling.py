@@ -54,6 +54,7 @@ def draw_sample(
     # This is near a text's place in a shuffle of its class, so the classes take turns.
     turn = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("class_size")
     queue = with_group_totals(candidates, ["label"], class_size=F.count("*"))
+    queue = queue.where(turn <= 2 * bound.texts + 50)
     chosen, room = [], bound.text_bytes
     for row in queue.orderBy(turn, "text_hash", "label").limit(bound.texts).collect():
         if row.size <= room:
