@@ -10,10 +10,10 @@ Keys keep all but two characters, so texts that merely share a long prefix or fo
 Hash collisions can only add candidates, and every candidate is verified.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.operators.joins import join_on
+from standpipe.operators.joins import join_on, keep_entities
 from standpipe.operators.reshape import stack
 from standpipe.workspace import materialize, task_count
 
@@ -30,8 +30,8 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
         for table, is_left in ((left, True), (right, False))
     ]
     distinct = sides[0].union(sides[1]).dropna().distinct()
-    texts = materialize(distinct.withColumn("id", F.xxhash64("text")))
-    dealt = texts.repartition(task_count(texts.sparkSession), "id")
+    texts = materialize(distinct.withColumns({"id": F.xxhash64("text"), "length": F.length("text")}))
+    dealt = _of_matchable_length(texts).repartition(task_count(texts.sparkSession), "id")
     keys = _deletion_keys(dealt.join(_forks(dealt), "id", "left"))
 
     def side(rows: DataFrame, name: str, column: Column) -> DataFrame:
@@ -46,25 +46,38 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     return pairs.select("left", "right", distance).where(F.col("distance") >= 0)
 
 
+def _of_matchable_length(texts: DataFrame) -> DataFrame:
+    """The texts whose length is within two of some text's on the other side."""
+    lengths = F.sequence(F.col("length") - MAX_EDITS, F.col("length") + MAX_EDITS)
+    present = texts.select("is_left", "length").distinct()
+    wanted = present.select((~F.col("is_left")).alias("is_left"), F.explode(lengths).alias("length"))
+    return keep_entities(texts, wanted, ["is_left", "length"])
+
+
 def _forks(texts: DataFrame) -> DataFrame:
     """Per text id, the positions from 1 of its forks, seen from the ``front`` and the ``back``."""
     views = {"front": F.col("text"), "back": F.reverse("text")}
-    length, shared = F.col("length"), F.col("shared")
+    length, shared, letter = F.col("length"), F.col("shared"), F.col("letter")
     position = F.when(F.col("view") == "front", shared + 1).otherwise(length - shared)
+    # The end of a text counts as a letter of its own.
+    letters = F.array_append(F.regexp_extract_all("word", F.lit("(?s)."), 0), "")
+    # A running hash of the letters before each one takes linear time, however long the text.
+    before = Window.partitionBy("id", "is_left", "view").orderBy(shared)
+    stem = F.bit_xor(F.xxhash64(shared, letter)).over(
+        before.rowsBetween(Window.unboundedPreceding, -1)
+    )
     steps = (
-        stack(texts.withColumn("length", F.length("text")), "view", "word", views)
-        .withColumn("shared", F.explode(F.sequence(F.lit(0), length)))
+        stack(texts, "view", "word", views)
+        .select("id", "is_left", "view", length, F.posexplode(letters).alias("shared", "letter"))
         .select(
             "id",
             "is_left",
             "view",
-            F.xxhash64("view", F.substr("word", F.lit(1), shared)).alias("stem"),
-            F.ascii(F.substr("word", shared + 1, F.lit(1))).alias("letter"),
+            F.xxhash64("view", stem).alias("stem"),
+            F.when(shared < length, F.ascii(letter)).otherwise(-1).alias("letter"),
             F.when(shared < length, position).alias("position"),
         )
     )
-    # The end of a text counts as a letter of its own.
-    letter = F.when(F.col("position").isNotNull(), F.col("letter")).otherwise(-1)
     both_sides = F.min("is_left") != F.max("is_left")
     forked = (
         steps.groupBy("stem")

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe.functions.arithmetic import euclidean_distance
-from standpipe.operators.joins import join_on
+from standpipe.operators.joins import join_on, keep_entities
 from standpipe.operators.ordering import SLICE, cut_into_slices, top_per_key
 from standpipe.operators.reshape import replicate, scaffold
-from standpipe.workspace import materialize
+from standpipe.workspace import materialize, stash
 
 # A curve makes long jumps at some places. Shifted copies, in shares of the extent, jump elsewhere.
 CURVE_SHIFTS = (0.0, 0.2, 0.4)
@@ -24,6 +24,9 @@ WORD_BITS = 60
 # Added to each reach, so that float error can't push a neighbour just outside it.
 MARGIN = 1e-9
 
+# An outlier searches a coarse cell, which may hold most points. It is split into parts of this many.
+PEERS_PER_PART = 64
+
 
 def nearest_neighbours(
     points: DataFrame, keys: Sequence[str], count: int, dimensions: int, extent: float
@@ -110,9 +113,17 @@ def _within_reach(
         ends = [F.floor((position[axis] + side * reach) / cell_size) for side in (-1, 1)]
         searches = searches.withColumn(cell, F.explode(F.sequence(*ends)))
 
+    address = [*keys, "level", *cells]
+    parts = gridded.groupBy(*address).agg(F.ceil(F.count("*") / PEERS_PER_PART).alias("parts"))
+    searched = stash(keep_entities(parts, searches, address))
+    own_part = F.pmod(F.xxhash64("peer"), "parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    gridded = join_on(gridded, searched, address).withColumn("part", own_part).drop("parts")
+    searches = join_on(searches, searched, address).withColumn("part", every_part)
+
     distance = euclidean_distance(position, F.col("peer_position"), dimensions)
     return (
-        join_on(searches, gridded, [*keys, "level", *cells])
+        join_on(searches, gridded, [*address, "part"])
         .where(distance <= reach)
         .select(*keys, "position", "peer", distance.alias("distance"))
     )

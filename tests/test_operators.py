@@ -128,6 +128,14 @@ def test_no_pair_within_two_edits_is_missed(spark, alphabet, length):
     assert_same_rows(rows_of(found), [pair for pair in distances if pair[2] <= 2])
 
 
+def test_very_long_names_are_matched_whole(spark):
+    footnote = "".join(random.Random(1).choices("abc😀\n", k=32_000))
+    left = frame(spark, [(footnote,), (footnote * 2,), ("Arden",)], "text string")
+    right = frame(spark, [(footnote[:-1] + "!",), ("Ardn",)], "text string")
+    found = pairs_within_two_edits(left, right)
+    assert_same_rows(rows_of(found, "left", "distance"), [(footnote, 1), ("Arden", 1)])
+
+
 def test_nearest_neighbours_are_exact(spark, as_if_large):
     draw = np.random.default_rng(3)
     scattered = draw.uniform(0, 100, (150, 4))
