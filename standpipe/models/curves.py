@@ -19,7 +19,7 @@ def coverage_curve_fit(rows: DataFrame) -> DataFrame:
     """The maximum-likelihood logistic curve of each series with readings in three or more years.
 
     ``intercept`` is the log-odds of coverage in 2020 and ``slope`` their growth per year. Readings
-    are limited to 1 through 99, the range that surveys print.
+    are limited to 1 through 99, the range that surveys print. A fit that doesn't settle is null.
     """
     fit = F.pandas_udf(_fit_curves, "intercept double, slope double")
     years = F.transform("path.year", lambda year: year - START_YEAR)
@@ -70,4 +70,6 @@ def _fit_curves(years: pd.Series, shares: pd.Series) -> pd.DataFrame:
         slope += slope_step / damping
         if moved.max() < SETTLED:
             break
+    unsettled = ~(moved < SETTLED)
+    intercept[unsettled] = slope[unsettled] = np.nan
     return pd.DataFrame({"intercept": intercept, "slope": slope})

@@ -11,6 +11,7 @@ A line is accepted once its error is provably close to the best possible.
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -34,7 +35,8 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
     """Per key, the ``intercept`` and ``slope`` of ``y`` on ``x``, and their ``mean_abs_error``.
 
     That error exceeds the least possible by at most the share ``slack``. All three are null where
-    all ``x`` are equal. ``examples`` counts the key's rows.
+    all ``x`` are equal, or, with a warning, where no line could be shown to be that good.
+    ``examples`` counts the key's rows.
     """
     examples = materialize(examples)
     varies = F.min("x") < F.max("x")
@@ -56,7 +58,9 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
         lines = stash(lines.where(~is_open).unionByName(improved))
         if lines.where(is_open).isEmpty():
             return lines.drop("centre", "range")
-    raise RuntimeError(f"a line was not within {slack:.1%} of the best after all passes")
+    warnings.warn(f"some lines are not within {slack:.1%} of the best", RuntimeWarning, stacklevel=2)
+    proven = {name: F.when(~is_open, F.col(name)) for name in ("intercept", "slope")}
+    return lines.withColumns(proven).drop("centre", "range")
 
 
 def _pooled(examples: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:

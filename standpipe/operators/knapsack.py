@@ -15,7 +15,6 @@ from standpipe.operators.ordering import SlicedOrder
 from standpipe.operators.reshape import replicate
 
 PRICES_PER_PASS = 48
-MAX_PASSES = 16
 
 # Sums of doubles vary in their last digits from run to run. This share of the budget stays
 # unspent, so that such noise can neither overdraw it nor decide an exact tie.
@@ -44,9 +43,10 @@ def choose_within_budget(
         spent = choices.agg(zero_fill(-best_at(F.col("price"))["saving"]).alias("spent"))
         return dict(spent.groupBy("price").sum("spent").collect())
 
-    # Spending fits the budget at the high price and exceeds it at the low one.
+    # Spending fits the budget at the high price and exceeds it at the low one. Each pass narrows
+    # the gap at least by half, so one of the two conditions below is met in the end.
     low, high, left_over = 0.0, 2 * best_ratio, budget
-    for _ in range(MAX_PASSES):
+    while True:
         spending = spending_at(_prices_between(low, high))
         high = min((price for price, spent in spending.items() if spent <= budget), default=high)
         low = max((price for price in spending if price < high), default=high)
