@@ -38,8 +38,12 @@ DAMAGE = (
     zlib.error,
 )
 
-# Characters that XML can't hold are stored as _xHHHH_.
-ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+# Characters that XML can't hold are stored as _xHHHH_, those beyond U+FFFF as a surrogate pair.
+# Half a pair is no character, and stays as it is written.
+ESCAPE = re.compile(
+    r"_x([Dd][89ABab][0-9A-Fa-f]{2})__x([Dd][C-Fc-f][0-9A-Fa-f]{2})_"
+    r"|_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_"
+)
 
 
 def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
@@ -166,4 +170,7 @@ def _joined_runs(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    return ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    def character(match: re.Match) -> str:
+        return bytes.fromhex("".join(match.groups(""))).decode("utf-16-be")
+
+    return ESCAPE.sub(character, text) if "_x" in text else text
