@@ -8,10 +8,12 @@ from dataclasses import replace
 from standpipe import filesystem
 from standpipe.catalog import table_jobs
 from standpipe.plans.dashboard.build import build_dashboard
+from standpipe.plans.dashboard.publication import publish_dashboard
 from standpipe.plans.survey.history import build_survey_history
 from standpipe.session import build_session
 from standpipe.settings import PRESETS, Settings
-from standpipe.sinks.publish import publish_table
+from standpipe.sinks.csv_files import MAX_FILE_BYTES
+from standpipe.sinks.publish import current_edition, publish_table
 from standpipe.sources.lookups import read_lookup_folder
 from standpipe.streaming.deliveries import ingest_export_folder
 
@@ -38,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     forecasts.add_argument("--exports", required=True, help="folder of wide CSV exports")
     forecasts.add_argument("--lookups", required=True, help="folder of the three lookup CSVs")
 
+    surveys = argparse.ArgumentParser(add_help=False)
+    surveys.add_argument("--workbooks", required=True, help="folder of XLSX workbooks")
+
     parser = argparse.ArgumentParser(prog="standpipe")
     commands = parser.add_subparsers(required=True)
 
@@ -47,9 +52,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("dashboard", _dashboard, forecasts, output, tuning)
+    publish = add("publish", _publish, forecasts, surveys, output, tuning)
+    publish.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    add("locate", _locate, output).add_argument("name", help="an output, such as dashboard")
     add("ingest", _ingest, forecasts, output)
-    survey = add("survey", _survey, output)
-    survey.add_argument("--workbooks", required=True, help="folder of XLSX workbooks")
+    survey = add("survey", _survey, surveys, output)
     survey.add_argument("--settings", choices=PRESETS, default="faithful")
     run = add("run", _run, output, tuning)
     run.add_argument("job", choices=table_jobs(), metavar="JOB")
@@ -74,6 +81,21 @@ def _dashboard(options: argparse.Namespace) -> None:
     build_dashboard(build_session(), *folders, _settings(options)).show(truncate=False)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish all eleven files of the dashboard together, under stable names."""
+    folders = options.exports, options.workbooks, options.lookups, options.output
+    limit = options.max_file_bytes
+    publish_dashboard(build_session(), *folders, _settings(options), limit).show(truncate=False)
+
+
+def _locate(options: argparse.Namespace) -> None:
+    """Print the path of an output's current edition."""
+    edition = current_edition(build_session(), options.output, options.name)
+    if edition is None:
+        raise SystemExit(f"{options.name} has not been published in {options.output}")
+    print(edition)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Append the facts of the exports that are new since the last call."""
     spark = build_session()
@@ -99,7 +121,8 @@ def _run(options: argparse.Namespace) -> None:
     result = job(build_session(), options.data, **taken)
     folder = filesystem.join(options.output, RESULTS)
     stored = publish_table(result, folder, options.job)
-    print(f"{stored.count()} rows written to {filesystem.join(folder, options.job)}")
+    edition = current_edition(result.sparkSession, folder, options.job)
+    print(f"{stored.count()} rows written to {edition}")
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -1,5 +1,10 @@
 """Folder operations through Hadoop, so that a path means here what it means to Spark."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -8,23 +13,51 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A path as Spark's readers need it, since they would take ``out [v2]`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The full, encoded URI of a path."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, located = _locate(spark, path)
     return system.exists(located)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if there is no such folder."""
+    system, located = _locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder with its parents and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents."""
     system, located = _locate(spark, path)
     system.mkdirs(located)
-    return system.makeQualified(located).toUri().toString()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a fresh, hidden path in ``parent``, and remove what the block leaves under it."""
+    path = join(parent, f"_scratch-{uuid.uuid4().hex}")
+    system, located = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(located, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -33,6 +66,26 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if there is one."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must still be free."""
     system, destination = _locate(spark, target)
@@ -44,5 +97,5 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.arithmetic import clamp, logistic, logit, round_scaled
 from standpipe.plans.survey.readings import SURVEY_SERIES, basic_readings
+from standpipe.sinks.csv_files import MAX_FILE_BYTES
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.tables import read_survey_rows
 from standpipe.workspace import materialize, output_folder
@@ -62,7 +63,7 @@ def run_survey_coverage_backtest(
     tested = materialize(survey_coverage_backtest(read_survey_rows(spark, data_dir)))
     errors = errors_by_years_ahead(tested)
     layout = Report.plain(ERROR_REPORT, errors, ["years_ahead"])
-    layout.publish(errors, output_folder(spark, output_dir), single_file=True)
+    layout.publish(errors, output_folder(spark, output_dir), MAX_FILE_BYTES)
     return tested
 
 

@@ -99,9 +99,9 @@ def run_safely_managed_imputation(
     rows = materialize(imputation_rows(read_survey_rows(spark, data_dir)))
     model = train_share_model(rows)
     if model:
-        with new_edition(spark, output_dir, MODEL) as staged:
-            model.save(staged)
-        model = PipelineModel.load(filesystem.join(output_dir, MODEL))
+        with new_edition(spark, output_dir, MODEL) as edition:
+            model.save(edition)
+        model = PipelineModel.load(filesystem.literal(edition))
     estimates = estimate_safely_managed(rows, model)
     publish_listing(held_out_error(estimates), output_dir, ERROR_REPORT)
     return estimates

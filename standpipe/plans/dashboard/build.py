@@ -1,10 +1,13 @@
-"""The main run: folders of exports and lookups in, the dashboard's five reports out."""
+"""The main run: exports and lookups in, the dashboard's five reports out.
+
+Exports come as a folder or as an archive table, and lookups as a folder or as ``Lookups``.
+"""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from standpipe import filesystem
 from standpipe.functions.arithmetic import is_finite, zero_fill
@@ -18,12 +21,12 @@ from standpipe.plans.dashboard.progress import (
     rate_report_layout,
 )
 from standpipe.settings import CORRECTED, FAITHFUL, Settings
-from standpipe.sinks.csv_report import Report, publish_listing
-from standpipe.sinks.publish import new_edition, publish_table
-from standpipe.sources.exports import EXPORT_PATTERN, unusable_parts
-from standpipe.sources.folders import read_folder, unread_files
+from standpipe.sinks.csv_report import Report, write_listing
+from standpipe.sinks.publish import new_edition
+from standpipe.sources.exports import EXPORT_PATTERN, parse_exports
+from standpipe.sources.folders import delivered_files
 from standpipe.sources.lookups import Lookups, read_lookup_folder
-from standpipe.workspace import materialize, side_by_side, stash
+from standpipe.workspace import materialize, output_folder, side_by_side, store
 
 DASHBOARD = "dashboard"
 TYPED_FACTS = "typed_facts"
@@ -31,102 +34,121 @@ UNUSABLE_INPUT = "unusable_input"
 SUPERSEDED_ROWS = "superseded_rows"
 
 
+class FilledReport(NamedTuple):
+    """A report's layout, its rows, and the column that control totals are taken of."""
+
+    layout: Report
+    rows: DataFrame
+    measure: str
+
+
 def build_dashboard(
     spark: SparkSession,
-    export_dir: str,
-    lookup_dir: str,
+    exports: DataFrame | str,
+    lookups: Lookups | str,
     output_dir: str,
     settings: Settings = FAITHFUL,
 ) -> DataFrame:
-    """Build the facts once and publish them and four reports as CSV in ``output_dir/dashboard``.
+    """Build the facts once, and publish them and four reports as an edition of ``dashboard``.
 
-    The five replace their previous editions together, so a run that stops changes none of them.
+    The edition also lists the input that was set aside, and a run that stops changes none of it.
     ``settings`` holds the years and chooses between the faithful and the corrected figures.
 
     Returns control totals taken from the written files: per report its ``row_count``, and the
     ``measure_count`` and absolute ``measure_total`` of the finite values in its main column.
     """
-    lookups = read_lookup_folder(spark, lookup_dir)
-    facts = _load_facts(spark, export_dir, lookups, output_dir, settings)
-    full_access = full_access_year_report(facts, lookups.country, settings)
-    rates = materialize(progress_rate_report(facts, settings))
-    reports = [
-        (FACT_REPORT, facts, "value"),
-        (FULL_ACCESS_REPORT, full_access, "year_text"),
-        (rate_report_layout(settings), rates, "progress_rate"),
-        (FACTOR_REPORT, progress_factor_report(rates), "factor"),
-        (DIFFERENCE_REPORT, scenario_difference_report(facts, settings), "value"),
-    ]
-
-    def write(report: Report, rows: DataFrame, folder: str) -> None:
-        report.write(rows, filesystem.join(folder, report.name))
-
-    with new_edition(spark, output_dir, DASHBOARD) as staged:
-        side_by_side(spark, *[partial(write, report, rows, staged) for report, rows, _ in reports])
 
-    folder = filesystem.join(output_dir, DASHBOARD)
-    totals = [
-        _control_totals(spark, folder, report, rows.schema, measure)
-        for report, rows, measure in reports
-    ]
+    def write(report: FilledReport, edition: str) -> DataFrame:
+        layout, rows, measure = report
+        path = filesystem.join(edition, layout.name)
+        layout.write(rows, path)
+        written = layout.read(spark, path, rows.schema)
+        return written.select(F.lit(layout.name).alias("report"), *control_totals(measure))
+
+    with new_edition(spark, output_dir, DASHBOARD) as edition:
+        facts, lookups = load_facts(spark, exports, lookups, edition, settings)
+        reports = forecast_reports(facts, lookups, settings)
+        totals = side_by_side(spark, *[partial(write, report, edition) for report in reports])
     return reduce(DataFrame.unionByName, totals)
 
 
 def build_fact_report(
     spark: SparkSession,
-    export_dir: str,
-    lookup_dir: str,
+    exports: DataFrame | str,
+    lookups: Lookups | str,
     output_dir: str,
     settings: Settings = FAITHFUL,
 ) -> DataFrame:
     """Publish only the fact table, as a CSV report in source order, and return its rows."""
-    lookups = read_lookup_folder(spark, lookup_dir)
-    facts = _load_facts(spark, export_dir, lookups, output_dir, settings)
-    FACT_REPORT.publish(facts, output_dir)
+    with new_edition(spark, output_dir, FACT_REPORT.name) as edition:
+        facts, _ = load_facts(spark, exports, lookups, edition, settings)
+        FACT_REPORT.write(facts, filesystem.join(edition, FACT_REPORT.name))
     return facts.select(*FACT_COLUMNS)
 
 
 def build_typed_facts(
     spark: SparkSession,
-    export_dir: str,
-    lookup_dir: str,
+    exports: DataFrame | str,
+    lookups: Lookups | str,
     output_dir: str,
     settings: Settings = CORRECTED,
 ) -> DataFrame:
     """Publish the fact table as Parquet, with scenario codes and yearly values, and return it."""
-    lookups = read_lookup_folder(spark, lookup_dir)
-    facts = _load_facts(spark, export_dir, lookups, output_dir, settings)
-    return publish_table(facts, output_dir, TYPED_FACTS)
+    with new_edition(spark, output_dir, TYPED_FACTS) as edition:
+        path = filesystem.join(edition, TYPED_FACTS)
+        return load_facts(spark, exports, lookups, edition, settings, path)[0]
 
 
-def _load_facts(
-    spark: SparkSession, export_dir: str, lookups: Lookups, output_dir: str, settings: Settings
-) -> DataFrame:
-    """Build and keep the facts, and publish what had to be left out of them."""
-    files = read_folder(spark, export_dir, EXPORT_PATTERN)
+def load_facts(
+    spark: SparkSession,
+    exports: DataFrame | str,
+    lookups: Lookups | str,
+    edition: str,
+    settings: Settings,
+    path: str | None = None,
+) -> tuple[DataFrame, Lookups]:
+    """The facts, stored at ``path`` or in the shared folder, and the lookups that they follow.
+
+    What had to be left out of them is listed in ``edition``.
+    """
+
+    def read_lookups() -> Lookups:
+        if isinstance(lookups, Lookups):
+            return lookups.without_blanks()
+        return read_lookup_folder(spark, lookups)
+
+    files = delivered_files(spark, exports, EXPORT_PATTERN)
+    (series, unusable), labels = side_by_side(spark, partial(parse_exports, files), read_lookups)
 
     def build() -> DataFrame:
-        facts, superseded = fact_table(files, lookups, settings)
+        facts, superseded = fact_table(series, labels, settings)
         if superseded is not None:
-            publish_table(superseded, output_dir, SUPERSEDED_ROWS)
-        return stash(facts)
+            superseded.write.parquet(filesystem.join(edition, SUPERSEDED_ROWS))
+        return store(facts, output_folder(spark, path))
+
+    set_aside = partial(write_listing, unusable, filesystem.join(edition, UNUSABLE_INPUT))
+    return side_by_side(spark, build, set_aside)[0], labels
 
-    def set_aside() -> None:
-        unread = unread_files(spark, export_dir, EXPORT_PATTERN)
-        unusable = unusable_parts(files).unionByName(unread, allowMissingColumns=True)
-        publish_listing(unusable, output_dir, UNUSABLE_INPUT)
 
-    return side_by_side(spark, build, set_aside)[0]
+def forecast_reports(facts: DataFrame, lookups: Lookups, settings: Settings) -> list[FilledReport]:
+    """The facts and the four reports that are derived from them."""
+    full_access = full_access_year_report(facts, lookups.country, settings)
+    rates = materialize(progress_rate_report(facts, settings))
+    return [
+        FilledReport(FACT_REPORT, facts, "value"),
+        FilledReport(FULL_ACCESS_REPORT, full_access, "year_text"),
+        FilledReport(rate_report_layout(settings), rates, "progress_rate"),
+        FilledReport(FACTOR_REPORT, progress_factor_report(rates), "factor"),
+        FilledReport(DIFFERENCE_REPORT, scenario_difference_report(facts, settings), "value"),
+    ]
 
 
-def _control_totals(
-    spark: SparkSession, folder: str, report: Report, types: StructType, column: str
-) -> DataFrame:
-    number = F.col(column).try_cast("double")
-    measure = F.when(is_finite(number), F.abs(number))
-    return report.read(spark, filesystem.join(folder, report.name), types).select(
-        F.lit(report.name).alias("report"),
+def control_totals(measure: str) -> list[Column]:
+    """Aggregates: the rows, and the count and absolute sum of the finite values of ``measure``."""
+    number = F.col(measure).try_cast("double")
+    finite = F.when(is_finite(number), F.abs(number))
+    return [
         F.count("*").alias("row_count"),
-        F.count(measure).alias("measure_count"),
-        zero_fill(F.sum(measure)).alias("measure_total"),
-    )
+        F.count(finite).alias("measure_count"),
+        zero_fill(F.sum(finite)).alias("measure_total"),
+    ]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from standpipe.plans.dashboard.fact_table import SOURCE_ORDER, fact_table
 from standpipe.settings import CORRECTED, FAITHFUL, Settings
+from standpipe.sources.exports import export_series
 from standpipe.sources.lookups import Lookups, read_lookup_tables
 from standpipe.sources.tables import read_table
-from standpipe.workspace import side_by_side
+from standpipe.workspace import materialize, side_by_side
 
 # Running totals that differ by less than this share of their size differ only by float noise.
 NOISE = 1e-9
@@ -22,9 +23,10 @@ def correction_impact(
     ``blanked`` (a filled-in zero becomes null), ``revalued`` or ``unchanged``. ``largest_change``
     is the greatest absolute change among revalued facts.
     """
+    series = materialize(export_series(files))
 
     def facts_under(settings: Settings, name: str) -> DataFrame:
-        facts = fact_table(files, lookups, settings).facts
+        facts = fact_table(series, lookups, settings).facts
         return facts.select(*SOURCE_ORDER, F.struct("country", "indicator", "value").alias(name))
 
     old_facts, new_facts = side_by_side(

@@ -1,5 +1,7 @@
 """How far each scenario is from the baseline in the milestone years."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,16 @@ from standpipe.functions.arithmetic import percent_change, round_exact
 from standpipe.functions.classify import horizon_of
 from standpipe.operators.joins import attach_baseline, join_on
 from standpipe.operators.reshape import stack
+from standpipe.plans.dashboard.fact_table import SOURCE_ORDER
 from standpipe.plans.measures import facts_to_report
-from standpipe.settings import FAITHFUL, Settings
+from standpipe.settings import CORRECTED, FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import BASE, PAIRING, RATE_INDICATORS, TARGET_LEVELS, VARIANT
 from standpipe.workspace import materialize, output_folder
 
 # What tells facts apart: their id in the store, or their place in an export.
-IDENTITY = ("fact_id", "file_name", "row_no", "col_no")
+IDENTITY = ("fact_id", *SOURCE_ORDER)
 
 DIFFERENCE_REPORT = Report(
     "scenario_difference_report",
@@ -34,6 +37,7 @@ DIFFERENCE_REPORT = Report(
     },
     order=("scenario", "-change_kind", *PAIRING, "sector", "access_level", "pair_id"),
 )
+BY_APPEARANCE = replace(DIFFERENCE_REPORT, order=("first_seen", *DIFFERENCE_REPORT.order))
 
 
 def compared_facts(facts: DataFrame, settings: Settings = FAITHFUL) -> tuple[DataFrame, DataFrame]:
@@ -76,6 +80,15 @@ def scenario_difference_report(facts: DataFrame, settings: Settings = FAITHFUL)
     )
 
 
+def with_first_appearance(
+    differences: DataFrame, facts: DataFrame, settings: Settings = FAITHFUL
+) -> DataFrame:
+    """Add ``first_seen``: where in the exports a row's scenario first has a milestone fact."""
+    milestones = facts.where(F.col("year").isin(*settings.milestone_years))
+    places = milestones.groupBy("scenario").agg(F.min(F.struct(*SOURCE_ORDER)).alias("first_seen"))
+    return join_on(differences, places, ["scenario"])
+
+
 def run_scenario_difference_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = FAITHFUL
 ) -> DataFrame:
@@ -84,3 +97,10 @@ def run_scenario_difference_report(
     rows = materialize(scenario_difference_report(facts, settings))
     DIFFERENCE_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows.drop("pair_id")
+
+
+def run_scenario_difference_report_corrected(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the differences of current values, with weighted rates in millions of people."""
+    return run_scenario_difference_report(spark, data_dir, output_dir, CORRECTED)

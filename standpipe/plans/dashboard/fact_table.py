@@ -18,7 +18,7 @@ from standpipe.operators.joins import join_on, recode
 from standpipe.operators.ordering import running_total
 from standpipe.settings import FAITHFUL, Accumulation, Settings
 from standpipe.sinks.csv_report import Report
-from standpipe.sources.exports import export_series, unpivot_series
+from standpipe.sources.exports import unpivot_series
 from standpipe.sources.lookups import Lookups, labels_in_force
 from standpipe.vocabulary import ACCUMULATED_INDICATORS
 from standpipe.workspace import materialize, stash
@@ -62,9 +62,9 @@ class FactTable(NamedTuple):
     superseded: DataFrame | None
 
 
-def fact_table(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> FactTable:
-    """Build the facts from export files, parsing each file once."""
-    series = materialize(labelled_series(files, lookups, settings))
+def fact_table(series: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> FactTable:
+    """Build the facts from exported series, which are read once."""
+    series = materialize(labelled_series(series, lookups, settings))
     facts, superseded = yearly_facts(series, settings), None
     if settings.drop_repeated_keys:
         facts, superseded = _without_repeats(facts)
@@ -76,18 +76,20 @@ def fact_table(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL
     return FactTable(facts, superseded)
 
 
-def labelled_series(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> DataFrame:
-    """The exported series of listed countries, labelled and classified. Works on streams too.
+def labelled_series(
+    series: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL
+) -> DataFrame:
+    """The exported series of listed countries, labelled and classified.
 
     The order of the steps matters: countries are looked up with their semicolons, scenarios are
     classified by their code but looked up without semicolons, and the sector rule reads the
-    indicator's label.
+    indicator's label. Empty text in a lookup counts as null.
     """
     countries, indicators, scenarios = (
-        labels_in_force(lines, settings.trim_labels) for lines in lookups
+        labels_in_force(lines, settings.trim_labels) for lines in lookups.without_blanks()
     )
     code = F.col("scenario_code")
-    series = export_series(files).withColumns(
+    series = series.withColumns(
         {
             "indicator": strip_subscripts(F.col("indicator_code")),
             "scenario": strip_semicolons(code),

@@ -1,5 +1,7 @@
 """When does each listed country reach full access if nothing changes?"""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from standpipe.operators.joins import join_on, recode
 from standpipe.operators.reshape import replicate
 from standpipe.operators.series import first_crossing
 from standpipe.plans.measures import facts_to_report
-from standpipe.settings import FAITHFUL, Settings
+from standpipe.settings import CORRECTED, FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
-from standpipe.sources.lookups import labels_in_force, read_lookup_table
+from standpipe.sources.lookups import labels_in_force, read_lookup_table, without_blanks
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import ACCESS_INDICATORS, BASE, COVERED_STATUSES, DASHBOARD_YEARS
 from standpipe.workspace import materialize, output_folder
@@ -50,6 +52,8 @@ def full_access_year_report(
         .agg(first_crossing(total, settings.full_access).alias("first_year"))
     )
 
+    if settings.trim_labels:
+        countries = without_blanks(countries)
     listed = countries.where(F.col("code").isNotNull()).withColumn("country", F.col("code"))
     named = recode(listed, "country", labels_in_force(countries, settings.trim_labels))
     renamed = strip_semicolons(F.col("country"))
@@ -76,3 +80,14 @@ def run_full_access_year_report(
     rows = materialize(full_access_year_report(facts, countries, settings))
     FULL_ACCESS_REPORT.publish(rows, output_folder(spark, output_dir))
     return rows
+
+
+def run_full_access_year_report_corrected(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    end_year: int = CORRECTED.end_year,
+) -> DataFrame:
+    """Publish the full-access years of current values, finding renamed countries too."""
+    settings = replace(CORRECTED, end_year=end_year)
+    return run_full_access_year_report(spark, data_dir, output_dir, settings)

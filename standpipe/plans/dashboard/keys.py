@@ -10,11 +10,11 @@ from standpipe.operators.dimensions import key_dimensions, listed_dimension, per
 from standpipe.operators.joins import join_on
 from standpipe.operators.reshape import stack
 from standpipe.plans.measures import current_facts
-from standpipe.sinks.csv_report import Report
+from standpipe.sinks.csv_report import Report, write_listing
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import DASHBOARD_YEARS
-from standpipe.workspace import materialize, output_folder, side_by_side, stash
+from standpipe.workspace import materialize, output_folder, side_by_side, stash, store
 
 KEY_TABLES = "key_tables"
 STAR_SCHEMA = "star_schema"
@@ -68,6 +68,11 @@ def dashboard_star_schema(facts: DataFrame, key_tables: DataFrame) -> DataFrame:
     )
 
 
+def key_layout(dimension: str) -> Report:
+    """The layout of a key table."""
+    return Report(dimension, {"number": "Number", "label": LABEL_HEADERS[dimension]}, ["number"])
+
+
 def check_keys(keyed: DataFrame, key_tables: DataFrame) -> None:
     """Raise if a fact carries a number that its key table lacks."""
     used = stack(keyed, "dimension", "number", {name: _key(name) for name in LABEL_HEADERS})
@@ -92,8 +97,8 @@ def run_dashboard_key_tables(
 ) -> DataFrame:
     """Publish each of the five key tables as its own CSV report and return them all."""
     key_tables = materialize(dashboard_key_tables(read_facts(spark, data_dir)))
-    with new_edition(spark, output_folder(spark, output_dir), KEY_TABLES) as staged:
-        _write_key_tables(key_tables, staged)
+    with new_edition(spark, output_folder(spark, output_dir), KEY_TABLES) as edition:
+        _write_key_tables(key_tables, edition)
     return key_tables
 
 
@@ -109,20 +114,16 @@ def run_dashboard_star_schema(
     key_tables = stash(dashboard_key_tables(facts))
     keyed = dashboard_star_schema(facts, key_tables)
 
-    def stored_facts(folder: str) -> DataFrame:
-        return spark.read.schema(keyed.schema).parquet(filesystem.join(folder, "facts"))
+    def write_facts(folder: str) -> DataFrame:
+        stored = store(keyed, filesystem.join(folder, "facts"))
+        check_keys(stored, key_tables)
+        write_listing(null_key_counts(stored), filesystem.join(folder, "null_keys"))
+        return stored
 
-    def write_facts(folder: str) -> None:
-        keyed.write.parquet(filesystem.join(folder, "facts"))
-        check_keys(stored_facts(folder), key_tables)
-        counts = null_key_counts(stored_facts(folder))
-        Report.plain("null_keys", counts).write(counts, filesystem.join(folder, "null_keys"))
-
-    with new_edition(spark, output_dir, STAR_SCHEMA) as staged:
-        side_by_side(
-            spark, partial(write_facts, staged), partial(_write_key_tables, key_tables, staged)
-        )
-    return stored_facts(filesystem.join(output_dir, STAR_SCHEMA))
+    with new_edition(spark, output_dir, STAR_SCHEMA) as edition:
+        return side_by_side(
+            spark, partial(write_facts, edition), partial(_write_key_tables, key_tables, edition)
+        )[0]
 
 
 def _key(dimension: str) -> Column:
@@ -131,8 +132,7 @@ def _key(dimension: str) -> Column:
 
 def _write_key_tables(key_tables: DataFrame, folder: str) -> None:
     def write(dimension: str) -> None:
-        headers = {"number": "Number", "label": LABEL_HEADERS[dimension]}
         rows = key_tables.where(F.col("dimension") == dimension)
-        Report(dimension, headers, ["number"]).write(rows, filesystem.join(folder, dimension))
+        key_layout(dimension).write(rows, filesystem.join(folder, dimension))
 
     side_by_side(key_tables.sparkSession, *[partial(write, name) for name in LABEL_HEADERS])

@@ -1,5 +1,7 @@
 """How fast access grows under each scenario, and how many times faster than the baseline."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from standpipe.operators.grouping import first_per_key, pivot_sum
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.series import mean_step
 from standpipe.plans.measures import facts_to_report
-from standpipe.settings import FAITHFUL, Settings
+from standpipe.settings import CORRECTED, FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import ACCESS_WORDING, BASE, COVERED_STATUSES, TRAJECTORY
@@ -118,6 +120,17 @@ def run_progress_rate_report(
     return rows
 
 
+def run_progress_rate_report_corrected(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    progress_years: tuple[int, int] = (2030, 2050),
+) -> DataFrame:
+    """Publish the growth of current values per elapsed year, between the milestone years."""
+    settings = replace(CORRECTED, progress_years=progress_years)
+    return run_progress_rate_report(spark, data_dir, output_dir, settings)
+
+
 def run_progress_factor_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = FAITHFUL
 ) -> DataFrame:

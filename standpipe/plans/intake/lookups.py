@@ -10,7 +10,7 @@ from standpipe.operators.chains import follow_chains
 from standpipe.operators.grouping import last_per_key
 from standpipe.sinks.csv_report import Report, publish_listing
 from standpipe.sinks.publish import new_edition
-from standpipe.sources.folders import read_folder, unread_files
+from standpipe.sources.folders import read_folder
 from standpipe.sources.lookups import (
     LOOKUP_HEADERS,
     Lookups,
@@ -39,7 +39,7 @@ def load_lookup_files(spark: SparkSession, lookup_dir: str, output_dir: str) ->
     unknown = lines.where(F.col("kind").isNull()).select(
         "file_name", F.lit("unknown_header").alias("problem")
     )
-    publish_listing(unknown.union(unread_files(spark, lookup_dir)), output_dir, UNKNOWN_FILES)
+    publish_listing(unknown, output_dir, UNKNOWN_FILES)
     return lookup_edits(lines).select("file_name", "code", "kind", "label", "row_no", "occurrences")
 
 
@@ -100,8 +100,8 @@ def run_lookup_merge(
     """Merge the archived lookup files into the stored lookups, and publish the three as CSV."""
     files = read_table(spark, data_dir, "lookup_files")
     merged = materialize(lookup_merge(read_lookup_tables(spark, data_dir), files))
-    with new_edition(spark, output_folder(spark, output_dir), MERGED_LOOKUPS) as staged:
-        write_lookups(merged, staged, order="code")
+    with new_edition(spark, output_folder(spark, output_dir), MERGED_LOOKUPS) as edition:
+        write_lookups(merged, edition, order="code")
     return merged
 
 

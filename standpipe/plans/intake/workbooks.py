@@ -11,7 +11,7 @@ from standpipe.functions.arithmetic import zero_fill
 from standpipe.functions.text import bound_marker, clean_survey_cell, survey_reading
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.publish import publish_table
-from standpipe.sources.folders import read_folder, unread_files
+from standpipe.sources.folders import read_folder
 from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import (
     SHEET,
@@ -47,8 +47,7 @@ def scan_workbook_folder(spark: SparkSession, workbook_dir: str, output_dir: str
     damaged = rows.where(F.col("error").isNotNull()).select(
         "file_name", F.col("error").alias("problem")
     )
-    unreadable = damaged.union(unread_files(spark, workbook_dir))
-    publish_listing(unreadable, output_dir, UNREADABLE_WORKBOOKS)
+    publish_listing(damaged, output_dir, UNREADABLE_WORKBOOKS)
     return workbook_cells(rows)
 
 

@@ -1,51 +1,29 @@
 """The whole fact store as ordered CSV files, each small enough for a dashboard tool to load."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from standpipe import filesystem
 from standpipe.operators.joins import join_on
 from standpipe.operators.ordering import SlicedOrder
-from standpipe.sinks.csv_report import DIALECT, read_csv
+from standpipe.sinks.csv_files import MAX_FILE_BYTES
+from standpipe.sinks.csv_report import Report, read_csv
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.tables import read_facts
-from standpipe.vocabulary import SERIES, TRAJECTORY
+from standpipe.vocabulary import TRAJECTORY
 from standpipe.workspace import materialize, output_folder, stash
 
 FACT_EXPORT = "fact_export"
-MAX_FILE_BYTES = 100_000_000
 ORDER = (*TRAJECTORY, "status", "year", "fact_id")
 SCHEMA = """
     fact_id bigint, country string, indicator string, status string, scenario string,
     sector string, access_level string, unit string, year int, value double"""
 
-# The most that a line's three numbers, separators and enclosing quotes can take. The header line
-# is shorter.
-LINE_OVERHEAD = 96
-
-# Spark pads part numbers to five digits, so beyond this name order would not be row order.
-MAX_PARTS = 100_000
-
 
 def write_ordered_facts(facts: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
-    """Write the facts so that the files, in name order, hold them in ``ORDER``.
-
-    Spark can only limit a file's rows, so that limit is derived from the longest line.
-    """
-    text = F.replace(F.concat_ws("", *SERIES, "unit"), F.lit('"'), F.lit('""'))
-    count, longest = facts.agg(F.count("*"), F.max(F.octet_length(text))).first()
-    rows_per_file = (max_file_bytes - LINE_OVERHEAD) // ((longest or 0) + LINE_OVERHEAD)
-    if rows_per_file < 1:
-        raise ValueError(f"a single fact does not fit into a file of {max_file_bytes} bytes")
-
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    parts = min(MAX_PARTS, max(cores, math.ceil(count / rows_per_file)))
+    """Write the facts so that the files, in name order, hold them in ``ORDER``."""
     rows = facts.select(*StructType.fromDDL(SCHEMA).names)
-    ordered = rows.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER)
-    ordered.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    Report.plain(FACT_EXPORT, rows, ORDER).write(rows, path, max_file_bytes)
 
 
 def read_ordered_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +50,6 @@ def run_ordered_fact_csv(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Publish the fact store as ordered CSV files and return what reading them back gives."""
-    output_dir = output_folder(spark, output_dir)
-    with new_edition(spark, output_dir, FACT_EXPORT) as staged:
-        write_ordered_facts(read_facts(spark, data_dir), staged, max_file_bytes)
-    return read_ordered_facts(spark, filesystem.join(output_dir, FACT_EXPORT))
+    with new_edition(spark, output_folder(spark, output_dir), FACT_EXPORT) as edition:
+        write_ordered_facts(read_facts(spark, data_dir), edition, max_file_bytes)
+    return read_ordered_facts(spark, edition)

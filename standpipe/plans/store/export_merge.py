@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from standpipe.plans.dashboard.fact_table import SOURCE_ORDER, labelled_series, yearly_facts
 from standpipe.plans.measures import valued
 from standpipe.settings import FAITHFUL
-from standpipe.sinks.publish import current_edition, publish_table
+from standpipe.sinks.publish import publish_table, read_published
+from standpipe.sources.exports import export_series
 from standpipe.sources.lookups import Lookups, read_lookup_tables
 from standpipe.sources.tables import read_facts, read_table
 from standpipe.vocabulary import SERIES_YEAR
@@ -27,7 +28,7 @@ def export_fact_merge(stored: DataFrame, files: DataFrame, lookups: Lookups) ->
     Picking each side's newest row and matching the two sides take a single shuffle.
     """
     settings = replace(FAITHFUL, keep_missing_values=True)
-    exported = yearly_facts(labelled_series(files, lookups, settings), settings)
+    exported = yearly_facts(labelled_series(export_series(files), lookups, settings), settings)
 
     def side(rows: DataFrame, name: str, dated_by: str, *ties: str) -> DataFrame:
         entry = F.struct(F.col(dated_by).alias("as_of"), *ties, "value")
@@ -67,8 +68,9 @@ def run_export_fact_merge(
     """
     output_dir = output_folder(spark, output_dir)
     stored = read_facts(spark, data_dir)
-    if earlier := current_edition(spark, output_dir, MERGED_FACTS):
-        merged_before = spark.read.parquet(earlier).withColumnRenamed("as_of", "exported_at")
+    earlier = read_published(spark, output_dir, MERGED_FACTS)
+    if earlier is not None:
+        merged_before = earlier.withColumnRenamed("as_of", "exported_at")
         stored = stored.unionByName(merged_before, allowMissingColumns=True)
     files = read_table(spark, data_dir, "export_files")
     merged = export_fact_merge(stored, files, read_lookup_tables(spark, data_dir))

@@ -4,6 +4,7 @@ The stored report carries each row's unrounded yearly totals. A refresh adds the
 newly loaded facts to the rows that they touch, and leaves every other row alone.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -21,6 +22,7 @@ from standpipe.vocabulary import TRAJECTORY
 from standpipe.workspace import output_folder
 
 PROGRESS_TABLE = "stored_progress"
+COUNTED = "counted"
 FIRST_EDITION_CUT = datetime(2025, 5, 1, tzinfo=UTC)
 
 
@@ -28,40 +30,45 @@ FIRST_EDITION_CUT = datetime(2025, 5, 1, tzinfo=UTC)
 class StoredProgress:
     """A stored progress report.
 
-    Each refresh is committed under the latest ``loaded_at`` that it covers, in microseconds. The
-    rows and the record of how far loading had come thus change in one step. Facts must become
-    visible in the order of their ``loaded_at``; while a load is under way, pass ``loaded_before``.
+    Each refresh is committed under the latest ``loaded_at`` that it covers, in microseconds, and
+    with the ids of the facts of that instant. The rows and the record of how far loading had come
+    thus change in one step. Facts must not become visible after others with a later ``loaded_at``.
     """
 
     spark: SparkSession
     folder: str
     settings: Settings = FAITHFUL
 
-    def loaded_through(self) -> int | None:
-        """The latest load time that the report covers, or None before the first refresh."""
-        commits = self._table().commits()
-        return int(commits[-1].batch) if commits else None
-
     def refresh(self, facts: DataFrame, loaded_before: datetime | None = None) -> bool:
         """Take in the facts loaded since the last refresh. Tells whether there were any."""
-        covered = self.loaded_through()
-        if covered is not None:
-            facts = facts.where(F.col("loaded_at") > F.timestamp_micros(F.lit(covered)))
+        loaded_at, commits = F.col("loaded_at"), self._table().commits()
+        counted = facts.select("fact_id", "loaded_at").limit(0)
+        if commits:
+            covered = F.timestamp_micros(F.lit(int(commits[-1].batch.partition("_")[0])))
+            path = filesystem.literal(self._counted(commits[-1].batch))
+            counted = self.spark.read.schema(counted.schema).parquet(path)
+            tied = facts.where(loaded_at == covered).join(counted, "fact_id", "left_anti")
+            facts = facts.where(loaded_at > covered).unionByName(tied)
         if loaded_before is not None:
-            facts = facts.where(F.col("loaded_at") < loaded_before)
-        latest = facts.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+            facts = facts.where(loaded_at < loaded_before)
+        latest = facts.agg(F.unix_micros(F.max(loaded_at))).first()[0]
         if latest is None:
             return False
 
+        batch, through = f"{latest}_{uuid.uuid4().hex[:12]}", F.timestamp_micros(F.lit(latest))
+        counted = counted.union(facts.select(*counted.columns)).where(loaded_at == through)
+        counted.write.parquet(self._counted(batch))
+
         no_rate = F.lit(None).cast("double")
         totals = yearly_totals(facts, self.settings).withColumns(
             {"previous_rate": no_rate, "existed": F.lit(False)}
         )
-        if covered is not None:
+        if commits:
             totals = self._added_to_stored(totals)
         rows = with_progress_rate(totals, self.settings)
-        stamped = rows.withColumn("loaded_through", F.timestamp_micros(F.lit(latest)))
-        return self._table().merge(latest, stamped)
+        number = F.lit(commits[-1].number + 1 if commits else 0)
+        stamped = rows.withColumns({"loaded_through": through, "refresh_no": number})
+        return self._table().merge(batch, stamped)
 
     def read(self) -> DataFrame:
         """The report's rows.
@@ -83,6 +90,9 @@ class StoredProgress:
             action.alias("action"),
         )
 
+    def _counted(self, batch: str) -> str:
+        return filesystem.join(self.folder, COUNTED, batch)
+
     def _added_to_stored(self, totals: DataFrame) -> DataFrame:
         touched = keep_entities(self.read(), totals, TRAJECTORY).withColumns(
             {"previous_rate": F.col("progress_rate"), "existed": F.lit(True)}
@@ -101,13 +111,14 @@ class StoredProgress:
         columns = [
             *[f"{name} string" for name in TRAJECTORY],
             *[f"{name} double" for name in year_columns(self.settings)],
-            "progress_rate double, previous_rate double, existed boolean, loaded_through timestamp",
+            "progress_rate double, previous_rate double, existed boolean",
+            "loaded_through timestamp, refresh_no int",
         ]
         return MergeTable(
             self.spark,
             self.folder,
             ", ".join(columns),
-            reduce=lambda rows: last_per_key(rows, TRAJECTORY, ["loaded_through"]),
+            reduce=lambda rows: last_per_key(rows, TRAJECTORY, ["refresh_no"]),
         )
 
 

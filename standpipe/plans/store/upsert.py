@@ -1,6 +1,6 @@
 """A table of the newest value per series and year, kept up to date one load at a time."""
 
-from datetime import UTC, date, datetime
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from standpipe import filesystem
 from standpipe.functions.dates import utc_month
 from standpipe.operators.grouping import last_per_key
-from standpipe.operators.reshape import collect_bounded
+from standpipe.operators.joins import join_on
 from standpipe.plans.measures import RECENCY, valued
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sinks.publish import publish_table
@@ -34,22 +34,34 @@ def newest_facts_table(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, filesystem.join(output_dir, NEWEST_FACTS), SCHEMA, newest)
 
 
+def pending_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facts with a value that would change the table: new keys, later exports, earlier loads."""
+    recency = F.struct(*RECENCY)
+    known = stored.select(*SERIES_YEAR, recency.alias("stored_recency"), "first_loaded_at")
+    changes = (
+        F.col("stored_recency").isNull()
+        | (recency > F.col("stored_recency"))
+        | (F.col("loaded_at") < F.col("first_loaded_at"))
+    )
+    return join_on(valued(facts), known, SERIES_YEAR, "left").where(changes).select(*facts.columns)
+
+
 def upsert_by_month(facts: DataFrame, table: MergeTable) -> None:
-    """Merge the facts that have a value, one batch per month of loading.
+    """Merge the pending facts, one batch per month of loading.
 
-    A batch is named after its month and a checksum of its facts. A rerun thus skips the months
-    that are done and repeats only one that has grown since, which is harmless.
+    One pass over the facts stages them by month. What is already merged isn't pending, so a rerun
+    or a resumed run writes only the keys that still change.
     """
-    accepted = valued(facts)
-    checksums = accepted.groupBy(utc_month(F.col("loaded_at"))).agg(
-        F.hex(F.bit_xor(F.xxhash64("fact_id")))
-    )
-    months = sorted(collect_bounded(checksums, "months of loading"))
-    loads = accepted.withColumnRenamed("loaded_at", "first_loaded_at")
-    for month, checksum in months:
-        start, end = _month_bounds(month)
-        batch = loads.where((F.col("first_loaded_at") >= start) & (F.col("first_loaded_at") < end))
-        table.merge(f"{month:%Y-%m}_{checksum}", batch, snapshot=month == months[-1][0])
+    spark = facts.sparkSession
+    pending = pending_facts(facts, table.read()).withColumnRenamed("loaded_at", "first_loaded_at")
+    staging = output_folder(spark)
+    by_month = pending.withColumn("month", utc_month(F.col("first_loaded_at")))
+    by_month.write.partitionBy("month").parquet(staging)
+    for name in filesystem.names_in(spark, staging):
+        if month := name.partition("month=")[2]:
+            path = filesystem.literal(filesystem.join(staging, name))
+            batch = spark.read.schema(pending.schema).parquet(path)
+            table.merge(f"{month}_{uuid.uuid4().hex[:12]}", batch)
 
 
 def run_fact_table_upsert(
@@ -65,12 +77,3 @@ def run_fact_table_upsert(
         partial(publish_table, facts.where(F.col("value").isNull()), output_dir, REJECTED_FACTS),
     )
     return table.read()
-
-
-def _month_bounds(month: date) -> tuple[datetime, datetime]:
-    """Plain bounds, unlike a function of the column, reach the scan and let it skip files."""
-    carry, following = divmod(month.month, 12)
-    return (
-        datetime(month.year, month.month, 1, tzinfo=UTC),
-        datetime(month.year + carry, following + 1, 1, tzinfo=UTC),
-    )

@@ -1,18 +1,20 @@
-"""The survey run: a folder of workbooks in, one history of observed coverage out."""
+"""The survey run: workbooks in, one history of observed coverage out."""
 
-from collections import Counter
-from collections.abc import Mapping
+import json
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from standpipe import filesystem
 from standpipe.functions.arithmetic import round_scaled
 from standpipe.functions.text import NO_FIGURE, display_missing, survey_reading
-from standpipe.operators.reshape import collect_bounded
 from standpipe.settings import FAITHFUL, Settings
-from standpipe.sinks.csv_report import Report, publish_listing
-from standpipe.sources.folders import read_folder, unread_files
+from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile, write_files
+from standpipe.sinks.csv_report import csv_line, write_listing
+from standpipe.sinks.publish import new_edition
+from standpipe.sources.folders import delivered_files
 from standpipe.sources.workbooks import (
     KEY_COLUMNS,
     SHEET,
@@ -36,39 +38,56 @@ CHANGES = {
 HISTORY_COLUMNS = (*SHEET, "row_no", *KEY_COLUMNS, *TOTAL_COLUMNS, *CHANGES)
 
 
+class WrittenHistory(NamedTuple):
+    """The history's rows, and the header and files of its report."""
+
+    rows: DataFrame
+    header: list[str]
+    files: list[WrittenFile]
+
+
 def build_survey_history(
-    spark: SparkSession, workbook_dir: str, output_dir: str, settings: Settings = FAITHFUL
+    spark: SparkSession, workbooks: DataFrame | str, output_dir: str, settings: Settings = FAITHFUL
 ) -> DataFrame:
-    """Publish the coverage in a folder of workbooks as one CSV report, and return its rows.
+    """Publish the coverage in a folder or archive of workbooks as one report; return its rows.
 
-    Workbooks that don't open, or lack a sheet or a required column, are listed with the reason.
+    Workbooks that don't open, or lack a sheet or a required column, are listed with the reason in
+    the same edition.
     """
-    rows = survey_sheets(read_folder(spark, workbook_dir).drop("arrived_at"))
-    headers = materialize(sheet_headers(rows, settings.fill_merged_headers))
-    rejected = rejections(headers).unionByName(
-        unread_files(spark, workbook_dir), allowMissingColumns=True
-    )
+    with new_edition(spark, output_dir, HISTORY_REPORT) as edition:
+        return write_survey_history(spark, workbooks, edition, settings).rows
 
-    def publish() -> DataFrame:
-        measures = measure_columns(headers)
-        history = materialize(survey_history(rows, headers, settings, measures))
-        _publish_report(history, measures, output_dir)
-        return history.select(*HISTORY_COLUMNS)
 
-    set_aside = partial(publish_listing, rejected, output_dir, REJECTED_WORKBOOKS)
-    return side_by_side(spark, publish, set_aside)[0]
+def write_survey_history(
+    spark: SparkSession,
+    workbooks: DataFrame | str,
+    folder: str,
+    settings: Settings = FAITHFUL,
+    name: str = HISTORY_REPORT,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> WrittenHistory:
+    """Write the report as ``name.csv`` into a folder, and the rejected workbooks below it."""
+    rows = survey_sheets(delivered_files(spark, workbooks).drop("arrived_at"))
+    headers = materialize(sheet_headers(rows, settings.fill_merged_headers))
 
+    history, measures, _ = side_by_side(
+        spark,
+        partial(materialize, survey_history(rows, headers, settings)),
+        partial(measure_headers, headers),
+        partial(write_listing, rejections(headers), filesystem.join(folder, REJECTED_WORKBOOKS)),
+    )
+    figures = [*measures, *(header for _, header in CHANGES.values())]
+    header = [*KEY_COLUMNS.values(), "Type", *figures]
+    numbered, order = history.select("*", _sheet_no()), ["file_name", "sheet_no", "row_no"]
+    files = write_files(numbered, _line(figures), header, order, folder, name, max_file_bytes)
+    return WrittenHistory(history.select(*HISTORY_COLUMNS), header, files)
 
-def survey_history(
-    rows: DataFrame,
-    headers: DataFrame,
-    settings: Settings = FAITHFUL,
-    measures: Mapping[str, str] = TOTAL_COLUMNS,
-) -> DataFrame:
+
+def survey_history(rows: DataFrame, headers: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
     """The data rows of accepted workbooks, with each total's change from the country's row before.
 
     Changes never cross a sheet, so a window holds one sheet's rows at most. They are taken before
-    rounding. ``measures`` may add optional columns, as found by ``measure_columns``.
+    rounding. ``extras`` maps the header of each optional measure in a row's sheet to its reading.
     """
     comparable = F.col("country").isNotNull()
     order = ["row_no"]
@@ -81,54 +100,53 @@ def survey_history(
     for name, (total, _) in CHANGES.items():
         figures[name] = F.when(comparable, F.col(total) - F.lag(total).over(window))
     figures = {name: round_scaled(figure, 1) for name, figure in figures.items()}
-    for name in [name for name in measures if name not in TOTAL_COLUMNS]:
-        extra = _reading_under(measures[name])
-        figures[name] = round_scaled(extra, 1) if settings.round_extra_columns else extra
 
-    return accepted_readings(rows, headers).select(
+    def extra(header: Column) -> Column:
+        place = (F.array_position("names", header) - 1).cast("int")
+        reading = survey_reading(F.get("cells", place))
+        return round_scaled(reading, 1) if settings.round_extra_columns else reading
+
+    optional = F.array_except(F.filter("names", _is_measure), F.lit(list(TOTAL_COLUMNS.values())))
+    figures["extras"] = F.map_from_arrays("optional", F.transform("optional", extra))
+    return accepted_readings(rows, headers.withColumn("optional", optional)).select(
         *SHEET, "row_no", *KEY_COLUMNS, *[figure.alias(name) for name, figure in figures.items()]
     )
 
 
-def measure_columns(headers: DataFrame) -> dict[str, str]:
-    """The report's measures in the order of their first appearance, as column name to header.
+def measure_headers(headers: DataFrame) -> list[str]:
+    """The headers of the report's measures, in the order of their first appearance.
 
-    Besides the required totals, these are all columns whose name contains one of theirs.
+    Besides the required totals, these are all columns whose name contains one of theirs. The list
+    is as long as the first line of the report, and only the writer needs it.
     """
-    name = F.col("name")
     first_seen = (
         headers.where("accepted")
         .select(*SHEET, F.posexplode("names").alias("col_no", "name"))
-        .where(F.greatest(*map(name.contains, TOTAL_COLUMNS.values())))
+        .where(_is_measure(F.col("name")))
         .groupBy("name")
         .agg(F.min(F.struct("file_name", _sheet_no(), "col_no")).alias("place"))
     )
-    found = sorted(collect_bounded(first_seen, "measure columns"), key=lambda row: row.place)
-    known = {header: column for column, header in TOTAL_COLUMNS.items()}
-    in_order = dict.fromkeys([*(row.name for row in found), *known])
-    return {known.get(header, f"extra_{index}"): header for index, header in enumerate(in_order)}
+    found = sorted(first_seen.collect(), key=lambda row: row.place)
+    return list(dict.fromkeys([*(row.name for row in found), *TOTAL_COLUMNS.values()]))
 
 
-def _reading_under(header: str) -> Column:
-    return survey_reading(F.get("cells", (F.array_position("names", header) - 1).cast("int")))
+def _is_measure(header: Column) -> Column:
+    return F.greatest(*map(header.contains, TOTAL_COLUMNS.values()))
 
 
 def _sheet_no() -> Column:
     return F.array_position(F.lit(list(SINGLE_SECTORS)), F.col("sheet")).alias("sheet_no")
 
 
-def _publish_report(history: DataFrame, measures: Mapping[str, str], output_dir: str) -> None:
-    headers = {**KEY_COLUMNS, "sheet": "Type", **measures}
-    headers |= {name: header for name, (_, header) in CHANGES.items()}
+def _line(figures: list[str]) -> Column:
+    """A row of the report. The plan has the same size for any number of ``figures``."""
+    always = TOTAL_COLUMNS | {name: header for name, (_, header) in CHANGES.items()}
+    required = F.map_from_arrays(F.lit(list(always.values())), F.array(*always))
 
-    # Spark refuses to write headers that differ only in case, so later ones get a number.
-    seen = Counter()
-    for column, header in headers.items():
-        seen[header.lower()] += 1
-        if seen[header.lower()] > 1:
-            headers[column] = f"{header} ({seen[header.lower()]})"
+    def shown(header: Column) -> Column:
+        found = F.coalesce(F.try_element_at(required, header), F.try_element_at("extras", header))
+        return display_missing(found, NO_FIGURE)
 
-    shown = history.select("*", _sheet_no()).withColumns(
-        {name: display_missing(F.col(name), NO_FIGURE) for name in headers}
-    )
-    Report(HISTORY_REPORT, headers, ["file_name", "sheet_no", "row_no"]).publish(shown, output_dir)
+    labels = csv_line([display_missing(F.col(name), NO_FIGURE) for name in (*KEY_COLUMNS, "sheet")])
+    headers = F.from_json(F.lit(json.dumps(figures)), "array<string>")
+    return F.concat_ws(",", labels, F.transform(headers, shown))

@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from standpipe import filesystem
+from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile, write_files
 from standpipe.sinks.publish import new_edition
 
 # Left to its defaults, Spark trims spaces, escapes quotes with a backslash and quotes empty text.
@@ -39,20 +41,29 @@ class Report:
         """The layout that writes all columns of ``rows`` under their own names."""
         return cls(name, {column: column for column in rows.columns}, order)
 
-    def write(self, rows: DataFrame, path: str, single_file: bool = False) -> None:
-        """Write to a new folder. ``single_file`` uses one task, so it suits small reports only."""
-        if single_file:
-            rows = rows.repartition(1)
+    def write(self, rows: DataFrame, path: str, max_file_bytes: int | None = None) -> None:
+        """Write to a new folder: a part per task, or with a size limit as ``write_files`` does."""
+        if max_file_bytes is not None:
+            self.write_files(rows, path, self.name, max_file_bytes)
+            return
         if self.order:
-            order = [F.desc(name[1:]) if name.startswith("-") else name for name in self.order]
-            rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
+            rows = rows.orderBy(*self._sort_order())
         shown = [F.col(column).alias(header) for column, header in self.headers.items()]
         rows.select(*shown).write.options(**DIALECT).csv(path)
 
-    def publish(self, rows: DataFrame, folder: str, single_file: bool = False) -> None:
+    def write_files(
+        self, rows: DataFrame, folder: str, name: str, max_file_bytes: int = MAX_FILE_BYTES
+    ) -> list[WrittenFile]:
+        """Write ``name.csv`` into a folder, and numbered sequels if it would reach the limit."""
+        line = csv_line([F.col(column) for column in self.headers])
+        order = self._sort_order() or list(self.headers)
+        header = list(self.headers.values())
+        return write_files(rows, line, header, order, folder, name, max_file_bytes)
+
+    def publish(self, rows: DataFrame, folder: str, max_file_bytes: int | None = None) -> None:
         """Write the report into an output folder, in place of its previous edition."""
-        with new_edition(rows.sparkSession, folder, self.name) as staged:
-            self.write(rows, staged, single_file)
+        with new_edition(rows.sparkSession, folder, self.name) as edition:
+            self.write(rows, edition, max_file_bytes)
 
     def read(self, spark: SparkSession, path: str, types: StructType) -> DataFrame:
         """Read a written report back, under the column names and ``types`` that it came from."""
@@ -61,13 +72,36 @@ class Report:
         ]
         return read_csv(spark, path, StructType(fields)).toDF(*self.headers)
 
+    def _sort_order(self) -> list[Column | str]:
+        return [F.desc(name[1:]) if name.startswith("-") else name for name in self.order]
+
+
+def csv_line(cells: Sequence[Column]) -> Column:
+    """Cells as one record in this module's dialect, without its line end."""
+    options = {name: str(value) for name, value in DIALECT.items() if name != "lineSep"}
+    return F.to_csv(F.struct(*cells), options)
+
+
+def write_listing(rows: DataFrame, path: str) -> None:
+    """Write rows as they are, unsorted; for side outputs such as lists of rejected input."""
+    rows.write.options(**DIALECT).csv(path)
+
 
 def publish_listing(rows: DataFrame, folder: str, name: str) -> None:
-    """Publish rows as they are, unsorted; for side outputs such as lists of rejected input."""
+    """Like ``write_listing``, but as an output of its own."""
     Report.plain(name, rows).publish(rows, folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """Read files in this module's dialect. Each is read by one task, from top to bottom."""
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(path)
+    reader = spark.read.schema(schema).options(
+        **DIALECT, multiLine=True, mode="FAILFAST", maxColumns=len(schema) + 1
+    )
+    paths = [paths] if isinstance(paths, str) else paths
+    return reader.csv([filesystem.literal(path) for path in paths])
+
+
+def read_column(spark: SparkSession, paths: Sequence[str], width: int, position: int) -> DataFrame:
+    """Each record's ``cell`` at a position, as text, from files of ``width`` columns."""
+    schema = StructType([StructField(f"cell_{number}", StringType()) for number in range(width)])
+    return read_csv(spark, paths, schema).select(F.col(f"cell_{position}").alias("cell"))

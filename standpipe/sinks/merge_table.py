@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe import filesystem
 
 MARKER = "_COMMITTED"
+FOLDED_BATCHES = "_BATCHES"
+COMMIT_NAME = re.compile(r"(\d+)\.(\d+)\.([\w-]+)\.\w+")
 
 
 class Commit(NamedTuple):
-    """One merged batch. A snapshot holds the whole table, any other commit only its changes."""
+    """One merged ``batch``, folded together with all commits from number ``since`` on."""
 
     number: int
+    since: int
     batch: str
-    is_snapshot: bool
     path: str
 
 
@@ -27,71 +30,93 @@ class Commit(NamedTuple):
 class MergeTable:
     """A keyed table with one writer at a time.
 
-    A merge writes only the keys of its batch, so it costs in proportion to the batch and not to
-    the table. Reading folds those changes into the last snapshot, and every ``snapshot_every``
-    merges the folded table is stored as a new one. A merge counts once its marker file is there:
-    one that was cut short is invisible, and one that is repeated is skipped.
+    A merge writes only the keys of its batch, and reading folds the live commits together. When
+    there would be more than ``max_commits``, the merge takes over the newest ones, and an older
+    one only if those have grown to half its size. So a large table is rewritten only after its
+    changes have become large too. Commits that were taken over are never read again and may expire.
+
+    A merge counts once its marker file is there: one that was cut short is invisible, and one that
+    is repeated is skipped.
 
     Attributes:
         schema: The table's columns, in DDL.
         reduce: Folds rows of ``schema`` into one row per key. Folding partly folded rows must
             give the same as folding them all at once, as it does for sums, minima and maxima.
-            Without it, batches are simply appended and no snapshots are needed.
+            Without it, batches are simply appended.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     reduce: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 10
+    max_commits: int = 16
 
-    def merge(self, batch: str | int, rows: DataFrame, snapshot: bool = False) -> bool:
+    def merge(self, batch: str | int, rows: DataFrame) -> bool:
         """Merge rows, unless a batch of this name was merged before. Tells whether it did."""
         batch = str(batch)
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"batch names are made of letters, digits, _ and -, not {batch!r}")
         commits = self.commits()
-        if any(commit.batch == batch for commit in commits):
+        if batch in self._batches(commits):
             return False
 
-        live = _since_snapshot(commits)
-        is_due = self.reduce is not None and len(live) >= self.snapshot_every
-        snapshot = snapshot or is_due or not live
+        folded = self._due_for_folding(commits)
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        if snapshot and live:
-            rows = rows.unionByName(self._scan(live))
+        if folded:
+            rows = rows.unionByName(self._scan(folded))
 
         number = commits[-1].number + 1 if commits else 0
-        kind = "snapshot" if snapshot else "changes"
-        path = filesystem.join(self.folder, f"{number:010d}.{batch}.{kind}.{uuid.uuid4().hex}")
+        since = folded[0].since if folded else number
+        path = filesystem.join(self.folder, f"{number:010d}.{since}.{batch}.{uuid.uuid4().hex}")
         self._reduced(rows).write.parquet(path)
+        if folded:
+            names = "\n".join(self._batches(folded))
+            filesystem.write_text(self.spark, filesystem.join(path, FOLDED_BATCHES), names)
         filesystem.touch(self.spark, filesystem.join(path, MARKER))
         return True
 
     def read(self) -> DataFrame:
         """The table as of now; later merges don't change the result."""
-        live = _since_snapshot(self.commits())
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        stored = self._scan(live)
-        return stored if len(live) == 1 else self._reduced(stored)
+        commits = self.commits()
+        if not commits:
+            fields = StructType.fromDDL(self.schema)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+            return self.spark.range(1).select(*nulls).limit(0)
+        stored = self._scan(commits)
+        return stored if len(commits) == 1 else self._reduced(stored)
 
     def commits(self) -> list[Commit]:
-        """The finished merges, oldest first."""
-        commits = []
-        for marker in filesystem.matching(self.spark, filesystem.join(self.folder, "*", MARKER)):
-            path = marker.rpartition("/")[0]
-            number, batch, kind, _ = path.rpartition("/")[2].split(".")
-            commits.append(Commit(int(number), batch, kind == "snapshot", path))
-        return commits
+        """The live commits, which together hold all finished merges, oldest first."""
+        live = []
+        for name in reversed(filesystem.names_in(self.spark, self.folder)):
+            parts = COMMIT_NAME.fullmatch(name)
+            if parts and (not live or int(parts[1]) < live[0].since):
+                path = filesystem.join(self.folder, name)
+                if filesystem.exists(self.spark, filesystem.join(path, MARKER)):
+                    live.insert(0, Commit(int(parts[1]), int(parts[2]), parts[3], path))
+        return live
+
+    def _batches(self, commits: list[Commit]) -> list[str]:
+        names = []
+        for commit in commits:
+            if commit.since < commit.number:
+                listed = filesystem.join(commit.path, FOLDED_BATCHES)
+                names += filesystem.read_text(self.spark, listed).splitlines()
+            names.append(commit.batch)
+        return names
+
+    def _due_for_folding(self, commits: list[Commit]) -> list[Commit]:
+        if len(commits) < self.max_commits:
+            return []
+        sizes = [filesystem.size(self.spark, commit.path) for commit in commits]
+        kept = self.max_commits - 1
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return commits[kept:]
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return self.reduce(rows).select(*rows.columns) if self.reduce else rows
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
-
-
-def _since_snapshot(commits: list[Commit]) -> list[Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-    return commits[max(snapshots, default=0) :]
+        paths = [filesystem.literal(commit.path) for commit in commits]
+        return self.spark.read.schema(self.schema).parquet(*paths)

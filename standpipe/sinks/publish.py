@@ -1,11 +1,12 @@
-"""Replace an output as a whole, so that readers never see half of it.
+"""Replacing an output as a whole, so that readers never see half of it.
 
-A new edition is written under ``_staging`` next to its target and then renamed into place. The
-edition that it replaces is kept under ``_replaced``, for rolling back. How long those two
-folders are kept is left to the storage's retention rules.
+Each edition of an output is written straight to its final place, ``folder/name/<edition>``, and is
+then committed by creating the empty file ``<edition>.committed`` beside it. Nothing is renamed, so
+this is atomic on object stores too, and a reader of the previous edition is never disturbed.
+
+The current edition is the one whose marker comes last in name order: see ``current_edition``.
 """
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,38 +14,41 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe import filesystem
+from standpipe.workspace import store
 
-STAGING = "_staging"
-REPLACED = "_replaced"
+MARKER_SUFFIX = ".committed"
 
 
 @contextmanager
 def new_edition(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """Yield a path to write to, which becomes ``folder/name`` if the block ends without error."""
-    staged = filesystem.join(folder, STAGING, f"{name}-{uuid.uuid4().hex}")
-    yield staged
-    target = filesystem.join(folder, name)
-    if filesystem.exists(spark, target):
-        kept = filesystem.join(folder, REPLACED, name, f"{time.time_ns():020d}")
-        filesystem.rename(spark, target, kept)
-    filesystem.rename(spark, staged, target)
+    """Yield a path to write to, which becomes the current edition if the block ends well."""
+    committed = _committed(spark, folder, name)
+    number = int(committed[-1].partition("-")[0]) + 1 if committed else 1
+    edition = filesystem.join(folder, name, f"{number:010d}-{uuid.uuid4().hex[:12]}")
+    yield edition
+    filesystem.touch(spark, edition + MARKER_SUFFIX)
 
 
 def current_edition(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The path of the newest whole edition, or None if there has never been one.
-
-    That is ``folder/name``, unless a writer stopped between its two renames.
-    """
-    target = filesystem.join(folder, name)
-    if filesystem.exists(spark, target):
-        return target
-    earlier = filesystem.matching(spark, filesystem.join(folder, REPLACED, name, "*"))
-    return earlier[-1] if earlier else None
+    """The path of the newest whole edition, or None if there has never been one."""
+    committed = _committed(spark, folder, name)
+    return filesystem.join(folder, name, committed[-1]) if committed else None
 
 
 def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store rows as the Parquet table ``folder/name`` and return the stored table."""
-    spark = rows.sparkSession
-    with new_edition(spark, folder, name) as staged:
-        rows.write.parquet(staged)
-    return spark.read.schema(rows.schema).parquet(filesystem.join(folder, name))
+    """Store rows as a new edition of a Parquet table and return the stored table."""
+    with new_edition(rows.sparkSession, folder, name) as edition:
+        return store(rows, edition)
+
+
+def read_published(spark: SparkSession, folder: str, name: str, *inside: str) -> DataFrame | None:
+    """The Parquet table that is, or lies ``inside``, the current edition; None if there is none."""
+    edition = current_edition(spark, folder, name)
+    if edition is None:
+        return None
+    return spark.read.parquet(filesystem.literal(filesystem.join(edition, *inside)))
+
+
+def _committed(spark: SparkSession, folder: str, name: str) -> list[str]:
+    names = filesystem.names_in(spark, filesystem.join(folder, name))
+    return [found.removesuffix(MARKER_SUFFIX) for found in names if found.endswith(MARKER_SUFFIX)]

@@ -5,6 +5,7 @@ is one below the headers with a year in column 0. A *point* is a cell where the
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,29 @@ from standpipe.functions.arrays import computed_once, union_of
 from standpipe.functions.text import to_year
 from standpipe.sources.csv_grid import grid_strips, numbered_records
 from standpipe.sources.folders import read_folder
+from standpipe.workspace import materialize
 
 EXPORT_SUFFIX = ".csv"
 EXPORT_PATTERN = f"*{EXPORT_SUFFIX}"
 
 # The record that holds each attribute of a series. Record 3 is a remark.
 HEADER_RECORDS = {"indicator_code": 0, "country": 1, "status": 2, "unit": 4, "scenario_code": 5}
-REQUIRED_HEADERS = ("indicator_code", "country", "scenario_code")
 FIRST_BODY_RECORD = 6
 
+# The headers that a data column must have, and what a column without one is set aside for.
+REQUIRED_HEADERS = {
+    "indicator_code": "no_indicator",
+    "country": "no_country",
+    "scenario_code": "no_scenario",
+}
+
+
+class ParsedExports(NamedTuple):
+    """The rows of ``export_series`` and of ``unusable_parts``."""
+
+    series: DataFrame
+    unusable: DataFrame
+
 
 def is_export() -> Column:
     """Whether a file's name marks it as an export."""
@@ -40,22 +55,38 @@ def export_series(files: DataFrame) -> DataFrame:
     A point has ``row_no``, ``year`` and ``cell``. Keeping a series in one row lets filters and
     lookups run once per series instead of once per value.
     """
-    grid = F.col("grid")
+    strips = _dated_strips(files.where(is_export()))
+    return strips.select("file_name", "arrived_at", F.inline(_series_of_strip()))
 
-    def series(column: Column) -> Column:
-        def point(at: Column) -> Column:
-            cell = F.get(grid[at["row_no"]], column).alias("cell")
-            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell)
 
-        return F.struct(
-            _col_no(column).alias("col_no"),
-            *[_header(name, column).alias(name) for name in HEADER_RECORDS],
-            F.transform("time_axis", point).alias("points"),
-        )
+def unusable_parts(files: DataFrame) -> DataFrame:
+    """What yields no points, as ``file_name``, ``part``, ``position``, ``reason`` and ``cells``.
 
-    return _dated_strips(files.where(is_export())).select(
-        "file_name", "arrived_at", F.inline(F.transform(_columns_where(_is_headed), series))
+    An export without any point is one part, ``file``. In the others, a part is a ``column`` that
+    lacks a header or a ``record`` that lacks a year. ``cells`` counts what the part holds; wholly
+    blank columns and records aren't listed.
+    """
+    strips = _dated_strips(files.where(is_export()))
+    return _unusable(strips.select("file_name", computed_once(_faults_of_strip()).alias("faults")))
+
+
+def parse_exports(files: DataFrame) -> ParsedExports:
+    """Both the series and the unusable parts, for which each file is read and parsed once."""
+    strips = materialize(
+        _dated_strips(files.where(is_export())).select(
+            "file_name",
+            "arrived_at",
+            _series_of_strip().alias("series"),
+            _faults_of_strip().alias("faults"),
+        )
     )
+    series = strips.select("file_name", "arrived_at", F.inline("series"))
+    return ParsedExports(series, _unusable(strips))
+
+
+def find_unusable_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, columns and records that a run over a folder of exports would set aside."""
+    return unusable_parts(read_folder(spark, folder, EXPORT_PATTERN))
 
 
 def unpivot_series(series: DataFrame) -> DataFrame:
@@ -77,8 +108,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
         return ~_is_headed(column) & is_used
 
     def is_bad_record(cells: Column, row_no: Column) -> Column:
-        undated = (row_no >= FIRST_BODY_RECORD) & to_year(cells[0]).isNull()
-        return undated & F.exists(cells, lambda cell: cell.isNotNull())
+        return _is_undated(cells, row_no) & F.exists(cells, lambda cell: cell.isNotNull())
 
     def is_ragged(cells: Column, _: Column) -> Column:
         return F.size(cells) != F.size(F.col("grid")[0])
@@ -98,25 +128,80 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def unusable_parts(files: DataFrame) -> DataFrame:
-    """What yields no points: ``file_name``, ``problem`` and a column's or record's ``position``."""
+def _series_of_strip() -> Column:
+    def series(column: Column) -> Column:
+        def point(at: Column) -> Column:
+            cell = F.get(F.col("grid")[at["row_no"]], column).alias("cell")
+            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell)
 
-    def each(problem: str, positions: Column) -> Column:
-        return F.transform(
-            positions, lambda at: F.struct(F.lit(problem).alias("problem"), at.alias("position"))
+        return F.struct(
+            _col_no(column).alias("col_no"),
+            *[_header(name, column).alias(name) for name in HEADER_RECORDS],
+            F.transform("time_axis", point).alias("points"),
         )
 
-    def whole_file_if(condition: Column) -> Column:
-        return F.array_repeat(F.lit(None).cast("int"), condition.cast("int"))
+    return F.transform(_columns_where(_is_headed), series)
+
+
+def _faults_of_strip() -> Column:
+    """What a strip knows of its file's faults. Column 0 counts only in the first strip."""
+
+    def filled(cells: Column) -> Column:
+        return F.size(F.array_compact(cells))
+
+    def own_cells(cells: Column) -> Column:
+        return filled(cells) - ((F.col("offset") > 0) & cells[0].isNotNull()).cast("int")
+
+    def part(kind: str, position: Column, reason: Column, cells: Column) -> Column:
+        fields = {"part": F.lit(kind), "position": position, "reason": reason, "cells": cells}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    problems = F.concat(
-        each("no_data_column", whole_file_if(F.col("data_columns") == 0)),
-        each("no_year_record", whole_file_if(F.size("years") == 0)),
-        each("column_without_header", F.col("bad_columns")),
-        each("record_without_year", F.col("bad_records")),
+    def bad_column(column: Column) -> Column:
+        lacks = [F.when(_header(h, column).isNull(), why) for h, why in REQUIRED_HEADERS.items()]
+        cells = filled(F.transform("grid", lambda cells: F.get(cells, column)))
+        return part("column", _col_no(column), F.coalesce(*lacks), cells)
+
+    def bad_record(row_no: Column) -> Column:
+        cells = F.col("grid")[row_no]
+        reason = F.when(cells[0].isNull(), "no_year").otherwise("bad_year")
+        return part("record", row_no, reason, own_cells(cells))
+
+    parts = F.concat(
+        F.transform(_columns_where(lambda column: ~_is_headed(column)), bad_column),
+        F.transform(_records_where(_is_undated), bad_record),
+    )
+    all_cells = F.aggregate("grid", F.lit(0), lambda count, cells: count + own_cells(cells))
+    return F.struct(
+        (F.size("grid") > 0).alias("has_records"),
+        (F.size(_columns_where(_is_headed)) > 0).alias("has_columns"),
+        (F.size("time_axis") > 0).alias("has_years"),
+        all_cells.alias("cells"),
+        F.filter(parts, lambda found: found["cells"] > 0).alias("parts"),
+    )
+
+
+def _unusable(strips: DataFrame) -> DataFrame:
+    """Put the ``faults`` of each file's strips together."""
+    files = strips.groupBy("file_name").agg(
+        F.when(~F.max("faults.has_records"), "empty")
+        .when(~F.max("faults.has_columns"), "no_data_column")
+        .when(~F.max("faults.has_years"), "no_year_record")
+        .alias("verdict"),
+        F.sum("faults.cells").alias("file_cells"),
+        F.flatten(F.collect_list("faults.parts")).alias("parts"),
+    )
+    whole = F.col("verdict").isNotNull()
+    parts = files.select("*", F.inline_outer(F.when(~whole, F.col("parts"))))
+    return (
+        parts.where(whole | F.col("part").isNotNull())
+        .groupBy(
+            "file_name",
+            F.coalesce("part", F.lit("file")).alias("part"),
+            "position",
+            F.coalesce("verdict", "reason").alias("reason"),
+        )
+        .agg(F.sum(F.coalesce("cells", "file_cells")).alias("cells"))
     )
-    layouts = file_layouts(files.where(is_export()).select("file_name", "content"))
-    return layouts.select("file_name", F.inline(problems))
 
 
 def _dated_strips(files: DataFrame) -> DataFrame:
@@ -152,3 +237,7 @@ def _header(name: str, column: Column) -> Column:
 def _is_headed(column: Column) -> Column:
     indicator, country, scenario = (_header(name, column) for name in REQUIRED_HEADERS)
     return indicator.isNotNull() & country.isNotNull() & scenario.isNotNull()
+
+
+def _is_undated(cells: Column, row_no: Column) -> Column:
+    return (row_no >= FIRST_BODY_RECORD) & to_year(cells[0]).isNull()

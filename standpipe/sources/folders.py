@@ -1,80 +1,125 @@
 """Folders of delivered files, read as rows of ``file_name``, ``arrived_at`` and ``content``.
 
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and fail
+on a colon. So a task lists the folder into a table, and other tasks fetch the files in it, both
+through PyArrow's file systems.
+
 A file arrives when it was last modified. Copying resets that time and some names can't be stored
 everywhere, so a folder may hold a delivery log that overrides both: a Parquet table
 ``_deliveries`` with the columns ``stored_as``, ``file_name`` and ``arrived_at``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.operators.grouping import last_per_key
+from standpipe.workspace import task_count
 
 DELIVERY_LOG = "_deliveries"
 DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
 FILES_PER_BATCH = 100_000
 
-
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files directly in ``folder`` whose names match ``pattern``; see also ``unread_files``."""
-    return _as_delivered(_scan(spark.read, folder, pattern), folder)
+# What Hadoop's writers leave beside the files that they write.
+BOOKKEEPING = r"_SUCCESS|\..*\.crc|.*\._COPYING_"
+NAMES_PER_TRANSFER = 10_000
+BYTES_PER_TRANSFER = 16 * 1024**2
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The same files as a stream. Each is picked up once, however old its timestamp.
-
-    Files must be moved in whole. Of a delivery log, only what is there at the start counts.
-    """
-    reader = spark.readStream.schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    ).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_delivered(_scan(reader, folder, pattern), folder)
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every file directly in ``folder`` whose name matches ``pattern``, empty ones too."""
+    return _fetch(list_folder(spark, folder, pattern), folder)
+
+
+def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
+    """The files in an archive table, or those in a folder that match ``pattern``."""
+    return source if isinstance(source, DataFrame) else read_folder(spark, source, pattern)
+
+
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``stored_as``, ``file_name`` and ``arrived_at`` of the files that ``read_folder`` reads."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    uri = filesystem.uri(spark, folder)
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_storage(uri)
+        files = [
+            {"stored_as": entry.base_name, "modified": entry.mtime_ns // 1000}
+            for entry in system.get_file_info(FileSelector(root))
+            if entry.is_file
+            and fnmatchcase(entry.base_name, pattern)
+            and not re.fullmatch(BOOKKEEPING, entry.base_name)
+        ]
+        for start in range(0, len(files), NAMES_PER_TRANSFER):
+            yield pa.RecordBatch.from_pylist(files[start : start + NAMES_PER_TRANSFER])
+
+    one_task = spark.range(1, numPartitions=1)
+    listed = one_task.mapInArrow(list_files, "stored_as string, modified bigint")
+    name, arrival = F.col("stored_as"), F.timestamp_micros("modified")
+    log_path = filesystem.join(folder, DELIVERY_LOG)
+    if filesystem.exists(spark, log_path):
+        log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
+        log = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(log_files)
+        listed = listed.join(last_per_key(log, ["stored_as"], ["arrived_at"]), "stored_as", "left")
+        name, arrival = F.coalesce("file_name", name), F.coalesce("arrived_at", arrival)
+    return listed.select("stored_as", name.alias("file_name"), arrival.alias("arrived_at"))
 
 
-def unread_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files that Spark passes over without a word, each with its ``problem``.
+def note_arrivals(
+    spark: SparkSession,
+    folder: str,
+    journal: str,
+    pattern: str = "*",
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Append the files that are new in ``folder`` to the table ``journal``, a batch to a part.
 
-    These are empty files, and those whose name starts with ``_`` or ``.``.
+    Files must be moved in whole. Each is noted once, however old its timestamp.
     """
-    scan = _scan(spark.read, folder, pattern)
-    # Spark's listing still has the empty files. It becomes a table without leaving the JVM.
-    listing = spark._jsparkSession.createDataset(
-        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    listed = DataFrame(listing.toDF(), spark).select(_base_name(path).alias("file_name"))
-    scanned = scan.select(_base_name(F.col("path")).alias("file_name"))
-    empty = listed.join(scanned, "file_name", "left_anti")
-
-    hidden_paths = filesystem.matching(spark, filesystem.join(folder, f"[_.]{pattern}"))
-    hidden = spark.tvf.explode(F.lit(hidden_paths).cast("array<string>")).select(
-        _base_name(F.col("col")).alias("file_name")
-    )
-    bookkeeping = F.col("file_name").rlike(rf"\A(?:{DELIVERY_LOG}|_SUCCESS|\..*\.crc)\z")
-    return empty.withColumn("problem", F.lit("empty_file")).unionByName(
-        hidden.where(~bookkeeping).withColumn("problem", F.lit("hidden_name"))
-    )
-
-
-def _scan(reader, folder: str, pattern: str) -> DataFrame:
-    return reader.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-
-
-def _base_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
-def _as_delivered(scan: DataFrame, folder: str) -> DataFrame:
-    spark = scan.sparkSession
-    name, arrival = _base_name(F.col("path")), F.col("modificationTime")
-    log_path = filesystem.join(folder, DELIVERY_LOG)
-    if filesystem.exists(spark, log_path):
-        log = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(filesystem.join(log_path, "*.parquet"))
-        latest = last_per_key(log, ["stored_as"], ["arrived_at"])
-        scan = scan.join(latest, name == F.col("stored_as"), "left")
-        name, arrival = F.coalesce("file_name", name), F.coalesce("arrived_at", arrival)
-    return scan.select(name.alias("file_name"), arrival.alias("arrived_at"), "content")
+    filesystem.make_folder(spark, journal)
+    noted = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(filesystem.literal(journal))
+    new = list_folder(spark, folder, pattern).join(noted, "stored_as", "left_anti")
+    new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(journal)
+
+
+def watch_folder(spark: SparkSession, folder: str, journal: str) -> DataFrame:
+    """The files of ``folder`` as a stream, as ``note_arrivals`` enters them in ``journal``."""
+    reader = spark.readStream.schema(DELIVERY_LOG_SCHEMA)
+    reader = reader.options(maxFilesPerTrigger=1, maxFileAge="36500d")
+    return _fetch(reader.parquet(filesystem.literal(journal)), folder)
+
+
+def open_storage(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a Hadoop URI, and the path in it."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), unquote(urlsplit(uri).path)
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
+def _fetch(listed: DataFrame, folder: str) -> DataFrame:
+    spark = listed.sparkSession
+    uri = filesystem.uri(spark, folder)
+
+    def fetch_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_storage(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for done, name in enumerate(batch["stored_as"].to_pylist(), 1):
+                with system.open_input_file(f"{root}/{name}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= BYTES_PER_TRANSFER or done == len(batch):
+                    files = batch[done - len(contents) : done].drop_columns("stored_as")
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    dealt = listed.repartition(task_count(spark), "stored_as")
+    return dealt.mapInArrow(fetch_files, "file_name string, arrived_at timestamp, content binary")

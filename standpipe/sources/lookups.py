@@ -3,11 +3,12 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.functions.arrays import computed_once
+from standpipe.functions.text import null_if_token
 from standpipe.operators.grouping import last_per_key
 from standpipe.sources.csv_grid import cells_of, records_of
 from standpipe.sources.folders import read_folder
@@ -33,6 +34,16 @@ class Lookups(NamedTuple):
     indicator: DataFrame
     scenario: DataFrame
 
+    @classmethod
+    def of(cls, lines: DataFrame, line_no: Column) -> "Lookups":
+        """Sort rows of ``kind``, ``code`` and ``label`` into the three lookups."""
+        numbered = lines.select("kind", line_no.alias("line_no"), "code", "label")
+        return cls(*[numbered.where(F.col("kind") == kind).drop("kind") for kind in cls._fields])
+
+    def without_blanks(self) -> "Lookups":
+        """The lookups as a CSV file would give them: with null for an empty code or label."""
+        return Lookups(*map(without_blanks, self))
+
     def in_force(self) -> DataFrame:
         """The lines in force of all three, told apart by ``kind``."""
         tagged = [
@@ -42,10 +53,15 @@ class Lookups(NamedTuple):
         return reduce(DataFrame.unionByName, tagged)
 
 
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """A lookup's lines with null for an empty code or label."""
+    return lines.withColumns({name: null_if_token(F.col(name), "") for name in ("code", "label")})
+
+
 def labels_in_force(lines: DataFrame, trim: bool = False) -> DataFrame:
     """Each code's last line, even if its label is null. Lines without a code mean nothing."""
     latest = last_per_key(lines.where(F.col("code").isNotNull()), ["code"], ["line_no"])
-    return latest.withColumn("label", F.trim("label")) if trim else latest
+    return without_blanks(latest.withColumn("label", F.trim("label"))) if trim else latest
 
 
 def read_lookup_tables(spark: SparkSession, data_dir: str) -> Lookups:
@@ -74,13 +90,7 @@ def read_lookup_folder(spark: SparkSession, folder: str) -> Lookups:
     for kind, headers in LOOKUP_HEADERS.items():
         if kind not in found:
             raise FileNotFoundError(f"{folder} has no CSV file with the columns {headers}")
-    line_no = F.struct("file_name", "row_no").alias("line_no")
-    return Lookups(
-        *[
-            lines.where(F.col("kind") == kind).select(line_no, "code", "label")
-            for kind in Lookups._fields
-        ]
-    )
+    return Lookups.of(lines, line_no=F.struct("file_name", "row_no"))
 
 
 def lookup_lines(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Taking in exports, cells and survey workbooks as they are delivered."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,43 +10,48 @@ from pyspark.sql.streaming import StreamingQuery
 from standpipe import filesystem
 from standpipe.functions.text import forecast_value, strip_subscripts, to_year
 from standpipe.operators.grouping import last_per_key
-from standpipe.operators.joins import join_on
-from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, labelled_series, yearly_facts
+from standpipe.plans.dashboard.fact_table import labelled_series, yearly_facts
 from standpipe.plans.intake.cells import PLACE, layout_fault
-from standpipe.session import session_defaults
 from standpipe.settings import FAITHFUL, Settings
-from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sources import workbooks
-from standpipe.sources.exports import EXPORT_PATTERN, unusable_parts
-from standpipe.sources.folders import FILES_PER_BATCH, unread_files, watch_folder
+from standpipe.sources.exports import EXPORT_PATTERN, parse_exports
+from standpipe.sources.folders import FILES_PER_BATCH, note_arrivals, watch_folder
 from standpipe.sources.lookups import Lookups
 from standpipe.sources.tables import watch_table
-from standpipe.streaming.runner import append_to_table, for_each_batch, read_appended
-from standpipe.workspace import materialize, output_folder, side_by_side, stash, task_count
+from standpipe.streaming.runner import for_each_batch
+from standpipe.workspace import materialize, output_folder
 
+ARRIVED_EXPORTS = "arrived_exports"
 STREAMED_FACTS = "streamed_facts"
 UNUSABLE_PARTS = "unusable_export_parts"
-UNREAD_EXPORTS = "unread_exports"
 CELLS = "cells"
 ACCEPTED = "accepted"
 NEWEST_COVERAGE = "newest_coverage"
 REJECTED_SHEETS = "rejected_sheets"
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A batch of cells is compared with the stored cells in at most this many ranges of file ids.
+FILE_RANGES = 32
 
-def export_facts(files: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL) -> DataFrame:
-    """The facts in a stream of exports.
+
+def streamed_facts_table(spark: SparkSession, output_dir: str) -> MergeTable:
+    """The facts of the streamed exports.
 
     Values stay yearly and repeats stay in, whatever the settings: both would need all files.
     """
-    return yearly_facts(labelled_series(files, lookups, settings), settings).select(*FACT_COLUMNS)
+    return MergeTable(
+        spark,
+        filesystem.join(output_dir, STREAMED_FACTS),
+        """file_name string, row_no int, col_no int, value double, year int, indicator string,
+        unit string, status string, country string, scenario string, sector string,
+        access_level string, horizon int""",
+    )
 
 
 def unusable_parts_table(spark: SparkSession, output_dir: str) -> MergeTable:
     """The streamed files, columns and records that gave no facts, with the reason."""
-    folder = filesystem.join(output_dir, UNUSABLE_PARTS)
-    return MergeTable(spark, folder, "file_name string, problem string, position int")
+    schema = "file_name string, part string, position int, reason string, cells bigint"
+    return MergeTable(spark, filesystem.join(output_dir, UNUSABLE_PARTS), schema)
 
 
 def start_export_ingest(
@@ -54,18 +60,17 @@ def start_export_ingest(
     output_dir: str,
     interval: str | None = None,
     settings: Settings = FAITHFUL,
-) -> list[StreamingQuery]:
-    """Append the facts of each new export to one table, and its unusable parts to another."""
+) -> StreamingQuery:
+    """Parse each new export once; append its facts to one table, its unusable parts to another."""
 
-    def set_aside(batch: DataFrame, batch_id: int) -> bool:
-        table = unusable_parts_table(batch.sparkSession, output_dir)
-        return table.merge(batch_id, unusable_parts(batch))
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        spark = batch.sparkSession
+        series, unusable = parse_exports(batch)
+        facts = yearly_facts(labelled_series(series, lookups, settings), settings)
+        unusable_parts_table(spark, output_dir).merge(batch_id, unusable)
+        return streamed_facts_table(spark, output_dir).merge(batch_id, facts)
 
-    facts = export_facts(files, lookups, settings)
-    return [
-        append_to_table(facts, output_dir, STREAMED_FACTS, interval),
-        for_each_batch(files, output_dir, UNUSABLE_PARTS, interval, set_aside),
-    ]
+    return for_each_batch(files, output_dir, STREAMED_FACTS, interval, append)
 
 
 def ingest_export_folder(
@@ -76,16 +81,11 @@ def ingest_export_folder(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in the exports that have landed since the last call, and return all facts so far."""
-    files = watch_folder(spark, export_dir, EXPORT_PATTERN, files_per_batch)
-    unread = unread_files(spark, export_dir, EXPORT_PATTERN)
-    # By default, Spark starts a task for each file of a batch just to look it up.
-    with session_defaults(spark, {LISTING_TASKS_SETTING: task_count(spark)}):
-        side_by_side(
-            spark,
-            partial(publish_listing, unread, output_dir, UNREAD_EXPORTS),
-            *[query.awaitTermination for query in start_export_ingest(files, lookups, output_dir)],
-        )
-    return read_appended(export_facts(files, lookups), output_dir, STREAMED_FACTS)
+    journal = filesystem.join(output_dir, ARRIVED_EXPORTS)
+    note_arrivals(spark, export_dir, journal, EXPORT_PATTERN, files_per_batch)
+    files = watch_folder(spark, export_dir, journal)
+    start_export_ingest(files, lookups, output_dir).awaitTermination()
+    return streamed_facts_table(spark, output_dir).read()
 
 
 def cells_table(spark: SparkSession, output_dir: str) -> MergeTable:
@@ -117,13 +117,17 @@ def unseen_cells(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The cells of a batch that aren't stored yet, each once.
 
     The table itself is the memory of what was seen. A stream's own state would have to hold every
-    cell for ever, and would send all copies of one through a single task.
+    cell for ever, and would send all copies of one through a single task. Only a few narrow ranges
+    of file ids are read from it, so one retried old file doesn't drag in all those since.
     """
-    files = stash(batch.select("file_id").distinct())
-    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    in_range = stored.where(F.col("file_id").between(first, last))
-    seen = join_on(in_range, files, ["file_id"], "left_semi").select(*PLACE)
-    return batch.drop("arrived_at").distinct().join(seen, list(PLACE), "left_anti")
+    cells, file_id = batch.drop("arrived_at"), F.col("file_id")
+    first, last = cells.agg(F.min(file_id), F.max(file_id)).first()
+    if first is None:
+        return cells
+    stretch = F.floor(file_id / ((last - first) // (FILE_RANGES - 1) + 1))
+    spans = cells.groupBy(stretch).agg(F.min(file_id), F.max(file_id)).collect()
+    nearby = stored.where(reduce(or_, [file_id.between(low, high) for _, low, high in spans]))
+    return cells.distinct().join(nearby.select(*PLACE), list(PLACE), "left_anti")
 
 
 def start_cell_dedup(

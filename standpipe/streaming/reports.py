@@ -13,15 +13,14 @@ from standpipe.plans.dashboard.differences import compared_facts
 from standpipe.plans.measures import coverage, valued
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sources.tables import watch_table
-from standpipe.streaming.runner import append_to_table, for_each_batch, read_appended
+from standpipe.streaming.runner import CHECKPOINTS, append_to_table, for_each_batch, read_appended
 from standpipe.vocabulary import FULL_ACCESS, PAIRING, SERIES_YEAR, TRAJECTORY
 from standpipe.workspace import output_folder
 
 FULL_ACCESS_YEARS = "full_access_years"
 BASELINE_DIFFERENCES = "baseline_differences"
 
-# Over how many tasks the scenarios of one baseline value are spread. The stored state depends on
-# it, so a change needs a fresh output folder.
+# Over how many tasks the scenarios of one baseline value are spread, unless the caller chooses.
 SALTS = 8
 
 
@@ -60,16 +59,16 @@ def start_full_access_year(
     return for_each_batch(coverage(facts), output_dir, FULL_ACCESS_YEARS, interval, merge)
 
 
-def baseline_differences(facts: DataFrame) -> DataFrame:
+def baseline_differences(facts: DataFrame, salts: int = SALTS) -> DataFrame:
     """Every pair of a scenario fact and a baseline fact in a milestone year, with their difference.
 
     Adaptive execution can't split a hot key in a streaming join, so the key is salted: a scenario
-    fact goes to one of ``SALTS`` tasks and a baseline fact to all of them.
+    fact goes to one of ``salts`` tasks and a baseline fact to all of them.
     """
     scenarios, baseline = compared_facts(valued(facts).select("fact_id", *SERIES_YEAR, "value"))
     pairs = attach_baseline(
-        scenarios.withColumn("salt", F.pmod(F.hash("fact_id"), F.lit(SALTS))),
-        replicate(baseline, "salt", range(SALTS)),
+        scenarios.withColumn("salt", F.pmod(F.hash("fact_id"), F.lit(salts))),
+        replicate(baseline, "salt", range(salts)),
         [*PAIRING, "salt"],
         base_fact_id="fact_id",
         base="value",
@@ -85,10 +84,15 @@ def baseline_differences(facts: DataFrame) -> DataFrame:
 
 
 def start_baseline_differences(
-    facts: DataFrame, output_dir: str, interval: str | None = None
+    facts: DataFrame, output_dir: str, interval: str | None = None, salts: int | None = None
 ) -> StreamingQuery:
-    """Append each pair to a table as soon as both its facts have arrived."""
-    return append_to_table(baseline_differences(facts), output_dir, BASELINE_DIFFERENCES, interval)
+    """Append each pair to a table as soon as both its facts have arrived.
+
+    The stream's state depends on ``salts``, so the first start stores it beside the checkpoint.
+    Later starts use that number, and refuse any other.
+    """
+    pairs = baseline_differences(facts, _settled_salts(facts.sparkSession, output_dir, salts))
+    return append_to_table(pairs, output_dir, BASELINE_DIFFERENCES, interval)
 
 
 def run_stream_full_access_year(
@@ -102,15 +106,28 @@ def run_stream_full_access_year(
 
 
 def run_stream_baseline_differences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: int | None = None
 ) -> DataFrame:
     """Catch up with the fact store and return all differences from the baseline so far."""
     output_dir = output_folder(spark, output_dir)
     facts = watch_table(spark, data_dir, "forecast_facts")
-    start_baseline_differences(facts, output_dir).awaitTermination()
+    start_baseline_differences(facts, output_dir, salts=salts).awaitTermination()
     return read_appended(baseline_differences(facts), output_dir, BASELINE_DIFFERENCES)
 
 
+def _settled_salts(spark: SparkSession, output_dir: str, chosen: int | None) -> int:
+    if chosen is not None and chosen < 1:
+        raise ValueError("salts must be positive")
+    # The number is the name of an empty file, which can't be half written.
+    folder = filesystem.join(output_dir, CHECKPOINTS, BASELINE_DIFFERENCES, "salts")
+    if not filesystem.names_in(spark, folder):
+        filesystem.touch(spark, filesystem.join(folder, str(chosen or SALTS)))
+    (stored,) = map(int, filesystem.names_in(spark, folder))
+    if chosen not in (None, stored):
+        raise ValueError(f"this stream was started with {stored} salts; use a fresh output folder")
+    return stored
+
+
 def _full_access_rows(points: DataFrame) -> DataFrame:
     covered = F.col("coverage")
     return points.groupBy(*TRAJECTORY).agg(

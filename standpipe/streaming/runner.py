@@ -52,7 +52,8 @@ def for_each_batch(
 
 def read_appended(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """What ``append_to_table`` has committed of the stream ``rows`` so far."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.join(output_dir, name))
+    path = filesystem.literal(filesystem.join(output_dir, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _start(

@@ -51,9 +51,13 @@ def stash(rows: DataFrame) -> DataFrame:
     That is slower to write, but later reads skip the columns and rows that they don't need, and
     Spark plans them by their true size instead of by an estimate.
     """
-    path = output_folder(rows.sparkSession)
+    return store(rows, output_folder(rows.sparkSession))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
 def task_count(spark: SparkSession) -> int:

@@ -55,6 +55,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             ), f"{key}: {found} instead of {numbers}"
 
 
+def edition(folder, name: str) -> Path:
+    """An output's current edition, found as a reader without Spark would find it."""
+    return max(Path(folder, name).glob("*.committed")).with_suffix("")
+
+
 def read_report(folder) -> tuple[list[str], list[list[str]]]:
     """A CSV report's header and its rows in file order, read without Spark."""
     headers, rows = [], []

@@ -1,32 +1,69 @@
 """Running many small jobs at once, as each mostly waits for Spark to plan its next stage."""
 
+from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
+from unittest import mock
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from standpipe.catalog import table_jobs
 
+JOB_SETTING = "spark.standpipe.test.job"
+ACTIONS = {
+    DataFrame: ("checkpoint", "collect", "count", "isEmpty", "toArrow"),
+    DataFrameWriter: ("csv", "parquet", "text"),
+}
+
 
 class Outcome(NamedTuple):
     table: pa.Table
-    plan: str
+    plans: list[str]
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_selected_jobs(request, spark, data_dir: str, settings: dict) -> dict[str, Future]:
-    """Run the jobs that the module's selected tests name as ``job``, each in its own session."""
+@contextmanager
+def recorded_plans() -> Iterator[dict[str | None, list[str]]]:
+    """Note the plan of every action, under the job that its session is marked with, if any."""
+    plans = defaultdict(list)
+
+    def recording(action):
+        def act(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            plans[rows.sparkSession.conf.get(JOB_SETTING, None)].append(plan_of(rows))
+            return action(owner, *arguments, **options)
+
+        return act
+
+    with ExitStack() as patches:
+        for kind, names in ACTIONS.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(kind, name, recording(getattr(kind, name))))
+        yield plans
+
+
+def run_selected_jobs(
+    request, spark, data_dir: str | dict[str, str], settings: dict, plans: dict | None = None
+) -> dict[str, Future]:
+    """Run the jobs that the module's selected tests name as ``job``, each in its own session.
+
+    ``data_dir`` is one folder, or one for each job. ``plans`` comes from ``recorded_plans``.
+    """
     jobs = table_jobs()
 
     def run(name: str) -> Outcome:
         session = spark.newSession()
-        for key, value in settings.items():
+        for key, value in (settings | {JOB_SETTING: name}).items():
             session.conf.set(key, value)
-        result = jobs[name](session, data_dir)
-        return Outcome(result.toArrow(), plan_of(result))
+        folder = data_dir if isinstance(data_dir, str) else data_dir[name]
+        return Outcome(jobs[name](session, folder).toArrow(), (plans or {}).get(name, []))
 
     selected = {
         item.callspec.params["job"]

@@ -127,6 +127,27 @@ def validation(data_dir) -> list[tuple]:
     return rows
 
 
+def unusable_parts(data_dir) -> list[tuple]:
+    def filled(cells):
+        return sum(cell is not None for cell in cells)
+
+    rows = []
+    for file, grid in exports(data_dir):
+        name, (columns, years) = file["file_name"], layout(grid)
+        if not (columns and years):
+            reason = "no_year_record" if columns else "no_data_column" if grid else "empty"
+            rows.append((name, "file", None, reason, sum(map(filled, grid))))
+            continue
+        for col_no in set(range(1, max(map(len, grid)))) - columns.keys():
+            cells = [at(record, col_no) for record in grid]
+            reason = "no_indicator" if not cells[0] else "no_scenario" if cells[1] else "no_country"
+            rows += [(name, "column", col_no, reason, filled(cells))] * any(cells)
+        for row_no in set(range(6, len(grid))) - years.keys():
+            reason = "bad_year" if grid[row_no][0] else "no_year"
+            rows += [(name, "record", row_no, reason, filled(grid[row_no]))] * any(grid[row_no])
+    return rows
+
+
 def labels(data_dir, kind: str, trim: bool = False) -> dict:
     lines = sorted(tuple(row.values()) for row in stored_rows(data_dir, f"{kind}_lookup"))
     return {
@@ -136,12 +157,12 @@ def labels(data_dir, kind: str, trim: bool = False) -> dict:
     }
 
 
-def labelled_points(data_dir, corrected: bool = False) -> list[dict]:
+def labelled_points(data_dir, corrected: bool = False, lookups: dict | None = None) -> list[dict]:
     """The facts in source order, before zero filling, removal of repeats and running totals."""
-    lookups = {kind: labels(data_dir, kind, corrected) for kind in LOOKUP_HEADERS}
+    lookups = lookups or {kind: labels(data_dir, kind, corrected) for kind in LOOKUP_HEADERS}
 
     def relabel(kind, code):
-        return code if lookups[kind].get(code) is None else lookups[kind][code]
+        return lookups[kind].get(code) or code
 
     def first(text, default, patterns):
         return next((name for name, pattern in patterns if re.search(pattern, text)), default)
@@ -177,8 +198,8 @@ def labelled_points(data_dir, corrected: bool = False) -> list[dict]:
     return sorted(facts, key=lambda row: (row["file_name"], row["row_no"], row["col_no"]))
 
 
-def fact_rows(data_dir, corrected: bool = False) -> list[dict]:
-    facts = labelled_points(data_dir, corrected)
+def fact_rows(data_dir, corrected: bool = False, lookups: dict | None = None) -> list[dict]:
+    facts = labelled_points(data_dir, corrected, lookups)
     keys = ("country", "indicator", *(("status", "scenario_code") if corrected else ("scenario",)))
     if corrected:
         facts.sort(key=lambda row: (row["value"] is not None, row["arrived_at"]))
@@ -268,3 +289,25 @@ def merged_lookups(data_dir) -> list[tuple]:
         action = action if (kind, code) in stored else "inserted"
         merged[kind, code] = (label, previous, file_name, action)
     return [key + rest for key, rest in merged.items()]
+
+
+def restatement(data_dir) -> list[tuple]:
+    edited = {kind: {} for kind in LOOKUP_HEADERS}
+    for kind, code, label, *_ in merged_lookups(data_dir):
+        edited[kind][code] = label
+    before, after = (
+        dict(zip(picked(facts, ("file_name", "row_no", "col_no")), facts))
+        for facts in (fact_rows(data_dir), fact_rows(data_dir, lookups=edited))
+    )
+    rows, names = [], ("country", "indicator", "scenario")
+    for place, either in (before | after).items():
+        old, new = before.get(place, {}), after.get(place, {})
+        if not (old and new):
+            action = "added" if new else "dropped"
+        elif picked([old], names) != picked([new], names):
+            action = "relabelled"
+        else:
+            action = "revalued" if abs(old["value"] - new["value"]) > 1e-7 else "kept"
+        now, earlier = map(new.get, (*names, "horizon", "value")), map(old.get, (*names, "value"))
+        rows.append((*place, action, either["year"], *now, *earlier))
+    return rows

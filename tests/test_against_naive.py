@@ -6,6 +6,7 @@ from standpipe.plans.dashboard.fact_table import fact_table
 from standpipe.plans.intake.exports import run_export_unpivot
 from standpipe.plans.survey.history import survey_history
 from standpipe.settings import PRESETS
+from standpipe.sources.exports import parse_exports
 from standpipe.sources.lookups import read_lookup_tables
 from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import sheet_headers, survey_sheets
@@ -19,6 +20,7 @@ NAIVE = {
     "export_fact_merge": naive_exports.merged_facts,
     "correction_impact": naive_exports.correction_impact,
     "lookup_merge": naive_exports.merged_lookups,
+    "lookup_edit_restatement": naive_exports.restatement,
     "workbook_validation": naive_workbooks.validation,
     "survey_all_measures": naive_workbooks.all_measures,
     "stream_workbook_ingest": naive_workbooks.newest_coverage,
@@ -43,8 +45,9 @@ def test_export_unpivot(spark, data_dir):
 
 @pytest.mark.parametrize("preset", PRESETS)
 def test_fact_table(spark, data_dir, preset):
-    files = read_table(spark, data_dir, "export_files")
-    facts = fact_table(files, read_lookup_tables(spark, data_dir), PRESETS[preset]).facts
+    series, unusable = parse_exports(read_table(spark, data_dir, "export_files"))
+    assert_same_rows(rows_of(unusable), naive_exports.unusable_parts(data_dir))
+    facts = fact_table(series, read_lookup_tables(spark, data_dir), PRESETS[preset]).facts
     expected = naive_exports.fact_rows(data_dir, corrected=preset == "corrected")
     assert_same_rows(rows_of(facts), naive_exports.picked(expected, facts.columns))
 
@@ -54,4 +57,5 @@ def test_survey_history(spark, data_dir, preset):
     settings = PRESETS[preset]
     rows = survey_sheets(read_table(spark, data_dir, "survey_workbooks"))
     history = survey_history(rows, sheet_headers(rows, settings.fill_merged_headers), settings)
-    assert_same_rows(rows_of(history), naive_workbooks.history(data_dir, preset == "corrected"))
+    expected = naive_workbooks.history(data_dir, preset == "corrected")
+    assert_same_rows(rows_of(history.drop("extras")), expected)

@@ -1,5 +1,6 @@
 """The main run on two small, made-up exports whose results were worked out by hand."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,19 +10,25 @@ from standpipe.cli import main
 from standpipe.plans.dashboard import keys
 from standpipe.plans.dashboard.build import build_dashboard, build_fact_report, build_typed_facts
 from standpipe.plans.dashboard.progress import progress_rate_report, run_progress_rate_report
+from standpipe.plans.dashboard.publication import publish_dashboard
 from standpipe.settings import CORRECTED, FAITHFUL
 from standpipe.sinks.csv_report import Report
 from tests.support.builders import (
     FASTER,
+    SURVEY_HEADERS,
+    arrow_table,
     csv_text,
     fact,
     facts_frame,
+    file_rows,
     with_ids,
     write_files,
     write_tables,
+    xlsx,
 )
-from tests.support.compare import assert_same_rows, read_report, rows_of
+from tests.support.compare import assert_same_rows, edition, read_report, rows_of
 from tests.support.faults import Stop, stop_at
+from tests.support.jobs import recorded_plans
 
 EXPORTS = {
     "a_access.csv": """\
@@ -65,7 +72,7 @@ LOOKUPS = {
 }
 FACTS, FULL_ACCESS = "forecast_fact_table", "full_access_year_report"
 RATES, FACTORS = "progress_rate_report", "progress_factor_report"
-DIFFERENCES = "scenario_difference_report"
+DIFFERENCES, UNUSABLE = "scenario_difference_report", "unusable_input"
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +84,8 @@ def folders(tmp_path_factory):
 @pytest.fixture(scope="module")
 def faithful(spark, folders, tmp_path_factory):
     output = tmp_path_factory.mktemp("faithful")
-    return output, rows_of(build_dashboard(spark, *folders, str(output)))
+    with recorded_plans() as plans:
+        return output, rows_of(build_dashboard(spark, *folders, str(output))), plans[None]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +98,7 @@ def corrected(spark, folders, tmp_path_factory):
 
 def shown(run, report: str, column: str, **where: str) -> list[str]:
     """A column of a written report, in file order."""
-    header, lines = read_report(run[0] / "dashboard" / report)
+    header, lines = read_report(edition(run[0], "dashboard") / report)
     rows = [dict(zip(header, line)) for line in lines]
     return [row[column] for row in rows if where.items() <= row.items()]
 
@@ -104,8 +112,10 @@ def test_reports_have_the_headers_that_the_dashboard_expects(faithful):
         RATES: f"Country Indicator Scenario Type ProgressRate Scenario_type {years} Year_filter",
         FACTORS: "Country Indicator Scenario Type Year_filter Scenario_type Factor_Difference",
         DIFFERENCES: f"{start} Year_filter Scenario_type Change_(Pct_or_Abs)",
+        UNUSABLE: "file_name part position reason cells",
     }
-    written = {path.name: read_report(path)[0] for path in (faithful[0] / "dashboard").iterdir()}
+    reports = edition(faithful[0], "dashboard").iterdir()
+    written = {path.name: read_report(path)[0] for path in reports}
     assert written == {name: headers.split() for name, headers in expected.items()}
 
 
@@ -172,18 +182,53 @@ def test_differences_are_grouped_by_scenario_with_percentages_first(faithful):
 
 
 def test_unusable_input_is_named(faithful):
-    assert sorted(read_report(faithful[0] / "unusable_input")[1]) == [
-        ["b_outcomes.csv", "column_without_header", "12"],
-        ["b_outcomes.csv", "record_without_year", "8"],
-        ["c_empty.csv", "empty_file", ""],
+    assert sorted(read_report(edition(faithful[0], "dashboard") / UNUSABLE)[1]) == [
+        ["b_outcomes.csv", "column", "12", "no_indicator", "1"],
+        ["b_outcomes.csv", "record", "8", "bad_year", "2"],
+        ["c_empty.csv", "file", "", "empty", "0"],
     ]
 
 
+def test_exports_are_read_and_cut_once_for_facts_and_rejects(faithful):
+    assert sum(len(re.findall(r"Exchange .*strip_no", plan)) for plan in faithful[2]) == 1
+
+
+def test_the_publication_has_stable_names_and_small_files(spark, folders, faithful, tmp_path):
+    sheet = [*SURVEY_HEADERS, ["Arden", 2020, 40, 80.5]]
+    books = file_rows({"a.xlsx": xlsx({"Water": sheet, "Sanitation": sheet}), "cut.xlsx": b""})
+    archive = spark.createDataFrame(arrow_table("survey_workbooks", books))
+    # Under this label, the scenario that appears second would be the first in the alphabet.
+    renamed = LOOKUPS | {"scenarios.csv": LOOKUPS["scenarios.csv"].replace("twice", "again")}
+    lookups = write_files(tmp_path / "lookups", renamed)
+    described = publish_dashboard(
+        spark, folders[0], archive, lookups, str(tmp_path), FAITHFUL, 2500, {FACTORS: "factors"}
+    ).collect()
+
+    assert_same_rows(
+        [row[:3] for row in described],
+        [(name, rows, total) for name, rows, _, total in faithful[1]]
+        + [("survey_history_report", 2, 161.0), ("country", 2, 3.0), ("sector", 2, 3.0)]
+        + [("commitment", 3, 6.0), ("access_level", 3, 6.0), ("year", 101, 5151.0)],
+    )
+    files = {row.report: row.files for row in described}
+    assert files[FACTS] == ["BasicIndicators_abs.csv", "BasicIndicators_abs_0000000002.csv"]
+    assert (files[FACTORS], files["year"]) == (["factors.csv"], ["KEYYears.csv"])
+
+    published = edition(tmp_path, "publication")
+    sizes = {path.name: path.stat().st_size for path in published.glob("*.csv")}
+    assert sizes == {name: size for row in described for name, size in zip(*row[3:])}
+    assert max(sizes.values()) < 2500
+    differences = (published / "BasicIndicators_dif.csv").read_text()
+    assert differences.rindex("by 2030") < differences.index("again")
+    assert len(read_report(published / UNUSABLE)[1]) == 3
+    assert len(read_report(published / "rejected_workbooks")[1]) == 2
+
+
 def test_a_stopped_run_changes_no_report_and_a_rerun_doubles_none(spark, folders, faithful):
-    output, totals = faithful
+    output, totals, _ = faithful
 
     def published():
-        return {path.name: read_report(path) for path in (output / "dashboard").iterdir()}
+        return {path.name: read_report(path) for path in edition(output, "dashboard").iterdir()}
 
     before = published()
     with pytest.raises(Stop), stop_at(Report, "write", call=4):
@@ -198,10 +243,10 @@ def test_repeated_exports_stay_or_are_set_aside(spark, folders, tmp_path):
     files = {"1.csv": header + "2020,1\n2021,1", "2.csv": header + "2020,2\n2021,junk"}
     places = write_files(tmp_path / "in", files), folders[1], str(tmp_path)
     assert build_fact_report(spark, *places).count() == 4
-    assert len(read_report(tmp_path / FACTS)[1]) == 4
+    assert len(read_report(edition(tmp_path, FACTS) / FACTS)[1]) == 4
 
     kept = build_typed_facts(spark, *places)
-    superseded = spark.read.parquet(str(tmp_path / "superseded_rows"))
+    superseded = spark.read.parquet(str(edition(tmp_path, "typed_facts") / "superseded_rows"))
     assert_same_rows(rows_of(kept, "year", "value"), [(2020, 2.0), (2021, 1.0)])
     assert_same_rows(rows_of(superseded, "file_name", "year"), [("1.csv", 2020), ("2.csv", 2021)])
 
@@ -227,7 +272,7 @@ def test_star_schema_publishes_key_tables_and_counts_null_keys(spark, tmp_path):
     facts = [fact(1999, 1.0, country="b"), fact(2001, 1.0, country="C", **FASTER), fact(2001, None)]
     data_dir = write_tables(tmp_path / "in", forecast_facts=with_ids(facts))
     keyed = keys.run_dashboard_star_schema(spark, data_dir, tmp_path)
-    star = tmp_path / "star_schema"
+    star = edition(tmp_path, "star_schema")
     countries = [["1", "Arden"], ["2", "b"], ["3", "C"]]
     assert read_report(star / "country") == (["Number", "Country"], countries)
     assert read_report(star / "access_level")[1][2] == ["3", "At Least Basic"]
@@ -235,6 +280,6 @@ def test_star_schema_publishes_key_tables_and_counts_null_keys(spark, tmp_path):
     assert read_report(star / "null_keys")[1] == [["2", "1", "0", "0", "0", "0", "1"]]
 
     key_tables = keys.run_dashboard_key_tables(spark, data_dir, tmp_path)
-    assert read_report(tmp_path / "key_tables" / "country")[1] == countries
+    assert read_report(edition(tmp_path, "key_tables") / "country")[1] == countries
     with pytest.raises(ValueError, match="country key 3"):
         keys.check_keys(keyed, key_tables.where("label != 'C'"))

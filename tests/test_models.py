@@ -14,7 +14,7 @@ from standpipe.sources.tables import read_facts, read_survey_rows
 from standpipe.sql import sql_for
 from standpipe.vocabulary import RATE_INDICATORS
 from tests.support.builders import frame, survey_frame
-from tests.support.compare import assert_same_rows, read_report, rows_of, run_sql
+from tests.support.compare import assert_same_rows, edition, read_report, rows_of, run_sql
 from tests.support.naive_search import nearest_peers
 
 
@@ -150,7 +150,7 @@ def test_imputation_beats_the_mean_on_held_out_countries(spark, data_root, tmp_p
     error = (tested.estimate - tested.total_safe).abs().mean()
     guess_error = (known[~known.held_out].total_safe.mean() - tested.total_safe).abs().mean()
     assert error <= 0.6 * guess_error
-    (reported,) = read_report(tmp_path / "safely_managed_error")[1]
+    (reported,) = read_report(edition(tmp_path, "safely_managed_error"))[1]
     assert list(map(float, reported)) == pytest.approx([len(tested), error, guess_error])
 
 
@@ -222,7 +222,7 @@ def test_forecast_halves_the_error_of_carrying_forward(spark, data_root, tmp_pat
     errors = rows[["predicted", "carried"]].sub(rows.actual, axis=0).abs()
     assert rows.predicted.between(0, 100).all()
     assert errors.predicted.mean() <= errors.carried.mean() / 2
-    reported = np.array(read_report(tmp_path / "backtest_errors")[1], dtype=float)
+    reported = np.array(read_report(edition(tmp_path, "backtest_errors"))[1], dtype=float)
     np.testing.assert_allclose(reported[:, 2:], errors.groupby(rows.year).mean())
 
 

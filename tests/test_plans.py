@@ -15,10 +15,14 @@ from standpipe.plans.intake.exports import export_unpivot
 from standpipe.plans.measures import coverage
 from standpipe.sources.tables import read_facts, read_table
 from tests.support.builders import FASTER, fact, facts_frame
-from tests.support.jobs import plan_of, run_selected_jobs
+from tests.support.jobs import plan_of, recorded_plans, run_selected_jobs
 
-# What is left of a result when there is no input: fixed key tables, and the overall count.
-ROWS_FROM_NOTHING = {"dashboard_key_tables": 104, "approx_panel_cardinality": 1}
+# What is left of a result when there is no input: key tables, reports, and the overall count.
+ROWS_FROM_NOTHING = {
+    "dashboard_key_tables": 104,
+    "dashboard_publication": 11,
+    "approx_panel_cardinality": 1,
+}
 
 
 @pytest.fixture
@@ -29,14 +33,17 @@ def facts(spark, odd_dir, configure):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, empty_dir):
-    return run_selected_jobs(request, spark, empty_dir, {"spark.sql.shuffle.partitions": "2"})
+    settings = {"spark.sql.shuffle.partitions": "2"}
+    with recorded_plans() as plans:
+        return run_selected_jobs(request, spark, empty_dir, settings, plans)
 
 
 @pytest.mark.parametrize("job", sorted(table_jobs()))
 def test_job_copes_with_empty_tables(outcomes, job):
-    table, plan = outcomes[job].result()
+    table, plans = outcomes[job].result()
     assert table.num_rows == ROWS_FROM_NOTHING.get(job, 0)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "\n".join(plans))
 
 
 def test_the_progress_report_is_one_pruned_scan_and_one_shuffle(facts):

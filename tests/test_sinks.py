@@ -1,80 +1,115 @@
+import shutil
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.sinks.csv_report import Report
 from standpipe.sinks.merge_table import MergeTable
-from standpipe.sinks.publish import current_edition, new_edition, publish_table
+from standpipe.sinks.publish import current_edition, new_edition, publish_table, read_published
 from tests.support.builders import frame
-from tests.support.compare import assert_same_rows, read_report, rows_of
+from tests.support.compare import assert_same_rows, edition, read_report, rows_of
 from tests.support.faults import Stop, stop_at
 
 AWKWARD_TEXT = ["a\rb", "a\r\nb", " a ", "#x", '"', '""', 'a\\"b', "\\", "a,b", "é😀", "\t", "-"]
 
 
-def test_awkward_text_survives_a_report(spark, tmp_path):
+@pytest.fixture
+def folder(tmp_path) -> str:
+    """A folder whose name Spark's readers would take for a pattern."""
+    return str(tmp_path / "out [v2]")
+
+
+@pytest.mark.parametrize("max_file_bytes", [None, 50, 1000])
+def test_awkward_text_survives_a_report(spark, folder, max_file_bytes):
     rows = frame(spark, list(enumerate([*AWKWARD_TEXT, None])), "n int, text string")
     report = Report("notes", {"text": 'A, "b"\n.c', "n": "No."}, ["n"])
-    report.publish(rows, str(tmp_path))
-    header, lines = read_report(tmp_path / "notes")
+    report.publish(rows, folder, max_file_bytes)
+    header, lines = read_report(edition(folder, "notes"))
     assert header == list(report.headers.values())
     assert [text for text, _ in lines] == [*AWKWARD_TEXT, ""]
-    read_back = report.read(spark, str(tmp_path / "notes"), rows.schema)
+    read_back = report.read(spark, current_edition(spark, folder, "notes"), rows.schema)
     assert_same_rows(rows_of(read_back, "n", "text"), rows_of(rows))
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_report_parts_are_in_order(spark, as_if_large, tmp_path, single_file):
-    Report("ids", {"id": "Id"}, ["-id"]).publish(spark.range(200), str(tmp_path), single_file)
-    assert len(list((tmp_path / "ids").glob("*.csv"))) == (1 if single_file else 8)
-    assert read_report(tmp_path / "ids")[1] == [[str(n)] for n in reversed(range(200))]
+@pytest.mark.parametrize("max_file_bytes, files", [(None, 8), (694, 1), (693, 2)])
+def test_report_files_are_in_order(spark, as_if_large, folder, max_file_bytes, files):
+    Report("ids", {"id": "Id"}, ["-id"]).publish(spark.range(200), folder, max_file_bytes)
+    assert len(list(edition(folder, "ids").glob("*.csv"))) == files
+    assert read_report(edition(folder, "ids"))[1] == [[str(n)] for n in reversed(range(200))]
 
 
-def test_a_new_edition_replaces_the_old_one_and_keeps_it(spark, tmp_path):
-    report = Report("ids", {"id": "Id"})
-    report.publish(spark.range(50), str(tmp_path))
-    report.publish(spark.range(0), str(tmp_path))
-    assert read_report(tmp_path / "ids") == (["Id"], [])
-    (kept,) = (tmp_path / "_replaced" / "ids").iterdir()
-    assert len(read_report(kept)[1]) == 50
+def test_one_huge_row_barely_changes_the_number_of_files(spark, folder):
+    def write(name: str, longest: int):
+        label = F.repeat(F.lit("x"), F.when(F.col("id") == 777, longest).otherwise(20))
+        rows = spark.range(2000).withColumn("label", label)
+        return Report.plain(name, rows, ["id"]).write_files(rows, folder, name, 5000)
 
+    even, uneven = write("even", 20), write("uneven", 4900)
+    assert [file.name for file in even][:2] == ["even.csv", "even_0000000002.csv"]
+    assert len(even) == 11 and len(uneven) <= 14
+    assert uneven == sorted(uneven)
+    on_disk = {path.name: path.stat().st_size for path in Path(folder).glob("[!.]*")}
+    assert on_disk == dict(even + uneven)
+    assert max(file.size for file in even + uneven) < 5000
+    with pytest.raises(ValueError, match="does not fit"):
+        write("impossible", 5000)
 
-def test_a_failed_write_leaves_the_old_edition(spark, tmp_path):
-    publish_table(spark.range(3), str(tmp_path), "ids")
-    with pytest.raises(Stop), new_edition(spark, str(tmp_path), "ids") as staged:
-        spark.range(9).write.parquet(staged)
-        raise Stop
-    assert spark.read.parquet(str(tmp_path / "ids")).count() == 3
+
+def test_a_new_edition_leaves_readers_of_the_old_one_alone(spark, folder):
+    old = publish_table(spark.range(50), folder, "ids")
+    publish_table(spark.range(0), folder, "ids")
+    assert (old.count(), read_published(spark, folder, "ids").count()) == (50, 0)
 
 
-def test_a_stop_between_the_renames_leaves_the_old_edition_current(spark, tmp_path):
-    folder = str(tmp_path)
-    assert current_edition(spark, folder, "ids") is None
+def test_a_stop_before_the_marker_leaves_the_old_edition_current(spark, folder):
+    assert read_published(spark, folder, "ids") is None
     publish_table(spark.range(3), folder, "ids")
-    with pytest.raises(Stop), stop_at(filesystem, "rename", call=2):
+    with pytest.raises(Stop), new_edition(spark, folder, "ids") as unfinished:
+        spark.range(9).write.parquet(unfinished)
+        raise Stop
+    with pytest.raises(Stop), stop_at(filesystem, "touch"):
         publish_table(spark.range(9), folder, "ids")
-    assert spark.read.parquet(current_edition(spark, folder, "ids")).count() == 3
-    assert publish_table(spark.range(9), folder, "ids").count() == 9
+    assert read_published(spark, folder, "ids").count() == 3
+    publish_table(spark.range(7), folder, "ids")
+    assert read_published(spark, folder, "ids").count() == 7
 
 
 @pytest.fixture
-def counts(spark, tmp_path):
+def counts(spark, folder):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    return MergeTable(spark, str(tmp_path), "key string, n bigint", add_up, snapshot_every=2)
+    return MergeTable(spark, folder, "key string, n bigint", add_up, max_commits=2)
+
 
+def test_batches_are_merged_once_even_after_their_commits_expire(spark, counts):
+    def merge(*batches):
+        return [
+            counts.merge(batch, frame(spark, [(None, 1), (f"k{batch}", 1)], counts.schema))
+            for batch in batches
+        ]
 
-def test_batches_are_merged_once_and_folded_into_snapshots(spark, counts):
     assert rows_of(counts.read()) == []
-    merged = [
-        counts.merge(batch, frame(spark, [(None, 1), (f"k{batch}", 1)], counts.schema))
-        for batch in (0, 1, 1, 2, 0, 3)
-    ]
-    assert merged == [True, True, False, True, False, True]
-    assert [commit.is_snapshot for commit in counts.commits()] == [True, False, True, False]
+    assert merge(0, 1, 1, 2, 0, 3) == [True, True, False, True, False, True]
+    assert [(commit.since, commit.number) for commit in counts.commits()] == [(0, 2), (3, 3)]
+    for expired in sorted(Path(counts.folder).iterdir())[:2]:
+        shutil.rmtree(expired)
+    assert merge(0, 1) == [False, False]
     assert_same_rows(rows_of(counts.read()), [(None, 4), *[(f"k{n}", 1) for n in range(4)]])
 
 
+def test_appended_batches_are_compacted_without_rewriting_a_large_table(spark, folder):
+    table = MergeTable(spark, folder, "id bigint", max_commits=4)
+    table.merge("large", spark.range(50, 100_000, numPartitions=1))
+    for batch in range(12):
+        table.merge(batch, spark.range(batch, batch + 1, numPartitions=1))
+        assert len(table.commits()) <= 4
+    assert table.commits()[0].batch == "large"
+    assert sorted(rows_of(table.read().where("id < 50"))) == [(n,) for n in range(12)]
+
+
 def test_an_unfinished_merge_is_invisible(spark, counts):
     batch = frame(spark, [("a", 1)], counts.schema)
     counts.merge("first", batch)

@@ -11,8 +11,13 @@ from standpipe.plans.intake.exports import run_export_file_validation
 from standpipe.plans.intake.lookups import load_lookup_files
 from standpipe.plans.intake.workbooks import run_workbook_validation, scan_workbook_folder
 from standpipe.sources.csv_grid import numbered_records
-from standpipe.sources.exports import export_series, scan_export_folder, unpivot_series
-from standpipe.sources.folders import DELIVERY_LOG, DELIVERY_LOG_SCHEMA, read_folder, unread_files
+from standpipe.sources.exports import (
+    export_series,
+    find_unusable_parts,
+    scan_export_folder,
+    unpivot_series,
+)
+from standpipe.sources.folders import DELIVERY_LOG, DELIVERY_LOG_SCHEMA, read_folder
 from standpipe.sources.lookups import read_lookup_folder
 from tests.support.builders import (
     NEW_YEAR,
@@ -24,7 +29,7 @@ from tests.support.builders import (
     write_files,
     xlsx_package,
 )
-from tests.support.compare import assert_same_rows, read_report, rows_of
+from tests.support.compare import assert_same_rows, edition, read_report, rows_of
 
 
 def export_frame(spark, files: dict[str, str]):
@@ -70,10 +75,36 @@ def test_folder_scan_keeps_each_records_own_width(spark, tmp_path):
     assert_same_rows(rows_of(scan_export_folder(spark, folder)), expected)
 
 
-def test_files_that_spark_skips_are_named(spark, tmp_path):
-    files = {"a+ b.csv": "x", "e+ 1.csv": "", "_draft.csv": "x", "_SUCCESS": "", "e.txt": ""}
-    unread = unread_files(spark, write_files(tmp_path, files), "*.csv")
-    assert_same_rows(rows_of(unread), [("e+ 1.csv", "empty_file"), ("_draft.csv", "hidden_name")])
+def test_files_are_read_whatever_their_name_or_size(spark, tmp_path):
+    files = {"_a.csv": b"1", ".b.csv": b"2", "c 10:30.csv": b"3", "d.gz": b"4", "e+ 1.csv": b""}
+    folder = write_files(tmp_path / "in [é]%41", files | {"_SUCCESS": "", ".d.gz.crc": "0"})
+    assert_same_rows(rows_of(read_folder(spark, folder), "file_name", "content"), files.items())
+
+
+def test_unusable_parts_are_counted_once_across_the_strips_of_a_wide_export(spark, tmp_path):
+    width = 600
+    grid = [[None, *[header] * width] for header in ["PEOPLE[1]", "Arden", None, None, None, "Base"]]
+    grid[1][200] = grid[5][599] = None
+    body = [["Mean", *[1] * width], [None] * width + [" "], [None, None]]
+    files = {
+        "wide.csv": csv_text([*grid, [2020, *[1] * width, "note"], *body]),
+        "undated.csv": csv_text(grid + body),
+        "_blank.csv": "\n\n",
+        "notes.csv": "a,b\n;",
+    }
+    assert_same_rows(
+        rows_of(find_unusable_parts(spark, write_files(tmp_path, files))),
+        [
+            ("wide.csv", "column", 200, "no_country", 4),
+            ("wide.csv", "column", 599, "no_scenario", 4),
+            ("wide.csv", "column", 601, "no_indicator", 1),
+            ("wide.csv", "record", 7, "bad_year", 601),
+            ("wide.csv", "record", 8, "no_year", 1),
+            ("undated.csv", "file", None, "no_year_record", 2400),
+            ("_blank.csv", "file", None, "empty", 0),
+            ("notes.csv", "file", None, "no_data_column", 3),
+        ],
+    )
 
 
 def test_a_delivery_log_overrides_name_and_arrival(spark, tmp_path):
@@ -99,8 +130,8 @@ def test_lookup_files_are_read_by_header(spark, tmp_path):
             ("c.csv", "Arden", "country", "Later", 1, 1),
         ],
     )
-    _, unknown = read_report(tmp_path / "unknown_lookup_files")
-    assert sorted(unknown) == [["d.csv", "unknown_header"], ["f.csv", "empty_file"]]
+    _, unknown = read_report(edition(tmp_path, "unknown_lookup_files"))
+    assert sorted(unknown) == [["d.csv", "unknown_header"], ["f.csv", "unknown_header"]]
 
 
 def test_a_missing_lookup_is_an_error(spark, tmp_path):
@@ -109,7 +140,7 @@ def test_a_missing_lookup_is_an_error(spark, tmp_path):
 
 
 def test_workbook_cells_come_as_stored(spark, tmp_path):
-    runs = "<r><t>a </t></r><r><t>&lt;b_x000A__x005F_x0041_</t></r>"
+    runs = "<r><t>a </t></r><r><t>&lt;b_x000A__x005F_x0041_ _xD83D__xDE00_ _xD83D_</t></r>"
     shared = f"<si>{runs}<rPh><t>hint</t></rPh></si>"
     sheet = (
         '<row r="3"><c r="B3" t="s"><v>0</v></c><c r="AA3"><f>1+1</f><v>2.50</v></c>'
@@ -125,20 +156,20 @@ def test_workbook_cells_come_as_stored(spark, tmp_path):
     }
     cells = scan_workbook_folder(spark, write_files(tmp_path / "in", files), str(tmp_path))
     expected = [
-        (2, 1, "a <b\n_x0041_", False),
+        (2, 1, "a <b\n_x0041_ 😀 _xD83D_", False),
         (2, 26, "2.50", True),
         (2, 27, "1", False),
         (3, 0, "#N/A", False),
         (3, 1, "7", False),
     ]
     assert_same_rows(rows_of(cells), [("good.xlsx", "R&D", *cell) for cell in expected])
-    _, unreadable = read_report(tmp_path / "unreadable_workbooks")
+    _, unreadable = read_report(edition(tmp_path, "unreadable_workbooks"))
     assert sorted(name for name, _ in unreadable) == ["half.xlsx", "text.xlsx"]
 
 
 def test_failed_exports_are_quarantined_with_their_content(spark, odd_dir, tmp_path):
     verdicts = rows_of(run_export_file_validation(spark, odd_dir, tmp_path), "file_name", "verdict")
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined_exports"))
+    quarantine = spark.read.parquet(str(edition(tmp_path, "quarantined_exports")))
     failed = [row for row in verdicts if row[1] in ("unusable", "flawed")]
     assert_same_rows(rows_of(quarantine, "file_name", "verdict"), failed)
     assert ("cut.csv", ",H2O\n,Arden\n,Ba") in rows_of(quarantine, "file_name", "content")
@@ -146,7 +177,7 @@ def test_failed_exports_are_quarantined_with_their_content(spark, odd_dir, tmp_p
 
 def test_rejected_workbooks_are_quarantined_with_their_reasons(spark, odd_dir, tmp_path):
     run_workbook_validation(spark, odd_dir, tmp_path)
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined_workbooks"))
+    quarantine = spark.read.parquet(str(edition(tmp_path, "quarantined_workbooks")))
     reasons = dict(rows_of(quarantine, "file_name", "reasons"))
     assert reasons.keys() == {"merged.xlsx", "blank sheet.xlsx", "misnamed.xlsx", "cut.xlsx"}
     (merged,) = reasons["merged.xlsx"]

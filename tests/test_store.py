@@ -15,6 +15,7 @@ from standpipe.plans.store import profile
 from standpipe.plans.store.csv_export import run_ordered_fact_csv
 from standpipe.plans.store.export_merge import run_export_fact_merge
 from standpipe.plans.store.progress_refresh import StoredProgress, run_incremental_progress_refresh
+from standpipe.plans.store.restatement import run_lookup_edit_restatement
 from standpipe.plans.store.upsert import newest_facts_table, run_fact_table_upsert, upsert_by_month
 from standpipe.sources.lookups import read_lookup_folder
 from standpipe.sources.tables import read_table
@@ -23,12 +24,13 @@ from tests.support.builders import NEW_YEAR, fact, facts_frame
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
+    edition,
     read_report,
     rows_of,
     stored_rows,
 )
 from tests.support.faults import Stop, stop_at
-from tests.support.naive_exports import picked
+from tests.support.naive_exports import picked, restatement
 
 MONTH = timedelta(days=31)
 
@@ -36,7 +38,7 @@ MONTH = timedelta(days=31)
 def test_upsert_resumes_after_a_stop(spark, odd_dir, tmp_path):
     table = newest_facts_table(spark, str(tmp_path))
     with pytest.raises(Stop), stop_at(filesystem, "touch", call=3):
-        run_fact_table_upsert(spark, odd_dir, tmp_path)
+        upsert_by_month(read_table(spark, odd_dir, "forecast_facts"), table)
     done = table.commits()
     assert len(done) == 2
 
@@ -44,7 +46,7 @@ def test_upsert_resumes_after_a_stop(spark, odd_dir, tmp_path):
     assert_matches_sql(resumed, odd_dir, "fact_table_upsert")
     assert table.commits()[:2] == done
     nulls = sum(row["value"] is None for row in stored_rows(odd_dir, "forecast_facts"))
-    assert spark.read.parquet(str(tmp_path / "rejected_facts")).count() == nulls
+    assert spark.read.parquet(str(edition(tmp_path, "rejected_facts"))).count() == nulls
 
 
 def test_upsert_takes_months_in_any_order_and_again_when_they_grow(spark, tmp_path):
@@ -60,6 +62,7 @@ def test_upsert_takes_months_in_any_order_and_again_when_they_grow(spark, tmp_pa
     for known in (1, 2, 3, 3):
         upsert_by_month(facts.where(f"fact_id <= {known}"), table)
     assert len(table.commits()) == 3
+    assert rows_of(spark.read.parquet(table.commits()[-1].path), "fact_id") == [(3,)]
     stored = rows_of(table.read(), "year", "value", "first_loaded_at")
     assert_same_rows(stored, [(2020, 2.0, NEW_YEAR), (2021, 3.0, NEW_YEAR)])
 
@@ -71,12 +74,28 @@ def test_a_refresh_needs_only_new_facts_and_writes_only_touched_rows(spark, tmp_
     assert report.refresh(later)
     assert not report.refresh(later)
 
-    (changes,) = tmp_path.glob("*.changes.*")
+    (changes,) = tmp_path.glob("0000000001.*")
     assert rows_of(spark.read.parquet(str(changes)), "country") == [("Arden",)]
     rows = rows_of(report.changes_since(NEW_YEAR + MONTH), "country", "progress_rate", "action")
     assert_same_rows(rows, [("Arden", 3.0, "refreshed"), ("Corvo", None, "kept")])
 
 
+def test_facts_that_tie_with_the_last_load_are_counted_once(spark, tmp_path):
+    report = StoredProgress(spark, str(tmp_path))
+    facts = facts_frame(spark, [fact(2020, 1.0), fact(2021, 3.0), fact(2021, 4.0)])
+    refreshed = [report.refresh(facts.where(f"fact_id <= {known}")) for known in (1, 2, 3, 3)]
+    assert refreshed == [True, True, True, False]
+    assert rows_of(report.read(), "progress_rate", "previous_rate") == [(6.0, 2.0)]
+
+
+def test_a_stopped_restatement_resumes_and_a_repeated_one_changes_nothing(spark, odd_dir, tmp_path):
+    with pytest.raises(Stop), stop_at(filesystem, "touch", call=2):
+        run_lookup_edit_restatement(spark, odd_dir, tmp_path)
+    resumed, repeated = (run_lookup_edit_restatement(spark, odd_dir, tmp_path) for _ in range(2))
+    assert_same_rows(rows_of(resumed), restatement(odd_dir))
+    assert set(rows_of(repeated, "action")) == {("kept",)}
+
+
 def test_a_resumed_or_repeated_refresh_gives_the_same_report(spark, odd_dir, tmp_path):
     with pytest.raises(Stop), stop_at(filesystem, "touch", call=2):
         run_incremental_progress_refresh(spark, odd_dir, tmp_path)
@@ -95,7 +114,7 @@ def test_merging_the_same_exports_again_changes_no_value(spark, odd_dir, tmp_pat
 
 def test_merging_the_same_lookup_files_again_changes_no_label(spark, odd_dir, tmp_path):
     first = run_lookup_merge(spark, odd_dir, tmp_path)
-    published = read_lookup_folder(spark, str(tmp_path / "lookups"))
+    published = read_lookup_folder(spark, str(edition(tmp_path, "lookups")))
     second = lookup_merge(published, read_table(spark, odd_dir, "lookup_files"))
     unchanged = [(*row, "unchanged") for row in rows_of(first, "kind", "code", "label")]
     assert_same_rows(rows_of(second, "kind", "code", "label", "action"), unchanged)
@@ -103,12 +122,12 @@ def test_merging_the_same_lookup_files_again_changes_no_label(spark, odd_dir, tm
 
 def test_ordered_export_keeps_files_small_and_replaces_them_all(spark, odd_dir, tmp_path):
     def sizes():
-        return [path.stat().st_size for path in (tmp_path / "fact_export").glob("*.csv")]
+        return [path.stat().st_size for path in edition(tmp_path, "fact_export").glob("*.csv")]
 
-    rows = run_ordered_fact_csv(spark, odd_dir, tmp_path, max_file_bytes=20_000)
+    rows = run_ordered_fact_csv(spark, odd_dir, tmp_path, max_file_bytes=10_000)
     assert_matches_sql(rows, odd_dir, "ordered_fact_csv")
     small_files = sizes()
-    assert len(small_files) > 20 and max(small_files) < 20_000
+    assert len(small_files) > 20 and max(small_files) < 10_000
     assert_matches_sql(run_ordered_fact_csv(spark, odd_dir, tmp_path), odd_dir, "ordered_fact_csv")
     assert len(sizes()) < len(small_files)
 
@@ -152,7 +171,7 @@ def test_the_sample_holds_whole_scenarios_and_their_baselines(spark, data_dir, t
     assert abs(len(drawn) - units / 10) <= 1.2 * math.sqrt(units) + 1
     wanted = (drawn | {(unit[0], *("Base",) * 3) for unit in drawn}) & sizes.keys()
     assert_same_rows(rows, [(*unit, sizes[unit]) for unit in wanted])
-    assert len(read_report(tmp_path / "scenario_sample")[1]) == sum(row[4] for row in rows)
+    assert len(read_report(edition(tmp_path, "scenario_sample"))[1]) == sum(row[4] for row in rows)
 
 
 def test_a_tenth_of_scenarios_is_drawn_regardless_of_the_others(spark):
@@ -169,7 +188,7 @@ def test_command_line_lists_and_runs_jobs(spark, odd_dir, tmp_path, capsys):
     assert "yearly_steps" in capsys.readouterr().out
     command = ["run", "yearly_steps", f"--data={odd_dir}", f"--output={tmp_path}"]
     main(command)
-    stored = spark.read.parquet(str(tmp_path / "results" / "yearly_steps"))
+    stored = spark.read.parquet(str(edition(tmp_path / "results", "yearly_steps")))
     assert_matches_sql(stored, odd_dir, "yearly_steps")
     with pytest.raises(SystemExit, match="takes no settings"):
         main([*command, "--settings=corrected"])

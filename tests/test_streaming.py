@@ -16,15 +16,11 @@ from standpipe.streaming.deliveries import (
     unusable_parts_table,
 )
 from standpipe.streaming.monitoring import export_sessions_table, start_export_sessions
+from standpipe.streaming.reports import run_stream_baseline_differences
 from tests.support import naive_exports, naive_workbooks
-from tests.support.builders import NEW_YEAR, arrow_table, fact, with_ids, write_files
-from tests.support.compare import (
-    assert_matches_sql,
-    assert_same_rows,
-    read_report,
-    rows_of,
-    stored_rows,
-)
+from tests.support.builders import FASTER, NEW_YEAR, arrow_table, fact, with_ids, write_files
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
+from tests.support.jobs import recorded_plans
 
 
 def forget_last_commit(output: Path) -> None:
@@ -90,13 +86,27 @@ def test_export_folder_stream(spark, odd_dir, tmp_path):
     for part in range(2):
         forget_last_commit(tmp_path)
         folder = write_files(tmp_path / "in", dict(storable[part::2]))
-        facts = ingest_export_folder(spark, folder, lookups, str(tmp_path), files_per_batch=3)
+        with recorded_plans() as plans:
+            facts = ingest_export_folder(spark, folder, lookups, str(tmp_path), files_per_batch=3)
+    # Each batch is parsed once, and so is the one that is repeated.
+    batches = -(-sum(name.endswith(".csv") for name, _ in storable[1::2]) // 3) + 1
+    assert sum("FEFF" in plan for plan in plans[None]) == batches
 
     expected = [row for row in naive_exports.yearly_facts(odd_dir) if "/" not in row[0]]
     assert_same_rows(rows_of(facts), expected)
     unusable = rows_of(unusable_parts_table(spark, str(tmp_path)).read())
-    assert unusable.count(("cut.csv", "no_year_record", None)) == 1
-    assert read_report(tmp_path / "unread_exports")[1] == [["empty.csv", "empty_file"]]
+    expected = [row for row in naive_exports.unusable_parts(odd_dir) if "/" not in row[0]]
+    assert_same_rows(unusable, expected)
+
+
+def test_the_number_of_salts_stays_with_the_checkpoint(spark, tmp_path):
+    facts = with_ids([fact(2030, 50.0), *[fact(2030, 60.0, **FASTER)] * 20])
+    deliver(tmp_path, "forecast_facts", 0, facts[:1])
+    run_stream_baseline_differences(spark, str(tmp_path), str(tmp_path), salts=2)
+    deliver(tmp_path, "forecast_facts", 1, facts[1:])
+    with pytest.raises(ValueError, match="started with 2 salts"):
+        run_stream_baseline_differences(spark, str(tmp_path), str(tmp_path), salts=5)
+    assert run_stream_baseline_differences(spark, str(tmp_path), str(tmp_path)).count() == 20
 
 
 def test_a_late_fact_joins_two_sessions_of_a_running_stream(spark, tmp_path):

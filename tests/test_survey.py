@@ -1,9 +1,10 @@
 import pytest
 
 from standpipe.cli import main
+from standpipe.plans.survey.history import build_survey_history
 from standpipe.plans.survey.linking import run_country_name_matching
 from tests.support.builders import SURVEY_HEADERS, write_files, xlsx
-from tests.support.compare import assert_same_rows, read_report, rows_of, stored_rows
+from tests.support.compare import assert_same_rows, edition, read_report, rows_of, stored_rows
 from tests.support.naive_exports import labels
 from tests.support.naive_search import edit_distance
 
@@ -26,14 +27,15 @@ def test_written_history(spark, tmp_path, preset, estimate):
     workbooks = write_files(tmp_path / "in", files)
     main(["survey", f"--workbooks={workbooks}", f"--output={tmp_path}", f"--settings={preset}"])
 
-    header, rows = read_report(tmp_path / "survey_history_report")
+    published = edition(tmp_path, "survey_history_report")
+    header, rows = read_report(published)
     assert header == [
         "COUNTRY, AREA OR TERRITORY",
         "Year",
         "Type",
         *[f"TOTAL - {bottom}" for bottom in bottoms[2:]],
         "TOTAL - At least basic (est.)",
-        "TOTAL - At least basic (Est.) (2)",
+        "TOTAL - At least basic (Est.)",
         "TOTAL - Annual rate of change SM, manual calculation",
         "TOTAL - Annual rate of change ALB, manual calculation",
     ]
@@ -44,12 +46,30 @@ def test_written_history(spark, tmp_path, preset, estimate):
         "Arden 2023 Water 41.2 2.0 - - - - - 1.0",
         "Arden - Sanitation 1.0 2.0 - - - - - -",
     ]
-    assert sorted(read_report(tmp_path / "rejected_workbooks")[1]) == [
+    assert sorted(read_report(published / "rejected_workbooks")[1]) == [
         ["b.xlsx", "Sanitation", "missing_sheet", ""],
         ["b.xlsx", "Water", "missing_column", "TOTAL - Annual rate of change in safely managed"],
     ]
 
 
+def test_a_very_wide_workbook_loses_no_column(spark, tmp_path):
+    tops, bottoms = SURVEY_HEADERS
+    extras = [f"At least basic {number}" for number in range(1200)]
+    wide = [[*tops, *["TOTAL"] * 1200], [*bottoms, *extras]]
+    wide.append(["Arden", 2020, 1, 2, 3, 4, *range(1200)])
+    narrow = [*SURVEY_HEADERS, ['Bel, "mar"', 2020, 1, 2, 3, 4]]
+    files = {
+        "a.xlsx": xlsx({"Water": wide, "Sanitation": narrow}),
+        "b.xlsx": xlsx({"Water": narrow, "Sanitation": narrow}),
+    }
+    history = build_survey_history(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    header, rows = read_report(edition(tmp_path, "survey_history_report"))
+    assert history.count() == len(rows) == 4
+    assert header[7:-2] == [f"TOTAL - {name}" for name in extras]
+    assert rows[0][7:-2] == [f"{number}.0" for number in range(1200)]
+    assert rows[3][0] == 'Bel, "mar"' and set(rows[3][7:]) == {"-"}
+
+
 def test_name_matching_agrees_with_comparing_all_pairs(spark, data_dir):
     listed = {label or code for code, label in labels(data_dir, "country").items()}
     expected = []
