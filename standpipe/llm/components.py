@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.llm.rows import spill
+from standpipe.operators.joins import join_on
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(least, "root", "left")
+    moved = join_on(edges, least, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lesser neighbours over to its least one."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_on(edges, _least_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("root"))
 
 

@@ -10,6 +10,7 @@ from standpipe.llm.components import connected_components
 from standpipe.llm.hamming_trie import link_close
 from standpipe.llm.rows import KEY, keep_once, row_key, spill
 from standpipe.llm.texts import Texts, Words, per_text
+from standpipe.operators.joins import join_on
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -35,11 +36,12 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
         # Counting each value of each byte, and then the bits in it, takes eight passes, not 64.
         byte_bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
-        votes = [
-            np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ byte_bits
+        counts = (
+            np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256)
             for byte in hashes.view(np.uint8).reshape(-1, 8).T
-        ]
-        majority = 2 * np.hstack(votes) > np.bincount(owners, minlength=len(texts))[:, None]
+        )
+        votes = np.hstack([values @ byte_bits for values in counts])
+        majority = 2 * votes > np.bincount(owners, minlength=len(texts))[:, None]
         return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
     return per_text(fingerprints, "bigint")(text)
@@ -62,7 +64,7 @@ def near_duplicate_groups(
     if that has no other. Further columns are ignored.
     """
     signed, groups = _group(documents, shingle_words, max_distance, trie_leaves)
-    named = groups.join(_leaders(groups), "root")
+    named = join_on(groups, _leaders(groups), ["root"])
     named = named.select("fingerprint", F.col("leader.doc_id").alias("component_id"))
     return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
