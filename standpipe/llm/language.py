@@ -50,7 +50,7 @@ class Family:
     duels: Mapping[tuple[int, int], Machine]
 
     def choose(self, rows: Indicators) -> tuple[np.ndarray, np.ndarray]:
-        """The language that wins most duels, and its chance in its closest one, which breaks ties."""
+        """The language that wins most duels, and its chance in its closest, which breaks ties."""
         wins = np.zeros((len(self.languages), len(rows)))
         closest = np.ones_like(wins)
         for pair, machine in self.duels.items():
@@ -70,11 +70,18 @@ class LanguageIdentifier:
     families: Sequence[Family]
 
     def predict(self, texts: Texts) -> pa.Array:
-        """Each text's ``lang_pred``, and as ``lang_score`` the chance that both steps are right."""
-        rows = self.vocabulary.encode(Indicators.of(texts, _features))
+        """Each text's ``lang_pred``, and as ``lang_score`` the chance that both steps are right.
+
+        The machines must pick a language even for a script that they have never seen, so the score
+        also falls once less than half of a text's features are known.
+        """
+        hashed = Indicators.of(texts, _features)
+        rows = self.vocabulary.encode(hashed)
+        known = np.diff(rows.offsets) / np.maximum(np.diff(hashed.offsets), 1)
         margins = np.array([family.detector.margins(rows) for family in self.families])
         best = margins.argmax(axis=0)
-        scores = 1 / np.exp(STEEPNESS * (margins - margins.max(axis=0)) / 2).sum(axis=0)
+        odds = np.exp(STEEPNESS * (margins - margins.max(axis=0)) / 2)
+        scores = np.minimum(2 * known, 1) / odds.sum(axis=0)
         languages = np.empty(len(rows), object)
         for number in np.unique(best):
             members = np.flatnonzero(best == number)

@@ -133,6 +133,7 @@ def test_families_first_and_then_their_languages(spark):
     ):
         assert found == expected and (score == 0) == (found == "und")
     assert keep_languages(documents, model).count() == len(unseen) + 1
+    assert keep_languages(frame(spark, [(5, "незнакомое письмо")]), model).isEmpty()
     only = keep_languages(documents, model, ["pt"])
     assert_same_rows(rows_of(only), rows_of(documents.where("lang = 'pt'")))
 
