@@ -19,7 +19,7 @@ def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
     """
     parties = parties.where(F.col("votes") > 0)
     count, total = parties.agg(F.count("*"), F.sum("votes")).first()
-    rounds = max(-(-seats // round_seats), 1)
+    rounds = F.sequence(F.lit(0).cast("bigint"), F.lit(max(seats - 1, 0) // round_seats))
     house = F.least((F.col("round") + 1) * round_seats, F.lit(seats))
 
     def rounded_share(size: Column) -> Column:
@@ -28,7 +28,7 @@ def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
     margin = count / 2 + 1
     last_contested = F.greatest(rounded_share(house + margin), F.col("sure") + 1)
     contested = (
-        parties.withColumn("round", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(rounds - 1))))
+        parties.withColumn("round", F.explode(rounds))
         .withColumn("sure", rounded_share(house - margin))
         .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, last_contested)))
         .withColumn("negated_quotient", -F.col("votes") / (2 * F.col("seat") - 1))

@@ -151,17 +151,16 @@ def _spill_records(documents: DataFrame, ignored: bytes, id_type: str) -> DataFr
             )
 
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select(
-        "doc_id", *row_key(), F.length(text).alias("characters"), text.cast("binary").alias("content")
-    )
+    measured = [F.length(text).alias("characters"), text.cast("binary").alias("content")]
+    rows = documents.select("doc_id", *row_key(), *measured)
     member = f"struct<doc_id: {id_type}, id_hash: bigint, text_hash: bigint, characters: int>"
     records = rows.mapInArrow(
         combine,
         f"""code bigint, content binary, text_sha256 string, rows bigint, doc_id {id_type},
         characters int, members array<{member}>""",
     )
-    footprint = F.length("content").cast("bigint") + ENTRY_BYTES
-    return spill(records.withColumns({"record": F.monotonically_increasing_id(), "size": footprint}))
+    size = F.length("content").cast("bigint") + ENTRY_BYTES
+    return spill(records.withColumns({"record": F.monotonically_increasing_id(), "size": size}))
 
 
 def _partition(records: DataFrame, bucket_bytes: int, max_fan_out: int) -> DataFrame:
@@ -175,9 +174,10 @@ def _partition(records: DataFrame, bucket_bytes: int, max_fan_out: int) -> DataF
         part = F.pmod(F.xxhash64("bucket", "code"), F.lit(fan_out))
         pending = pending.withColumn("bucket", F.xxhash64("bucket", part))
         sizes = pending.select("bucket", "code", "size").distinct().groupBy("bucket")
-        sizes = sizes.agg(F.sum("size").alias("size"), (F.min("code") < F.max("code")).alias("mixed"))
-        oversized = spill(sizes.where(F.col("mixed") & (F.col("size") > bucket_bytes)))
-        largest, fewest_parts = oversized.agg(F.max("size")).first()[0], 2
+        splits = (F.sum("size") > bucket_bytes) & (F.min("code") < F.max("code"))
+        sizes = sizes.agg(F.sum("size").alias("bytes"), splits.alias("splits"))
+        oversized = spill(sizes.where("splits"))
+        largest, fewest_parts = oversized.agg(F.max("bytes")).first()[0], 2
         if largest is None:
             return reduce(DataFrame.unionByName, fitting, pending)
         fitting.append(pending.join(oversized, "bucket", "left_anti"))

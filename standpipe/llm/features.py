@@ -55,7 +55,8 @@ class Tokens:
         runs = np.flatnonzero(kinds[edges[:-1]] != GAP)
         starts, ends = edges[runs], edges[runs + 1]
         owners = owners_of(np.diff(np.searchsorted(starts, texts.offsets)))
-        return cls(owners, starts, ends, kinds[starts] == WORD, span_hashes(texts.data, starts, ends))
+        hashes = span_hashes(texts.data, starts, ends)
+        return cls(owners, starts, ends, kinds[starts] == WORD, hashes)
 
 
 def lower_case(texts: Texts) -> Texts:

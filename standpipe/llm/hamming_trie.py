@@ -56,7 +56,7 @@ def link_close(fingerprints: DataFrame, max_distance: int, trie_leaves: int) ->
 
 
 def _subtries(fingerprints: DataFrame, blocks: int, trie_leaves: int) -> DataFrame:
-    """Each fingerprint in each of its subtries: a mask of ``fixed`` bits, and its ``path`` there."""
+    """Each fingerprint in each of its subtries: a mask of ``fixed`` bits, and their ``path``."""
     # With fewer free bits than blocks there is nothing left to cut.
     trie_leaves = max(trie_leaves, 1 << (blocks - 1))
     pending = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("fixed"))

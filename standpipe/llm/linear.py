@@ -84,7 +84,10 @@ class Calibration:
 
     @classmethod
     def cross_validated(
-        cls, margins_after: Callable[[np.ndarray], np.ndarray], signs: np.ndarray, weights: np.ndarray
+        cls,
+        margins_after: Callable[[np.ndarray], np.ndarray],
+        signs: np.ndarray,
+        weights: np.ndarray,
     ) -> Self:
         """Fit the curve to margins that each row gets from a model which hasn't seen it.
 

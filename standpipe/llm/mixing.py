@@ -89,7 +89,8 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
     length = F.greatest("source_size", F.lit(1))
     epochs = F.call_function("div", F.col("words"), length)
     in_last_epoch = F.greatest(F.least(F.col("words") % length - F.col("offset"), "size"), F.lit(0))
-    shares = _with_offsets(sized, streams).withColumn("taken", epochs * F.col("size") + in_last_epoch)
+    taken = epochs * F.col("size") + in_last_epoch
+    shares = _with_offsets(sized, streams).withColumn("taken", taken)
     columns = ["doc_id", "source", "size", "draw", "offset", "source_size", "target", "taken"]
     return Mixture(quotas, shares.select(*columns))
 
@@ -102,9 +103,9 @@ def mix_documents(documents: DataFrame, weights: DataFrame, recipe: Recipe = Rec
     per source is joined to the texts, so they aren't shuffled unless the sources are very many.
     """
     shares = plan_mixture(documents, weights, recipe).shares.where(F.col("size") > 0)
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
     # Along a stream, the copies fall at most once, by one.
-    ends = shares.groupBy("source").agg(F.max(F.struct(copies.alias("copies"), "draw")).alias("end"))
+    ends = shares.groupBy("source").agg(F.max(F.struct(copies, "draw")).alias("end"))
     worded = pack(documents.where(F.col("text").rlike(WORD)), F.col("source"), _draw(recipe))
     times = F.col("end.copies") - (F.col("draw") > F.col("end.draw")).cast("int")
     placed = join_on(worded, spill(ends), ["source"])

@@ -18,7 +18,7 @@ TOKEN_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (2, 5)
 
 # For each byte: 1 for a capital letter, 2 for a digit, else 0.
-BYTE_SHAPES = np.array([bytes([code]).isupper() + 2 * bytes([code]).isdigit() for code in range(256)])
+BYTE_SHAPES = np.array([bytes([n]).isupper() + 2 * bytes([n]).isdigit() for n in range(256)])
 
 
 @dataclass(frozen=True)

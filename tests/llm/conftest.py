@@ -18,7 +18,8 @@ def corpora(tmp_path_factory, data_root) -> dict[str, str]:
         pq.write_table(table(labels, LABELS), folder / "labels.parquet")
         return str(folder)
 
-    items = [(10, prose(2, 14)), (9, prose(2, 12).upper()), (9, "34, 46!"), (None, "word"), (3, None)]
+    items = [(10, prose(2, 14)), (9, prose(2, 12).upper()), (9, "34, 46!")]
+    items += [(None, "word"), (3, None)]
     labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (6, 0, None), (6, 1, 1), (None, 1, 1), (99, 0, 0)]
     return {
         "typical": str(data_root / "sf0.001"),

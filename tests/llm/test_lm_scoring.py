@@ -27,7 +27,8 @@ def steps_of(text, order):
 def reference_scorer(training, order):
     """Textbook coding: walk down the orders with an explicit set of excluded symbols."""
     followers = defaultdict(Counter)
-    for (context, symbol), count in Counter(s for t in training for s in steps_of(t, order)).items():
+    steps = Counter(step for text in training for step in steps_of(text, order))
+    for (context, symbol), count in steps.items():
         for start in range(order + 1):
             followers[context[start:]][symbol] += count
     tokens = Counter(token for text in training for token in [*words_of(text), END])

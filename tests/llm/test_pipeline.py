@@ -32,7 +32,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, st
 def test_the_decisions_of_all_stages_take_effect(spark, corpora):
     folder = corpora["typical"]
     result = corpus_pipeline.run(spark, folder).toArrow()
-    assert set(rows_of(result, "doc_id", "text")) < set(stored(folder, "documents", "doc_id", "text"))
+    documents = stored(folder, "documents", "doc_id", "text")
+    assert set(rows_of(result, "doc_id", "text")) < set(documents)
     assert result["shard"].null_count == 0
 
     copies = Counter(result["doc_id"].to_pylist())

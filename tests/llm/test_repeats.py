@@ -58,7 +58,8 @@ def test_report_matches_brute_force(spark, corpus_dir):
     expected = []
     for doc_id, spans, kept in brute_force(stored(corpus_dir, "documents", "doc_id", "text"), 200):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, removed + len(kept), removed, len(spans), sha256(kept).hexdigest()))
+        digest = sha256(kept).hexdigest()
+        expected.append((doc_id, removed + len(kept), removed, len(spans), digest))
     assert_same_rows(rows_of(suffix_array_dedup(spark, corpus_dir)), expected)
 
 

@@ -1,7 +1,5 @@
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from standpipe.llm.queries import shard_assignment
 from standpipe.llm.sharding import assign_shards, write_shards
 from tests.llm.support import frame, odd_rows, prose, stored, with_clashes
@@ -19,7 +17,7 @@ def split_recursively(rows, limit, prefix=""):
 
 def test_only_oversized_buckets_split(spark, as_if_large):
     documents = frame(spark, [(n, prose(n, 5 if n % 3 else 90 + n // 3)) for n in range(240)])
-    hashed = documents.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text"), F.octet_length("text"))
+    hashed = documents.selectExpr("doc_id", "xxhash64(0, doc_id, text)", "octet_length(text)")
     rows = [(doc_id, f"{code % 2**64:064b}", size) for doc_id, code, size in rows_of(hashed)]
     sharded = assign_shards(documents, 1000).drop("text", "lang", "source")
     assert_same_rows(rows_of(sharded), split_recursively(rows, 1000))
