@@ -60,6 +60,15 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(located, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a fresh folder in ``parent``, which is removed again when the application ends."""
+    path = join(parent, f"stash-{uuid.uuid4().hex}")
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if there is one."""
     system, located = _locate(spark, path)

@@ -58,7 +58,7 @@ def fit_robust_lines(examples: DataFrame, keys: Sequence[str], slack: float = 0.
         lines = stash(lines.where(~is_open).unionByName(improved))
         if lines.where(is_open).isEmpty():
             return lines.drop("centre", "range")
-    warnings.warn(f"some lines are not within {slack:.1%} of the best", RuntimeWarning, stacklevel=2)
+    warnings.warn(f"a line is not within {slack:.1%} of the best", RuntimeWarning, stacklevel=2)
     proven = {name: F.when(~is_open, F.col(name)) for name in ("intercept", "slope")}
     return lines.withColumns(proven).drop("centre", "range")
 

@@ -30,7 +30,8 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
         for table, is_left in ((left, True), (right, False))
     ]
     distinct = sides[0].union(sides[1]).dropna().distinct()
-    texts = materialize(distinct.withColumns({"id": F.xxhash64("text"), "length": F.length("text")}))
+    traits = {"id": F.xxhash64("text"), "length": F.length("text")}
+    texts = materialize(distinct.withColumns(traits))
     dealt = _of_matchable_length(texts).repartition(task_count(texts.sparkSession), "id")
     keys = _deletion_keys(dealt.join(_forks(dealt), "id", "left"))
 
@@ -50,7 +51,7 @@ def _of_matchable_length(texts: DataFrame) -> DataFrame:
     """The texts whose length is within two of some text's on the other side."""
     lengths = F.sequence(F.col("length") - MAX_EDITS, F.col("length") + MAX_EDITS)
     present = texts.select("is_left", "length").distinct()
-    wanted = present.select((~F.col("is_left")).alias("is_left"), F.explode(lengths).alias("length"))
+    wanted = present.withColumns({"is_left": ~F.col("is_left"), "length": F.explode(lengths)})
     return keep_entities(texts, wanted, ["is_left", "length"])
 
 

@@ -24,7 +24,7 @@ WORD_BITS = 60
 # Added to each reach, so that float error can't push a neighbour just outside it.
 MARGIN = 1e-9
 
-# An outlier searches a coarse cell, which may hold most points. It is split into parts of this many.
+# An outlier searches a coarse cell that may hold most points, so cells are split into parts.
 PEERS_PER_PART = 64
 
 

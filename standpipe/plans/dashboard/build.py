@@ -26,7 +26,7 @@ from standpipe.sinks.publish import new_edition
 from standpipe.sources.exports import EXPORT_PATTERN, parse_exports
 from standpipe.sources.folders import delivered_files
 from standpipe.sources.lookups import Lookups, read_lookup_folder
-from standpipe.workspace import materialize, output_folder, side_by_side, store
+from standpipe.workspace import materialize, session_folder, side_by_side, store
 
 DASHBOARD = "dashboard"
 TYPED_FACTS = "typed_facts"
@@ -124,7 +124,7 @@ def load_facts(
         facts, superseded = fact_table(series, labels, settings)
         if superseded is not None:
             superseded.write.parquet(filesystem.join(edition, SUPERSEDED_ROWS))
-        return store(facts, output_folder(spark, path))
+        return store(facts, path or session_folder(spark))
 
     set_aside = partial(write_listing, unusable, filesystem.join(edition, UNUSABLE_INPUT))
     return side_by_side(spark, build, set_aside)[0], labels

@@ -1,6 +1,6 @@
 """Everything that the dashboard reads, published as one edition of CSV files with stable names."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ def publish_dashboard(
     if names.keys() != FILE_NAMES.keys() or len(set(names.values())) < len(names):
         raise ValueError(f"file_names must give distinct names to some of {list(FILE_NAMES)}")
 
-    def describe(report: str, files: list[WrittenFile], header: Sequence[str], at: int) -> DataFrame:
+    def describe(report: str, files: list[WrittenFile], header: list[str], at: int) -> DataFrame:
         paths = [filesystem.join(edition, file.name) for file in files]
         return read_column(spark, paths, len(header), at).select(
             F.lit(report).alias("report"),

@@ -25,7 +25,7 @@ NOISE = 1e-7
 
 
 def store_facts(series: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the facts in one edition with the ``kind``, ``code`` and ``label`` that they follow."""
+    """Publish the facts together with the rows of ``kind``, ``code`` and ``label`` they follow."""
     with new_edition(series.sparkSession, output_dir, LABELLED_FACTS) as edition:
         labels = store(labels.select("kind", "code", "label"), filesystem.join(edition, LOOKUPS))
         facts = fact_table(series, Lookups.of(labels, line_no=F.lit(0))).facts
@@ -35,11 +35,12 @@ def store_facts(series: DataFrame, labels: DataFrame, output_dir: str) -> DataFr
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each point that is a fact in either table, with both versions and the ``action`` taken.
 
-    That is ``added``, ``dropped``, ``relabelled``, ``revalued`` or ``kept``, whichever applies first.
+    That is the first to apply of ``added``, ``dropped``, ``relabelled``, ``revalued`` and ``kept``.
     """
 
     def version(facts: DataFrame, name: str) -> DataFrame:
-        return facts.select(*SOURCE_ORDER, F.struct("year", *LABELS, "horizon", "value").alias(name))
+        content = F.struct("year", *LABELS, "horizon", "value")
+        return facts.select(*SOURCE_ORDER, content.alias(name))
 
     old, new = F.col("old"), F.col("new")
     action = (

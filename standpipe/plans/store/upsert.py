@@ -15,7 +15,7 @@ from standpipe.sinks.merge_table import MergeTable
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import SERIES_YEAR
-from standpipe.workspace import output_folder, side_by_side
+from standpipe.workspace import output_folder, session_folder, side_by_side
 
 NEWEST_FACTS = "newest_facts"
 REJECTED_FACTS = "rejected_facts"
@@ -35,7 +35,7 @@ def newest_facts_table(spark: SparkSession, output_dir: str) -> MergeTable:
 
 
 def pending_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """The facts with a value that would change the table: new keys, later exports, earlier loads."""
+    """The facts that would change the table: new keys, later exports, earlier loads."""
     recency = F.struct(*RECENCY)
     known = stored.select(*SERIES_YEAR, recency.alias("stored_recency"), "first_loaded_at")
     changes = (
@@ -54,7 +54,7 @@ def upsert_by_month(facts: DataFrame, table: MergeTable) -> None:
     """
     spark = facts.sparkSession
     pending = pending_facts(facts, table.read()).withColumnRenamed("loaded_at", "first_loaded_at")
-    staging = output_folder(spark)
+    staging = session_folder(spark)
     by_month = pending.withColumn("month", utc_month(F.col("first_loaded_at")))
     by_month.write.partitionBy("month").parquet(staging)
     for name in filesystem.names_in(spark, staging):

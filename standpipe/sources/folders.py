@@ -44,7 +44,7 @@ def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str =
 
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``stored_as``, ``file_name`` and ``arrived_at`` of the files that ``read_folder`` reads."""
+    """The ``stored_as``, ``file_name`` and ``arrived_at`` of what ``read_folder`` reads."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
     uri = filesystem.uri(spark, folder)

@@ -39,6 +39,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return filesystem.join(shared_folder(spark), f"run-{uuid.uuid4().hex}")
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A fresh path inside the shared folder, for a table that only this application reads."""
+    return filesystem.join(filesystem.folder_until_exit(spark, shared_folder(spark)), "table")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -51,7 +56,7 @@ def stash(rows: DataFrame) -> DataFrame:
     That is slower to write, but later reads skip the columns and rows that they don't need, and
     Spark plans them by their true size instead of by an estimate.
     """
-    return store(rows, output_folder(rows.sparkSession))
+    return store(rows, session_folder(rows.sparkSession))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

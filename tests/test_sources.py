@@ -83,7 +83,8 @@ def test_files_are_read_whatever_their_name_or_size(spark, tmp_path):
 
 def test_unusable_parts_are_counted_once_across_the_strips_of_a_wide_export(spark, tmp_path):
     width = 600
-    grid = [[None, *[header] * width] for header in ["PEOPLE[1]", "Arden", None, None, None, "Base"]]
+    headers = ["PEOPLE[1]", "Arden", None, None, None, "Base"]
+    grid = [[None, *[header] * width] for header in headers]
     grid[1][200] = grid[5][599] = None
     body = [["Mean", *[1] * width], [None] * width + [" "], [None, None]]
     files = {
