@@ -43,7 +43,8 @@ def workbook_cells(rows: DataFrame) -> DataFrame:
 
 def scan_workbook_folder(spark: SparkSession, workbook_dir: str, output_dir: str) -> DataFrame:
     """Read all cells of a folder of workbooks, and list the files that don't open."""
-    rows = materialize(decode_workbooks(read_folder(spark, workbook_dir).drop("arrived_at")))
+    files = read_folder(spark, workbook_dir).drop("arrived_at")
+    rows = materialize(decode_workbooks(files, spread=False))
     damaged = rows.where(F.col("error").isNotNull()).select(
         "file_name", F.col("error").alias("problem")
     )

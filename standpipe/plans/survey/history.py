@@ -67,7 +67,8 @@ def write_survey_history(
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> WrittenHistory:
     """Write the report as ``name.csv`` into a folder, and the rejected workbooks below it."""
-    rows = survey_sheets(delivered_files(spark, workbooks).drop("arrived_at"))
+    files = delivered_files(spark, workbooks).drop("arrived_at")
+    rows = survey_sheets(files, spread=isinstance(workbooks, DataFrame))
     headers = materialize(sheet_headers(rows, settings.fill_merged_headers))
 
     history, measures, _ = side_by_side(

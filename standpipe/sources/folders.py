@@ -10,7 +10,7 @@ everywhere, so a folder may hold a delivery log that overrides both: a Parquet t
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import unquote, urlsplit
 
@@ -33,9 +33,11 @@ NAMES_PER_TRANSFER = 10_000
 BYTES_PER_TRANSFER = 16 * 1024**2
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file directly in ``folder`` whose name matches ``pattern``, empty ones too."""
-    return _fetch(list_folder(spark, folder, pattern), folder)
+def read_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", subfolders: Sequence[str] = ()
+) -> DataFrame:
+    """Every file, empty or not, that matches ``pattern`` in ``folder`` or its ``subfolders``."""
+    return _fetch(list_folder(spark, folder, pattern, subfolders), folder)
 
 
 def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
@@ -43,7 +45,9 @@ def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str =
     return source if isinstance(source, DataFrame) else read_folder(spark, source, pattern)
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def list_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", subfolders: Sequence[str] = ()
+) -> DataFrame:
     """The ``stored_as``, ``file_name`` and ``arrived_at`` of what ``read_folder`` reads."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
@@ -52,8 +56,9 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_storage(uri)
         files = [
-            {"stored_as": entry.base_name, "modified": entry.mtime_ns // 1000}
-            for entry in system.get_file_info(FileSelector(root))
+            {"stored_as": place + entry.base_name, "modified": entry.mtime_ns // 1000}
+            for place in ["", *(f"{name}/" for name in subfolders)]
+            for entry in system.get_file_info(_selector(root, place))
             if entry.is_file
             and fnmatchcase(entry.base_name, pattern)
             and not re.fullmatch(BOOKKEEPING, entry.base_name)
@@ -63,7 +68,7 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
     one_task = spark.range(1, numPartitions=1)
     listed = one_task.mapInArrow(list_files, "stored_as string, modified bigint")
-    name, arrival = F.col("stored_as"), F.timestamp_micros("modified")
+    name, arrival = F.substring_index("stored_as", "/", -1), F.timestamp_micros("modified")
     log_path = filesystem.join(folder, DELIVERY_LOG)
     if filesystem.exists(spark, log_path):
         log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
@@ -104,6 +109,10 @@ def open_storage(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+def _selector(root: str, subfolder: str) -> FileSelector:
+    return FileSelector(f"{root}/{subfolder}", allow_not_found=subfolder != "")
+
+
 def _fetch(listed: DataFrame, folder: str) -> DataFrame:
     spark = listed.sparkSession
     uri = filesystem.uri(spark, folder)

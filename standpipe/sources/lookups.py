@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standpipe import filesystem
 from standpipe.functions.arrays import computed_once
 from standpipe.functions.text import null_if_token
 from standpipe.operators.grouping import last_per_key
@@ -80,11 +79,7 @@ def read_lookup_folder(spark: SparkSession, folder: str) -> Lookups:
     A lookup may span several files, also in a subfolder named after its kind; they count in name
     order. A missing lookup is an error, as the reports would come out empty or unlabelled.
     """
-    places = [folder, *[filesystem.join(folder, kind) for kind in LOOKUP_HEADERS]]
-    scans = [read_folder(spark, at, "*.csv") for at in places if filesystem.exists(spark, at)]
-    if not scans:
-        raise FileNotFoundError(folder)
-    files = reduce(DataFrame.unionByName, scans)
+    files = read_folder(spark, folder, "*.csv", subfolders=list(LOOKUP_HEADERS))
     lines = materialize(lookup_lines(files.drop("arrived_at")))
     found = lines.agg(F.collect_set("kind")).first()[0]
     for kind, headers in LOOKUP_HEADERS.items():

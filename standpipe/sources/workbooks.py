@@ -25,9 +25,9 @@ TOTAL_COLUMNS = {
 REQUIRED_COLUMNS = KEY_COLUMNS | TOTAL_COLUMNS
 
 
-def survey_sheets(files: DataFrame) -> DataFrame:
+def survey_sheets(files: DataFrame, spread: bool = True) -> DataFrame:
     """The decoded rows of the water and sanitation sheets, stored so that decoding runs once."""
-    return materialize(decode_workbooks(files, SINGLE_SECTORS).drop("numeric"))
+    return materialize(decode_workbooks(files, SINGLE_SECTORS, spread).drop("numeric"))
 
 
 def sheet_headers(rows: DataFrame, fill_merged: bool = False) -> DataFrame:

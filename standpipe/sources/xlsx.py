@@ -46,11 +46,14 @@ ESCAPE = re.compile(
 )
 
 
-def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, sheets: Collection[str] | None = None, spread: bool = True
+) -> DataFrame:
     """One row per non-empty sheet row, with the file's columns other than ``content``.
 
     ``cells`` holds the row's text from column A on, null where empty, and ``numeric`` says which
     cells are stored as numbers. ``sheets`` names the sheets to decode; by default all are.
+    ``spread`` first deals the files out over the cluster, which those from a folder already are.
 
     So that nothing goes unnoticed, each sheet also gives one row with a null ``row_no`` and each
     workbook one with a null ``sheet``. If a workbook doesn't open, that is its only row and
@@ -74,7 +77,7 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) ->
                     arrays += map(pa.array, zip(*chunk), ROW_TYPES)
                     yield pa.RecordBatch.from_arrays(arrays, names)
 
-    dealt = files.repartition(task_count(files.sparkSession), "file_name")
+    dealt = files.repartition(task_count(files.sparkSession), "file_name") if spread else files
     return dealt.mapInArrow(decode, schema)
 
 
