@@ -45,9 +45,31 @@ class Mixture:
     in the source's stream, the ``source_size`` and ``target``, and the words ``taken`` from it.
     """
 
+    recipe: Recipe
     quotas: DataFrame
     shares: DataFrame
 
+    def contents(self) -> DataFrame:
+        """What each ``block`` of a ``shard`` and ``source`` holds, for a loader to read.
+
+        A row is a run of ``words`` in one ``doc_id``, from its ``first_word`` on, counted from 0.
+        """
+        size, width = F.col("size"), self.recipe.block_words
+        start = F.col("epoch") * F.col("source_size") + F.col("offset")
+        end = start + F.least(size, F.col("taken") - F.col("epoch") * size)
+        first = F.greatest(start, F.col("block") * width)
+        beyond = F.least(end, (F.col("block") + 1) * width)
+        runs = (
+            self.shares.where(F.col("taken") > 0)
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), _div(F.col("taken") - 1, size))))
+            .withColumn("block", F.explode(F.sequence(_div(start, width), _div(end - 1, width))))
+            .withColumns({"first_word": first - start, "words": beyond - first})
+        )
+        own_blocks = F.sequence("first_block", F.col("first_block") + F.col("blocks") - 1)
+        blocks = self.quotas.select("shard", "source", F.explode(own_blocks).alias("block"))
+        placed = join_on(runs, blocks, ["source", "block"])
+        return placed.select("shard", "source", "block", "doc_id", "first_word", "words")
+
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with the next ``weight`` of ``cycle``, in code point order and null last."""
@@ -87,12 +109,12 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
     streams = join_on(sources, totals, ["source"], "left").withColumn("words", words)
 
     length = F.greatest("source_size", F.lit(1))
-    epochs = F.call_function("div", F.col("words"), length)
+    epochs = _div(F.col("words"), length)
     in_last_epoch = F.greatest(F.least(F.col("words") % length - F.col("offset"), "size"), F.lit(0))
     taken = epochs * F.col("size") + in_last_epoch
     shares = _with_offsets(sized, streams).withColumn("taken", taken)
     columns = ["doc_id", "source", "size", "draw", "offset", "source_size", "target", "taken"]
-    return Mixture(quotas, shares.select(*columns))
+    return Mixture(recipe, quotas, shares.select(*columns))
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -112,6 +134,10 @@ def mix_documents(documents: DataFrame, weights: DataFrame, recipe: Recipe = Rec
     return unpack(placed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))))
 
 
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def _draw(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw")
 

@@ -9,6 +9,11 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(configure) -> None:
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture(scope="session")
 def corpora(tmp_path_factory, data_root) -> dict[str, str]:
     def write(name, documents, benchmark, labels) -> str:

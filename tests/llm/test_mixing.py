@@ -72,6 +72,23 @@ def test_the_seed_alone_selects_the_blocks(spark):
     assert taken(documents.repartition(5), 1) == taken(documents, 1) != taken(documents, 2)
 
 
+def test_every_block_of_every_quota_is_filled_with_equally_many_words(spark):
+    documents = frame(spark, [(n, prose(n, n), None, "b" if n % 3 else None) for n in range(40)])
+    weights = spark.createDataFrame([(None, 3), ("b", 1)], "source string, weight int")
+    mixture = plan_mixture(documents, weights, Recipe(block_words=13, shard_blocks=8))
+    in_blocks, uses = Counter(), Counter()
+    for shard, source, block, doc_id, first, words in rows_of(mixture.contents()):
+        in_blocks[shard, source, block] += words
+        uses.update((doc_id, word) for word in range(first, first + words))
+    assert in_blocks == {
+        (shard, source, block): 13
+        for shard, source, first, blocks in rows_of(mixture.quotas)
+        for block in range(first, first + blocks)
+    }
+    assert len(in_blocks) == 60 and all(word < doc_id for doc_id, word in uses)
+    assert {times for (doc_id, _), times in uses.items() if doc_id % 3 == 0} == {2, 3}
+
+
 def test_mixed_documents_are_whole_copies(spark):
     sources = ["big"] * 60 + ["small"] * 4 + [None] * 16 + ["unweighted"] * 20
     rows = [(n, prose(n, 10), None, source) for n, source in enumerate(sources)]

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -6,6 +7,8 @@ import corpus_pipeline
 from standpipe.llm import queries
 from tests.llm.support import frame, odd_rows, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import lose_shuffle_output
+from tests.support.jobs import recorded_plans
 
 ALL_IDS = [row[0] for row in odd_rows()]
 KEPT_IDS = {
@@ -46,3 +49,18 @@ def test_the_decisions_of_all_stages_take_effect(spark, corpora):
 def test_an_empty_corpus_stays_empty(spark, corpora):
     result = corpus_pipeline.run(spark, corpora["empty"])
     assert result.count() == 0 and "shard" in result.columns
+
+
+@pytest.mark.parametrize("query", [queries.source_mixing, queries.shard_assignment])
+def test_mixing_and_sharding_run_no_python_and_no_cross_join(spark, corpora, query):
+    with recorded_plans() as plans:
+        query(spark, corpora["odd"]).toArrow()
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join(plans[None]))
+
+
+@pytest.mark.parametrize("query", [queries.exact_dedup, queries.simhash_near_dedup])
+def test_groups_survive_the_loss_of_all_shuffle_output(spark, corpora, as_if_large, query):
+    result = query(spark, corpora["odd"])
+    before = result.collect()
+    lose_shuffle_output(spark)
+    assert_same_rows(result.collect(), before)
