@@ -25,7 +25,9 @@ SAMPLE = SampleBound(texts=20_000, text_bytes=24 << 20)
 CANDIDATE_FEATURES = 1 << 19
 MAX_FEATURES = 1 << 13
 STEM_BYTES = (4, 6)
-RIDGE_SHARE = 0.2
+# Texts labelled clean are fitted to this probability, not to zero. Otherwise the bias sinks so far
+# that it takes several insults to outweigh it.
+CLEAN_TARGET = 0.01
 MAX_STEPS = 5000
 TOLERANCE = 1e-3
 
@@ -62,7 +64,7 @@ def train_toxicity_model(
     label: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     sample: SampleBound = SAMPLE,
 ) -> ToxicityModel:
     """Learn from ``labels``, which has a ``doc_id`` and in ``label`` a 1 for toxic, else 0.
@@ -118,18 +120,20 @@ def _fit(
         for sentences in counterfactuals(drawn.texts, identity_terms)
     )
     width, importance = len(vocabulary), drawn.weights / drawn.weights.min(initial=np.inf)
+    targets = np.where(signs == 1, 1, CLEAN_TARGET)
     # Features that hardly differ between the classes pay most for their weight.
     prices = penalty / np.maximum(ratios**4, 1e-4)
 
     def smooth_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        margins = signs * (rows.row_sums(weights) + bias)
+        logits = rows.row_sums(weights) + bias
         changes = originals.row_sums(weights) - swapped.row_sums(weights)
-        slopes = -importance * signs * sigmoid(-margins)
+        slopes = importance * (sigmoid(logits) - targets)
         pulls = originals.column_sums(changes, width) - swapped.column_sums(changes, width)
-        loss = importance @ np.logaddexp(0, -margins) + pairing * changes @ changes
+        log_loss = importance @ (np.logaddexp(0, logits) - targets * logits)
+        loss = log_loss + pairing * changes @ changes
         gradient = rows.column_sums(slopes, width) + 2 * pairing * pulls
-        ridge = RIDGE_SHARE * prices * weights
+        ridge = prices * weights
         return loss + ridge @ weights / 2, np.append(gradient + ridge, slopes.sum())
 
     curvatures = 1 + np.append(rows.column_sums(importance, width) + prices, importance.sum())
