@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators.ordering import WindowOrder, in_group_order
+from standpipe.workspace import task_count
 
 
 def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
@@ -28,7 +29,8 @@ def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
     margin = count / 2 + 1
     last_contested = F.greatest(rounded_share(house + margin), F.col("sure") + 1)
     contested = (
-        parties.withColumn("round", F.explode(rounds))
+        parties.repartition(task_count(parties.sparkSession), "party")
+        .withColumn("round", F.explode(rounds))
         .withColumn("sure", rounded_share(house - margin))
         .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, last_contested)))
         .withColumn("negated_quotient", -F.col("votes") / (2 * F.col("seat") - 1))
