@@ -18,25 +18,33 @@ from pyspark.sql import functions as F
 
 from standpipe.llm import ppm
 from standpipe.llm.rows import spill
-from standpipe.llm.texts import Texts, Words, list_array, per_text, struct_array
+from standpipe.llm.texts import (
+    MULTIPLIER,
+    Texts,
+    Words,
+    list_array,
+    per_text,
+    span_hashes,
+    struct_array,
+)
 
 ORDER = 4
 HEAD_ITEMS = 1 << 18
-# Large enough to repay building a hash table of the frequent items.
-LOOKUP_BYTES = 1 << 21
+# Items are counted in runs of this much text, and the counts of so many runs are merged at once.
+COUNTED_BYTES = 1 << 21
+MERGED_RUNS = 16
 
-Itemiser = Callable[[Words], tuple[pa.Array | np.ndarray, np.ndarray]]
+Itemiser = Callable[[Words], tuple[pa.Array, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of each ``item`` among ``grams`` and ``tokens``, and the ``trie`` of contexts.
+    """The ``trie`` of byte contexts, and the ``count`` of each ``item`` among the ``tokens``.
 
     A token is a word after a space, or a lone space for the end of a text.
     """
 
     order: int
-    grams: DataFrame
     trie: DataFrame
     tokens: DataFrame
 
@@ -49,9 +57,9 @@ def train_language_model(documents: DataFrame, order: int = ORDER) -> LanguageMo
     """
     if not 1 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 1 to {ppm.MAX_ORDER}")
-    grams = _count(documents, partial(ppm.grams_of, order=order), "bigint")
+    grams = _count(documents, partial(_grams_of, order=order), "bigint")
     trie = spill(ppm.context_trie(grams.withColumnRenamed("item", "gram"), order))
-    return LanguageModel(order, grams, trie, _count(documents, _tokens_of, "binary"))
+    return LanguageModel(order, trie, _count(documents, _tokens_of, "binary"))
 
 
 def score_documents(
@@ -62,15 +70,14 @@ def score_documents(
     ``score`` is the log10 probability of the ``n_symbols`` (bytes and one end) under the model,
     and ``bits_per_symbol`` their mean code length. ``base_score`` is the log10 probability of the
     ``n_tokens`` (words and one end) under the baseline, which has seen ``n_known`` of them among
-    its ``train_tokens``. Tasks hold ``head_items`` items of each model, which affects only cost.
+    its ``train_tokens``. Tasks hold up to ``head_items`` of each model, which affects only cost.
 
     A null text is empty, and has only its end. Repeated rows and null ids each get a row. Under a
     model of no documents, all symbols are equally likely. Further columns are ignored.
     """
-    counted = model.grams.withColumnRenamed("item", "gram")
-    gram_values = spill(ppm.seen_grams(counted).toDF("item", "count", "value"))
+    gram_values = spill(ppm.seen_grams(model.trie, model.order).toDF("item", "count", "value"))
     token_values = model.tokens.withColumn("value", F.log10(F.col("count") + 1))
-    grams = _Head(gram_values, head_items, partial(ppm.grams_of, order=model.order))
+    grams = _Head(gram_values, head_items, partial(_grams_of, order=model.order))
     tokens = _Head(token_values, head_items, _tokens_of)
 
     def look_up(texts: Texts) -> pa.Array:
@@ -78,7 +85,7 @@ def score_documents(
         return struct_array(grams=grams.look_up(words), tokens=tokens.look_up(words))
 
     sums = "struct<items: bigint, sum: double, tail: array<{}>>".format
-    found = per_text(look_up, f"grams {sums('bigint')}, tokens {sums('binary')}", LOOKUP_BYTES)
+    found = per_text(look_up, f"grams {sums('bigint')}, tokens {sums('binary')}")
     rows = documents.select("doc_id", found("text").alias("found")).select("doc_id", "found.*")
     rows = spill(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -90,7 +97,8 @@ def score_documents(
         gram_tails.select("row", F.col("value").alias("gram"))
         .unionByName(token_tails.select("row", F.col("value").alias("token")), True)
         .groupBy("row")
-        .agg(F.sum("gram").alias("gram"), F.sum("token").alias("token"), F.count("token").alias("n"))
+        .agg(F.sum("gram"), F.sum("token"), F.count("token"))
+        .toDF("row", "gram", "token", "known")
     )
 
     def plus(head: Column, tail: str) -> Column:
@@ -99,12 +107,13 @@ def score_documents(
     train_tokens, distinct = model.tokens.agg(F.sum("count"), F.count("*")).first()
     train_tokens = F.lit(train_tokens or 0).cast("bigint")
     n_tokens, n_symbols = F.col("tokens.items"), F.col("grams.items")
-    base_score = plus(F.col("tokens.sum"), "token") - n_tokens * F.log10(train_tokens + distinct + 1)
+    smoothed_total = F.log10(train_tokens + distinct + 1)
+    base_score = plus(F.col("tokens.sum"), "token") - n_tokens * smoothed_total
     score = plus(F.col("grams.sum"), "gram")
     return rows.join(tails, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        plus(n_tokens - F.size("tokens.tail"), "n").alias("n_known"),
+        plus(n_tokens - F.size("tokens.tail"), "known").alias("n_known"),
         train_tokens.alias("train_tokens"),
         base_score.alias("base_score"),
         score.alias("score"),
@@ -113,6 +122,11 @@ def score_documents(
     )
 
 
+def _grams_of(words: Words, order: int) -> tuple[pa.Array, np.ndarray]:
+    grams, offsets = ppm.grams_of(words, order)
+    return pa.array(grams), offsets
+
+
 def _tokens_of(words: Words) -> tuple[pa.Array, np.ndarray]:
     data = words.texts.data
     tokens = Texts(data, np.append(words.spaces, len(data)))
@@ -122,20 +136,29 @@ def _tokens_of(words: Words) -> tuple[pa.Array, np.ndarray]:
 def _count(documents: DataFrame, itemise: Itemiser, item_type: str) -> DataFrame:
     """The ``count`` of each ``item``. Each batch is summed before it is shuffled."""
 
-    def merged(counts: list[pa.StructArray]) -> pa.StructArray:
-        items, times = pa.concat_arrays(counts).flatten()
-        encoded = items.dictionary_encode()
-        totals = np.bincount(encoded.indices.to_numpy(), times.to_numpy()).astype(np.int64)
-        return struct_array(values=encoded.dictionary, counts=totals)
+    def tally(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        items = pa.concat_arrays([itemise(Words.of(chunk))[0] for chunk in texts.chunks()])
+        if items.type == pa.int64():
+            # Sorting numbers is several times faster than hashing them.
+            distinct, counts = np.unique(items.to_numpy(), return_counts=True)
+            return pa.array(distinct), counts
+        distinct, counts = pc.value_counts(items).flatten()
+        return distinct, counts.to_numpy()
+
+    def merged(tallies: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+        items, counts = zip(*tallies)
+        encoded = pa.concat_arrays(items).dictionary_encode()
+        totals = np.bincount(encoded.indices.to_numpy(), np.concatenate(counts))
+        return encoded.dictionary, totals.astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = []
-            for chunk in Texts.of(batch["text"]).chunks(LOOKUP_BYTES):
-                counts.append(pc.value_counts(itemise(Words.of(chunk))[0]))
-                if len(counts) > 8:
-                    counts = [merged(counts)]
-            yield pa.record_batch(merged(counts).flatten(), ["item", "count"])
+            tallies = []
+            for texts in Texts.of(batch["text"]).chunks(COUNTED_BYTES):
+                tallies.append(tally(texts))
+                if len(tallies) > MERGED_RUNS:
+                    tallies = [merged(tallies)]
+            yield pa.record_batch(list(merged(tallies)), ["item", "count"])
 
     texts = documents.select(F.col("text").alias("text"))
     counts = texts.mapInArrow(count, f"item {item_type}, count bigint")
@@ -143,26 +166,67 @@ def _count(documents: DataFrame, itemise: Itemiser, item_type: str) -> DataFrame
 
 
 class _Head:
-    """The ``value`` of the ``size`` most frequent items of a model."""
+    """The ``value`` of at most ``size`` frequent items of a model.
+
+    Items are in the order of their codes. A table from hashed codes to places finds nearly all of
+    them in one step, and binary search finds those that lost their slot to a more frequent one.
+    """
 
     def __init__(self, values: DataFrame, size: int, itemise: Itemiser):
-        head = values.orderBy(F.desc("count"), "item").limit(size).toArrow()
-        self.items = head["item"].combine_chunks()
-        self.values = np.append(head["value"].to_numpy(), 0)
+        head = _most_frequent(values, size).toArrow()
+        head = head.take(np.argsort(_codes(head["item"].combine_chunks())))
         self.itemise = itemise
+        self.items, self.values = head["item"].combine_chunks(), head["value"].to_numpy()
+        self.codes = _codes(self.items)
+        self.bits = (2 * len(head) + 1).bit_length()
+        self.places = np.zeros(1 << self.bits, np.int32)
+        rarest_first = np.argsort(head["count"].to_numpy())
+        self.places[self._slots(self.codes[rarest_first])] = rarest_first
 
     def look_up(self, words: Words) -> pa.Array:
         """Each text's number of ``items``, the ``sum`` over those in the head, and its ``tail``."""
         items, offsets = self.itemise(words)
-        places = pc.index_in(items, self.items).fill_null(-1).to_numpy()
-        rare = np.flatnonzero(places < 0)
+        values, rare = np.zeros(len(items)), np.arange(len(items))
+        if len(self.items):
+            codes = _codes(items)
+            places = self.places[self._slots(codes)].astype(np.intp)
+            missed = np.flatnonzero(self.codes[places] != codes)
+            places[missed] = np.searchsorted(self.codes[:-1], codes[missed])
+            rare = np.flatnonzero(pc.not_equal(self.items.take(places), items))
+            values = self.values[places]
+            values[rare] = 0
         owners = np.searchsorted(offsets, rare, side="right") - 1
         return struct_array(
             items=np.diff(offsets),
-            sum=np.add.reduceat(self.values[places], offsets[:-1]),
+            sum=np.add.reduceat(values, offsets[:-1]),
             tail=list_array(owners, items.take(rare), len(offsets) - 1),
         )
 
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(MULTIPLIER) >> np.uint64(64 - self.bits)).view(np.int64)
+
+
+def _most_frequent(values: DataFrame, size: int) -> DataFrame:
+    """The items above a frequency that at most ``size`` of them reach.
+
+    It is read off a logarithmic histogram. A top-k would send ``size`` rows per partition to a
+    single task.
+    """
+    level = F.floor(16 * F.log2("count"))
+    for crowded, items in sorted(values.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        size -= items
+        if size < 0:
+            return values.where(level > crowded)
+    return values
+
+
+def _codes(items: pa.Array) -> np.ndarray:
+    """A number for each item, which different items seldom share."""
+    if items.type == pa.int64():
+        return items.to_numpy().view(np.uint64)
+    tokens = Texts.of(items)
+    return span_hashes(tokens.data, tokens.offsets[:-1], tokens.offsets[1:])
+
 
 def _tail(rows: DataFrame, model: str) -> DataFrame:
     return rows.select("row", F.explode(f"{model}.tail").alias("item"))

@@ -46,9 +46,10 @@ def grams_of(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
 def context_trie(counts: DataFrame, order: int) -> DataFrame:
     """One node per seen ``context`` of up to ``order`` symbols, from each ``gram``'s ``count``.
 
-    ``symbols`` maps what followed the context to its log10 probability there. Since a context's
-    symbols are among its parent's, what is excluded after an escape depends on that context alone,
-    and ``escape`` can hold the log10 of both the escape and the parent's renormalisation.
+    ``symbols`` maps what followed the context to its ``count`` and ``log_probability`` there. Since
+    a context's symbols are among its parent's, what is excluded after an escape depends on that
+    context alone, and ``escape`` can hold both the escape and the parent's renormalisation. All
+    logarithms are to base 10.
     """
     grams = counts.select(F.explode(_suffixes("gram", order)).alias("gram"), "count")
     edges = grams.groupBy("gram").agg(F.sum("count").alias("count"))
@@ -68,28 +69,31 @@ def context_trie(counts: DataFrame, order: int) -> DataFrame:
         F.col("parent_mass") / (F.col("parent_mass") - F.col("excluded")),
         1 / F.greatest(SYMBOLS - F.col("distinct"), F.lit(1)),
     )
-    symbols = F.transform_values(
-        F.map_from_entries("counts"), lambda _, count: F.log10(count / F.col("mass"))
-    )
+
+    def seen(_: Column, count: Column) -> Column:
+        chance = F.log10(count / F.col("mass"))
+        return F.struct(count.alias("count"), chance.alias("log_probability"))
+
     return nodes.join(parents, _without_oldest("context", order) == F.col("parent"), "left").select(
         "context",
-        symbols.alias("symbols"),
+        F.transform_values(F.map_from_entries("counts"), seen).alias("symbols"),
         F.log10(F.col("distinct") / F.col("mass") * renormalised).alias("escape"),
     )
 
 
-def seen_grams(counts: DataFrame) -> DataFrame:
-    """Add the ``log_probability`` of each counted ``gram``, which needs no escape."""
-    context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
-    mass = F.sum(F.col("count") + 1).over(context)
-    return counts.withColumn("log_probability", F.log10(F.col("count") / mass))
+def seen_grams(trie: DataFrame, order: int) -> DataFrame:
+    """The ``gram``, ``count`` and ``log_probability`` of all that the deepest nodes code."""
+    deepest = trie.where(F.col("context") >= 1 << SYMBOL_BITS * order)
+    edges = deepest.select("context", F.explode("symbols").alias("symbol", "seen"))
+    gram = F.shiftleft("context", SYMBOL_BITS) + F.col("symbol")
+    return edges.select(gram.alias("gram"), "seen.*")
 
 
 def predict(grams: DataFrame, trie: DataFrame, order: int) -> DataFrame:
     """The ``log_probability`` of each distinct ``gram``: its escapes, and then its symbol."""
     steps = grams.select("gram", F.explode(_suffixes("gram", order)).alias("suffix"))
     steps = steps.join(trie, F.shiftright("suffix", SYMBOL_BITS) == F.col("context"), "left")
-    coded = F.try_element_at("symbols", _symbol("gram"))
+    coded = F.try_element_at("symbols", _symbol("gram"))["log_probability"]
     escapes = F.sum(F.when(coded.isNull(), F.col("escape")))
     symbol = F.max_by(coded, F.when(coded.isNotNull(), F.col("suffix")))
     untrained = F.log10(F.lit(1 / SYMBOLS))

@@ -116,13 +116,11 @@ class Words:
         return owners, self.spaces[before], self.spaces[before + widths[owners]]
 
 
-def per_text(
-    compute: Callable[[Texts], pa.Array], data_type: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[[Column | str], Column]:
+def per_text(compute: Callable[[Texts], pa.Array], data_type: str) -> Callable[..., Column]:
     """Make a column function of ``compute``, which returns one value for each text of a chunk."""
 
     def in_chunks(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in Texts.of(column).chunks(chunk_bytes)])
+        return pa.concat_arrays([compute(chunk) for chunk in Texts.of(column).chunks()])
 
     return F.arrow_udf(in_chunks, data_type)
 
