@@ -7,21 +7,21 @@ from standpipe.operators.ordering import WindowOrder, in_group_order
 from standpipe.workspace import task_count
 
 
-def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
+def sainte_lague(parties: DataFrame, seats: int, batch_seats: int) -> DataFrame:
     """Award ``seats`` by highest quotients ``votes / 1``, ``votes / 3``, ``votes / 5`` and so on.
 
     ``parties`` is a stored table of ``party`` and ``votes``; equal quotients go to the lesser
-    party. Each ``round`` awards the next ``round_seats``. Returns, for each round and party that
+    party. Each ``batch`` awards the next ``batch_seats``. Returns, for each batch and party that
     wins in it, the ``seats_before`` and the ``seats`` won.
 
     The seats aren't enumerated. With n parties and h seats awarded, the last divisor lies between
     those that would be exact for h - n/2 and h + n/2 seats. Only the quotients in between are
-    ranked, a few per party and round however large the house is.
+    ranked, a few per party and batch however large the house is.
     """
     parties = parties.where(F.col("votes") > 0)
     count, total = parties.agg(F.count("*"), F.sum("votes")).first()
-    rounds = F.sequence(F.lit(0).cast("bigint"), F.lit(max(seats - 1, 0) // round_seats))
-    house = F.least((F.col("round") + 1) * round_seats, F.lit(seats))
+    batches = F.sequence(F.lit(0).cast("bigint"), F.lit(max(seats - 1, 0) // batch_seats))
+    house = F.least((F.col("batch") + 1) * batch_seats, F.lit(seats))
 
     def rounded_share(size: Column) -> Column:
         return F.greatest(F.floor(F.col("votes") / F.lit(total) * size + 0.5), F.lit(0))
@@ -30,7 +30,7 @@ def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
     last_contested = F.greatest(rounded_share(house + margin), F.col("sure") + 1)
     contested = (
         parties.repartition(task_count(parties.sparkSession), "party")
-        .withColumn("round", F.explode(rounds))
+        .withColumn("batch", F.explode(batches))
         .withColumn("sure", rounded_share(house - margin))
         .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, last_contested)))
         .withColumn("negated_quotient", -F.col("votes") / (2 * F.col("seat") - 1))
@@ -40,15 +40,15 @@ def sainte_lague(parties: DataFrame, seats: int, round_seats: int) -> DataFrame:
         sure_once = F.when(F.col("seat") == F.col("sure") + 1, F.col("sure"))
         rows = by_quotient.overall(by_quotient.numbered(rows, "rank"), "all_sure", F.sum(sure_once))
         won = F.count_if(F.col("rank") <= house - F.col("all_sure"))
-        return rows.groupBy("round", "party").agg((F.max("sure") + won).alias("held"))
+        return rows.groupBy("batch", "party").agg((F.max("sure") + won).alias("held"))
 
-    held = in_group_order(contested, ["round"], ["negated_quotient", "party"], award)
+    held = in_group_order(contested, ["batch"], ["negated_quotient", "party"], award)
 
-    # What a party holds after one round is what it had before the next.
+    # What a party holds after one batch is what it had before the next.
     twice = held.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
     before = F.sum(F.col("held") * F.col("later"))
     return (
-        twice.groupBy((F.col("round") + F.col("later")).alias("round"), "party")
+        twice.groupBy((F.col("batch") + F.col("later")).alias("batch"), "party")
         .agg(before.alias("seats_before"), (F.sum("held") - 2 * before).alias("seats"))
         .where(F.col("seats") > 0)
     )

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. They are rewired by alternating large-star and small-star
     steps (Kiveris et al., 2014) until they form stars. That never adds links and takes a number
-    of rounds that is logarithmic in practice. A node's neighbours are never gathered: its least
+    of passes that is logarithmic in practice. A node's neighbours are never gathered: its least
     one is an aggregate, which is joined back.
     """
     edges = links.select(

@@ -75,7 +75,7 @@ def exact_duplicate_groups(
 
     Texts are equal if they are identical without the ``ignored`` ASCII characters; the digest is
     of that form. Of equal texts, the row with the most code points stays, then the least id.
-    A table holds at most ``bucket_bytes``, or one longer text, and one round of partitioning cuts
+    A table holds at most ``bucket_bytes``, or one longer text, and one level of partitioning cuts
     a bucket into at most ``max_fan_out`` parts.
 
     A null text is empty, and a null ``doc_id`` comes after all others. Repeated rows each get a

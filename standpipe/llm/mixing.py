@@ -99,7 +99,9 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
     sized = spill(documents.select("doc_id", "source", _draw(recipe), size.alias("size")))
     sources = spill(_targets(sized, weights, recipe))
 
-    blocks = round((sources.agg(F.sum("target")).first()[0] or 0) / recipe.block_words)
+    # Whole words first, so that float noise can't decide about half a block.
+    budget = round(sources.agg(F.sum("target")).first()[0] or 0)
+    blocks = (budget + recipe.block_words // 2) // recipe.block_words
     parties = sources.select(F.col("source").alias("party"), F.col("target").alias("votes"))
     awarded = sainte_lague(parties, blocks, recipe.shard_blocks)
     quotas = spill(awarded.toDF("shard", "source", "first_block", "blocks"))

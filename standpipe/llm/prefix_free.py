@@ -80,7 +80,7 @@ def suffix_order(texts: Texts, depth: int, parser: Parser) -> tuple[np.ndarray,
 
 
 def _dictionary_ranks(dictionary: Texts, depth: int) -> np.ndarray:
-    """The rank of every suffix of a phrase. The first round sorts by up to seven bytes."""
+    """The rank of every suffix of a phrase. The first pass sorts by up to seven bytes."""
     size = len(dictionary.data)
     left = np.repeat(dictionary.offsets[1:], dictionary.lengths) - np.arange(size)
     known = min(7, depth)
@@ -94,7 +94,7 @@ def _suffix_ranks(keys: np.ndarray, left: np.ndarray, known: int, depth: int) ->
     """An inverse suffix array by prefix doubling; suffixes equal for ``depth`` symbols tie.
 
     ``keys`` order the suffixes by their first ``known`` symbols, and ``left`` are their lengths.
-    Each round sorts only those that still tie.
+    Each pass sorts only those that still tie.
     """
     size = len(keys)
     ranks = np.zeros(size + 1, np.int64)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from standpipe import filesystem
 from standpipe.llm.rows import pack, spill, unpack
 from standpipe.operators.ordering import WindowOrder, in_group_order
 
@@ -61,7 +62,7 @@ def write_shards(
     """Write one Parquet file per shard into the new ``folder``, and return them as a table."""
     sharded = assign_shards(documents, max_bytes, seed)
     sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
-    return documents.sparkSession.read.schema(sharded.schema).parquet(folder)
+    return documents.sparkSession.read.schema(sharded.schema).parquet(filesystem.literal(folder))
 
 
 def _prefix(code: str, depth: Column) -> Column:

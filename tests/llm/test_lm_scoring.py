@@ -24,7 +24,7 @@ def steps_of(text, order):
     return [(symbols[at - order : at], symbols[at]) for at in range(order, len(symbols))]
 
 
-def reference_scorer(training, order):
+def textbook_scorer(training, order):
     """Textbook coding: walk down the orders with an explicit set of excluded symbols."""
     followers = defaultdict(Counter)
     steps = Counter(step for text in training for step in steps_of(text, order))
@@ -59,7 +59,7 @@ def reference_scorer(training, order):
 def test_report_matches_brute_force(spark, corpus_dir):
     rows = stored(corpus_dir, "documents", "doc_id", "text")
     rows = [(i, i is not None and crc32(str(i).encode()) % 7 == 2, text) for i, text in rows]
-    score = reference_scorer([text for _, held_out, text in rows if not held_out], ORDER)
+    score = textbook_scorer([text for _, held_out, text in rows if not held_out], ORDER)
     result = language_model_scoring(spark, corpus_dir).drop("n_symbols", "bits_per_symbol")
     assert_same_rows(rows_of(result), [(i, held_out, *score(text)) for i, held_out, text in rows])
 
@@ -69,7 +69,7 @@ def test_the_tail_is_scored_like_the_head(spark, order, head_items, trained):
     rows = [row for row in odd_rows() if len(row[1] or "") < 5000]
     model = train_language_model(with_clashes(frame(spark, rows[:trained])), order)
     result = score_documents(with_clashes(frame(spark, rows)), model, head_items)
-    score = reference_scorer([row[1] for row in rows[:trained]], order)
+    score = textbook_scorer([row[1] for row in rows[:trained]], order)
     actual = rows_of(result.drop("n_symbols", "bits_per_symbol"))
     assert_same_rows(actual, [(row[0], *score(row[1])) for row in rows])
 

@@ -32,9 +32,10 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, st
         assert Counter(rows_of(result, "doc_id"))[(10,)] == 3
 
 
-def test_the_decisions_of_all_stages_take_effect(spark, corpora):
+def test_the_decisions_of_all_stages_take_effect(spark, corpora, tmp_path):
     folder = corpora["typical"]
-    result = corpus_pipeline.run(spark, folder).toArrow()
+    corpus_pipeline.main([f"--data={folder}", f"--output={tmp_path / 'shards'}"])
+    result = spark.read.parquet(str(tmp_path / "shards")).toArrow()
     documents = stored(folder, "documents", "doc_id", "text")
     assert set(rows_of(result, "doc_id", "text")) < set(documents)
     assert result["shard"].null_count == 0
