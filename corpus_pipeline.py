@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return rows of their input unchanged, extra columns included, and an empty table
 stays empty.
+
+As a script: ``python corpus_pipeline.py --data tables --output shards``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe.llm.decontamination import drop_contaminated
@@ -12,9 +16,10 @@ from standpipe.llm.language import keep_languages, train_language_identifier
 from standpipe.llm.mixing import cyclic_weights, mix_documents
 from standpipe.llm.queries import SOURCE_WEIGHTS
 from standpipe.llm.rows import spill
-from standpipe.llm.sharding import assign_shards
+from standpipe.llm.sharding import assign_shards, write_shards
 from standpipe.llm.simhash import drop_near_duplicates
 from standpipe.llm.tables import read_corpus_table
+from standpipe.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +64,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, with each one's result stored in the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and write its shards as files."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    shards = write_shards(_through(STAGES[:-1], build_session(), options.data), options.output)
+    print(f"{shards.count()} documents written")
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
