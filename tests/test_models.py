@@ -6,7 +6,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from standpipe.models import backtest, curves, imputation, outcomes, paths, year_effects
+from standpipe.models import (
+    backtest,
+    curves,
+    imputation,
+    outcomes,
+    paths,
+    robust_line,
+    year_effects,
+)
 from standpipe.models.kmeans import cluster_points
 from standpipe.models.robust_line import fit_robust_lines
 from standpipe.plans.forecast.cost import run_budget_allocation
@@ -233,3 +241,23 @@ def test_later_readings_do_not_reach_the_forecast(spark, data_dir):
     forecasts = [backtest.survey_coverage_backtest(r).drop("actual") for r in (rows, altered)]
     first, second = map(rows_of, forecasts)
     assert first and sorted(first) == sorted(second)
+
+
+def test_a_curve_that_does_not_settle_is_null_and_spares_the_others(spark, monkeypatch):
+    monkeypatch.setattr(curves, "MAX_STEPS", 2)
+    readings = {"flat": ("50", "50", "50"), "steep": ("1", "60", "99")}
+    rows = [
+        {"country": country, "year": year, "total_basic": cell}
+        for country, cells in readings.items()
+        for year, cell in enumerate(cells, 2000)
+    ]
+    fitted = curves.coverage_curve_fit(survey_frame(spark, rows))
+    assert_same_rows(rows_of(fitted, "country", "coverage_2030"), [("flat", 50.0), ("steep", None)])
+
+
+def test_a_line_that_is_not_proven_good_is_null_and_spares_the_others(spark, monkeypatch):
+    monkeypatch.setattr(robust_line, "RESOLUTIONS", (8,))
+    rows = [(key, x, slope * x) for key, slope in [("flat", 0), ("steep", 5)] for x in range(9)]
+    with pytest.warns(RuntimeWarning, match="not within"):
+        lines = fit_robust_lines(frame(spark, rows, "key string, x double, y double"), ["key"])
+    assert_same_rows(rows_of(lines, "key", "slope"), [("flat", 0.0), ("steep", None)])
