@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from standpipe import vocabulary
 from standpipe.functions.arithmetic import row_sum
 from standpipe.functions.classify import is_baseline
-from standpipe.operators.grouping import last_per_key
 from standpipe.operators.joins import attach_baseline
 from standpipe.operators.reshape import stack
 from standpipe.settings import Settings
@@ -50,8 +49,8 @@ def valued(facts: DataFrame) -> DataFrame:
 
 def current_facts(facts: DataFrame, *also: str) -> DataFrame:
     """The current fact of each series and year: its ``RECENCY``, ``value`` and ``also``."""
-    needed = valued(facts).select(*SERIES_YEAR, *RECENCY, "value", *also)
-    return last_per_key(needed, SERIES_YEAR, RECENCY)
+    newest = [F.max_by(name, "recency").alias(name) for name in (*RECENCY, "value", *also)]
+    return _dated(facts).groupBy(*SERIES_YEAR).agg(*newest)
 
 
 def facts_to_report(facts: DataFrame, settings: Settings) -> DataFrame:
@@ -61,12 +60,7 @@ def facts_to_report(facts: DataFrame, settings: Settings) -> DataFrame:
 
 def current_values(facts: DataFrame) -> DataFrame:
     """One row per series and year with just its current ``value``."""
-    # One decimal that sorts like RECENCY. With a struct in its place, Spark would have to sort the
-    # facts instead of aggregating them in a hash table.
-    export_time = F.unix_micros("exported_at").cast("decimal(18, 0)")
-    recency = export_time * F.expr(f"{2**64}BD") + F.col("fact_id")
-    dated = valued(facts).withColumn("recency", recency)
-    return dated.groupBy(*SERIES_YEAR).agg(F.max_by("value", "recency").alias("value"))
+    return current_facts(facts).drop(*RECENCY)
 
 
 def current_columns(
@@ -77,9 +71,11 @@ def current_columns(
     Each column takes the facts that satisfy its condition, which together with ``keys`` must
     single out one series and year.
     """
-    dated = F.struct(*RECENCY, "value")
-    picked = [F.max(F.when(test, dated))["value"].alias(name) for name, test in columns.items()]
-    return valued(facts).where(reduce(or_, columns.values())).groupBy(*keys).agg(*picked)
+    picked = [
+        F.max_by("value", F.when(test, F.col("recency"))).alias(name)
+        for name, test in columns.items()
+    ]
+    return _dated(facts).where(reduce(or_, columns.values())).groupBy(*keys).agg(*picked)
 
 
 def access_shares(facts: DataFrame, statuses: Mapping[str, str]) -> DataFrame:
@@ -144,3 +140,13 @@ def against_baseline(
 def change_from_baseline(column: str) -> Column:
     """A column minus its baseline, on the rows of ``against_baseline``."""
     return F.col(column) - F.col(f"baseline_{column}")
+
+
+def _dated(facts: DataFrame) -> DataFrame:
+    """The facts that have a value, with one decimal ``recency`` that sorts like ``RECENCY``.
+
+    With a struct in its place, Spark would sort the facts instead of using a hash table.
+    """
+    export_time = F.unix_micros("exported_at").cast("decimal(18, 0)")
+    recency = export_time * F.expr(f"{2**64}BD") + F.col("fact_id")
+    return valued(facts).withColumn("recency", recency)

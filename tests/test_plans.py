@@ -56,6 +56,7 @@ def test_the_progress_report_is_one_pruned_scan_and_one_shuffle(facts):
 def test_coverage_is_reduced_before_its_only_shuffle(facts):
     plan = plan_of(coverage(facts))
     assert plan.count("Exchange") == 1 and "partial_" in plan and "In(indicator" in plan
+    assert "Sort" not in plan
 
 
 def test_ordinary_series_are_shuffled_once_and_hot_ones_reduced_first(facts, configure):
