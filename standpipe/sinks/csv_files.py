@@ -7,15 +7,17 @@ so name order is row order.
 import csv
 import io
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.operators.ordering import SlicedOrder
 
 MAX_FILE_BYTES = 100_000_000
+PARALLEL_RENAMES = 32
 
 
 class WrittenFile(NamedTuple):
@@ -61,19 +63,25 @@ def write_files(
     opening = F.when(F.row_number().over(in_file) == 1, heading)
     text = lines.select("_file", F.concat_ws("", opening, "_line"))
 
-    written = []
     with filesystem.scratch_folder(spark, folder) as drafts:
-        text.write.partitionBy("_file").text(drafts)
-        in_order = sorted(
-            (part for part in filesystem.names_in(spark, drafts) if part.startswith("_file=")),
-            key=lambda part: int(part.partition("=")[2]),
-        )
-        for position, part in enumerate(in_order, 1):
-            (draft,) = filesystem.names_in(spark, filesystem.join(drafts, part))
-            target = filesystem.join(folder, _file_name(name, position))
-            filesystem.rename(spark, filesystem.join(drafts, part, draft), target)
-            written.append(WrittenFile(_file_name(name, position), filesystem.size(spark, target)))
-    return written
+        text.write.partitionBy("_file").option("maxRecordsPerFile", 0).text(drafts)
+        return _name_drafts(spark, drafts, folder, name)
+
+
+def _name_drafts(spark: SparkSession, drafts: str, folder: str, name: str) -> list[WrittenFile]:
+    """Move the one file of each ``_file=`` partition into ``folder``, under its final name."""
+
+    def move(position: int, number: int) -> WrittenFile:
+        partition = filesystem.join(drafts, f"_file={number}")
+        (draft,) = filesystem.names_in(spark, partition)
+        target = filesystem.join(folder, _file_name(name, position))
+        filesystem.rename(spark, filesystem.join(partition, draft), target)
+        return WrittenFile(_file_name(name, position), filesystem.size(spark, target))
+
+    found = [entry.partition("_file=")[2] for entry in filesystem.names_in(spark, drafts)]
+    numbers = sorted(int(number) for number in found if number)
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        return list(pool.map(move, range(1, len(numbers) + 1), numbers))
 
 
 def _file_name(name: str, position: int) -> str:

@@ -8,7 +8,8 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -66,21 +67,30 @@ def decode_workbooks(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch.column("content")):
+                # Damage may show only at the end, so a workbook's rows are held back until then.
                 try:
-                    rows, error = list(_workbook_rows(content.as_py(), sheets)), None
+                    rows = _workbook_rows(content.as_py(), sheets)
+                    chunks = _as_columns(chain(rows, [(None, None, None, None, None)]))
                 except DAMAGE as damage:
-                    rows, error = [], f"{type(damage).__name__}: {damage}"
-                rows.append((None, None, None, None, error))
-                for start in range(0, len(rows), ROWS_PER_BATCH):
-                    chunk = rows[start : start + ROWS_PER_BATCH]
-                    arrays = [pa.repeat(batch.column(name)[index], len(chunk)) for name in kept]
-                    arrays += map(pa.array, zip(*chunk), ROW_TYPES)
-                    yield pa.RecordBatch.from_arrays(arrays, names)
+                    error = f"{type(damage).__name__}: {damage}"
+                    chunks = _as_columns([(None, None, None, None, error)])
+                for columns in chunks:
+                    size = len(columns[0])
+                    arrays = [pa.repeat(batch.column(name)[index], size) for name in kept]
+                    yield pa.RecordBatch.from_arrays(arrays + columns, names)
 
     dealt = files.repartition(task_count(files.sparkSession), "file_name") if spread else files
     return dealt.mapInArrow(decode, schema)
 
 
+def _as_columns(rows: Iterable[tuple]) -> list[list[pa.Array]]:
+    """Rows in batches of Arrow columns, which take a fraction of the memory of tuples."""
+    rows, chunks = iter(rows), []
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        chunks.append(list(map(pa.array, zip(*chunk), ROW_TYPES)))
+    return chunks
+
+
 def _workbook_rows(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as package:
         workbook = dict(_relationships(package, "").values())["officeDocument"]
