@@ -3,6 +3,7 @@
 Exports come as a folder or as an archive table, and lookups as a folder or as ``Lookups``.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -58,17 +59,17 @@ def build_dashboard(
     ``measure_count`` and absolute ``measure_total`` of the finite values in its main column.
     """
 
-    def write(report: FilledReport, edition: str) -> DataFrame:
+    def write(report: FilledReport) -> DataFrame:
         layout, rows, measure = report
         path = filesystem.join(edition, layout.name)
         layout.write(rows, path)
         written = layout.read(spark, path, rows.schema)
-        return written.select(F.lit(layout.name).alias("report"), *control_totals(measure))
+        totals = written.select(F.lit(layout.name).alias("report"), *control_totals(measure))
+        return materialize(totals)
 
     with new_edition(spark, output_dir, DASHBOARD) as edition:
         facts, lookups = load_facts(spark, exports, lookups, edition, settings)
-        reports = forecast_reports(facts, lookups, settings)
-        totals = side_by_side(spark, *[partial(write, report, edition) for report in reports])
+        totals = write_forecast_reports(facts, lookups, settings, write)
     return reduce(DataFrame.unionByName, totals)
 
 
@@ -130,17 +131,34 @@ def load_facts(
     return side_by_side(spark, build, set_aside)[0], labels
 
 
-def forecast_reports(facts: DataFrame, lookups: Lookups, settings: Settings) -> list[FilledReport]:
-    """The facts and the four reports that are derived from them."""
-    full_access = full_access_year_report(facts, lookups.country, settings)
-    rates = materialize(progress_rate_report(facts, settings))
-    return [
-        FilledReport(FACT_REPORT, facts, "value"),
-        FilledReport(FULL_ACCESS_REPORT, full_access, "year_text"),
-        FilledReport(rate_report_layout(settings), rates, "progress_rate"),
-        FilledReport(FACTOR_REPORT, progress_factor_report(rates), "factor"),
-        FilledReport(DIFFERENCE_REPORT, scenario_difference_report(facts, settings), "value"),
-    ]
+def write_forecast_reports(
+    facts: DataFrame,
+    lookups: Lookups,
+    settings: Settings,
+    write: Callable[[FilledReport], DataFrame],
+) -> list[DataFrame]:
+    """Hand the facts and the four reports derived from them to ``write``, side by side."""
+    spark = facts.sparkSession
+
+    def full_access() -> DataFrame:
+        rows = full_access_year_report(facts, lookups.country, settings)
+        return write(FilledReport(FULL_ACCESS_REPORT, rows, "year_text"))
+
+    def differences() -> DataFrame:
+        rows = scenario_difference_report(facts, settings)
+        return write(FilledReport(DIFFERENCE_REPORT, rows, "value"))
+
+    def progress() -> list[DataFrame]:
+        rates = materialize(progress_rate_report(facts, settings))
+        return side_by_side(
+            spark,
+            lambda: write(FilledReport(rate_report_layout(settings), rates, "progress_rate")),
+            lambda: write(FilledReport(FACTOR_REPORT, progress_factor_report(rates), "factor")),
+        )
+
+    all_facts = partial(write, FilledReport(FACT_REPORT, facts, "value"))
+    *single, pair = side_by_side(spark, all_facts, full_access, differences, progress)
+    return single + pair
 
 
 def control_totals(measure: str) -> list[Column]:

@@ -11,8 +11,8 @@ from standpipe.plans.dashboard import differences, keys
 from standpipe.plans.dashboard.build import (
     FilledReport,
     control_totals,
-    forecast_reports,
     load_facts,
+    write_forecast_reports,
 )
 from standpipe.plans.survey.history import HISTORY_REPORT, write_survey_history
 from standpipe.settings import FAITHFUL, Settings
@@ -80,15 +80,16 @@ def publish_dashboard(
         columns = list(layout.headers)
         return describe(layout.name, files, columns, columns.index(measure))
 
-    def write_all(reports: list[FilledReport]) -> list[DataFrame]:
-        return side_by_side(spark, *[partial(write, report) for report in reports])
-
     def forecasts() -> list[DataFrame]:
         facts, labels = load_facts(spark, exports, lookups, edition, settings)
+
+        def write_forecast(report: FilledReport) -> DataFrame:
+            return write(_in_published_order(report, facts, settings))
+
         reports, key_tables = side_by_side(
             spark,
-            lambda: write_all(_forecast_reports(facts, labels, settings)),
-            lambda: write_all(_key_tables(facts)),
+            lambda: write_forecast_reports(facts, labels, settings, write_forecast),
+            lambda: side_by_side(spark, *[partial(write, table) for table in _key_tables(facts)]),
         )
         return reports + key_tables
 
@@ -123,10 +124,12 @@ def run_dashboard_publication(
     )
 
 
-def _forecast_reports(facts: DataFrame, lookups: Lookups, settings: Settings) -> list[FilledReport]:
-    *others, by_label = forecast_reports(facts, lookups, settings)
-    rows = materialize(differences.with_first_appearance(by_label.rows, facts, settings))
-    return [*others, FilledReport(differences.BY_APPEARANCE, rows, by_label.measure)]
+def _in_published_order(report: FilledReport, facts: DataFrame, settings: Settings) -> FilledReport:
+    """The differences list their scenarios by first appearance; other reports stay as they are."""
+    if report.layout != differences.DIFFERENCE_REPORT:
+        return report
+    rows = materialize(differences.with_first_appearance(report.rows, facts, settings))
+    return FilledReport(differences.BY_APPEARANCE, rows, report.measure)
 
 
 def _key_tables(facts: DataFrame) -> list[FilledReport]:

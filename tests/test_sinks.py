@@ -57,6 +57,13 @@ def test_one_huge_row_barely_changes_the_number_of_files(spark, folder):
         write("impossible", 5000)
 
 
+def test_name_order_holds_for_over_a_thousand_files_of_one_task(spark, configure, folder):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    files = Report("ids", {"id": "Id"}, ["id"]).write_files(spark.range(1000, 2020), folder, "n", 9)
+    assert len(files) == 1020
+    assert read_report(folder)[1] == [[str(n)] for n in range(1000, 2020)]
+
+
 def test_a_new_edition_leaves_readers_of_the_old_one_alone(spark, folder):
     old = publish_table(spark.range(50), folder, "ids")
     publish_table(spark.range(0), folder, "ids")
