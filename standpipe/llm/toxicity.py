@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from standpipe.llm.features import Indicators, Tokens, Vocabulary, lower_case, ngrams
 from standpipe.llm.linear import log_count_ratios, sigmoid
 from standpipe.llm.sampling import Sample, SampleBound, draw_sample
-from standpipe.llm.texts import Texts, eight_bytes, per_text, scramble
+from standpipe.llm.texts import Texts, eight_bytes, per_text, run_heads, scramble
 
 SAMPLE = SampleBound(texts=20_000, text_bytes=24 << 20)
 CANDIDATE_FEATURES = 1 << 19
 MAX_FEATURES = 1 << 13
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A stem that returns within this many words is an echo, and a feature of its own.
+ECHO_WORDS = 64
 # Texts labelled clean are fitted to this probability, not to zero. Otherwise the bias sinks so far
 # that it takes several insults to outweigh it.
 CLEAN_TARGET = 0.01
@@ -46,7 +48,7 @@ IDENTITY_TERMS = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over at most ``MAX_FEATURES`` words, stems and word pairs."""
+    """A logistic model over at most ``MAX_FEATURES`` words, word pairs, stems and echoes."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -64,7 +66,7 @@ def train_toxicity_model(
     label: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    penalty: float = 1.0,
+    penalty: float = 2.0,
     sample: SampleBound = SAMPLE,
 ) -> ToxicityModel:
     """Learn from ``labels``, which has a ``doc_id`` and in ``label`` a 1 for toxic, else 0.
@@ -143,13 +145,17 @@ def _fit(
 
 
 def _telling_features(texts: Texts, signs: np.ndarray) -> tuple[Vocabulary, Indicators, np.ndarray]:
-    """The features that set the classes furthest apart, their rows and their log-count ratios."""
+    """The features that point most to toxic texts, their rows and their log-count ratios.
+
+    Those that point to clean texts are left out, so that polite words don't excuse an insult.
+    """
     hashed = Indicators.of(texts, _features)
     candidates = Vocabulary.of(hashed, CANDIDATE_FEATURES)
     rows = candidates.encode(hashed)
     ratios = log_count_ratios(rows, signs, len(candidates))
     evidence = ratios**2 * np.log1p(rows.column_sums(np.ones(len(rows)), len(candidates)))
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    best = np.argsort(-evidence, kind="stable")
+    best = best[ratios[best] > 0][:MAX_FEATURES]
     vocabulary = Vocabulary(candidates.index[best])
     return vocabulary, vocabulary.encode(hashed), ratios[best]
 
@@ -185,7 +191,7 @@ def _minimise(
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words and word pairs in lower case, and word stems, which catch inflected forms."""
+    """Words and word pairs in lower case, stems, which catch inflected forms, and echoes."""
     lowered = lower_case(texts)
     tokens = Tokens.of(lowered)
     words = np.flatnonzero(tokens.is_word)
@@ -194,5 +200,21 @@ def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ngrams(owners, tokens.hashes[words], length)
     beginnings, lengths = eight_bytes(lowered.data)[starts], tokens.ends[words] - starts
     for size in STEM_BYTES:
-        stemmed = lengths >= size
-        yield owners[stemmed], scramble(beginnings[stemmed] & np.uint64((1 << 8 * size) - 1))
+        places = np.flatnonzero(lengths >= size)
+        stems = scramble(beginnings[places] & np.uint64((1 << 8 * size) - 1))
+        yield owners[places], stems
+        yield _echoes(owners[places], places, stems)
+
+
+def _echoes(
+    owners: np.ndarray, places: np.ndarray, stems: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that return within ``ECHO_WORDS`` in their text.
+
+    They tell a tirade from the harmless use of an ambiguous word. A count over the whole text
+    would not, because a long text repeats many words by chance.
+    """
+    order = np.argsort(stems, kind="stable")
+    owners, places, stems = owners[order], places[order], stems[order]
+    returns = ~run_heads(stems, owners) & (np.diff(places, prepend=0) <= ECHO_WORDS)
+    return owners[returns], scramble(stems[returns] + np.uint64(1))

@@ -118,6 +118,22 @@ def test_pairing_clears_neutral_mentions_but_not_insults(spark):
     assert mention < 0.1 and abs(mention - twin) < 0.02 and insult > 0.7
 
 
+def test_a_tirade_is_toxic_in_any_surroundings_but_scattered_uses_are_not(spark):
+    # Made-up training texts, in which an ambiguous word is abuse only where it is piled up.
+    toxic = [f"{prose(n, 9)} trash {prose(-n, 3)} trashy {prose(n + 900, 9)}" for n in range(60)]
+    single = [f"{prose(n, 9)} {('trash', 'trashy')[n % 2]} {prose(-n, 9)}" for n in range(60, 120)]
+    polite = [f"thank you kindly {prose(n, 20)}" for n in range(120, 300)]
+    labels = frame(spark, [(n, None, int(n < 60)) for n in range(300)], LABELS)
+    model = train_toxicity_model(frame(spark, enumerate(toxic + single + polite)), labels)
+
+    filler = "thank you kindly " * 2000
+    tirades = ["Trash, trashy trash!", f"{filler} trash, trashy trash! {filler}"]
+    harmless = ["take out the trash", "trash day", f"trash {filler} trash {filler} trash"]
+    scored = sorted(score_toxicity(frame(spark, enumerate(tirades + harmless)), model).collect())
+    scores = [row.toxicity_score for row in scored]
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] > 0.7 and max(scores[2:]) < 0.3
+
+
 def test_families_first_and_then_their_languages(spark):
     def written(seeds):
         return [(n, prose(n, 25, parts), code) for code, parts in SYLLABLES.items() for n in seeds]
