@@ -18,7 +18,8 @@ from standpipe.operators.ordering import SlicedOrder
 from standpipe.operators.reshape import collect_bounded
 from standpipe.workspace import materialize
 
-MAX_PASSES = 200
+# The grid only gives the passes over the points their start, so it need not settle.
+GRID_PASSES = 200
 
 # Points this close to their centre are copies of it up to float noise.
 NOISE = 1e-6
@@ -40,10 +41,16 @@ def cluster_points(
     each of the few values of ``key``. Every point belongs to a nearest centre, and every centre
     lies within ``tolerance`` of its members' mean on every axis. No cluster is empty; there are
     fewer only if there are fewer distinct positions. Clusters are numbered by their centre's sum.
+
+    The passes need no limit: each lowers the sum of squared distances, so centres recur only if
+    two positions are too close for a double to hold their distance. Those count as one.
     """
+    if tolerance < 2 * NOISE:
+        raise ValueError(f"tolerance must be at least {2 * NOISE}")
     points = materialize(points)
     centres = _rough_centres(points, key, clusters, dimensions, cell_size)
-    for _ in range(MAX_PASSES):
+    wanted, tried = dict.fromkeys(centres, clusters), {value: [] for value in centres}
+    while True:
         assigned = _assign(points, key, centres, dimensions)
         summaries = assigned.groupBy(key, "cluster").agg(
             _mean_position(dimensions).alias("mean"),
@@ -54,15 +61,17 @@ def cluster_points(
         by_key = {value: [] for value in centres}
         for summary in sorted(summaries.collect()):
             by_key[summary[key]].append(summary)
-        moving = {
-            value: _moved(found, clusters)
-            for value, found in by_key.items()
-            if not _is_settled(centres[value], found, clusters, tolerance)
-        }
+        moving = {}
+        for value, found in by_key.items():
+            if _is_settled(centres[value], found, wanted[value], tolerance):
+                continue
+            if centres[value] in tried[value]:
+                wanted[value] = len(found)
+            tried[value].append(centres[value])
+            moving[value] = _moved(found, wanted[value])
         if not moving:
             return assigned
         centres |= moving
-    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _mean_position(dimensions: int) -> Column:
@@ -92,7 +101,7 @@ def _settle_on_grid(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values(["start", "cell"])
     means, weights = np.stack(cells["mean"]), cells["weight"].to_numpy()
     labels = cells["start"].to_numpy()
-    for _ in range(MAX_PASSES):
+    for _ in range(GRID_PASSES):
         members = [labels == label for label in np.unique(labels)]
         centres = np.stack([np.average(means[own], 0, weights[own]) for own in members])
         before, labels = labels, np.square(means[:, None] - centres).sum(axis=2).argmin(axis=1)

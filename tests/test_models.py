@@ -87,11 +87,12 @@ def test_no_cluster_is_empty_when_most_points_coincide(spark):
         "six": [0.0] * 40 + [0.1, 0.2, 50.0, 50.1, 99.0],
         "two": [10.0] * 20 + [20.0],
         "noise": [0.3] * 9 + [0.1 + 0.2],
+        "underflow": [0.0, 1e-200, 30.0],
     }
     points = [(key, str(n), [at, at]) for key in spots for n, at in enumerate(spots[key])]
     rows = frame(spark, points, "key string, name string, position array<double>")
     found = cluster_points(rows, "key", 5, 2).groupBy("key").agg(F.count_distinct("cluster"))
-    assert dict(rows_of(found)) == {"six": 5, "two": 2, "noise": 2}
+    assert dict(rows_of(found)) == {"six": 5, "two": 2, "noise": 2, "underflow": 2}
 
 
 def test_budget_is_kept_and_well_spent(spark, data_dir):
