@@ -3,11 +3,18 @@
 A window as long as the shortest pattern slides over the text. The block of bytes at its end says,
 through the *shift table*, how far it can jump without passing a pattern. Where it can't jump, the
 hashes of that block and of the window's first one select a bucket of patterns to compare.
+
+Patterns made from one template all share a bucket. So each bucket is kept in byte order, and the
+comparisons are those of a binary search.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from standpipe.llm.texts import eight_bytes, scramble
 
@@ -27,28 +34,49 @@ class PatternSet:
         self.source, self.starts, self.ends = source, starts, ends
         blocks = eight_bytes(np.frombuffer(source, np.uint8))
         lengths = ends - starts
-        classes = np.frexp(np.minimum(lengths, MAX_WINDOW // 2))[1]
-        self.tables = []
+        patterns = map(self.pattern, range(len(starts)))
+        in_order = pc.sort_indices(pa.array(patterns, pa.large_binary())).cast("int64").to_numpy()
+        classes = np.frexp(np.minimum(lengths[in_order], MAX_WINDOW // 2))[1]
+        self.longest, self.tables = int(lengths.max(initial=0)), []
         for length_class in np.unique(classes):
-            members = np.flatnonzero(classes == length_class)
+            members = in_order[classes == length_class]
             window = min(int(lengths[members].min()), MAX_WINDOW)
             self.tables.append(ShiftTable(blocks, starts[members], members, window))
 
+    def pattern(self, number: int) -> bytes:
+        """The bytes of one pattern."""
+        return self.source[self.starts[number] : self.ends[number]]
+
     def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and pattern number of every occurrence, overlapping ones too."""
         text, blocks = data.tobytes(), eight_bytes(data)
         found = [
             (position, pattern)
             for table in self.tables
-            for position, pattern in table.candidates(blocks, len(data))
-            if text.startswith(self.source[self.starts[pattern] : self.ends[pattern]], position)
+            for position, bucket in table.candidates(blocks, len(data))
+            for pattern in self._prefixes(text[position : position + self.longest], bucket)
         ]
         positions, patterns = np.array(found, np.int64).reshape(-1, 2).T
         return positions, patterns
 
+    def _prefixes(self, passage: bytes, bucket: np.ndarray) -> Iterator[int]:
+        """The patterns in ``bucket`` that ``passage`` starts with.
+
+        Each is the last pattern that doesn't sort after the passage, or else a prefix of what the
+        two have in common.
+        """
+        beyond = len(bucket)
+        while beyond := bisect_right(bucket, passage, hi=beyond, key=self.pattern):
+            beyond -= 1
+            nearest = self.pattern(bucket[beyond])
+            if passage.startswith(nearest):
+                yield bucket[beyond]
+            else:
+                passage = commonprefix([passage, nearest])
+
 
 class ShiftTable:
-    """The shifts and buckets for the first ``window`` bytes of some patterns."""
+    """The shifts and buckets for the first ``window`` bytes of patterns in byte order."""
 
     def __init__(self, blocks: np.ndarray, starts: np.ndarray, numbers: np.ndarray, window: int):
         block = min(8, window // 2 + 1)
@@ -61,17 +89,16 @@ class ShiftTable:
             self.shifts[self._hash(blocks[starts + offset])] = self.last_block - offset
 
         buckets = self._bucket(blocks, starts)
-        order = np.argsort(buckets)
+        order = np.argsort(buckets, kind="stable")
         self.buckets, self.numbers = buckets[order], numbers[order]
 
-    def candidates(self, blocks: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """Positions in a text of ``size`` bytes, with the patterns that may start there."""
+    def candidates(self, blocks: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Positions in a text of ``size`` bytes, each with the patterns that may start there."""
         stops = self.stops(blocks, size)
         buckets = self._bucket(blocks, stops)
         first, last = (np.searchsorted(self.buckets, buckets, side) for side in ("left", "right"))
         for stop in np.flatnonzero(first < last):
-            for number in self.numbers[first[stop] : last[stop]]:
-                yield stops[stop], number
+            yield stops[stop], self.numbers[first[stop] : last[stop]]
 
     def stops(self, blocks: np.ndarray, size: int) -> np.ndarray:
         """The positions at which the window can't jump."""

@@ -32,7 +32,7 @@ PIECES = st.lists(st.sampled_from([b"a", b"b", b"\0", b"ab" * 20, b"a" * 130]),
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.sets(PIECES.map(b"".join), max_size=6).map(sorted), PIECES.map(b"".join))
+@given(st.lists(PIECES.map(b"".join), max_size=12, unique=True), PIECES.map(b"".join))
 def test_search_finds_every_occurrence(patterns, text):
     found = patterns_of(patterns).find(np.frombuffer(text, np.uint8))
     assert sorted(zip(*found)) == [
@@ -43,6 +43,16 @@ def test_search_finds_every_occurrence(patterns, text):
     ]
 
 
+def test_patterns_from_one_template_are_not_all_compared(monkeypatch):
+    lead = b"which of the following statements about the passage above is true of case "
+    patterns = patterns_of([lead + str(number).encode() for number in range(5000)])
+    compared, look_up = [], patterns.pattern
+    monkeypatch.setattr(patterns, "pattern", lambda n: compared.append(n) or look_up(n))
+    found = patterns.find(np.frombuffer(b"so " + lead + b"1234? " + lead + b"x", np.uint8))
+    assert sorted(zip(*found)) == [(3, 1), (3, 12), (3, 123), (3, 1234)]
+    assert len(compared) < 200
+
+
 def test_shifts_skip_most_of_a_clean_text():
     (table,) = patterns_of([prose(seed, 12).encode() for seed in range(50)]).tables
     text = np.frombuffer(prose(99, 5000).encode(), np.uint8)
