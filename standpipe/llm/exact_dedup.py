@@ -91,7 +91,7 @@ def drop_exact_duplicates(
     bucket_bytes: int = BUCKET_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
-    """The rows, unchanged, that ``exact_duplicate_groups`` keeps."""
+    """The rows, unchanged, that ``exact_duplicate_groups`` keeps; ``keep_once`` settles ties."""
     return keep_once(documents, _judge(documents, ignored, bucket_bytes, max_fan_out).where("kept"))
 
 

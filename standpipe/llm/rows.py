@@ -40,8 +40,12 @@ def with_fields(documents: DataFrame, struct: Column, names: Sequence[str]) -> D
 
 
 def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each ``KEY`` in ``keys``."""
-    once = pack(documents, *row_key()).dropDuplicates(KEY)
+    """One row of ``documents`` for each ``KEY`` in ``keys``.
+
+    Of rows with equal id and text, the one whose other columns come first as a string stays.
+    """
+    first = F.min_by(DOCUMENT, F.col(DOCUMENT).dropFields("text").cast("string"))
+    once = pack(documents, *row_key()).groupBy(*KEY).agg(first.alias(DOCUMENT))
     return unpack(once.join(keys, KEY, "left_semi"))
 
 

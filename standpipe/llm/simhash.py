@@ -75,7 +75,10 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     trie_leaves: int = TRIE_LEAVES,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of ``near_duplicate_groups``: one with its least id."""
+    """Exactly one row, unchanged, of each of ``near_duplicate_groups``: one with its least id.
+
+    A tie is settled by the rows' other values, never by their order or partitioning.
+    """
     _, groups = _group(documents, shingle_words, max_distance, trie_leaves)
     return keep_once(documents, _leaders(groups).select("leader.*"))
 

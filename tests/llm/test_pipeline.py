@@ -32,6 +32,14 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, st
         assert Counter(rows_of(result, "doc_id"))[(10,)] == 3
 
 
+def test_the_same_copy_stays_in_any_row_order(spark, corpora):
+    rows = [(1, "one two three", "en", source) for source in ("web", "books", None)]
+    for ordered in (rows, rows[::-1]):
+        documents = frame(spark, ordered).selectExpr("*", "map('a', 1) AS tags")
+        kept = corpus_pipeline.keep_one_of_near_copies(spark, documents, corpora["odd"])
+        assert rows_of(kept, "doc_id", "source") == [(1, "books")]
+
+
 def test_the_decisions_of_all_stages_take_effect(spark, corpora, tmp_path):
     folder = corpora["typical"]
     corpus_pipeline.main([f"--data={folder}", f"--output={tmp_path / 'shards'}"])
