@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.operators.grouping import last_per_key
-from standpipe.workspace import task_count
+from standpipe.workspace import of_unknown_size, task_count
 
 DELIVERY_LOG = "_deliveries"
 DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
@@ -67,7 +67,7 @@ def list_folder(
             yield pa.RecordBatch.from_pylist(files[start : start + NAMES_PER_TRANSFER])
 
     one_task = spark.range(1, numPartitions=1)
-    listed = one_task.mapInArrow(list_files, "stored_as string, modified bigint")
+    listed = of_unknown_size(one_task.mapInArrow(list_files, "stored_as string, modified bigint"))
     name, arrival = F.substring_index("stored_as", "/", -1), F.timestamp_micros("modified")
     log_path = filesystem.join(folder, DELIVERY_LOG)
     if filesystem.exists(spark, log_path):

@@ -12,7 +12,7 @@ from standpipe.operators.grouping import last_per_key
 from standpipe.sources.csv_grid import cells_of, records_of
 from standpipe.sources.folders import read_folder
 from standpipe.sources.tables import read_table
-from standpipe.workspace import materialize
+from standpipe.workspace import stash
 
 # The headers of the code and label columns by which a lookup file is recognised.
 LOOKUP_HEADERS = {
@@ -80,7 +80,7 @@ def read_lookup_folder(spark: SparkSession, folder: str) -> Lookups:
     order. A missing lookup is an error, as the reports would come out empty or unlabelled.
     """
     files = read_folder(spark, folder, "*.csv", subfolders=list(LOOKUP_HEADERS))
-    lines = materialize(lookup_lines(files.drop("arrived_at")))
+    lines = stash(lookup_lines(files.drop("arrived_at")))
     found = lines.agg(F.collect_set("kind")).first()[0]
     for kind, headers in LOOKUP_HEADERS.items():
         if kind not in found:

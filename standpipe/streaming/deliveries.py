@@ -20,7 +20,7 @@ from standpipe.sources.folders import FILES_PER_BATCH, note_arrivals, watch_fold
 from standpipe.sources.lookups import Lookups
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.runner import for_each_batch
-from standpipe.workspace import materialize, output_folder
+from standpipe.workspace import materialize, of_unknown_size, output_folder
 
 ARRIVED_EXPORTS = "arrived_exports"
 STREAMED_FACTS = "streamed_facts"
@@ -65,7 +65,7 @@ def start_export_ingest(
 
     def append(batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
-        series, unusable = parse_exports(batch)
+        series, unusable = parse_exports(of_unknown_size(batch))
         facts = yearly_facts(labelled_series(series, lookups, settings), settings)
         unusable_parts_table(spark, output_dir).merge(batch_id, unusable)
         return streamed_facts_table(spark, output_dir).merge(batch_id, facts)

@@ -65,6 +65,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, which Spark may broadcast only after it has measured them.
+
+    It takes the output of a Python task to be as large as its input, so a whole folder would pass
+    for a few bytes. An empty relation without statistics voids that estimate and adds no task.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of shuffle partitions for work that adaptive execution can't size.
 
