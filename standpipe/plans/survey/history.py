@@ -25,7 +25,7 @@ from standpipe.sources.workbooks import (
     survey_sheets,
 )
 from standpipe.vocabulary import SINGLE_SECTORS
-from standpipe.workspace import materialize, side_by_side
+from standpipe.workspace import materialize, side_by_side, task_count
 
 HISTORY_REPORT = "survey_history_report"
 REJECTED_WORKBOOKS = "rejected_workbooks"
@@ -108,9 +108,12 @@ def survey_history(rows: DataFrame, headers: DataFrame, settings: Settings = FAI
         return round_scaled(reading, 1) if settings.round_extra_columns else reading
 
     optional = F.array_except(F.filter("names", _is_measure), F.lit(list(TOTAL_COLUMNS.values())))
-    figures["extras"] = F.map_from_arrays("optional", F.transform("optional", extra))
-    return accepted_readings(rows, headers.withColumn("optional", optional)).select(
-        *SHEET, "row_no", *KEY_COLUMNS, *[figure.alias(name) for name, figure in figures.items()]
+    rounded = [figure.alias(name) for name, figure in figures.items()]
+    return (
+        accepted_readings(rows, headers.withColumn("optional", optional))
+        .withColumn("extras", F.map_from_arrays("optional", F.transform("optional", extra)))
+        .repartition(task_count(rows.sparkSession), *SHEET, "country")
+        .select(*SHEET, "row_no", *KEY_COLUMNS, *rounded, "extras")
     )
 
 

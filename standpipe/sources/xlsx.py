@@ -135,7 +135,7 @@ def _elements(package: ZipFile, path: str, tag: str) -> Iterator[ElementTree.Ele
 
 def _sheet_rows(package: ZipFile, path: str, shared: list[str]) -> Iterator[tuple]:
     # Rows and cells may omit their address, and then follow the one before.
-    row_no = -1
+    row_no, columns = -1, {}
     for row in _elements(package, path, "row"):
         row_no = int(row.get("r", row_no + 2)) - 1
         if not 0 <= row_no < MAX_ROWS:
@@ -143,8 +143,13 @@ def _sheet_rows(package: ZipFile, path: str, shared: list[str]) -> Iterator[tupl
         namespace = row.tag.removesuffix("row")
         found, col_no = {}, -1
         for cell in row.findall(namespace + "c"):
-            address = cell.get("r")
-            col_no = _column_number(address) if address else col_no + 1
+            if address := cell.get("r"):
+                letters = address.rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                col_no = columns[letters]
+            else:
+                col_no += 1
             text = _cell_text(cell, namespace, shared)
             if text:
                 found[col_no] = (text, cell.get("t", "n") == "n")
@@ -152,12 +157,12 @@ def _sheet_rows(package: ZipFile, path: str, shared: list[str]) -> Iterator[tupl
             yield row_no, *zip(*(found.get(at, (None, False)) for at in range(max(found) + 1)))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"cell {address} lies outside the sheet")
+        raise ValueError(f"column {letters!r} lies outside the sheet")
     return number - 1
 
 
