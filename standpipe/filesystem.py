@@ -2,10 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# In these stores a new version of a file appears in one step, whereas a rename takes two.
+OBJECT_STORES = ("gs", "oss", "s3", "s3a", "s3n")
 
 
 def join(folder: str, *names: str) -> str:
@@ -49,24 +51,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Yield a fresh, hidden path in ``parent``, and remove what the block leaves under it."""
-    path = join(parent, f"_scratch-{uuid.uuid4().hex}")
-    system, located = _locate(spark, path)
-    try:
-        yield path
-    finally:
-        system.delete(located, True)
+class Scratch:
+    """A folder that this application has just made. It goes when removed, or else at the exit."""
 
+    def __init__(self, spark: SparkSession, made: str):
+        self.path = made
+        self._system, self._located = _locate(spark, made)
+        self._system.deleteOnExit(self._located)
 
-def folder_until_exit(spark: SparkSession, parent: str) -> str:
-    """Create a fresh folder in ``parent``, which is removed again when the application ends."""
-    path = join(parent, f"stash-{uuid.uuid4().hex}")
-    system, located = _locate(spark, path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return path
+    @classmethod
+    def inside(cls, spark: SparkSession, parent: str) -> Self:
+        """Make a folder with a fresh name."""
+        path = join(parent, f"stash-{uuid.uuid4().hex}")
+        make_folder(spark, path)
+        return cls(spark, path)
+
+    @classmethod
+    def checkpoint(cls, rows: DataFrame) -> tuple[DataFrame, Self]:
+        """Checkpoint rows, and take charge of the folder that Spark makes for them."""
+        table = rows.checkpoint()
+        made = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return table, cls(rows.sparkSession, made)
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -77,12 +87,29 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails if there is one."""
-    system, located = _locate(spark, path)
-    stream = system.create(located, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _write(*_locate(spark, path), text)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that a reader always finds its whole old or whole new text."""
+    system, target = _locate(spark, path)
+    scheme = system.getUri().getScheme()
+    draft = _locate(spark, join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}"))[1]
+    if scheme in OBJECT_STORES:
+        _write(system, target, text, overwrite=True)
+    elif scheme == "file":
+        # The usual local file system keeps a checksum file, which couldn't change in the same step.
+        unchecked = system.getRawFileSystem()
+        _write(unchecked, draft, text)
+        if not unchecked.rename(draft, target):
+            raise OSError(f"could not replace {path}")
+    else:
+        _write(system, draft, text)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -95,14 +122,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that must still be free."""
-    system, destination = _locate(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(target)
-    system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def _write(system, located, text: str, overwrite: bool = False) -> None:
+    stream = system.create(located, overwrite)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,11 +1,12 @@
 """The main run: exports and lookups in, the dashboard's five reports out.
 
 Exports come as a folder or as an archive table, and lookups as a folder or as ``Lookups``.
+A run leaves nothing behind but its edition, and parsed exports go as soon as the facts are stored.
 """
 
 from collections.abc import Callable
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,25 @@ from standpipe.plans.dashboard.progress import (
 from standpipe.settings import CORRECTED, FAITHFUL, Settings
 from standpipe.sinks.csv_report import Report, write_listing
 from standpipe.sinks.publish import new_edition
-from standpipe.sources.exports import EXPORT_PATTERN, parse_exports
+from standpipe.sources.exports import EXPORT_PATTERN, ParsedExports, parse_exports
 from standpipe.sources.folders import delivered_files
-from standpipe.sources.lookups import Lookups, read_lookup_folder
-from standpipe.workspace import materialize, session_folder, side_by_side, store
+from standpipe.sources.lookups import Lookups, given_lookups
+from standpipe.workspace import (
+    detach,
+    materialize,
+    scratch_scope,
+    session_folder,
+    side_by_side,
+    store,
+)
 
 DASHBOARD = "dashboard"
 TYPED_FACTS = "typed_facts"
 UNUSABLE_INPUT = "unusable_input"
 SUPERSEDED_ROWS = "superseded_rows"
 
+Written = TypeVar("Written")
+
 
 class FilledReport(NamedTuple):
     """A report's layout, its rows, and the column that control totals are taken of."""
@@ -65,9 +75,9 @@ def build_dashboard(
         layout.write(rows, path)
         written = layout.read(spark, path, rows.schema)
         totals = written.select(F.lit(layout.name).alias("report"), *control_totals(measure))
-        return materialize(totals)
+        return detach(totals)
 
-    with new_edition(spark, output_dir, DASHBOARD) as edition:
+    with scratch_scope(), new_edition(spark, output_dir, DASHBOARD) as edition:
         facts, lookups = load_facts(spark, exports, lookups, edition, settings)
         totals = write_forecast_reports(facts, lookups, settings, write)
     return reduce(DataFrame.unionByName, totals)
@@ -80,9 +90,10 @@ def build_fact_report(
     output_dir: str,
     settings: Settings = FAITHFUL,
 ) -> DataFrame:
-    """Publish only the fact table, as a CSV report in source order, and return its rows."""
-    with new_edition(spark, output_dir, FACT_REPORT.name) as edition:
-        facts, _ = load_facts(spark, exports, lookups, edition, settings)
+    """Publish only the fact table, as a CSV report in source order and as Parquet; return it."""
+    with scratch_scope(), new_edition(spark, output_dir, FACT_REPORT.name) as edition:
+        path = filesystem.join(edition, TYPED_FACTS)
+        facts, _ = load_facts(spark, exports, lookups, edition, settings, path)
         FACT_REPORT.write(facts, filesystem.join(edition, FACT_REPORT.name))
     return facts.select(*FACT_COLUMNS)
 
@@ -95,14 +106,14 @@ def build_typed_facts(
     settings: Settings = CORRECTED,
 ) -> DataFrame:
     """Publish the fact table as Parquet, with scenario codes and yearly values, and return it."""
-    with new_edition(spark, output_dir, TYPED_FACTS) as edition:
+    with scratch_scope(), new_edition(spark, output_dir, TYPED_FACTS) as edition:
         path = filesystem.join(edition, TYPED_FACTS)
         return load_facts(spark, exports, lookups, edition, settings, path)[0]
 
 
 def load_facts(
     spark: SparkSession,
-    exports: DataFrame | str,
+    exports: ParsedExports | DataFrame | str,
     lookups: Lookups | str,
     edition: str,
     settings: Settings,
@@ -112,43 +123,47 @@ def load_facts(
 
     What had to be left out of them is listed in ``edition``.
     """
+    path = path or session_folder(spark)
 
-    def read_lookups() -> Lookups:
-        if isinstance(lookups, Lookups):
-            return lookups.without_blanks()
-        return read_lookup_folder(spark, lookups)
+    def parse() -> ParsedExports:
+        if isinstance(exports, ParsedExports):
+            return exports
+        return parse_exports(delivered_files(spark, exports, EXPORT_PATTERN))
 
-    files = delivered_files(spark, exports, EXPORT_PATTERN)
-    (series, unusable), labels = side_by_side(spark, partial(parse_exports, files), read_lookups)
+    def read_lookups() -> Lookups:
+        with parsing.outside():
+            return given_lookups(spark, lookups)
 
     def build() -> DataFrame:
         facts, superseded = fact_table(series, labels, settings)
         if superseded is not None:
             superseded.write.parquet(filesystem.join(edition, SUPERSEDED_ROWS))
-        return store(facts, path or session_folder(spark))
+        return store(facts, path)
 
-    set_aside = partial(write_listing, unusable, filesystem.join(edition, UNUSABLE_INPUT))
-    return side_by_side(spark, build, set_aside)[0], labels
+    with scratch_scope() as parsing:
+        (series, unusable), labels = side_by_side(spark, parse, read_lookups)
+        set_aside = partial(write_listing, unusable, filesystem.join(edition, UNUSABLE_INPUT))
+        return side_by_side(spark, build, set_aside)[0], labels
 
 
 def write_forecast_reports(
     facts: DataFrame,
     lookups: Lookups,
     settings: Settings,
-    write: Callable[[FilledReport], DataFrame],
-) -> list[DataFrame]:
+    write: Callable[[FilledReport], Written],
+) -> list[Written]:
     """Hand the facts and the four reports derived from them to ``write``, side by side."""
     spark = facts.sparkSession
 
-    def full_access() -> DataFrame:
+    def full_access() -> Written:
         rows = full_access_year_report(facts, lookups.country, settings)
         return write(FilledReport(FULL_ACCESS_REPORT, rows, "year_text"))
 
-    def differences() -> DataFrame:
+    def differences() -> Written:
         rows = scenario_difference_report(facts, settings)
         return write(FilledReport(DIFFERENCE_REPORT, rows, "value"))
 
-    def progress() -> list[DataFrame]:
+    def progress() -> list[Written]:
         rates = materialize(progress_rate_report(facts, settings))
         return side_by_side(
             spark,

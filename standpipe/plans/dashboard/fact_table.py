@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.arithmetic import zero_fill
@@ -71,11 +71,15 @@ def fact_table(series: DataFrame, lookups: Lookups, settings: Settings = FAITHFU
     facts = facts.select(*FACT_COLUMNS, "scenario_code", F.col("value").alias("yearly_value"))
     if settings.accumulation is not Accumulation.NONE:
         keys, order = RUNNING_TOTALS[settings.accumulation]
-        accumulated = F.col("indicator").isin(*ACCUMULATED_INDICATORS)
-        facts = running_total(facts, keys, order, "value", where=accumulated)
+        facts = running_total(facts, keys, order, "value", where=is_accumulated())
     return FactTable(facts, superseded)
 
 
+def is_accumulated() -> Column:
+    """Whether a fact's indicator is one of those that are reported as a running total."""
+    return F.col("indicator").isin(*ACCUMULATED_INDICATORS)
+
+
 def labelled_series(
     series: DataFrame, lookups: Lookups, settings: Settings = FAITHFUL
 ) -> DataFrame:

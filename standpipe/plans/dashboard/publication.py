@@ -1,7 +1,14 @@
-"""Everything that the dashboard reads, published as one edition of CSV files with stable names."""
+"""Everything that the dashboard reads, published as one edition of CSV files with stable names.
 
-from collections.abc import Mapping
+A reader needs only the path of the manifest, ``publication/current.json``. It names the folder of
+the ``edition``, and for each of the ``reports`` its ``files`` in row order, their ``file_bytes``,
+its ``header`` and the ``measure`` that control totals are taken of.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +21,16 @@ from standpipe.plans.dashboard.build import (
     load_facts,
     write_forecast_reports,
 )
-from standpipe.plans.survey.history import HISTORY_REPORT, write_survey_history
+from standpipe.plans.survey.history import HISTORY_REPORT, delivered_sheets, write_survey_history
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile
-from standpipe.sinks.csv_report import read_column
-from standpipe.sinks.publish import new_edition
+from standpipe.sinks.csv_report import read_column, write_listing
+from standpipe.sinks.publish import new_edition, read_manifest
+from standpipe.sources.exports import ParsedExports
 from standpipe.sources.lookups import Lookups, read_lookup_tables
 from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import TOTAL_COLUMNS
-from standpipe.workspace import materialize, output_folder, side_by_side
+from standpipe.workspace import materialize, output_folder, scratch_scope, side_by_side
 
 PUBLICATION = "publication"
 
@@ -42,6 +50,72 @@ FILE_NAMES = {
 }
 
 
+@dataclass(frozen=True)
+class Publisher:
+    """Writes editions of the eleven reports into ``output_dir``.
+
+    ``file_names`` overrides entries of ``FILE_NAMES``, and a report that needs ``max_file_bytes``
+    or more is split.
+    """
+
+    spark: SparkSession
+    output_dir: str
+    settings: Settings = FAITHFUL
+    max_file_bytes: int = MAX_FILE_BYTES
+    file_names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        names = self._names
+        if names.keys() != FILE_NAMES.keys() or len(set(names.values())) < len(names):
+            raise ValueError(f"file_names must give distinct names to some of {list(FILE_NAMES)}")
+
+    def publish(
+        self,
+        exports: ParsedExports | DataFrame | str,
+        sheets: Callable[[], DataFrame],
+        lookups: Lookups | str,
+        **listings: DataFrame,
+    ) -> None:
+        """Publish an edition. ``sheets`` gives decoded workbooks; ``listings`` become subfolders."""
+        spark, settings, reports = self.spark, self.settings, {}
+
+        def write(report: FilledReport) -> None:
+            layout, rows, measure = report
+            files = layout.write_files(rows, edition, self._names[layout.name], self.max_file_bytes)
+            header = list(layout.headers.values())
+            reports[layout.name] = _entry(files, header, layout.headers[measure])
+
+        def forecasts() -> None:
+            facts, labels = load_facts(spark, exports, lookups, edition, settings)
+
+            def write_forecast(report: FilledReport) -> None:
+                write(_in_published_order(report, facts, settings))
+
+            side_by_side(
+                spark,
+                lambda: write_forecast_reports(facts, labels, settings, write_forecast),
+                lambda: side_by_side(spark, *[partial(write, key) for key in _key_tables(facts)]),
+            )
+
+        def survey() -> None:
+            name, limit = self._names[HISTORY_REPORT], self.max_file_bytes
+            with scratch_scope():
+                _, header, files = write_survey_history(sheets(), edition, settings, name, limit)
+            reports[HISTORY_REPORT] = _entry(files, header, TOTAL_COLUMNS["total_basic"])
+
+        publishing = new_edition(spark, self.output_dir, PUBLICATION, {"reports": reports})
+        with scratch_scope(), publishing as edition:
+            listed = [
+                partial(write_listing, rows, filesystem.join(edition, name))
+                for name, rows in listings.items()
+            ]
+            side_by_side(spark, forecasts, survey, *listed)
+
+    @property
+    def _names(self) -> dict[str, str]:
+        return FILE_NAMES | dict(self.file_names)
+
+
 def publish_dashboard(
     spark: SparkSession,
     exports: DataFrame | str,
@@ -54,55 +128,36 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the five forecast reports, the survey history and the five key tables together.
 
-    Each input is a folder or an archive. ``file_names`` overrides entries of ``FILE_NAMES``, and
-    a report that needs ``max_file_bytes`` or more is split. Unusable exports and workbooks are
-    listed in subfolders of the same edition.
-
-    Returns, per ``report``, the ``row_count`` and ``measure_total`` that reading it back gives,
-    its ``files`` in row order and their ``file_bytes``.
+    Each input is a folder or an archive. Unusable exports and workbooks are listed in subfolders
+    of the same edition. Returns ``describe_publication``.
     """
-    names = FILE_NAMES | dict(file_names or {})
-    if names.keys() != FILE_NAMES.keys() or len(set(names.values())) < len(names):
-        raise ValueError(f"file_names must give distinct names to some of {list(FILE_NAMES)}")
+    publisher = Publisher(spark, output_dir, settings, max_file_bytes, file_names or {})
+    publisher.publish(exports, partial(delivered_sheets, spark, workbooks), lookups)
+    return describe_publication(spark, output_dir)
 
-    def describe(report: str, files: list[WrittenFile], header: list[str], at: int) -> DataFrame:
-        paths = [filesystem.join(edition, file.name) for file in files]
-        return read_column(spark, paths, len(header), at).select(
-            F.lit(report).alias("report"),
-            *control_totals("cell"),
-            F.lit([file.name for file in files]).alias("files"),
-            F.lit([file.size for file in files]).cast("array<bigint>").alias("file_bytes"),
-        )
 
-    def write(report: FilledReport) -> DataFrame:
-        layout, rows, measure = report
-        files = layout.write_files(rows, edition, names[layout.name], max_file_bytes)
-        columns = list(layout.headers)
-        return describe(layout.name, files, columns, columns.index(measure))
+def describe_publication(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the current edition back as a dashboard would, knowing only its fixed address.
 
-    def forecasts() -> list[DataFrame]:
-        facts, labels = load_facts(spark, exports, lookups, edition, settings)
-
-        def write_forecast(report: FilledReport) -> DataFrame:
-            return write(_in_published_order(report, facts, settings))
-
-        reports, key_tables = side_by_side(
-            spark,
-            lambda: write_forecast_reports(facts, labels, settings, write_forecast),
-            lambda: side_by_side(spark, *[partial(write, table) for table in _key_tables(facts)]),
-        )
-        return reports + key_tables
-
-    def survey() -> list[DataFrame]:
-        name = names[HISTORY_REPORT]
-        _, header, files = write_survey_history(
-            spark, workbooks, edition, settings, name, max_file_bytes
+    Gives, per ``report``, the ``row_count`` and ``measure_total`` found in its ``files``, and their
+    ``file_bytes``. Later editions don't change the result.
+    """
+    manifest = read_manifest(spark, output_dir, PUBLICATION)
+    if manifest is None:
+        raise FileNotFoundError(f"nothing has been published in {output_dir}")
+    edition = filesystem.join(output_dir, PUBLICATION, manifest["edition"])
+
+    def describe(report: str, entry: dict[str, Any]) -> DataFrame:
+        paths, header = [filesystem.join(edition, name) for name in entry["files"]], entry["header"]
+        return read_column(spark, paths, len(header), header.index(entry["measure"])).select(
+            F.lit(report).alias("report"),
+            *control_totals("cell"),
+            F.lit(entry["files"]).alias("files"),
+            F.lit(entry["file_bytes"]).cast("array<bigint>").alias("file_bytes"),
         )
-        return [describe(HISTORY_REPORT, files, header, header.index(TOTAL_COLUMNS["total_basic"]))]
 
-    with new_edition(spark, output_dir, PUBLICATION) as edition:
-        from_forecasts, from_survey = side_by_side(spark, forecasts, survey)
-    return reduce(DataFrame.unionByName, from_forecasts + from_survey).drop("measure_count")
+    described = [describe(*report) for report in manifest["reports"].items()]
+    return reduce(DataFrame.unionByName, described).drop("measure_count")
 
 
 def run_dashboard_publication(
@@ -124,6 +179,11 @@ def run_dashboard_publication(
     )
 
 
+def _entry(files: list[WrittenFile], header: list[str], measure: str) -> dict[str, Any]:
+    names, sizes = zip(*files)
+    return {"files": names, "file_bytes": sizes, "header": header, "measure": measure}
+
+
 def _in_published_order(report: FilledReport, facts: DataFrame, settings: Settings) -> FilledReport:
     """The differences list their scenarios by first appearance; other reports stay as they are."""
     if report.layout != differences.DIFFERENCE_REPORT:

@@ -10,7 +10,7 @@ from standpipe.operators.chains import follow_chains
 from standpipe.operators.grouping import last_per_key
 from standpipe.sinks.csv_report import Report, publish_listing
 from standpipe.sinks.publish import new_edition
-from standpipe.sources.folders import read_folder
+from standpipe.sources.folders import list_folder
 from standpipe.sources.lookups import (
     LOOKUP_HEADERS,
     Lookups,
@@ -18,6 +18,7 @@ from standpipe.sources.lookups import (
     lookup_lines,
     read_lookup_table,
     read_lookup_tables,
+    unusable_lookup_files,
 )
 from standpipe.sources.tables import read_table
 from standpipe.workspace import materialize, output_folder, side_by_side
@@ -34,12 +35,9 @@ def lookup_edits(lines: DataFrame) -> DataFrame:
 
 
 def load_lookup_files(spark: SparkSession, lookup_dir: str, output_dir: str) -> DataFrame:
-    """Read the edits in a folder of lookup files, and list the files that aren't lookups."""
-    lines = materialize(lookup_lines(read_folder(spark, lookup_dir).drop("arrived_at")))
-    unknown = lines.where(F.col("kind").isNull()).select(
-        "file_name", F.lit("unknown_header").alias("problem")
-    )
-    publish_listing(unknown, output_dir, UNKNOWN_FILES)
+    """Read the edits in a folder of lookup files, and list the files that can't be used."""
+    lines = materialize(lookup_lines(list_folder(spark, lookup_dir).drop("arrived_at")))
+    publish_listing(unusable_lookup_files(lines), output_dir, UNKNOWN_FILES)
     return lookup_edits(lines).select("file_name", "code", "kind", "label", "row_no", "occurrences")
 
 
@@ -49,7 +47,7 @@ def lookup_merge(stored: Lookups, files: DataFrame) -> DataFrame:
     Gives one row per kind and code, with the ``action`` taken: inserted, updated or unchanged.
     """
     keys = ["kind", "code"]
-    lines = lookup_lines(files).where(F.col("code").isNotNull())
+    lines = lookup_lines(files).where(F.col("code").isNotNull()).drop("error")
     edits = last_per_key(lines, keys, ["arrived_at", "file_name", "row_no"])
     before = stored.in_force().withColumnRenamed("label", "previous_label")
 

@@ -11,7 +11,7 @@ from standpipe.functions.arithmetic import zero_fill
 from standpipe.functions.text import bound_marker, clean_survey_cell, survey_reading
 from standpipe.sinks.csv_report import publish_listing
 from standpipe.sinks.publish import publish_table
-from standpipe.sources.folders import read_folder
+from standpipe.sources.folders import list_folder
 from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import (
     SHEET,
@@ -43,8 +43,8 @@ def workbook_cells(rows: DataFrame) -> DataFrame:
 
 def scan_workbook_folder(spark: SparkSession, workbook_dir: str, output_dir: str) -> DataFrame:
     """Read all cells of a folder of workbooks, and list the files that don't open."""
-    files = read_folder(spark, workbook_dir).drop("arrived_at")
-    rows = materialize(decode_workbooks(files, spread=False))
+    files = list_folder(spark, workbook_dir).drop("arrived_at")
+    rows = materialize(decode_workbooks(files))
     damaged = rows.where(F.col("error").isNotNull()).select(
         "file_name", F.col("error").alias("problem")
     )

@@ -25,10 +25,11 @@ from standpipe.sources.workbooks import (
     survey_sheets,
 )
 from standpipe.vocabulary import SINGLE_SECTORS
-from standpipe.workspace import materialize, side_by_side, task_count
+from standpipe.workspace import materialize, scratch_scope, side_by_side, store, task_count
 
 HISTORY_REPORT = "survey_history_report"
 REJECTED_WORKBOOKS = "rejected_workbooks"
+TYPED_HISTORY = "typed_history"
 
 # The changes that are computed here: the total that each is taken from, and its header.
 CHANGES = {
@@ -52,28 +53,31 @@ def build_survey_history(
     """Publish the coverage in a folder or archive of workbooks as one report; return its rows.
 
     Workbooks that don't open, or lack a sheet or a required column, are listed with the reason in
-    the same edition.
+    the same edition, which also has the rows as Parquet.
     """
-    with new_edition(spark, output_dir, HISTORY_REPORT) as edition:
-        return write_survey_history(spark, workbooks, edition, settings).rows
+    with scratch_scope(), new_edition(spark, output_dir, HISTORY_REPORT) as edition:
+        return write_survey_history(delivered_sheets(spark, workbooks), edition, settings).rows
+
+
+def delivered_sheets(spark: SparkSession, workbooks: DataFrame | str) -> DataFrame:
+    """The ``survey_sheets`` of a folder or archive of workbooks."""
+    return survey_sheets(delivered_files(spark, workbooks).drop("arrived_at"))
 
 
 def write_survey_history(
-    spark: SparkSession,
-    workbooks: DataFrame | str,
+    rows: DataFrame,
     folder: str,
     settings: Settings = FAITHFUL,
     name: str = HISTORY_REPORT,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> WrittenHistory:
-    """Write the report as ``name.csv`` into a folder, and the rejected workbooks below it."""
-    files = delivered_files(spark, workbooks).drop("arrived_at")
-    rows = survey_sheets(files, spread=isinstance(workbooks, DataFrame))
+    """Write the report of decoded sheets as ``name.csv``, and its side outputs in subfolders."""
     headers = materialize(sheet_headers(rows, settings.fill_merged_headers))
+    typed = filesystem.join(folder, TYPED_HISTORY)
 
     history, measures, _ = side_by_side(
-        spark,
-        partial(materialize, survey_history(rows, headers, settings)),
+        rows.sparkSession,
+        partial(store, survey_history(rows, headers, settings), typed),
         partial(measure_headers, headers),
         partial(write_listing, rejections(headers), filesystem.join(folder, REJECTED_WORKBOOKS)),
     )

@@ -1,23 +1,29 @@
 """Headed CSV files of stable name and limited size, for tools that load them by name.
 
 The first file of ``name`` is ``name.csv`` and the others are ``name_0000000002.csv`` and so on,
-so name order is row order.
+so name order is row order. The task that writes a file gives it that name. What a file holds
+depends on the rows alone, so a task that runs twice puts the same bytes in the same place.
 """
 
 import csv
 import io
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
+from standpipe.operators.joins import join_on
 from standpipe.operators.ordering import SlicedOrder
+from standpipe.storage import Draft
+from standpipe.workspace import scratch_scope
 
 MAX_FILE_BYTES = 100_000_000
-PARALLEL_RENAMES = 32
 
 
 class WrittenFile(NamedTuple):
@@ -47,7 +53,8 @@ def write_files(
     heading = heading.getvalue()
     room = max_file_bytes - 1 - len(heading.encode())
 
-    lines = rows.withColumn("_line", line).withColumn("_size", F.octet_length("_line") + 1)
+    lines = rows.withColumn("_line", F.concat(line, F.lit("\n")).cast("binary"))
+    lines = lines.withColumn("_size", F.octet_length("_line"))
     total, longest = lines.agg(F.sum("_size"), F.max("_size")).first()
     if (longest or 0) > room:
         raise ValueError(f"a row of {name} does not fit into a file of {max_file_bytes} bytes")
@@ -55,33 +62,44 @@ def write_files(
         filesystem.write_text(spark, filesystem.join(folder, _file_name(name, 1)), heading)
         return [WrittenFile(_file_name(name, 1), len(heading.encode()))]
 
-    if total <= room:
-        lines = lines.withColumn("_file", F.lit(0)).repartition(1)
-    else:
-        lines = _dealt_into_files(lines, order, room, longest)
-    in_file = Window.partitionBy("_file").orderBy(*order)
-    opening = F.when(F.row_number().over(in_file) == 1, heading)
-    text = lines.select("_file", F.concat_ws("", opening, "_line"))
-
-    with filesystem.scratch_folder(spark, folder) as drafts:
-        text.write.partitionBy("_file").option("maxRecordsPerFile", 0).text(drafts)
-        return _name_drafts(spark, drafts, folder, name)
-
-
-def _name_drafts(spark: SparkSession, drafts: str, folder: str, name: str) -> list[WrittenFile]:
-    """Move the one file of each ``_file=`` partition into ``folder``, under its final name."""
-
-    def move(position: int, number: int) -> WrittenFile:
-        partition = filesystem.join(drafts, f"_file={number}")
-        (draft,) = filesystem.names_in(spark, partition)
-        target = filesystem.join(folder, _file_name(name, position))
-        filesystem.rename(spark, filesystem.join(partition, draft), target)
-        return WrittenFile(_file_name(name, position), filesystem.size(spark, target))
-
-    found = [entry.partition("_file=")[2] for entry in filesystem.names_in(spark, drafts)]
-    numbers = sorted(int(number) for number in found if number)
-    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
-        return list(pool.map(move, range(1, len(numbers) + 1), numbers))
+    filesystem.make_folder(spark, folder)
+    location = filesystem.uri(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in write_lines(batches, location, name, heading):
+            yield pa.RecordBatch.from_pylist([file._asdict()])
+
+    # With the line as the last key, rows that tie can't change places between attempts.
+    order = [*order, "_line"]
+    with scratch_scope():
+        if total <= room:
+            lines = lines.withColumn("_file", F.lit(1)).repartition(1)
+        else:
+            lines = _dealt_into_files(lines, order, room, longest).repartition("_file")
+        lines = lines.sortWithinPartitions("_file", *order).select("_file", "_line")
+        written = lines.mapInArrow(write, "name string, size bigint").collect()
+    return sorted(WrittenFile(*file) for file in written)
+
+
+def write_lines(
+    batches: Iterator[pa.RecordBatch], folder: str, name: str, heading: str
+) -> Iterator[WrittenFile]:
+    """In a task: write sorted rows of ``_file`` and ``_line`` into the folder at a location."""
+    for position, runs in groupby(_runs(batches), key=itemgetter(0)):
+        with Draft(folder) as draft:
+            draft.write(heading.encode())
+            for _, text in runs:
+                draft.write(text)
+            draft.publish(_file_name(name, position))
+        yield WrittenFile(_file_name(name, position), draft.size)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """Each batch's files, with the text that it holds of them."""
+    for batch in batches:
+        positions, starts = np.unique(batch["_file"], return_index=True)
+        for position, (start, end) in zip(positions.tolist(), pairwise([*starts, len(batch)])):
+            yield position, b"".join(batch["_line"][start:end].to_numpy(zero_copy_only=False))
 
 
 def _file_name(name: str, position: int) -> str:
@@ -91,13 +109,18 @@ def _file_name(name: str, position: int) -> str:
 def _dealt_into_files(
     lines: DataFrame, order: Sequence[Column | str], room: int, longest: int
 ) -> DataFrame:
-    """Add an ascending ``_file``, by the running total of bytes before each line.
+    """Add ``_file``, from 1 and without gaps, by the running total of bytes before each line.
 
     A file takes the lines that start in its stretch of bytes, and keeps a reserve for the last of
     them. A line that overruns even that gets a file to itself, so it costs the others nothing.
     """
-    stretch = room - min(longest, room // 16)
+    reserve = min(longest, room // 16)
+    stretch = room - reserve
     ended = SlicedOrder([], order).running(lines, "_end", F.col("_size"))
     number = F.call_function("div", F.col("_end") - F.col("_size"), F.lit(stretch))
+    if longest == reserve:
+        return ended.withColumn("_file", number + 1)
     overruns = F.col("_end") - number * stretch > room
-    return ended.withColumn("_file", 2 * number + overruns.cast("int"))
+    slotted = ended.withColumn("_slot", 2 * number + overruns.cast("int"))
+    used = SlicedOrder([], ["_slot"]).numbered(slotted.select("_slot").distinct(), "_file")
+    return join_on(slotted, used, ["_slot"])

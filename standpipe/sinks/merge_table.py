@@ -2,15 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standpipe import filesystem
+from standpipe.workspace import no_rows
 
 MARKER = "_COMMITTED"
 FOLDED_BATCHES = "_BATCHES"
@@ -26,6 +26,20 @@ class Commit(NamedTuple):
     path: str
 
 
+def left_unfolded(sizes: Sequence[int], limit: int) -> int:
+    """How many of a table's parts, oldest first, stay as they are when one more is added.
+
+    The others are folded into the new part, so that there are never more than ``limit``. An old
+    part is folded only if all those after it have grown to half its size.
+    """
+    if len(sizes) < limit:
+        return len(sizes)
+    kept = limit - 1
+    while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+        kept -= 1
+    return kept
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A keyed table with one writer at a time.
@@ -79,9 +93,7 @@ class MergeTable:
         """The table as of now; later merges don't change the result."""
         commits = self.commits()
         if not commits:
-            fields = StructType.fromDDL(self.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, StructType.fromDDL(self.schema))
         stored = self._scan(commits)
         return stored if len(commits) == 1 else self._reduced(stored)
 
@@ -109,10 +121,7 @@ class MergeTable:
         if len(commits) < self.max_commits:
             return []
         sizes = [filesystem.size(self.spark, commit.path) for commit in commits]
-        kept = self.max_commits - 1
-        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        return commits[kept:]
+        return commits[left_unfolded(sizes, self.max_commits) :]
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return self.reduce(rows).select(*rows.columns) if self.reduce else rows

@@ -1,38 +1,63 @@
 """Replacing an output as a whole, so that readers never see half of it.
 
-Each edition of an output is written straight to its final place, ``folder/name/<edition>``, and is
-then committed by creating the empty file ``<edition>.committed`` beside it. Nothing is renamed, so
-this is atomic on object stores too, and a reader of the previous edition is never disturbed.
+Each edition of an output is written straight to its final place, ``folder/name/<edition>``. It is
+committed by replacing the manifest ``folder/name/current.json``, which names it, in one step. That
+path is the output's fixed address: whenever a run stops, it leads to one whole edition, and a
+reader of the previous edition is never disturbed.
 
-The current edition is the one whose marker comes last in name order: see ``current_edition``.
+For tools that can't follow a manifest, a mounted folder also gets the symbolic link
+``folder/name/current``. It is switched right after the manifest, and in one step too.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from standpipe import filesystem
+from standpipe.storage import point_link
 from standpipe.workspace import store
 
-MARKER_SUFFIX = ".committed"
+MANIFEST = "current.json"
+LINK = "current"
 
 
 @contextmanager
-def new_edition(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """Yield a path to write to, which becomes the current edition if the block ends well."""
-    committed = _committed(spark, folder, name)
-    number = int(committed[-1].partition("-")[0]) + 1 if committed else 1
-    edition = filesystem.join(folder, name, f"{number:010d}-{uuid.uuid4().hex[:12]}")
-    yield edition
-    filesystem.touch(spark, edition + MARKER_SUFFIX)
+def new_edition(
+    spark: SparkSession, folder: str, name: str, details: Mapping[str, Any] | None = None
+) -> Iterator[str]:
+    """Yield a path to write to, which becomes the current edition if the block ends well.
+
+    ``details`` go into the manifest as they are by then. An output has one writer at a time; a
+    run that finds it has been overtaken by another fails instead of undoing that one's work.
+    """
+    address = filesystem.join(folder, name)
+    previous = read_manifest(spark, folder, name)
+    number = previous["number"] + 1 if previous else 1
+    edition = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    yield filesystem.join(address, edition)
+
+    if read_manifest(spark, folder, name) != previous:
+        raise RuntimeError(f"another run has published {address} in the meantime")
+    manifest = {**(details or {}), "edition": edition, "number": number}
+    text = json.dumps(manifest, indent=1, sort_keys=True)
+    filesystem.replace_text(spark, filesystem.join(address, MANIFEST), text)
+    point_link(filesystem.uri(spark, address), LINK, edition)
+
+
+def read_manifest(spark: SparkSession, folder: str, name: str) -> dict[str, Any] | None:
+    """The ``edition`` that is current, its ``number`` and its details; None if there is none."""
+    path = filesystem.join(folder, name, MANIFEST)
+    return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else None
 
 
 def current_edition(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of the newest whole edition, or None if there has never been one."""
-    committed = _committed(spark, folder, name)
-    return filesystem.join(folder, name, committed[-1]) if committed else None
+    manifest = read_manifest(spark, folder, name)
+    return filesystem.join(folder, name, manifest["edition"]) if manifest else None
 
 
 def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -47,8 +72,3 @@ def read_published(spark: SparkSession, folder: str, name: str, *inside: str) ->
     if edition is None:
         return None
     return spark.read.parquet(filesystem.literal(filesystem.join(edition, *inside)))
-
-
-def _committed(spark: SparkSession, folder: str, name: str) -> list[str]:
-    names = filesystem.names_in(spark, filesystem.join(folder, name))
-    return [found.removesuffix(MARKER_SUFFIX) for found in names if found.endswith(MARKER_SUFFIX)]

@@ -2,13 +2,18 @@
 
 Spark's CSV reader gives every file one width and no row numbers, while these files differ in
 width and carry meaning by position. So a file's text is cut up with Spark's string functions.
+A large file in a folder is first cut into pieces by many tasks, and gives the same cells.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.functions.arrays import computed_once
 from standpipe.functions.text import null_if_token
+from standpipe.sources.csv_ranges import cut_files
+from standpipe.sources.folders import fetch, is_listing, large_file_bytes, own_columns, split_large
 from standpipe.workspace import task_count
 
 # Possessive quantifiers keep matching linear, and off the call stack, for lines of any length.
@@ -20,6 +25,28 @@ BYTE_ORDER_MARK_PATTERN = r"\A\x{FEFF}"
 # A file with a longer record than this is cut into strips of this many columns.
 LONG_RECORD_BYTES = 4_096
 STRIP_COLUMNS = 128
+# The strips of a large file are also cut into bands of this many records.
+BAND_RECORDS = 256
+
+
+class CsvFiles(NamedTuple):
+    """Files that are read ``whole``, and the ``pieces`` of the large ones or None if there are none.
+
+    A file that can't be read counts as whole and empty, and has an ``error``.
+    """
+
+    whole: DataFrame
+    pieces: DataFrame | None
+
+
+def open_csv_files(files: DataFrame) -> CsvFiles:
+    """Read each file by one task or by many, according to its size."""
+    limit = large_file_bytes(files.sparkSession)
+    small, large = split_large(files, limit) if is_listing(files) else (files, None)
+    if large is None:
+        return CsvFiles(fetch(small), None)
+    pieces, barren = cut_files(large, limit, STRIP_COLUMNS)
+    return CsvFiles(fetch(small).unionByName(barren.withColumn("content", F.lit(b""))), pieces)
 
 
 def records_of(content: Column) -> Column:
@@ -38,21 +65,51 @@ def cells_of(record: Column) -> Column:
 
 
 def numbered_records(files: DataFrame) -> DataFrame:
-    """One row per record: the file's other columns, ``row_no`` from 0, and ``cells``."""
+    """One row per record: the file's own columns, ``row_no`` from 0, and ``cells``."""
+    whole, pieces = open_csv_files(files)
     numbered = F.posexplode(records_of(F.col("content"))).alias("row_no", "record")
-    records = files.select("*", numbered).drop("content")
+    records = whole.select(*own_columns(files), numbered)
     dealt = records.repartition(task_count(files.sparkSession), "file_name", "row_no")
+    if pieces is not None:
+        dealt = dealt.unionByName(joined_records(pieces).select(*dealt.columns))
     return dealt.withColumn("cells", cells_of(F.col("record"))).drop("record")
 
 
-def grid_strips(files: DataFrame) -> DataFrame:
+def joined_records(pieces: DataFrame) -> DataFrame:
+    """Put together, as ``record``, the pieces that differ only in ``col_no`` and ``text``."""
+    in_order = F.sort_array(F.collect_list(F.struct("col_no", "text")))
+    records = pieces.groupBy(*pieces.drop("col_no", "text").columns)
+    return records.agg(F.array_join(in_order["text"], "").alias("record"))
+
+
+def grid_strips(files: DataFrame, header_records: int) -> DataFrame:
     """Each file as one or more strips of columns, dealt out over the cluster.
 
-    A strip's ``grid`` has all of the file's records, each as an array of cells: first column 0,
-    then the strip's own columns. Cell ``n`` from 1 on is thus column ``offset + n`` of the file.
+    A strip's ``grid`` has the file's records, each as an array of cells: first column 0, then the
+    strip's own columns. Cell ``n`` from 1 on is thus column ``offset + n`` of the file.
 
-    The task that reads a file only finds where to cut its text. Splitting cells and all later work
-    happens after the shuffle, so one very wide file keeps many tasks busy rather than one.
+    A strip of a large file has only the ``header_records`` and one band of the others, before
+    which it has ``skipped`` some. A file that can't be read is one empty strip with an ``error``.
+    """
+    whole, pieces = open_csv_files(files)
+    strips = _strips_of_files(whole)
+    if pieces is not None:
+        bands = _strips_of_pieces(pieces, own_columns(files), header_records)
+        strips = strips.unionByName(bands, allowMissingColumns=True)
+    return strips.select(
+        *own_columns(files),
+        "error",
+        "skipped",
+        (F.col("strip_no") * STRIP_COLUMNS).alias("offset"),
+        computed_once(F.transform("strip", cells_of)).alias("grid"),
+    )
+
+
+def _strips_of_files(files: DataFrame) -> DataFrame:
+    """The task that reads a file only finds where to cut its text.
+
+    Splitting cells and all later work happens after the shuffle, so one very wide file keeps many
+    tasks busy rather than one.
     """
     longest = F.array_max(F.transform("records", lambda record: F.octet_length(record)))
     pieces = F.when(longest > LONG_RECORD_BYTES, F.transform("records", _cut_record))
@@ -69,11 +126,33 @@ def grid_strips(files: DataFrame) -> DataFrame:
         .withColumn("pieces", computed_once(pieces))
         .select(*others, F.posexplode(strips).alias("strip_no", "strip"))
         .repartition(task_count(files.sparkSession), "file_name", "strip_no")
-        .select(
-            *others,
-            (F.col("strip_no") * STRIP_COLUMNS).alias("offset"),
-            computed_once(F.transform("strip", cells_of)).alias("grid"),
-        )
+        .withColumn("skipped", F.lit(0))
+    )
+
+
+def _strips_of_pieces(pieces: DataFrame, own: list[str], header_records: int) -> DataFrame:
+    """Send column 0 to every strip, the headers to every band, and all other pieces to one."""
+
+    def places(position: str, last: Column, shared: int, size: int) -> Column:
+        def place(at: Column) -> Column:
+            return F.floor(F.greatest(at - shared, F.lit(0)) / size).cast("int")
+
+        everywhere = F.when(F.col(position) < shared, F.sequence(F.lit(0), place(last)))
+        return F.explode(everywhere.otherwise(F.array(place(F.col(position)))))
+
+    strip = ["location", "strip_no", "band"]
+    dealt = (
+        pieces.withColumn("strip_no", places("col_no", F.col("last_column"), 1, STRIP_COLUMNS))
+        .withColumn("band", places("row_no", F.col("records") - 1, header_records, BAND_RECORDS))
+        .drop("records", "last_column")
+        .repartition(task_count(pieces.sparkSession), *strip)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "record")))
+    return (
+        joined_records(dealt)
+        .groupBy(*own, *strip)
+        .agg(in_order["record"].alias("strip"))
+        .select(*own, "strip_no", "strip", (F.col("band") * BAND_RECORDS).alias("skipped"))
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from standpipe.functions.arrays import computed_once, union_of
 from standpipe.functions.text import to_year
+from standpipe.operators.joins import join_on
 from standpipe.sources.csv_grid import grid_strips, numbered_records
-from standpipe.sources.folders import read_folder
+from standpipe.sources.folders import list_folder, own_columns
 from standpipe.workspace import materialize
 
 EXPORT_SUFFIX = ".csv"
@@ -30,6 +31,12 @@ REQUIRED_HEADERS = {
     "scenario_code": "no_scenario",
 }
 
+SERIES_SCHEMA = """
+    file_name string, arrived_at timestamp, col_no int, indicator_code string, country string,
+    status string, unit string, scenario_code string,
+    points array<struct<row_no int, year int, cell string>>"""
+UNUSABLE_SCHEMA = "file_name string, part string, position int, reason string, cells bigint"
+
 
 class ParsedExports(NamedTuple):
     """The rows of ``export_series`` and of ``unusable_parts``."""
@@ -44,8 +51,11 @@ def is_export() -> Column:
 
 
 def scan_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of exports as numbered records, each with its own number of cells."""
-    records = numbered_records(read_folder(spark, folder, EXPORT_PATTERN).where(is_export()))
+    """Read a folder of exports as numbered records, each with its own number of cells.
+
+    A file that can't be read gives none; ``find_unusable_parts`` names it.
+    """
+    records = numbered_records(list_folder(spark, folder, EXPORT_PATTERN).where(is_export()))
     return records.select("file_name", "row_no", F.size("cells").alias("cell_count"), "cells")
 
 
@@ -53,7 +63,8 @@ def export_series(files: DataFrame) -> DataFrame:
     """One row per data column, with its headers as written and its ``points``.
 
     A point has ``row_no``, ``year`` and ``cell``. Keeping a series in one row lets filters and
-    lookups run once per series instead of once per value.
+    lookups run once per series instead of once per value. Only a large file in a folder that has
+    hundreds of records gives a column's points in several rows.
     """
     strips = _dated_strips(files.where(is_export()))
     return strips.select("file_name", "arrived_at", F.inline(_series_of_strip()))
@@ -64,10 +75,11 @@ def unusable_parts(files: DataFrame) -> DataFrame:
 
     An export without any point is one part, ``file``. In the others, a part is a ``column`` that
     lacks a header or a ``record`` that lacks a year. ``cells`` counts what the part holds; wholly
-    blank columns and records aren't listed.
+    blank columns and records aren't listed. A file that is ``missing``, ``unreadable`` or
+    ``changed`` while it is read has that as its reason, and no cells.
     """
     strips = _dated_strips(files.where(is_export()))
-    return _unusable(strips.select("file_name", computed_once(_faults_of_strip()).alias("faults")))
+    return _unusable(materialize(strips.select("file_name", _faults_of_strip().alias("faults"))))
 
 
 def parse_exports(files: DataFrame) -> ParsedExports:
@@ -86,7 +98,7 @@ def parse_exports(files: DataFrame) -> ParsedExports:
 
 def find_unusable_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The files, columns and records that a run over a folder of exports would set aside."""
-    return unusable_parts(read_folder(spark, folder, EXPORT_PATTERN))
+    return unusable_parts(list_folder(spark, folder, EXPORT_PATTERN))
 
 
 def unpivot_series(series: DataFrame) -> DataFrame:
@@ -115,15 +127,16 @@ def file_layouts(files: DataFrame) -> DataFrame:
 
     faults = {
         "bad_columns": F.transform(_columns_where(is_bad_column), _col_no),
-        "bad_records": _records_where(is_bad_record),
-        "ragged_records": _records_where(is_ragged),
+        "bad_records": F.transform(_records_where(is_bad_record), _row_no),
+        "ragged_records": F.transform(_records_where(is_ragged), _row_no),
     }
-    others = [name for name in files.columns if name != "content"]
-    per_file = _dated_strips(files).groupBy(*others)
+    columns = F.when(F.col("skipped") == 0, F.size(_columns_where(_is_headed)))
+    years = F.when(F.col("offset") == 0, F.col("time_axis.year"))
+    per_file = _dated_strips(files).groupBy(*own_columns(files))
     return per_file.agg(
-        F.max(F.size("grid")).alias("records"),
-        F.sum(F.size(_columns_where(_is_headed))).cast("int").alias("data_columns"),
-        F.first("time_axis.year").alias("years"),
+        F.max(F.col("skipped") + F.size("grid")).alias("records"),
+        F.sum(columns).cast("int").alias("data_columns"),
+        F.flatten(F.collect_list(years)).alias("years"),
         *[union_of(positions).alias(name) for name, positions in faults.items()],
     )
 
@@ -132,7 +145,7 @@ def _series_of_strip() -> Column:
     def series(column: Column) -> Column:
         def point(at: Column) -> Column:
             cell = F.get(F.col("grid")[at["row_no"]], column).alias("cell")
-            return F.struct(at["row_no"].alias("row_no"), at["year"].alias("year"), cell)
+            return F.struct(_row_no(at["row_no"]).alias("row_no"), at["year"].alias("year"), cell)
 
         return F.struct(
             _col_no(column).alias("col_no"),
@@ -144,7 +157,9 @@ def _series_of_strip() -> Column:
 
 
 def _faults_of_strip() -> Column:
-    """What a strip knows of its file's faults. Column 0 counts only in the first strip."""
+    """What a strip knows of its file's faults. What several strips have counts in the first."""
+    body = F.slice("grid", FIRST_BODY_RECORD + 1, F.size("grid"))
+    own_records = F.when(F.col("skipped") > 0, body).otherwise(F.col("grid"))
 
     def filled(cells: Column) -> Column:
         return F.size(F.array_compact(cells))
@@ -158,20 +173,21 @@ def _faults_of_strip() -> Column:
 
     def bad_column(column: Column) -> Column:
         lacks = [F.when(_header(h, column).isNull(), why) for h, why in REQUIRED_HEADERS.items()]
-        cells = filled(F.transform("grid", lambda cells: F.get(cells, column)))
+        cells = filled(F.transform(own_records, lambda cells: F.get(cells, column)))
         return part("column", _col_no(column), F.coalesce(*lacks), cells)
 
     def bad_record(row_no: Column) -> Column:
         cells = F.col("grid")[row_no]
         reason = F.when(cells[0].isNull(), "no_year").otherwise("bad_year")
-        return part("record", row_no, reason, own_cells(cells))
+        return part("record", _row_no(row_no), reason, own_cells(cells))
 
     parts = F.concat(
         F.transform(_columns_where(lambda column: ~_is_headed(column)), bad_column),
         F.transform(_records_where(_is_undated), bad_record),
     )
-    all_cells = F.aggregate("grid", F.lit(0), lambda count, cells: count + own_cells(cells))
+    all_cells = F.aggregate(own_records, F.lit(0), lambda count, cells: count + own_cells(cells))
     return F.struct(
+        "error",
         (F.size("grid") > 0).alias("has_records"),
         (F.size(_columns_where(_is_headed)) > 0).alias("has_columns"),
         (F.size("time_axis") > 0).alias("has_years"),
@@ -181,27 +197,24 @@ def _faults_of_strip() -> Column:
 
 
 def _unusable(strips: DataFrame) -> DataFrame:
-    """Put the ``faults`` of each file's strips together."""
-    files = strips.groupBy("file_name").agg(
-        F.when(~F.max("faults.has_records"), "empty")
+    """Put the ``faults`` of each file's strips together, without gathering them in one task."""
+    verdict = (
+        F.when(~F.max("faults.has_records"), F.coalesce(F.max("faults.error"), F.lit("empty")))
         .when(~F.max("faults.has_columns"), "no_data_column")
         .when(~F.max("faults.has_years"), "no_year_record")
-        .alias("verdict"),
-        F.sum("faults.cells").alias("file_cells"),
-        F.flatten(F.collect_list("faults.parts")).alias("parts"),
     )
-    whole = F.col("verdict").isNotNull()
-    parts = files.select("*", F.inline_outer(F.when(~whole, F.col("parts"))))
-    return (
-        parts.where(whole | F.col("part").isNotNull())
-        .groupBy(
-            "file_name",
-            F.coalesce("part", F.lit("file")).alias("part"),
-            "position",
-            F.coalesce("verdict", "reason").alias("reason"),
-        )
-        .agg(F.sum(F.coalesce("cells", "file_cells")).alias("cells"))
+    files = (
+        strips.groupBy("file_name", F.lit("file").alias("part"))
+        .agg(verdict.alias("reason"), F.sum("faults.cells").alias("cells"))
+        .where(F.col("reason").isNotNull())
+    )
+    parts = (
+        strips.select("file_name", F.inline("faults.parts"))
+        .groupBy("file_name", "part", "position", "reason")
+        .agg(F.sum("cells").alias("cells"))
     )
+    in_usable_files = join_on(parts, files.select("file_name"), ["file_name"], "left_anti")
+    return in_usable_files.unionByName(files, allowMissingColumns=True)
 
 
 def _dated_strips(files: DataFrame) -> DataFrame:
@@ -211,7 +224,7 @@ def _dated_strips(files: DataFrame) -> DataFrame:
         lambda cells, row_no: F.struct(row_no.alias("row_no"), to_year(cells[0]).alias("year")),
     )
     axis = F.filter(dated, lambda at: (at["row_no"] >= FIRST_BODY_RECORD) & at["year"].isNotNull())
-    return grid_strips(files).withColumn("time_axis", computed_once(axis))
+    return grid_strips(files, FIRST_BODY_RECORD).withColumn("time_axis", computed_once(axis))
 
 
 def _columns_where(test: Callable[[Column], Column]) -> Column:
@@ -230,6 +243,10 @@ def _col_no(column: Column) -> Column:
     return F.col("offset") + column
 
 
+def _row_no(record: Column) -> Column:
+    return F.when(record < FIRST_BODY_RECORD, record).otherwise(F.col("skipped") + record)
+
+
 def _header(name: str, column: Column) -> Column:
     return F.get(F.get("grid", HEADER_RECORDS[name]), column)
 

@@ -1,8 +1,13 @@
-"""Folders of delivered files, read as rows of ``file_name``, ``arrived_at`` and ``content``.
+"""Folders of delivered files, and the tables that describe them.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and fail
-on a colon. So a task lists the folder into a table, and other tasks fetch the files in it, both
-through PyArrow's file systems.
+The readers take *files* in either of two forms, both with a ``file_name`` and ``arrived_at``. An
+*archive* has each file's ``content``. A *listing* has its ``location``, ``size`` and ``stamp``
+instead, so that a job can choose files, and tasks can read parts of them, before a byte is moved.
+No single file stops a job: one that can't be read is a row with an ``error``.
+
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, fail on a
+colon, and hold all names in the driver. Here a task streams a folder's names in pages, and all
+tasks share the work of looking the files up. A name that isn't UTF-8 shows as ``caf\\xe9.csv``.
 
 A file arrives when it was last modified. Copying resets that time and some names can't be stored
 everywhere, so a folder may hold a delivery log that overrides both: a Parquet table
@@ -10,72 +15,50 @@ everywhere, so a folder may hold a delivery log that overrides both: a Parquet t
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
-from urllib.parse import unquote, urlsplit
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from standpipe import filesystem
-from standpipe.operators.grouping import last_per_key
-from standpipe.workspace import of_unknown_size, task_count
+from standpipe.operators.joins import join_on
+from standpipe.storage import FileFault, child, names_in, reading, status
+from standpipe.workspace import materialize, of_unknown_size, stash, task_count
 
 DELIVERY_LOG = "_deliveries"
 DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
+JOURNAL_SCHEMA = "stored_as binary, file_name string, arrived_at timestamp"
 FILES_PER_BATCH = 100_000
 
-# What Hadoop's writers leave beside the files that they write.
-BOOKKEEPING = r"_SUCCESS|\..*\.crc|.*\._COPYING_"
-NAMES_PER_TRANSFER = 10_000
-BYTES_PER_TRANSFER = 16 * 1024**2
-
-
-def read_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", subfolders: Sequence[str] = ()
-) -> DataFrame:
-    """Every file, empty or not, that matches ``pattern`` in ``folder`` or its ``subfolders``."""
-    return _fetch(list_folder(spark, folder, pattern, subfolders), folder)
+# The columns through which a file's bytes are reached. All others are the caller's own.
+ACCESS_COLUMNS = ("content", "location", "size", "stamp", "error")
+STATUS_SCHEMA = """
+    name string, location string, size bigint, modified bigint, stamp string, error string"""
+STATUS_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string())
 
+LARGE_FILE_SETTING = "spark.standpipe.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 8 * 1024**2
 
-def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
-    """The files in an archive table, or those in a folder that match ``pattern``."""
-    return source if isinstance(source, DataFrame) else read_folder(spark, source, pattern)
+# What Hadoop's writers, and unfinished ones of this library, leave beside the files they write.
+BOOKKEEPING = r"_SUCCESS|\..*\.crc|.*\._COPYING_|\.draft-[0-9a-f]{32}"
+NAMES_PER_PAGE = 10_000
+BYTES_PER_TRANSFER = 16 * 1024**2
 
 
 def list_folder(
     spark: SparkSession, folder: str, pattern: str = "*", subfolders: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``stored_as``, ``file_name`` and ``arrived_at`` of what ``read_folder`` reads."""
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    uri = filesystem.uri(spark, folder)
+    """A stored listing of the files that match ``pattern`` in ``folder`` or its ``subfolders``."""
+    return materialize(_looked_up(_names(spark, folder, pattern, subfolders), folder))
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_storage(uri)
-        files = [
-            {"stored_as": place + entry.base_name, "modified": entry.mtime_ns // 1000}
-            for place in ["", *(f"{name}/" for name in subfolders)]
-            for entry in system.get_file_info(_selector(root, place))
-            if entry.is_file
-            and fnmatchcase(entry.base_name, pattern)
-            and not re.fullmatch(BOOKKEEPING, entry.base_name)
-        ]
-        for start in range(0, len(files), NAMES_PER_TRANSFER):
-            yield pa.RecordBatch.from_pylist(files[start : start + NAMES_PER_TRANSFER])
-
-    one_task = spark.range(1, numPartitions=1)
-    listed = of_unknown_size(one_task.mapInArrow(list_files, "stored_as string, modified bigint"))
-    name, arrival = F.substring_index("stored_as", "/", -1), F.timestamp_micros("modified")
-    log_path = filesystem.join(folder, DELIVERY_LOG)
-    if filesystem.exists(spark, log_path):
-        log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
-        log = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(log_files)
-        listed = listed.join(last_per_key(log, ["stored_as"], ["arrived_at"]), "stored_as", "left")
-        name, arrival = F.coalesce("file_name", name), F.coalesce("arrived_at", arrival)
-    return listed.select("stored_as", name.alias("file_name"), arrival.alias("arrived_at"))
+
+def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
+    """The given files, or a listing of those in the given folder that match ``pattern``."""
+    return source if isinstance(source, DataFrame) else list_folder(spark, source, pattern)
 
 
 def note_arrivals(
@@ -85,50 +68,188 @@ def note_arrivals(
     pattern: str = "*",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Append the files that are new in ``folder`` to the table ``journal``, a batch to a part.
+    """Append the names that are new in ``folder`` to the table ``journal``, a batch to a part.
 
-    Files must be moved in whole. Each is noted once, however old its timestamp.
+    Files must be moved in whole. Each is noted once, however old its timestamp, and those that
+    were noted before cost only their name: they aren't looked up again.
     """
     filesystem.make_folder(spark, journal)
-    noted = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(filesystem.literal(journal))
-    new = list_folder(spark, folder, pattern).join(noted, "stored_as", "left_anti")
+    noted = spark.read.schema(JOURNAL_SCHEMA).parquet(filesystem.literal(journal))
+    new = _names(spark, folder, pattern).join(noted, "stored_as", "left_anti")
     new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(journal)
 
 
 def watch_folder(spark: SparkSession, folder: str, journal: str) -> DataFrame:
-    """The files of ``folder`` as a stream, as ``note_arrivals`` enters them in ``journal``."""
-    reader = spark.readStream.schema(DELIVERY_LOG_SCHEMA)
+    """The listing of ``folder`` as a stream, as ``note_arrivals`` enters files in ``journal``."""
+    reader = spark.readStream.schema(JOURNAL_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=1, maxFileAge="36500d")
-    return _fetch(reader.parquet(filesystem.literal(journal)), folder)
+    return _looked_up(reader.parquet(filesystem.literal(journal)), folder)
 
 
-def open_storage(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system for a Hadoop URI, and the path in it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), unquote(urlsplit(uri).path)
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def is_listing(files: DataFrame) -> bool:
+    """Whether files come as a listing and not as an archive."""
+    return "content" not in files.columns
 
 
-def _selector(root: str, subfolder: str) -> FileSelector:
-    return FileSelector(f"{root}/{subfolder}", allow_not_found=subfolder != "")
+def own_columns(files: DataFrame) -> list[str]:
+    """The columns that readers copy to each row that they make of a file."""
+    return [name for name in files.columns if name not in ACCESS_COLUMNS]
 
 
-def _fetch(listed: DataFrame, folder: str) -> DataFrame:
-    spark = listed.sparkSession
-    uri = filesystem.uri(spark, folder)
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size above which a file is shared out among tasks."""
+    return int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+
+
+def split_large(files: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The files of at most ``limit`` bytes, and the larger ones or None if there are none."""
+    is_large = (F.col("size") if is_listing(files) else F.octet_length("content")) > limit
+    if not files.agg(F.bool_or(is_large)).first()[0]:
+        return files, None
+    return files.where(~is_large), files.where(is_large)
+
+
+def content_of(file: dict) -> bytes:
+    """In a task: the bytes of a row of files, or a ``FileFault``."""
+    if file.get("error"):
+        raise FileFault(file["error"])
+    if "content" in file:
+        return file["content"]
+    with reading(file["location"], file["stamp"]) as opened:
+        return opened.read_at(0, file["size"])
+
+
+def fetch(files: DataFrame) -> DataFrame:
+    """Each file whole, with its ``content`` and ``error``. One that can't be read is empty."""
+    if not is_listing(files):
+        has_errors = "error" in files.columns
+        return files if has_errors else files.withColumn("error", F.lit(None).cast("string"))
+    own = own_columns(files)
 
     def fetch_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_storage(uri)
         for batch in batches:
-            contents, size = [], 0
-            for done, name in enumerate(batch["stored_as"].to_pylist(), 1):
-                with system.open_input_file(f"{root}/{name}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
+            contents, errors, size = [], [], 0
+            for done, file in enumerate(batch.drop_columns(own).to_pylist(), 1):
+                try:
+                    content, error = content_of(file), None
+                except FileFault as fault:
+                    content, error = b"", str(fault)
+                contents.append(content)
+                errors.append(error)
+                size += len(content)
                 if size >= BYTES_PER_TRANSFER or done == len(batch):
-                    files = batch[done - len(contents) : done].drop_columns("stored_as")
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+                    fetched = batch[done - len(contents) : done].select(own)
+                    fetched = fetched.append_column("content", pa.array(contents, pa.binary()))
+                    yield fetched.append_column("error", pa.array(errors, pa.string()))
+                    contents, errors, size = [], [], 0
+
+    return files.mapInArrow(fetch_files, _schema(files, own, "content binary, error string"))
+
+
+def expand(
+    units: DataFrame,
+    kept: Sequence[str],
+    work: Callable[[dict], Iterable[Sequence[pa.Array]]],
+    made: str,
+) -> DataFrame:
+    """Turn each row into many: the columns ``made`` by ``work``, beside the row's ``kept`` ones."""
+    schema = _schema(units, kept, made)
+    names = schema.names
+
+    def expand_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(len(batch)):
+                for columns in work(batch.slice(index, 1).to_pylist()[0]):
+                    copied = [pa.repeat(batch[name][index], len(columns[0])) for name in kept]
+                    yield pa.RecordBatch.from_arrays([*copied, *columns], names)
+
+    return of_unknown_size(units.mapInArrow(expand_rows, schema))
+
+
+def all_or_nothing(parts: DataFrame, file: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store what several tasks made of each ``file``, and void those that any task failed on.
+
+    Returns the rows of the sound files, and for each other one its ``file`` columns and ``error``.
+    """
+    parts = stash(parts)
+    failed = parts.where(F.col("error").isNotNull()).groupBy(*file)
+    failed = stash(failed.agg(F.min("error").alias("error")))
+    return parts if failed.isEmpty() else join_on(parts, failed, file, "left_anti"), failed
+
+
+def pages_of_names(folder: str, place: str, pattern: str) -> Iterator[list[bytes]]:
+    """In a task: the relative paths that match ``pattern`` in a ``place`` of a folder."""
+    wanted, bookkeeping = pattern.encode(), re.compile(BOOKKEEPING.encode())
+    prefix = f"{place}/".encode() if place else b""
+    paths = (
+        prefix + name
+        for name in names_in(child(folder, place))
+        if fnmatchcase(name, wanted) and not bookkeeping.fullmatch(name)
+    )
+    while page := list(islice(paths, NAMES_PER_PAGE)):
+        yield page
+
+
+def _names(
+    spark: SparkSession, folder: str, pattern: str, subfolders: Sequence[str] = ()
+) -> DataFrame:
+    """What a folder holds, in ``JOURNAL_SCHEMA``. Name and arrival are null unless logged."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    uri = filesystem.uri(spark, folder)
+    present = [name for name in subfolders if filesystem.exists(spark, filesystem.join(folder, name))]
+    places = ["", *present]
+
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for page in pages_of_names(uri, places[number], pattern):
+                yield pa.record_batch({"stored_as": pa.array(page, pa.binary())})
+
+    tasks = spark.range(len(places), numPartitions=len(places))
+    names = of_unknown_size(tasks.mapInArrow(list_places, "stored_as binary"))
+    log_path = filesystem.join(folder, DELIVERY_LOG)
+    if not filesystem.exists(spark, log_path):
+        return names.to(StructType.fromDDL(JOURNAL_SCHEMA))
+
+    log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
+    log = spark.read.schema(JOURNAL_SCHEMA).parquet(log_files)
+    entries = log.select("stored_as", F.struct("arrived_at", "file_name").alias("entry"))
+    return (
+        names.unionByName(entries, allowMissingColumns=True)
+        .groupBy("stored_as")
+        .agg(F.max("entry").alias("entry"), F.bool_or(F.isnull("entry")).alias("is_there"))
+        .where("is_there")
+        .select("stored_as", "entry.file_name", "entry.arrived_at")
+    )
+
+
+def _looked_up(names: DataFrame, folder: str) -> DataFrame:
+    """The listing of named files, as they are when a task gets to them."""
+    spark = names.sparkSession
+    uri = filesystem.uri(spark, folder)
 
-    dealt = listed.repartition(task_count(spark), "stored_as")
-    return dealt.mapInArrow(fetch_files, "file_name string, arrived_at timestamp, content binary")
+    def describe(stored_as: bytes) -> tuple:
+        name = stored_as.rpartition(b"/")[2].decode(errors="backslashreplace")
+        location = child(uri, stored_as)
+        try:
+            return name, location, *(status(location) or [None] * 3), None
+        except FileFault as fault:
+            return name, location, 0, 0, None, str(fault)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            described = zip(*map(describe, batch["stored_as"].to_pylist()))
+            yield pa.record_batch([*batch.columns, *map(pa.array, described, STATUS_TYPES)], columns)
+
+    schema = _schema(names, names.columns, STATUS_SCHEMA)
+    columns = schema.names
+    found = names.repartition(task_count(spark), "stored_as").mapInArrow(look_up, schema)
+    return found.where(F.col("size").isNotNull()).select(
+        F.coalesce("file_name", "name").alias("file_name"),
+        F.coalesce("arrived_at", F.timestamp_micros("modified")).alias("arrived_at"),
+        *("location", "size", "stamp", "error"),
+    )
+
+
+def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])

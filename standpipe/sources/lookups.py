@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from standpipe.functions.arrays import computed_once
 from standpipe.functions.text import null_if_token
 from standpipe.operators.grouping import last_per_key
-from standpipe.sources.csv_grid import cells_of, records_of
-from standpipe.sources.folders import read_folder
+from standpipe.operators.joins import join_on
+from standpipe.sources.csv_grid import cells_of, joined_records, open_csv_files, records_of
+from standpipe.sources.folders import list_folder, own_columns
 from standpipe.sources.tables import read_table
 from standpipe.workspace import stash
 
@@ -73,15 +74,26 @@ def read_lookup_table(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return read_table(spark, data_dir, f"{kind}_lookup").toDF("line_no", "code", "label")
 
 
+def given_lookups(spark: SparkSession, source: Lookups | str) -> Lookups:
+    """The given lookups without blanks, or those in the given folder."""
+    if isinstance(source, Lookups):
+        return source.without_blanks()
+    return read_lookup_folder(spark, source)
+
+
 def read_lookup_folder(spark: SparkSession, folder: str) -> Lookups:
     """The lookups in a folder of CSV files, which are recognised by their headers.
 
     A lookup may span several files, also in a subfolder named after its kind; they count in name
-    order. A missing lookup is an error, as the reports would come out empty or unlabelled.
+    order. Unlike a bad delivery, a lookup that is missing or can't be read in full is an error,
+    as all reports would come out short or mislabelled.
     """
-    files = read_folder(spark, folder, "*.csv", subfolders=list(LOOKUP_HEADERS))
+    files = list_folder(spark, folder, "*.csv", subfolders=list(LOOKUP_HEADERS))
     lines = stash(lookup_lines(files.drop("arrived_at")))
-    found = lines.agg(F.collect_set("kind")).first()[0]
+    fault = F.concat("file_name", F.lit(" is "), "error")
+    found, first_fault = lines.agg(F.collect_set("kind"), F.min(fault)).first()
+    if first_fault is not None:
+        raise OSError(f"in {folder}, the lookup file {first_fault}")
     for kind, headers in LOOKUP_HEADERS.items():
         if kind not in found:
             raise FileNotFoundError(f"{folder} has no CSV file with the columns {headers}")
@@ -92,10 +104,30 @@ def lookup_lines(files: DataFrame) -> DataFrame:
     """One row per record below the header: ``kind``, ``row_no``, ``code`` and ``label``.
 
     Columns are found by name, wherever they stand. A file that yields no record still gives one
-    row, with a null code, and with a null kind if its header is unknown.
+    row, with a null code. Its kind is null too if its header is unknown or it has an ``error``.
     """
-    others = [name for name in files.columns if name != "content"]
-    header = F.col("header")
+    whole, pieces = open_csv_files(files)
+    records = _records_of_files(whole)
+    if pieces is not None:
+        records = records.unionByName(_records_of_pieces(pieces), allowMissingColumns=True)
+    return records.withColumn("cells", cells_of(F.col("record"))).select(
+        *own_columns(files),
+        "layout.kind",
+        "row_no",
+        F.try_element_at("cells", F.col("layout.code_at")).alias("code"),
+        F.try_element_at("cells", F.col("layout.label_at")).alias("label"),
+        "error",
+    )
+
+
+def unusable_lookup_files(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``problem`` of the files in ``lookup_lines`` that aren't lookups."""
+    problem = F.coalesce("error", F.lit("unknown_header")).alias("problem")
+    return lines.where(F.col("kind").isNull()).select("file_name", problem)
+
+
+def _layout(header: Column) -> Column:
+    """The ``kind`` that a header stands for, with the places of its code and label columns."""
     candidates = [
         F.when(
             F.array_contains(header, code) & F.array_contains(header, label),
@@ -107,19 +139,31 @@ def lookup_lines(files: DataFrame) -> DataFrame:
         )
         for kind, (code, label) in LOOKUP_HEADERS.items()
     ]
-    body = F.when(F.col("kind").isNotNull(), F.slice("records", 2, F.size("records")))
+    return F.coalesce(*candidates)
+
+
+def _records_of_files(files: DataFrame) -> DataFrame:
+    body = F.when(F.col("layout").isNotNull(), F.slice("records", 2, F.size("records")))
     return (
-        files.select(*others, computed_once(records_of(F.col("content"))).alias("records"))
+        files.withColumn("records", computed_once(records_of(F.col("content"))))
         .withColumn("header", computed_once(cells_of(F.get("records", 0))))
-        .withColumn("columns", F.coalesce(*candidates))
-        .select(*others, "records", "columns.*")
+        .withColumn("layout", _layout(F.col("header")))
         .select("*", F.posexplode_outer(body).alias("position", "record"))
-        .withColumn("cells", cells_of(F.col("record")))
-        .select(
-            *others,
-            "kind",
-            (F.col("position") + 1).alias("row_no"),
-            F.try_element_at("cells", F.col("code_at")).alias("code"),
-            F.try_element_at("cells", F.col("label_at")).alias("label"),
-        )
+        .withColumn("row_no", F.col("position") + 1)
+        .drop("content", "records", "header", "position")
     )
+
+
+def _records_of_pieces(pieces: DataFrame) -> DataFrame:
+    """Records are spread over all tasks, and each file's layout comes to them by a join.
+
+    There is one layout per large file. They are stored, so that Spark sees how few they are.
+    """
+    first = joined_records(pieces.where(F.col("row_no") == 0))
+    first = first.withColumn("header", computed_once(cells_of(F.col("record"))))
+    files = first.withColumn("layout", _layout(F.col("header"))).drop("header", "record", "row_no")
+    files = stash(files)
+    has_body = F.col("layout").isNotNull() & (F.col("records") > 1)
+    layouts = files.where(has_body).select("location", "layout")
+    body = join_on(joined_records(pieces.where(F.col("row_no") > 0)), layouts, ["location"])
+    return body.unionByName(files.where(~has_body), allowMissingColumns=True)

@@ -2,6 +2,9 @@
 
 Spark has no reader for them, so each task unzips its workbooks in Python and hands back Arrow
 batches. Nothing is interpreted here: headers, cleaning and types are left to Spark.
+
+A small workbook is fetched and decoded by one task. Of a large one, a task reads only the zip
+directory and the list of sheets, and each sheet goes to a task that reads just the bytes it needs.
 """
 
 import io
@@ -9,26 +12,40 @@ import posixpath
 import re
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import chain, islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
+from pyspark.sql import functions as F
+
+from standpipe.sources.folders import (
+    all_or_nothing,
+    content_of,
+    expand,
+    is_listing,
+    large_file_bytes,
+    own_columns,
+    split_large,
+)
+from standpipe.storage import FileFault, reading
 from standpipe.workspace import task_count
 
 ROW_SCHEMA = "sheet string, row_no int, cells array<string>, numeric array<boolean>, error string"
 ROW_TYPES = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.string())
 ROWS_PER_BATCH = 10_000
+# A workbook unzips to about this many times its size.
+INFLATION = 8
 
 # The size of a sheet that the file format allows.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# What cut, encrypted or malformed files raise.
+# What lost, cut, encrypted or malformed files raise.
 DAMAGE = (
+    FileFault,
     BadZipFile,
     ElementTree.ParseError,
     EOFError,
@@ -47,67 +64,124 @@ ESCAPE = re.compile(
 )
 
 
-def decode_workbooks(
-    files: DataFrame, sheets: Collection[str] | None = None, spread: bool = True
-) -> DataFrame:
-    """One row per non-empty sheet row, with the file's columns other than ``content``.
+class Workbook:
+    """An open package. Nothing but its lists of parts and sheets is read until rows are asked for."""
+
+    def __init__(self, package: ZipFile):
+        self._package = package
+        self._main = dict(_relationships(package, "").values())["officeDocument"]
+        self._parts = _relationships(package, self._main)
+
+    def sheets(self, wanted: Collection[str] | None) -> list[tuple[str, str]]:
+        """The name and the part of each wanted sheet."""
+        found = []
+        for sheet in _elements(self._package, self._main, "sheet"):
+            name = _unescape(sheet.attrib["name"])
+            if wanted is None or name in wanted:
+                (link,) = [value for key, value in sheet.items() if key.endswith("}id")]
+                found.append((name, self._parts[link][1]))
+        return found
+
+    def rows(self, sheets: Iterable[tuple[str, str]]) -> Iterator[tuple]:
+        """The rows of some sheets in ``ROW_SCHEMA``."""
+        shared = [
+            _joined_runs(item)
+            for kind, path in self._parts.values()
+            if kind == "sharedStrings"
+            for item in _elements(self._package, path, "si")
+        ]
+        for name, part in sheets:
+            yield name, None, None, None, None
+            for row in _sheet_rows(self._package, part, shared):
+                yield name, *row, None
+
+
+def decode_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
+    """One row per non-empty sheet row, with the file's own columns.
 
     ``cells`` holds the row's text from column A on, null where empty, and ``numeric`` says which
     cells are stored as numbers. ``sheets`` names the sheets to decode; by default all are.
-    ``spread`` first deals the files out over the cluster, which those from a folder already are.
 
     So that nothing goes unnoticed, each sheet also gives one row with a null ``row_no`` and each
-    workbook one with a null ``sheet``. If a workbook doesn't open, that is its only row and
-    carries the ``error``.
+    workbook one with a null ``sheet``. If a workbook can't be read, or any of those sheets is
+    damaged, that is its only row and carries the ``error``.
     """
-    others = StructType([field for field in files.schema if field.name != "content"])
-    schema = StructType([*others, *StructType.fromDDL(ROW_SCHEMA)])
-    kept, names = others.names, schema.names
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, content in enumerate(batch.column("content")):
-                # Damage may show only at the end, so a workbook's rows are held back until then.
-                try:
-                    rows = _workbook_rows(content.as_py(), sheets)
-                    chunks = _as_columns(chain(rows, [(None, None, None, None, None)]))
-                except DAMAGE as damage:
-                    error = f"{type(damage).__name__}: {damage}"
-                    chunks = _as_columns([(None, None, None, None, error)])
-                for columns in chunks:
-                    size = len(columns[0])
-                    arrays = [pa.repeat(batch.column(name)[index], size) for name in kept]
-                    yield pa.RecordBatch.from_arrays(arrays + columns, names)
-
-    dealt = files.repartition(task_count(files.sparkSession), "file_name") if spread else files
-    return dealt.mapInArrow(decode, schema)
-
-
-def _as_columns(rows: Iterable[tuple]) -> list[list[pa.Array]]:
+    small, large = split_large(files, large_file_bytes(files.sparkSession) // INFLATION)
+    rows = _decode_whole(small, sheets)
+    if large is None:
+        return rows
+    sound, failed = all_or_nothing(_decode_by_sheet(large, sheets), own_columns(files))
+    return rows.unionByName(sound).unionByName(failed, allowMissingColumns=True)
+
+
+def _decode_whole(files: DataFrame, wanted: Collection[str] | None) -> DataFrame:
+    def decode(file: dict) -> list[list[pa.Array]]:
+        # Damage may show only at the end, so a workbook's rows are held back until then.
+        try:
+            with _opened({"content": content_of(file)}) as workbook:
+                rows = workbook.rows(workbook.sheets(wanted))
+                return list(_as_columns(chain(rows, [_workbook_row()])))
+        except DAMAGE as damage:
+            return list(_as_columns([_workbook_row(_described(damage))]))
+
+    if not is_listing(files):
+        files = files.repartition(task_count(files.sparkSession), "file_name")
+    return expand(files, own_columns(files), decode, ROW_SCHEMA)
+
+
+def _decode_by_sheet(files: DataFrame, wanted: Collection[str] | None) -> DataFrame:
+    """Stream the rows of each sheet from a task of its own; an error may follow any of them."""
+
+    def list_units(file: dict) -> list[list[pa.Array]]:
+        try:
+            with _opened(file) as workbook:
+                sheets, error = workbook.sheets(wanted), None
+        except DAMAGE as damage:
+            sheets, error = [], _described(damage)
+        units = [(None, None, error), *((name, part, None) for name, part in sheets)]
+        texts = [pa.array(column, pa.string()) for column in zip(*units)]
+        return [[pa.array(range(len(units)), pa.int64()), *texts]]
+
+    def decode(unit: dict) -> Iterator[list[pa.Array]]:
+        if unit["part"] is None:
+            yield from _as_columns([_workbook_row(unit["error"])])
+            return
+        try:
+            with _opened(unit) as workbook:
+                yield from _as_columns(workbook.rows([(unit["sheet"], unit["part"])]))
+        except DAMAGE as damage:
+            yield from _as_columns([_workbook_row(_described(damage))])
+
+    tasks = task_count(files.sparkSession)
+    made = "unit_no bigint, sheet string, part string, error string"
+    units = expand(files, files.drop("error").columns, list_units, made)
+    in_turn = F.pmod(F.hash("file_name") + F.col("unit_no"), F.lit(tasks)).cast("int")
+    return expand(units.repartitionById(tasks, in_turn), own_columns(files), decode, ROW_SCHEMA)
+
+
+@contextmanager
+def _opened(file: dict) -> Iterator[Workbook]:
+    if "content" in file:
+        source = nullcontext(io.BytesIO(file["content"]))
+    else:
+        source = reading(file["location"], file["stamp"])
+    with source as stream, ZipFile(stream) as package:
+        yield Workbook(package)
+
+
+def _workbook_row(error: str | None = None) -> tuple:
+    return None, None, None, None, error
+
+
+def _described(damage: Exception) -> str:
+    return str(damage) if isinstance(damage, FileFault) else f"{type(damage).__name__}: {damage}"
+
+
+def _as_columns(rows: Iterable[tuple]) -> Iterator[list[pa.Array]]:
     """Rows in batches of Arrow columns, which take a fraction of the memory of tuples."""
-    rows, chunks = iter(rows), []
+    rows = iter(rows)
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        chunks.append(list(map(pa.array, zip(*chunk), ROW_TYPES)))
-    return chunks
-
-
-def _workbook_rows(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
-    with ZipFile(io.BytesIO(content)) as package:
-        workbook = dict(_relationships(package, "").values())["officeDocument"]
-        parts = _relationships(package, workbook)
-        shared = [
-            _joined_runs(item)
-            for kind, path in parts.values()
-            if kind == "sharedStrings"
-            for item in _elements(package, path, "si")
-        ]
-        for sheet in _elements(package, workbook, "sheet"):
-            name = _unescape(sheet.attrib["name"])
-            if sheets is None or name in sheets:
-                (link,) = [value for key, value in sheet.items() if key.endswith("}id")]
-                yield name, None, None, None, None
-                for row in _sheet_rows(package, parts[link][1], shared):
-                    yield name, *row, None
+        yield list(map(pa.array, zip(*chunk), ROW_TYPES))
 
 
 def _relationships(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:

@@ -8,8 +8,13 @@ from string import Template
 
 
 def sql_for(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``${other}`` filled in as a subquery."""
+    """The statement in ``<name>.sql``, with its subqueries."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    template = Template(path.read_text(encoding="utf-8"))
+    return with_subqueries(path.read_text(encoding="utf-8"))
+
+
+def with_subqueries(statement: str) -> str:
+    """A statement with each ``${other}`` filled in from ``<other>.sql``."""
+    template = Template(statement)
     subqueries = {other: f"(\n{sql_for(other)})" for other in template.get_identifiers()}
     return template.safe_substitute(subqueries)

@@ -15,8 +15,8 @@ from standpipe.plans.intake.cells import PLACE, layout_fault
 from standpipe.settings import FAITHFUL, Settings
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sources import workbooks
-from standpipe.sources.exports import EXPORT_PATTERN, parse_exports
-from standpipe.sources.folders import FILES_PER_BATCH, note_arrivals, watch_folder
+from standpipe.sources.exports import EXPORT_PATTERN, UNUSABLE_SCHEMA, parse_exports
+from standpipe.sources.folders import FILES_PER_BATCH, is_listing, note_arrivals, watch_folder
 from standpipe.sources.lookups import Lookups
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.runner import for_each_batch
@@ -50,8 +50,7 @@ def streamed_facts_table(spark: SparkSession, output_dir: str) -> MergeTable:
 
 def unusable_parts_table(spark: SparkSession, output_dir: str) -> MergeTable:
     """The streamed files, columns and records that gave no facts, with the reason."""
-    schema = "file_name string, part string, position int, reason string, cells bigint"
-    return MergeTable(spark, filesystem.join(output_dir, UNUSABLE_PARTS), schema)
+    return MergeTable(spark, filesystem.join(output_dir, UNUSABLE_PARTS), UNUSABLE_SCHEMA)
 
 
 def start_export_ingest(
@@ -61,11 +60,15 @@ def start_export_ingest(
     interval: str | None = None,
     settings: Settings = FAITHFUL,
 ) -> StreamingQuery:
-    """Parse each new export once; append its facts to one table, its unusable parts to another."""
+    """Parse each new export once; append its facts to one table, its unusable parts to another.
+
+    A file that has gone or can't be read by the time of its batch is such a part.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> bool:
         spark = batch.sparkSession
-        series, unusable = parse_exports(of_unknown_size(batch))
+        files = of_unknown_size(batch)
+        series, unusable = parse_exports(materialize(files) if is_listing(files) else files)
         facts = yearly_facts(labelled_series(series, lookups, settings), settings)
         unusable_parts_table(spark, output_dir).merge(batch_id, unusable)
         return streamed_facts_table(spark, output_dir).merge(batch_id, facts)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from standpipe import filesystem
 from standpipe.session import session_defaults
-from standpipe.workspace import PARTITIONS_SETTING, task_count
+from standpipe.workspace import PARTITIONS_SETTING, scratch_scope, task_count
 
 CHECKPOINTS = "_checkpoints"
 
@@ -39,10 +39,13 @@ def for_each_batch(
     """Hand each batch's new or changed rows to ``store``, with the batch's number.
 
     After a stop, ``store`` may get a batch again. It then returns False instead of storing it.
+    The intermediate tables of a batch go when it is done, so a stream can run for ever.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not store(batch, batch_id):
+        with scratch_scope():
+            is_new = store(batch, batch_id)
+        if not is_new:
             # The stream's state only moves on when the batch is computed.
             batch.write.format("noop").mode("append").save()
 

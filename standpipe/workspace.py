@@ -1,19 +1,71 @@
-"""Where jobs keep intermediate results, and how they run independent writes side by side."""
+"""Where jobs keep intermediate results, and how they run independent writes side by side.
+
+An intermediate table lasts until the ``scratch_scope`` that it was made in ends, or without one
+until the application does. ``release`` frees it sooner.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from standpipe import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_open_scope: ContextVar["Scope | None"] = ContextVar("scratch scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, filesystem.Scratch] = WeakKeyDictionary()
+
+
+class Scope:
+    """The intermediate tables of a run, or of one phase of it."""
+
+    def __init__(self, outer: "Scope | None"):
+        self.outer = outer
+        self.folders: list[filesystem.Scratch] = []
+
+    @contextmanager
+    def outside(self) -> Iterator[None]:
+        """Let the tables that a block makes belong to the outer scope, and so outlive this one."""
+        entered = _open_scope.set(self.outer)
+        try:
+            yield
+        finally:
+            _open_scope.reset(entered)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Remove the intermediate tables that a block makes when it ends, also if it fails.
+
+    Scopes nest, and reach into ``side_by_side``; other threads have their own. A DataFrame that
+    outlives the block may only read its outputs and the tables made ``outside`` it.
+    """
+    scope = Scope(_open_scope.get())
+    entered = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(entered)
+        for folder in scope.folders:
+            folder.remove()
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table from ``materialize`` or ``stash`` after its last reader. Others are spared."""
+    if (folder := _folders.pop(table, None)) is not None:
+        folder.remove()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
@@ -40,14 +92,16 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def session_folder(spark: SparkSession) -> str:
-    """A fresh path inside the shared folder, for a table that only this application reads."""
-    return filesystem.join(filesystem.folder_until_exit(spark, shared_folder(spark)), "table")
+    """A fresh path inside the shared folder, for an intermediate table."""
+    return filesystem.join(_new_folder(spark).path, "table")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    table, folder = filesystem.Scratch.checkpoint(rows)
+    _folders[table] = _entrust(folder)
+    return table
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -56,7 +110,10 @@ def stash(rows: DataFrame) -> DataFrame:
     That is slower to write, but later reads skip the columns and rows that they don't need, and
     Spark plans them by their true size instead of by an estimate.
     """
-    return store(rows, session_folder(rows.sparkSession))
+    folder = _new_folder(rows.sparkSession)
+    table = store(rows, filesystem.join(folder.path, "table"))
+    _folders[table] = folder
+    return table
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -65,6 +122,17 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def detach(summary: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now, so that it no longer needs the tables behind it."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def of_unknown_size(rows: DataFrame) -> DataFrame:
     """The same rows, which Spark may broadcast only after it has measured them.
 
@@ -94,9 +162,20 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     # Settle the shared folder first, so that the threads don't race to choose one.
     shared_folder(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in started]
 
 
+def _new_folder(spark: SparkSession) -> filesystem.Scratch:
+    return _entrust(filesystem.Scratch.inside(spark, shared_folder(spark)))
+
+
+def _entrust(folder: filesystem.Scratch) -> filesystem.Scratch:
+    if (scope := _open_scope.get()) is not None:
+        scope.folders.append(folder)
+    return folder
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

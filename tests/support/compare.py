@@ -1,6 +1,7 @@
 """Comparing results regardless of row order, and reading what the jobs wrote."""
 
 import csv
+import json
 import math
 from collections import defaultdict
 from pathlib import Path
@@ -57,7 +58,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def edition(folder, name: str) -> Path:
     """An output's current edition, found as a reader without Spark would find it."""
-    return max(Path(folder, name).glob("*.committed")).with_suffix("")
+    return Path(folder, name, json.loads(Path(folder, name, "current.json").read_text())["edition"])
 
 
 def read_report(folder) -> tuple[list[str], list[list[str]]]:

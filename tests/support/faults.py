@@ -1,6 +1,7 @@
 """Stopping a job at a chosen point, and taking away what executors hold."""
 
 import itertools
+from pathlib import Path
 from unittest import mock
 
 
@@ -20,6 +21,12 @@ def stop_at(owner, name: str, call: int = 1):
     return mock.patch.object(owner, name, interrupted)
 
 
+def scratch_files(spark) -> set[Path]:
+    """The files of all intermediate tables that there are now."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("stash-*/**/part-*"), *shared.glob("*/rdd-*/part-*")}
+
+
 def lose_shuffle_output(spark) -> None:
     """Make Spark forget all shuffle files, as it does when their executor is lost."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from standpipe.plans.dashboard.fact_table import fact_table
+from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, fact_table
 from standpipe.plans.intake.exports import run_export_unpivot
 from standpipe.plans.survey.history import survey_history
 from standpipe.settings import PRESETS
@@ -11,7 +11,7 @@ from standpipe.sources.lookups import read_lookup_tables
 from standpipe.sources.tables import read_table
 from standpipe.sources.workbooks import sheet_headers, survey_sheets
 from tests.support import naive_exports, naive_workbooks
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.jobs import run_selected_jobs
 
 NAIVE = {
@@ -50,6 +50,9 @@ def test_fact_table(spark, data_dir, preset):
     facts = fact_table(series, read_lookup_tables(spark, data_dir), PRESETS[preset]).facts
     expected = naive_exports.fact_rows(data_dir, corrected=preset == "corrected")
     assert_same_rows(rows_of(facts), naive_exports.picked(expected, facts.columns))
+    if preset == "faithful":
+        assert_matches_sql(unusable, data_dir, "unusable_parts")
+        assert_matches_sql(facts.select(*FACT_COLUMNS), data_dir, "fact_table")
 
 
 @pytest.mark.parametrize("preset", PRESETS)

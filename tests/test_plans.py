@@ -14,7 +14,7 @@ from standpipe.plans.forecast.series import yearly_steps
 from standpipe.plans.intake.exports import export_unpivot
 from standpipe.plans.measures import coverage
 from standpipe.plans.survey.history import build_survey_history
-from standpipe.sources.folders import read_folder
+from standpipe.sources.folders import fetch, list_folder
 from standpipe.sources.tables import read_facts, read_table
 from tests.support.builders import FASTER, SURVEY_HEADERS, fact, facts_frame, write_files, xlsx
 from tests.support.jobs import plan_of, recorded_plans, run_selected_jobs
@@ -78,7 +78,7 @@ def test_the_contents_of_a_folder_are_never_broadcast_unmeasured(spark, tmp_path
     sheet = [*SURVEY_HEADERS, ["Arden", 2020, 1, 2]]
     folder = write_files(tmp_path / "in", {"a.xlsx": xlsx({"Water": sheet, "Sanitation": sheet})})
     wanted = spark.range(1000).select(F.col("id").cast("string").alias("file_name"))
-    assert "BuildRight" in plan_of(read_folder(spark, folder).join(wanted, "file_name"))
+    assert "BuildRight" in plan_of(fetch(list_folder(spark, folder)).join(wanted, "file_name"))
     with recorded_plans() as plans:
         assert build_survey_history(spark, folder, str(tmp_path / "out")).count() == 2
     assert "Broadcast" not in "".join(plans[None])

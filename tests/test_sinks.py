@@ -1,16 +1,22 @@
+import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
+from standpipe.sinks import publish
+from standpipe.sinks.csv_files import write_lines
 from standpipe.sinks.csv_report import Report
 from standpipe.sinks.merge_table import MergeTable
 from standpipe.sinks.publish import current_edition, new_edition, publish_table, read_published
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, edition, read_report, rows_of
 from tests.support.faults import Stop, stop_at
+from tests.support.jobs import recorded_plans
 
 AWKWARD_TEXT = ["a\rb", "a\r\nb", " a ", "#x", '"', '""', 'a\\"b', "\\", "a,b", "é😀", "\t", "-"]
 
@@ -49,7 +55,8 @@ def test_one_huge_row_barely_changes_the_number_of_files(spark, folder):
     even, uneven = write("even", 20), write("uneven", 4900)
     assert [file.name for file in even][:2] == ["even.csv", "even_0000000002.csv"]
     assert len(even) == 11 and len(uneven) <= 14
-    assert uneven == sorted(uneven)
+    sequels = [f"uneven_{position:010d}.csv" for position in range(2, len(uneven) + 1)]
+    assert [file.name for file in uneven] == ["uneven.csv", *sequels]
     on_disk = {path.name: path.stat().st_size for path in Path(folder).glob("[!.]*")}
     assert on_disk == dict(even + uneven)
     assert max(file.size for file in even + uneven) < 5000
@@ -64,19 +71,106 @@ def test_name_order_holds_for_over_a_thousand_files_of_one_task(spark, configure
     assert read_report(folder)[1] == [[str(n)] for n in range(1000, 2020)]
 
 
+def test_tasks_name_the_files_and_leave_nothing_else(spark, as_if_large, folder):
+    rows = spark.range(300).select((F.col("id") % 2).alias("tied"), "id")
+    with recorded_plans() as plans:
+        files = Report.plain("ids", rows, ["tied"]).write_files(rows, folder, "n", 200)
+    assert "MapInArrow" in plans[None][-1]
+    assert sorted(path.name for path in Path(folder).iterdir()) == [file.name for file in files]
+
+    again = str(Path(folder).with_name("again"))
+    Report.plain("ids", rows, ["tied"]).write_files(rows.repartition(5), again, "n", 200)
+    assert all(Path(folder, name).read_bytes() == Path(again, name).read_bytes() for name, _ in files)
+
+
+def test_a_task_that_dies_leaves_no_half_file_and_can_run_again(tmp_path):
+    def batches(dies: bool):
+        yield pa.record_batch({"_file": [1, 1, 2], "_line": [b"a\n", b"b\n", b"c\n"]})
+        assert not (dies and (tmp_path / "n_0000000002.csv").exists())
+        if dies:
+            raise Stop
+        yield pa.record_batch({"_file": [2], "_line": [b"d\n"]})
+
+    def on_disk() -> dict[str, str]:
+        return {path.name: path.read_text() for path in tmp_path.iterdir()}
+
+    with pytest.raises(Stop):
+        list(write_lines(batches(dies=True), tmp_path.as_uri(), "n", "H\n"))
+    assert on_disk() == {"n.csv": "H\na\nb\n"}
+    for _ in range(2):
+        written = list(write_lines(batches(dies=False), tmp_path.as_uri(), "n", "H\n"))
+        assert written == [("n.csv", 6), ("n_0000000002.csv", 6)]
+        assert on_disk() == {"n.csv": "H\na\nb\n", "n_0000000002.csv": "H\nc\nd\n"}
+
+
+def publish_pair(spark, folder: str, text: str) -> None:
+    with new_edition(spark, folder, "pair", {"text": text}) as unfinished:
+        for name in ("a.csv", "b.csv"):
+            filesystem.write_text(spark, filesystem.join(unfinished, name), text)
+
+
+def test_the_fixed_address_leads_to_a_whole_edition_at_every_moment(spark, folder):
+    address, seen = Path(folder, "pair"), set()
+    publish_pair(spark, folder, "0")
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [publish_pair(spark, folder, str(n)) for n in range(1, 8)])
+        while not writing.done():
+            manifest = json.loads((address / "current.json").read_text())
+            texts = {(address / manifest["edition"] / f"{name}.csv").read_text() for name in "ab"}
+            assert texts == {manifest["text"]} and (address / "current" / "b.csv").read_text()
+            seen |= texts
+        writing.result()
+    assert len(seen) > 1 and (address / "current" / "a.csv").read_text() == "7"
+
+
+@pytest.mark.parametrize(
+    "owner, step, call, by_manifest",
+    [
+        (filesystem, "write_text", 2, "old"),
+        (filesystem, "_write", 3, "old"),
+        (publish, "point_link", 1, "new"),
+    ],
+)
+def test_a_stop_at_any_step_leaves_whole_editions(spark, folder, owner, step, call, by_manifest):
+    def texts(found: Path) -> list[str]:
+        return [(found / f"{name}.csv").read_text() for name in "ab"]
+
+    publish_pair(spark, folder, "old")
+    with pytest.raises(Stop), stop_at(owner, step, call):
+        publish_pair(spark, folder, "new")
+    assert texts(edition(folder, "pair")) == [by_manifest] * 2
+    assert texts(Path(folder, "pair", "current")) == ["old"] * 2
+    publish_pair(spark, folder, "new")
+    assert texts(edition(folder, "pair")) == texts(Path(folder, "pair", "current")) == ["new"] * 2
+
+
+def test_the_manifest_is_replaced_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.editions.link./out"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    for text in ("old", "new"):
+        publish_pair(spark, "viewfs://editions/out", text)
+    assert (edition(tmp_path, "pair") / "a.csv").read_text() == "new"
+
+
+def test_a_run_that_was_overtaken_does_not_publish(spark, folder):
+    with pytest.raises(RuntimeError, match="another run"), new_edition(spark, folder, "pair"):
+        publish_pair(spark, folder, "faster")
+    assert (edition(folder, "pair") / "a.csv").read_text() == "faster"
+
+
 def test_a_new_edition_leaves_readers_of_the_old_one_alone(spark, folder):
     old = publish_table(spark.range(50), folder, "ids")
     publish_table(spark.range(0), folder, "ids")
     assert (old.count(), read_published(spark, folder, "ids").count()) == (50, 0)
 
 
-def test_a_stop_before_the_marker_leaves_the_old_edition_current(spark, folder):
+def test_a_stop_before_the_manifest_leaves_the_old_edition_current(spark, folder):
     assert read_published(spark, folder, "ids") is None
     publish_table(spark.range(3), folder, "ids")
     with pytest.raises(Stop), new_edition(spark, folder, "ids") as unfinished:
         spark.range(9).write.parquet(unfinished)
         raise Stop
-    with pytest.raises(Stop), stop_at(filesystem, "touch"):
+    with pytest.raises(Stop), stop_at(filesystem, "replace_text"):
         publish_table(spark.range(9), folder, "ids")
     assert read_published(spark, folder, "ids").count() == 3
     publish_table(spark.range(7), folder, "ids")

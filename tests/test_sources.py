@@ -17,7 +17,7 @@ from standpipe.sources.exports import (
     scan_export_folder,
     unpivot_series,
 )
-from standpipe.sources.folders import DELIVERY_LOG, DELIVERY_LOG_SCHEMA, read_folder
+from standpipe.sources.folders import DELIVERY_LOG, DELIVERY_LOG_SCHEMA, fetch, list_folder
 from standpipe.sources.lookups import read_lookup_folder
 from tests.support.builders import (
     NEW_YEAR,
@@ -78,7 +78,8 @@ def test_folder_scan_keeps_each_records_own_width(spark, tmp_path):
 def test_files_are_read_whatever_their_name_or_size(spark, tmp_path):
     files = {"_a.csv": b"1", ".b.csv": b"2", "c 10:30.csv": b"3", "d.gz": b"4", "e+ 1.csv": b""}
     folder = write_files(tmp_path / "in [é]%41", files | {"_SUCCESS": "", ".d.gz.crc": "0"})
-    assert_same_rows(rows_of(read_folder(spark, folder), "file_name", "content"), files.items())
+    fetched = fetch(list_folder(spark, folder))
+    assert_same_rows(rows_of(fetched, "file_name", "content"), files.items())
 
 
 def test_unusable_parts_are_counted_once_across_the_strips_of_a_wide_export(spark, tmp_path):
@@ -111,11 +112,12 @@ def test_unusable_parts_are_counted_once_across_the_strips_of_a_wide_export(spar
 def test_a_delivery_log_overrides_name_and_arrival(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "a", "2.csv": "b"})
     os.utime(tmp_path / "2.csv", (86_400, 86_400))
-    log = frame(spark, [("1.csv", "_first: a/b.csv", NEW_YEAR)], DELIVERY_LOG_SCHEMA)
+    entries = [("1.csv", "_first: a/b.csv", NEW_YEAR), ("withdrawn.csv", "w.csv", NEW_YEAR)]
+    log = frame(spark, entries, DELIVERY_LOG_SCHEMA)
     log.write.parquet(str(tmp_path / DELIVERY_LOG))
     modified = datetime(1970, 1, 2, tzinfo=UTC)
-    expected = [("_first: a/b.csv", NEW_YEAR, b"a"), ("2.csv", modified, b"b")]
-    assert_same_rows(rows_of(read_folder(spark, folder)), expected)
+    expected = [("_first: a/b.csv", NEW_YEAR, b"a", None), ("2.csv", modified, b"b", None)]
+    assert_same_rows(rows_of(fetch(list_folder(spark, folder))), expected)
 
 
 def test_lookup_files_are_read_by_header(spark, tmp_path):

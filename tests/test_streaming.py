@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from standpipe.catalog import table_jobs
+from standpipe.sources.folders import note_arrivals
 from standpipe.sources.lookups import read_lookup_tables
 from standpipe.sources.tables import watch_table
 from standpipe.streaming.deliveries import (
+    ARRIVED_EXPORTS,
     cells_table,
     ingest_export_folder,
     rejected_sheets_table,
@@ -20,6 +22,7 @@ from standpipe.streaming.reports import run_stream_baseline_differences
 from tests.support import naive_exports, naive_workbooks
 from tests.support.builders import FASTER, NEW_YEAR, arrow_table, fact, with_ids, write_files
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
+from tests.support.faults import scratch_files
 from tests.support.jobs import recorded_plans
 
 
@@ -99,6 +102,23 @@ def test_export_folder_stream(spark, odd_dir, tmp_path):
     assert_same_rows(unusable, expected)
 
 
+def test_a_noted_file_that_has_gone_is_set_aside_and_the_stream_goes_on(spark, odd_dir, tmp_path):
+    export = ",POP\n,Arden\n,\n,\n,\n,Base\n2020,1"
+    folder = write_files(tmp_path / "in", dict.fromkeys(["gone.csv", "caf\udce9.csv"], export))
+    note_arrivals(spark, folder, str(tmp_path / ARRIVED_EXPORTS))
+    Path(folder, "gone.csv").unlink()
+    lookups, scratch = read_lookup_tables(spark, odd_dir), scratch_files(spark)
+    ingest_export_folder(spark, folder, lookups, str(tmp_path))
+
+    forget_last_commit(tmp_path)
+    write_files(Path(folder), {"later.csv": export})
+    facts = ingest_export_folder(spark, folder, lookups, str(tmp_path))
+    assert sorted(rows_of(facts, "file_name")) == [("caf\\xe9.csv",), ("later.csv",)]
+    set_aside = rows_of(unusable_parts_table(spark, str(tmp_path)).read())
+    assert set_aside == [("gone.csv", "file", None, "missing", 0)]
+    assert scratch_files(spark) <= scratch
+
+
 def test_the_number_of_salts_stays_with_the_checkpoint(spark, tmp_path):
     facts = with_ids([fact(2030, 50.0), *[fact(2030, 60.0, **FASTER)] * 20])
     deliver(tmp_path, "forecast_facts", 0, facts[:1])

@@ -1,10 +1,22 @@
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 
 from standpipe.settings import Settings
-from standpipe.workspace import CHECKPOINT_SETTING, output_folder, shared_folder, stash
+from standpipe.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    output_folder,
+    release,
+    scratch_scope,
+    shared_folder,
+    side_by_side,
+    stash,
+    store,
+)
+from tests.support.faults import Stop, scratch_files
 
 
 def session_on(master: str, settings: dict):
@@ -29,6 +41,44 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(session_on("yarn", {}))
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark, tmp_path):
+    earlier = materialize(spark.range(1))
+    before = scratch_files(spark)
+    with pytest.raises(Stop), scratch_scope():
+        side_by_side(spark, lambda: stash(earlier), lambda: materialize(earlier))
+        output = store(earlier, str(tmp_path / "output"))
+        assert scratch_files(spark) - before
+        raise Stop
+    assert scratch_files(spark) <= before
+    assert earlier.count() == output.count() == 1
+
+
+def test_an_inner_scope_ends_first_and_can_leave_a_table_to_the_outer_one(spark):
+    before = scratch_files(spark)
+    with scratch_scope():
+        with scratch_scope() as phase:
+            working = materialize(spark.range(4, numPartitions=4))
+            with phase.outside():
+                result = stash(working.coalesce(1))
+        assert len(scratch_files(spark) - before) == 1 and result.count() == 4
+    assert scratch_files(spark) <= before
+
+
+def test_a_scope_leaves_the_runs_of_other_threads_alone(spark):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(int).result()
+        with scratch_scope():
+            other = pool.submit(stash, spark.range(3)).result()
+    assert other.count() == 3
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    before, output = scratch_files(spark), store(spark.range(3), str(tmp_path / "output"))
+    for table in (stash(output), materialize(output), output):
+        release(table)
+    assert scratch_files(spark) <= before and output.count() == 3
+
+
 def test_settings_refuse_a_backward_range():
     with pytest.raises(ValueError, match="backwards"):
         Settings(progress_years=(2030, 2020))
