@@ -4,17 +4,19 @@ Labels apply to raw codes and running totals follow the labels, so facts are der
 exported series and then matched with the stored ones by the cell that they come from.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
-from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, SOURCE_ORDER, fact_table
+from standpipe.plans.dashboard.fact_table import FACT_COLUMNS, FACT_REPORT, SOURCE_ORDER, fact_table
 from standpipe.plans.intake.lookups import lookup_merge
 from standpipe.sinks.publish import new_edition, read_published
 from standpipe.sources.exports import export_series
 from standpipe.sources.lookups import Lookups, read_lookup_tables
 from standpipe.sources.tables import read_table
-from standpipe.workspace import materialize, output_folder, store
+from standpipe.workspace import materialize, output_folder, scratch_scope, store
 
 LABELLED_FACTS = "labelled_facts"
 FACTS, LOOKUPS = "facts", "lookups"
@@ -32,16 +34,20 @@ def store_facts(series: DataFrame, labels: DataFrame, output_dir: str) -> DataFr
         return store(facts.select(*FACT_COLUMNS), filesystem.join(edition, FACTS))
 
 
+def paired_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each point that is a fact in either table, with its ``old`` and ``new`` fact or null."""
+
+    def version(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select(*SOURCE_ORDER, F.struct(*FACT_REPORT.headers).alias(name))
+
+    return version(before, "old").join(version(after, "new"), list(SOURCE_ORDER), "full")
+
+
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each point that is a fact in either table, with both versions and the ``action`` taken.
 
     That is the first to apply of ``added``, ``dropped``, ``relabelled``, ``revalued`` and ``kept``.
     """
-
-    def version(facts: DataFrame, name: str) -> DataFrame:
-        content = F.struct("year", *LABELS, "horizon", "value")
-        return facts.select(*SOURCE_ORDER, content.alias(name))
-
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "added")
@@ -50,8 +56,7 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.abs(new["value"] - old["value"]) > NOISE, "revalued")
         .otherwise("kept")
     )
-    both = version(before, "old").join(version(after, "new"), list(SOURCE_ORDER), "full")
-    return both.select(
+    return paired_versions(before, after).select(
         *SOURCE_ORDER,
         action.alias("action"),
         F.coalesce(new["year"], old["year"]).alias("year"),
@@ -66,12 +71,15 @@ def lookup_edit_restatement(
     """Apply the lookup files ``edits``, store the restated facts and return what changed.
 
     If ``output_dir`` holds no facts yet, they are first stored under the unedited ``lookups``.
+    Edits apply to the lookups stored with the facts, so those of earlier calls stay in force.
     """
-    series = materialize(export_series(exports))
-    before = read_published(exports.sparkSession, output_dir, LABELLED_FACTS, FACTS)
-    if before is None:
-        before = store_facts(series, lookups.in_force(), output_dir)
-    return restatement(before, store_facts(series, lookup_merge(lookups, edits), output_dir))
+    stored = partial(read_published, exports.sparkSession, output_dir, LABELLED_FACTS)
+    with scratch_scope():
+        series = materialize(export_series(exports))
+        if stored(FACTS) is None:
+            store_facts(series, lookups.in_force(), output_dir)
+        before, followed = stored(FACTS), Lookups.of(stored(LOOKUPS), line_no=F.lit(0))
+        return restatement(before, store_facts(series, lookup_merge(followed, edits), output_dir))
 
 
 def run_lookup_edit_restatement(

@@ -15,9 +15,10 @@ from standpipe.plans.store import profile
 from standpipe.plans.store.csv_export import run_ordered_fact_csv
 from standpipe.plans.store.export_merge import run_export_fact_merge
 from standpipe.plans.store.progress_refresh import StoredProgress, run_incremental_progress_refresh
-from standpipe.plans.store.restatement import run_lookup_edit_restatement
+from standpipe.plans.store.restatement import lookup_edit_restatement, run_lookup_edit_restatement
 from standpipe.plans.store.upsert import newest_facts_table, run_fact_table_upsert, upsert_by_month
 from standpipe.sources.lookups import read_lookup_folder
+from standpipe.sources.lookups import read_lookup_tables
 from standpipe.sources.tables import read_table
 from standpipe.vocabulary import SERIES, SERIES_YEAR, VARIANT
 from tests.support.builders import NEW_YEAR, fact, facts_frame
@@ -89,13 +90,23 @@ def test_facts_that_tie_with_the_last_load_are_counted_once(spark, tmp_path):
 
 
 def test_a_stopped_restatement_resumes_and_a_repeated_one_changes_nothing(spark, odd_dir, tmp_path):
-    with pytest.raises(Stop), stop_at(filesystem, "touch", call=2):
+    with pytest.raises(Stop), stop_at(filesystem, "replace_text", call=2):
         run_lookup_edit_restatement(spark, odd_dir, tmp_path)
     resumed, repeated = (run_lookup_edit_restatement(spark, odd_dir, tmp_path) for _ in range(2))
     assert_same_rows(rows_of(resumed), restatement(odd_dir))
     assert set(rows_of(repeated, "action")) == {("kept",)}
 
 
+def test_restatements_build_on_each_other(spark, odd_dir, tmp_path):
+    exports, edits = (read_table(spark, odd_dir, name) for name in ("export_files", "lookup_files"))
+    lookups = read_lookup_tables(spark, odd_dir)
+    first, second = (
+        set(rows_of(lookup_edit_restatement(exports, lookups, files, str(tmp_path)), "action"))
+        for files in (edits, edits.limit(0))
+    )
+    assert first != {("kept",)} == second
+
+
 def test_a_resumed_or_repeated_refresh_gives_the_same_report(spark, odd_dir, tmp_path):
     with pytest.raises(Stop), stop_at(filesystem, "touch", call=2):
         run_incremental_progress_refresh(spark, odd_dir, tmp_path)
