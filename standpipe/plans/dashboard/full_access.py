@@ -32,26 +32,36 @@ FULL_ACCESS_REPORT = Report(
 )
 
 
-def full_access_year_report(
-    facts: DataFrame, countries: DataFrame, settings: Settings = FAITHFUL
-) -> DataFrame:
-    """The baseline's first year of full access, per line of the country lookup and sector.
-
-    Every line appears, with or without facts. All facts count, so repeated ones add up.
-    """
-    baseline = facts.where(
+def baseline_access(facts: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
+    """The facts that add up to the baseline's coverage."""
+    return facts.where(
         (F.col("scenario") == BASE)
         & F.col("indicator").isin(*ACCESS_INDICATORS)
+        & F.col("status").isin(*COVERED_STATUSES)
         & (F.col("year") <= settings.end_year)
     )
+
+
+def first_years(facts: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
+    """Per ``country`` and ``indicator``, the baseline's ``first_year`` of full access or null."""
     statuses = {status: status for status in COVERED_STATUSES}
     total = row_sum(*map(F.col, statuses))
-    crossings = (
-        pivot_sum(baseline, ["country", "indicator", "year"], "status", statuses, F.col("value"))
-        .groupBy(F.col("country").alias("stored_as"), "indicator")
+    baseline, keys = baseline_access(facts, settings), ["country", "indicator"]
+    return (
+        pivot_sum(baseline, [*keys, "year"], "status", statuses, F.col("value"))
+        .groupBy(*keys)
         .agg(first_crossing(total, settings.full_access).alias("first_year"))
     )
 
+
+def full_access_year_report(
+    facts: DataFrame, countries: DataFrame, settings: Settings = FAITHFUL
+) -> DataFrame:
+    """The baseline's first year of full access, per line of the country lookup and sector.
+
+    Every line appears, with or without facts. All facts count, so repeated ones add up.
+    """
+    crossings = first_years(facts, settings).withColumnRenamed("country", "stored_as")
     if settings.trim_labels:
         countries = without_blanks(countries)
     listed = countries.where(F.col("code").isNotNull()).withColumn("country", F.col("code"))

@@ -53,18 +53,22 @@ def year_columns(settings: Settings = FAITHFUL) -> dict[str, int]:
     return {f"y{year}": year for year in range(first, last + 1)}
 
 
-def yearly_totals(facts: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
-    """Per trajectory, a column per year with the unrounded sum of its basic and safe shares.
-
-    All facts count, so repeated ones add up, and totals of separate loads can be added together.
-    """
+def progress_facts(facts: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
+    """The facts that progress is measured by."""
     access = facts.where(
         F.col("indicator").contains(ACCESS_WORDING)
         & F.col("status").isin(*COVERED_STATUSES)
         & F.col("year").between(*settings.progress_years)
     )
-    if settings.keep_missing_values:
-        access = access.where(F.col("value").isNotNull())
+    return access.where(F.col("value").isNotNull()) if settings.keep_missing_values else access
+
+
+def yearly_totals(facts: DataFrame, settings: Settings = FAITHFUL) -> DataFrame:
+    """Per trajectory, a column per year with the unrounded sum of its basic and safe shares.
+
+    All facts count, so repeated ones add up, and totals of separate loads can be added together.
+    """
+    access = progress_facts(facts, settings)
     return pivot_sum(access, TRAJECTORY, "year", year_columns(settings), zero_fill(F.col("value")))
 
 
