@@ -8,7 +8,10 @@ from dataclasses import replace
 from standpipe import filesystem
 from standpipe.catalog import table_jobs
 from standpipe.plans.dashboard.build import build_dashboard
+from standpipe.plans.dashboard.lineage import publish_lineage
 from standpipe.plans.dashboard.publication import publish_dashboard
+from standpipe.plans.dashboard.refresh import Arrivals, refresh_dashboard
+from standpipe.plans.store.folder_sync import sync_export_folder
 from standpipe.plans.survey.history import build_survey_history
 from standpipe.session import build_session
 from standpipe.settings import PRESETS, Settings
@@ -54,6 +57,15 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, forecasts, output, tuning)
     publish = add("publish", _publish, forecasts, surveys, output, tuning)
     publish.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    refresh = add("refresh", _refresh, output, tuning)
+    refresh.add_argument("--state", required=True, help="folder of all that was received so far")
+    refresh.add_argument("--exports", help="folder of new exports")
+    refresh.add_argument("--workbooks", help="folder of new workbooks")
+    refresh.add_argument("--lookup-edits", help="folder of new lookup files")
+    refresh.add_argument("--lookups", help="folder of the three lookup CSVs to start from")
+    refresh.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    add("sync", _sync, forecasts, output, tuning)
+    add("trace", _trace, forecasts, output)
     add("locate", _locate, output).add_argument("name", help="an output, such as dashboard")
     add("ingest", _ingest, forecasts, output)
     survey = add("survey", _survey, surveys, output)
@@ -88,6 +100,27 @@ def _publish(options: argparse.Namespace) -> None:
     publish_dashboard(build_session(), *folders, _settings(options), limit).show(truncate=False)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Take in new exports, workbooks and lookup edits, and publish the dashboard anew."""
+    arrivals = Arrivals(options.exports, options.workbooks, options.lookup_edits)
+    folders = options.state, options.output, options.lookups
+    tuning = _settings(options), options.max_file_bytes
+    refresh_dashboard(build_session(), arrivals, *folders, *tuning).show(truncate=False)
+
+
+def _sync(options: argparse.Namespace) -> None:
+    """Bring the stored facts in line with the exports that a folder holds now."""
+    folders = options.exports, options.lookups, options.output
+    done = sync_export_folder(build_session(), *folders, _settings(options))
+    print(f"{done.files_read} files read, {done.files_withdrawn} earlier versions withdrawn")
+
+
+def _trace(options: argparse.Namespace) -> None:
+    """Store the export cells behind every figure of the forecast reports."""
+    trace = publish_lineage(build_session(), options.exports, options.lookups, options.output)
+    print(f"{trace.count()} links stored")
+
+
 def _locate(options: argparse.Namespace) -> None:
     """Print the path of an output's current edition."""
     edition = current_edition(build_session(), options.output, options.name)

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -9,10 +10,13 @@ from standpipe import vocabulary as labels
 from standpipe.cli import main
 from standpipe.plans.dashboard import keys
 from standpipe.plans.dashboard.build import build_dashboard, build_fact_report, build_typed_facts
+from standpipe.plans.dashboard.lineage import LINEAGE
 from standpipe.plans.dashboard.progress import progress_rate_report, run_progress_rate_report
 from standpipe.plans.dashboard.publication import publish_dashboard
 from standpipe.settings import CORRECTED, FAITHFUL
 from standpipe.sinks.csv_report import Report
+from standpipe.sinks.publish import read_published
+from standpipe.workspace import side_by_side
 from tests.support.builders import (
     FASTER,
     SURVEY_HEADERS,
@@ -27,7 +31,7 @@ from tests.support.builders import (
     xlsx,
 )
 from tests.support.compare import assert_same_rows, edition, read_report, rows_of
-from tests.support.faults import Stop, stop_at
+from tests.support.faults import Stop, scratch_files, stop_at
 from tests.support.jobs import recorded_plans
 
 EXPORTS = {
@@ -230,12 +234,42 @@ def test_a_stopped_run_changes_no_report_and_a_rerun_doubles_none(spark, folders
     def published():
         return {path.name: read_report(path) for path in edition(output, "dashboard").iterdir()}
 
-    before = published()
+    before, scratch = published(), scratch_files(spark)
     with pytest.raises(Stop), stop_at(Report, "write", call=4):
         build_dashboard(spark, *folders, str(output), CORRECTED)
     assert published() == before
     assert_same_rows(rows_of(build_dashboard(spark, *folders, str(output))), totals)
     assert published() == before
+    assert scratch_files(spark) <= scratch
+
+
+def test_ten_runs_leave_no_intermediate_table_and_all_their_results(spark, folders, tmp_path):
+    scratch = scratch_files(spark)
+    runs = [partial(build_fact_report, spark, *folders, str(tmp_path / str(n))) for n in range(10)]
+    results = side_by_side(spark, *runs)
+    assert scratch_files(spark) <= scratch
+    assert len({facts.count() for facts in results}) == 1
+
+
+def test_figures_are_traced_to_their_cells(spark, folders, tmp_path):
+    main(["trace", f"--exports={folders[0]}", f"--lookups={folders[1]}", f"--output={tmp_path}"])
+    trace = read_published(spark, str(tmp_path), LINEAGE).collect()
+
+    def cells(report: str, role: str, **figure) -> list[tuple]:
+        wanted = {"report": report, "role": role, "country": "Arden"} | figure
+        found = [row for row in trace if wanted.items() <= row.asDict().items()]
+        return sorted((row.row_no, row.col_no, row.cell_value) for row in found)
+
+    base = [(6, 2, 50), (6, 3, 40), (7, 2, 49), (7, 3, 50), (8, 2, 39.5), (8, 3, 60)]
+    assert cells(FULL_ACCESS, "own") == cells(FACTORS, "baseline", scenario="by 2030") == base
+    assert cells(FULL_ACCESS, "own", country="Belmar") == []
+    twice = [(6, 10, 99.5), (7, 10, None), (8, 10, 100)]
+    assert cells(RATES, "own", country="Belmar", scenario="twice") == twice
+
+    spending = {"indicator": labels.WATER_CAPITAL, "access_level": "ALB", "year": 2030}
+    assert cells(DIFFERENCES, "own", **spending) == [(6, 2, 10), (6, 3, 100), (7, 2, 20)]
+    assert cells(DIFFERENCES, "baseline", **spending) == [(6, 1, 1), (7, 1, 2)]
+    assert cells(DIFFERENCES, "weight") == [(7, 6, 12)]
 
 
 def test_repeated_exports_stay_or_are_set_aside(spark, folders, tmp_path):
