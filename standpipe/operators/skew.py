@@ -1,15 +1,19 @@
 """Telling hot groups from ordinary ones, so that each kind gets the plan that suits it."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.operators.joins import join_on
-from standpipe.workspace import stash
+from standpipe.workspace import stash, task_count
 
 GROUP_LIMIT_SETTING = "spark.standpipe.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
+# Salting a key into shares of fewer rows than this would cost more than it saves.
+MIN_SHARE_ROWS = 16
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -43,3 +47,41 @@ def within_groups(
     ordinary, hot = split_hot_groups(rows, keys)
     result = compute(ordinary.repartition(*keys))
     return result if hot is None else result.unionByName(compute(hot))
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How many ``salts`` spread each hot value of ``keys``; None if no value is hot.
+
+    A value is hot if it has more rows than a task would get on average. There are thus fewer hot
+    values than tasks, however large the table, so the salts can be broadcast.
+    """
+
+    keys: Sequence[str]
+    salts: DataFrame | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Find the hot values in ``rows``, which are read twice."""
+        share = max(rows.count() // task_count(rows.sparkSession) + 1, MIN_SHARE_ROWS)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
+        sizes = sizes.where(F.col("count") > share)
+        salts = stash(sizes.select("_group", F.ceil(F.col("count") / share).alias("_salts")))
+        return cls(keys, None if salts.isEmpty() else salts)
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, spread: Column, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left ``join_on`` in which the hash ``spread`` deals out the hot ``rows``."""
+        if self.salts is None:
+            return join_on(rows, other, self.keys, how)
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            grouped = side.withColumn("_group", F.xxhash64(*self.keys))
+            sized = grouped.join(F.broadcast(self.salts), "_group", "left")
+            return sized.withColumn("_salt", salt).drop("_group", "_salts")
+
+        one, every = F.pmod(spread, salts), F.explode(F.sequence(F.lit(0), salts - 1))
+        joined = join_on(salted(rows, one), salted(other, every), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from standpipe.operators.chains import follow_chains
 from standpipe.operators.fuzzy import pairs_within_two_edits
-from standpipe.operators.joins import keep_entities, recode
+from standpipe.operators.joins import join_on, keep_entities, recode
 from standpipe.operators.knapsack import choose_within_budget
 from standpipe.operators.neighbours import nearest_neighbours
 from standpipe.operators.ordering import SLICE, SlicedOrder, WindowOrder, cut_into_slices
 from standpipe.operators.reshape import collect_bounded, scaffold
 from standpipe.operators.series import mean_step, path_of, with_step
-from standpipe.operators.skew import split_hot_groups
+from standpipe.operators.skew import Salting, split_hot_groups
 from standpipe.workspace import materialize
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
@@ -177,3 +177,15 @@ def test_budget_choice_is_within_one_option_of_the_best(spark, value_of, budget)
     assert len({option[0] for option in chosen}) == len(chosen)
     assert sum(option[2] for option in chosen) <= budget
     assert sum(option[3] for option in chosen) >= best[-1] - max(option[3] for option in options)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large, how):
+    rows = spark.range(4000).selectExpr("id", "if(id % 8 = 0, id % 200, null) AS key")
+    other = frame(spark, [(None, "hot"), (None, "again"), (8, "rare")], "key bigint, label string")
+    salting = Salting.measure(rows, ["key"])
+    joined = salting.join(rows, other, F.hash("id"), how)
+    assert salting.salts.count() == 1 and Salting.measure(rows, ["id"]).salts is None
+    assert_same_rows(rows_of(joined), rows_of(join_on(rows, other, ["key"], how)))
+    loads = joined.groupBy(F.spark_partition_id().alias("task")).count()
+    assert loads.agg(F.max("count")).first()[0] < 7000 / 2
