@@ -79,7 +79,8 @@ def run_report_figure_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Trace every figure of the four forecast reports to its cells in the archived exports."""
-    exports, lookups = read_table(spark, data_dir, "export_files"), read_lookup_tables(spark, data_dir)
+    exports = read_table(spark, data_dir, "export_files")
+    lookups = read_lookup_tables(spark, data_dir)
     return publish_lineage(spark, exports, lookups, output_folder(spark, output_dir))
 
 

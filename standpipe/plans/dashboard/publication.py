@@ -76,7 +76,7 @@ class Publisher:
         lookups: Lookups | str,
         **listings: DataFrame,
     ) -> None:
-        """Publish an edition. ``sheets`` gives decoded workbooks; ``listings`` become subfolders."""
+        """Publish an edition. ``sheets`` gives decoded workbooks; ``listings`` get subfolders."""
         spark, settings, reports = self.spark, self.settings, {}
 
         def write(report: FilledReport) -> None:

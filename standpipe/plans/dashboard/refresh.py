@@ -160,7 +160,7 @@ def _take_in(
     read: Callable[[DataFrame], dict[str, DataFrame]],
     pattern: str = "*",
 ) -> Changes:
-    """Note files in their ledger, and put what ``read`` makes of them in place of their old rows."""
+    """Note files in their ledger, and replace their old rows by what ``read`` makes of them."""
     if source is None:
         return {}
     files, replaced = delivered_files(state.spark, source, pattern), None

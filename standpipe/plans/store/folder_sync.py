@@ -182,7 +182,8 @@ def _mended_facts(
     stored = store.read(TOTALLED_FACTS)
     leaving = join_on(stored, stale, ["file_name"], "left_semi")
     touched = stash(leaving.select(*keys).union(joining.select(*keys)).distinct())
-    staying = join_on(join_on(stored, touched, keys, "left_semi"), stale, ["file_name"], "left_anti")
+    staying = join_on(stored, touched, keys, "left_semi")
+    staying = join_on(staying, stale, ["file_name"], "left_anti")
     points = materialize(staying.withColumn("value", F.col("yearly_value")).unionByName(joining))
     totals = running_total(points, keys, order, "value", where=F.lit(True))
     return {PLAIN_FACTS: plain, TOTALLED_FACTS: Update(totals, touched)}

@@ -105,7 +105,8 @@ class LayeredStore:
 
     def _write(self, edition: str, table: str, change: Update | Replacement) -> list[Layer]:
         """Write a table's new layer, and return its new stack."""
-        below, retired = (self.layers(table), change[1]) if isinstance(change, Update) else ([], None)
+        is_update = isinstance(change, Update)
+        below, retired = (self.layers(table), change.retired) if is_update else ([], None)
         kept = left_unfolded([layer.size for layer in below], self.max_layers)
         below, folded = below[:kept], below[kept:]
 
@@ -128,8 +129,8 @@ class LayeredStore:
         if not layers:
             return no_rows(self.spark, self._schema(table))
 
-        def stacked(part: str, heights: Sequence[int]) -> DataFrame:
-            scans = [self._scan(table, layers[at], part).withColumn("_at", F.lit(at)) for at in heights]
+        def stacked(part: str, at: Sequence[int]) -> DataFrame:
+            scans = [self._scan(table, layers[n], part).withColumn("_at", F.lit(n)) for n in at]
             return reduce(DataFrame.unionByName, scans).alias(part)
 
         rows = stacked(ROWS, range(len(layers)))

@@ -30,7 +30,7 @@ BAND_RECORDS = 256
 
 
 class CsvFiles(NamedTuple):
-    """Files that are read ``whole``, and the ``pieces`` of the large ones or None if there are none.
+    """Files that are read ``whole``, and the ``pieces`` of the large ones if there are any.
 
     A file that can't be read counts as whole and empty, and has an ``error``.
     """

@@ -148,11 +148,16 @@ def _placed(summaries: DataFrame) -> DataFrame:
     at_last_break = F.col("commas_before") + F.col("own.commas") - F.col("own.trailing")
     column = F.col("commas_before") - F.coalesce(F.max(at_last_break).over(earlier), F.lit(0))
     widest = F.greatest(F.col("in_column") + F.col("own.leading"), "own.widest")
-    totals = {"records": F.sum("own.records"), "last_column": F.max(widest), "error": F.min("error")}
+    totals = {
+        "records": F.sum("own.records"),
+        "last_column": F.max(widest),
+        "error": F.min("error"),
+    }
     return (
         summaries.withColumn("quoted", (before("quotes") % 2).cast("int"))
         .withColumn("own", F.get("cases", "quoted"))
-        .withColumns({"in_record": before("own.records") - 1, "commas_before": before("own.commas")})
+        .withColumn("in_record", before("own.records") - 1)
+        .withColumn("commas_before", before("own.commas"))
         .withColumn("in_column", column)
         .withColumns({name: total.over(whole) for name, total in totals.items()})
         .drop("quotes", "cases", "own", "commas_before")

@@ -197,7 +197,7 @@ def _names(
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
     uri = filesystem.uri(spark, folder)
-    present = [name for name in subfolders if filesystem.exists(spark, filesystem.join(folder, name))]
+    present = [sub for sub in subfolders if filesystem.exists(spark, filesystem.join(folder, sub))]
     places = ["", *present]
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +239,8 @@ def _looked_up(names: DataFrame, folder: str) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             described = zip(*map(describe, batch["stored_as"].to_pylist()))
-            yield pa.record_batch([*batch.columns, *map(pa.array, described, STATUS_TYPES)], columns)
+            arrays = [*batch.columns, *map(pa.array, described, STATUS_TYPES)]
+            yield pa.record_batch(arrays, columns)
 
     schema = _schema(names, names.columns, STATUS_SCHEMA)
     columns = schema.names

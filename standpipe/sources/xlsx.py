@@ -65,7 +65,7 @@ ESCAPE = re.compile(
 
 
 class Workbook:
-    """An open package. Nothing but its lists of parts and sheets is read until rows are asked for."""
+    """An open package. Only its lists of parts and sheets are read until rows are asked for."""
 
     def __init__(self, package: ZipFile):
         self._package = package

@@ -208,7 +208,8 @@ def _sorting_out_errors(location: str) -> Iterator[None]:
         yield
     except OSError as error:
         # On a machine that has lost the whole folder, every file would seem to be at fault.
-        has_folder = not is_mounted(location) or os.access(os.path.dirname(_path(location)), os.X_OK)
+        folder = os.path.dirname(_path(location))
+        has_folder = not is_mounted(location) or os.access(folder, os.X_OK)
         if has_folder and error.errno in LASTING_ERRORS:
             raise FileFault(LASTING_ERRORS[error.errno]) from error
         raise StorageError(f"{location}: {error}") from error

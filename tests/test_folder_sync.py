@@ -83,7 +83,7 @@ def test_totals_are_mended_as_files_come_change_and_go(spark, sync, folder, tmp_
     assert scratch_files(spark) <= scratch
 
 
-def test_a_stopped_sync_changes_nothing_and_an_idle_one_writes_nothing(spark, sync, folder, tmp_path):
+def test_a_stopped_or_idle_sync_changes_nothing(spark, sync, folder, tmp_path):
     first = rows_of(sync().after)
     (folder / "b.csv").unlink()
     with pytest.raises(Stop), stop_at(filesystem, "replace_text"):

@@ -105,7 +105,8 @@ def test_names_are_streamed_in_pages_and_looked_up_by_all_tasks(spark, tmp_path)
 def test_a_store_behind_pyarrow_behaves_like_a_mounted_one(tmp_path):
     folder = "s3a://bucket/in%20here"
     (tmp_path / "in here").mkdir()
-    with mock.patch.dict(storage._connections, {"s3://bucket/": (LocalFileSystem(), str(tmp_path))}):
+    bucket = LocalFileSystem(), str(tmp_path)
+    with mock.patch.dict(storage._connections, {"s3://bucket/": bucket}):
         with Draft(folder) as kept, Draft(folder) as abandoned:
             kept.write(b"0123456789")
             abandoned.write(b"x")

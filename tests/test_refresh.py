@@ -30,7 +30,14 @@ from tests.support.builders import (
     write_files,
     write_tables,
 )
-from tests.support.compare import assert_same_rows, edition, read_report, rows_of, run_sql, stored_rows
+from tests.support.compare import (
+    assert_same_rows,
+    edition,
+    read_report,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
 from tests.support.faults import Stop, scratch_files, stop_at
 
 MEASURES = {
@@ -74,7 +81,8 @@ def naive_edition(data_dir: str, scratch: Path) -> list[tuple]:
     measures["survey_history_report"] = [row[6] for row in naive_workbooks.history(data_dir)]
     for report, column in MEASURES.items():
         measures[report] = run_sql(built, sql_for(report))[column].to_pylist()
-    for name, number in rows_of(run_sql(built, sql_for("dashboard_key_tables")), "dimension", "number"):
+    key_tables = run_sql(built, sql_for("dashboard_key_tables"))
+    for name, number in rows_of(key_tables, "dimension", "number"):
         measures[name].append(number)
     return [
         (report, len(values), math.fsum(abs(v) for v in values if v and math.isfinite(v)))
@@ -139,7 +147,7 @@ def test_the_last_version_of_a_file_to_arrive_counts(spark, tmp_path):
 
 
 def test_the_command_applies_later_edits_to_earlier_exports(spark, tmp_path):
-    exports = write_files(tmp_path / "exports", {"a.csv": export("Arden"), "c.csv": export("Corvo")})
+    exports = write_files(tmp_path / "in", {"a.csv": export("Arden"), "c.csv": export("Corvo")})
     first = write_files(tmp_path / "first", {"a.csv": "old_name,new_name\nArden,New Arden"})
     receive(spark, Arrivals(exports, lookup_edits=first), str(tmp_path))
     second = write_files(tmp_path / "second", {"b.csv": "old_name,new_name\nCorvo,"})

@@ -80,7 +80,8 @@ def test_tasks_name_the_files_and_leave_nothing_else(spark, as_if_large, folder)
 
     again = str(Path(folder).with_name("again"))
     Report.plain("ids", rows, ["tied"]).write_files(rows.repartition(5), again, "n", 200)
-    assert all(Path(folder, name).read_bytes() == Path(again, name).read_bytes() for name, _ in files)
+    for name, _ in files:
+        assert Path(folder, name).read_bytes() == Path(again, name).read_bytes()
 
 
 def test_a_task_that_dies_leaves_no_half_file_and_can_run_again(tmp_path):
