@@ -3,6 +3,7 @@
 * ``documents``: ``doc_id``, ``text``, ``lang`` and ``source``.
 * ``benchmark``: the ``item_id`` and ``text`` of test items that a model must not have seen.
 * ``labels``: for some ``doc_id``, ``quality`` and ``toxic`` as 0 or 1.
+* ``pages``: the ``page_id``, ``url`` and ``html`` of web pages.
 """
 
 from pyspark.sql import DataFrame, SparkSession

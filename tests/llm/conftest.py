@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import UNUSUAL
-from tests.llm.support import odd_rows, prose, table
+from tests.llm.support import PAGES, odd_pages, odd_rows, prose, table
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
@@ -16,11 +16,12 @@ def few_partitions(configure) -> None:
 
 @pytest.fixture(scope="session")
 def corpora(tmp_path_factory, data_root) -> dict[str, str]:
-    def write(name, documents, benchmark, labels) -> str:
+    def write(name, documents, benchmark, labels, pages) -> str:
         folder = tmp_path_factory.mktemp(name)
         pq.write_table(table(documents), folder / "documents.parquet")
         pq.write_table(table(benchmark, BENCHMARK), folder / "benchmark.parquet")
         pq.write_table(table(labels, LABELS), folder / "labels.parquet")
+        pq.write_table(table(pages, PAGES), folder / "pages.parquet")
         return str(folder)
 
     items = [(10, prose(2, 14)), (9, prose(2, 12).upper()), (9, "34, 46!")]
@@ -28,8 +29,8 @@ def corpora(tmp_path_factory, data_root) -> dict[str, str]:
     labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (6, 0, None), (6, 1, 1), (None, 1, 1), (99, 0, 0)]
     return {
         "typical": str(data_root / "sf0.001"),
-        "odd": write("odd_corpus", odd_rows(), items, labels),
-        "empty": write("empty_corpus", [], [], []),
+        "odd": write("odd_corpus", odd_rows(), items, labels, odd_pages()),
+        "empty": write("empty_corpus", [], [], [], []),
     }
 
 

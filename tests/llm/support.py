@@ -14,11 +14,13 @@ from tests.support.compare import assert_same_rows, rows_of
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 # Names that the operators use for working columns or results, and some that need quoting.
 CLASHING = """document id_hash text_hash piece offset anchor spans kept n_bytes found n_words
     fingerprint root first size draw end copy code slot prefix depth bytes rows shard row count
-    bucket content label score lang_pred quality_score toxicity_score a.b""".split()
+    bucket content label score lang_pred quality_score toxicity_score word n id term terms rank
+    payload payload_sha256 leader file a.b""".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi nu pe ra si to vu ze bé ñá") -> str:
@@ -50,6 +52,23 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def odd_pages() -> list[tuple]:
+    """Nulls in every column, empty and very long pages, repeats, and text that mimics WARC."""
+    return [
+        (1, "https://example.com/a", "<p>same</p>"),
+        (7, "https://example.com/ä b\r\nWARC-Type: x", "<p>same</p>"),
+        (None, None, "<p>same</p>"),
+        (2, "", None),
+        (3, "about:blank", ""),
+        (4, "https://example.com/twice", "é😀\x00"),
+        (4, "https://example.com/twice", "é😀\x00"),
+        (-5, "https://example.com/twice", "é😀\x00"),
+        (-5, "https://example.com/twice", "é😀\x00"),
+        (4, "https://example.com/long", prose(1, 200_000)),
+        (None, "https://example.com/%41?q=: <1>", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    ]
+
+
 def table(rows, schema: pa.Schema = DOCUMENTS) -> pa.Table:
     """Rows as a table; short rows are padded with nulls."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -68,10 +87,14 @@ def stored(folder, name: str, *columns: str) -> list[tuple]:
 
 
 def assert_matches_statement(result, folder, name: str) -> None:
+    assert_matches_text(result, folder, sql_for(name))
+
+
+def assert_matches_text(result, folder, statement: str) -> None:
     with duckdb.connect() as database:
-        for view in ("documents", "benchmark"):
+        for view in ("documents", "benchmark", "pages"):
             database.register(view, pq.read_table(Path(folder, f"{view}.parquet")))
-        actual, expected = result.toArrow(), database.sql(sql_for(name)).to_arrow_table()
+        actual, expected = result.toArrow(), database.sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
