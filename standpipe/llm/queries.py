@@ -1,4 +1,4 @@
-"""Each corpus operator on the tables of a data folder, reported in one narrow row per document."""
+"""Each corpus operator on the tables of a data folder, reported in narrow rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from standpipe.llm.lm_scoring import score_documents, train_language_model
 from standpipe.llm.mixing import cyclic_weights, plan_mixture
 from standpipe.llm.quality import score_quality, train_quality_model
 from standpipe.llm.repeats import remove_repeats
+from standpipe.llm.search import build_index, search
 from standpipe.llm.sharding import assign_shards
 from standpipe.llm.simhash import near_duplicate_groups
 from standpipe.llm.tables import read_corpus_table
 from standpipe.llm.toxicity import score_toxicity, train_toxicity_model
+from standpipe.llm.warc import write_archive
+from standpipe.workspace import session_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 QUALITY_THRESHOLD = 0.3
@@ -100,6 +103,24 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    index = build_index(read_corpus_table(spark, data_dir))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it comes back from WARC files that store equal payloads once."""
+    archive = write_archive(read_corpus_table(spark, data_dir, "pages"), session_folder(spark))
+    return archive.read_pages().select(
+        "page_id",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, has that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -104,6 +104,11 @@ class Words:
         """The words in each text."""
         return np.diff(self.first) - 1
 
+    def flat(self) -> Texts:
+        """All words of all texts, in order, as texts of their own."""
+        lengths = np.delete(np.diff(self.spaces, append=0) - 1, self.first[1:] - 1)
+        return Texts(self.texts.data[self.texts.data != SPACE], offsets_of(lengths))
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each run of ``width`` words: its text, and the spaces before and after it.
 
