@@ -1,6 +1,7 @@
-"""Turning texts into sparse rows of n-gram indicators."""
+"""Turning valid UTF-8 texts into sparse rows of n-gram indicators."""
 
-from collections.abc import Callable, Iterable
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,24 +11,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from standpipe.llm.texts import (
+    CHUNK_BYTES,
     NOT_ALPHANUMERIC,
     WHITESPACE,
     Texts,
+    eight_bytes,
     offsets_of,
     owners_of,
     ranges,
     rolling_hashes,
     run_heads,
-    span_hashes,
+    scramble,
 )
 
 GAP, WORD, MARK = range(3)
 BYTE_KINDS = bytes(
     GAP if code in WHITESPACE else MARK if code in NOT_ALPHANUMERIC else WORD for code in range(256)
 )
-# The UTF-8 lead bytes of the Latin-1 signs and of U+2000 to U+2FFF (dashes, quotes, arrows and
-# other symbols), with the length of their characters.
-SYMBOL_LEADS = {0xC2: 2, 0xE2: 3}
+# The Unicode categories, by first letter, of spaces, punctuation and symbols.
+CATEGORY_KINDS = {"Z": GAP, "P": MARK, "S": MARK}
+
+# A token may be a whole phrase if it is longer than this, or in a script that takes three bytes a
+# character, as do all that are written without spaces. It then also gives n-grams of characters.
+LONG_TOKEN_BYTES = 24
+CHARACTER_NGRAMS = (1, 2, 3, 4)
+
+# A long text is read in pieces that share this many words, which no feature may exceed.
+OVERLAP_WORDS = 65
+PIECE_BYTES = 4 * CHUNK_BYTES
 
 # Pairs of arrays: the text in which each feature occurs, and its hash.
 Extractor = Callable[[Texts], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -46,18 +57,71 @@ class Tokens:
     @classmethod
     def of(cls, texts: Texts) -> Self:
         """Split ``texts`` at whitespace, and between words and punctuation."""
-        kinds = np.frombuffer(bytearray(texts.data).translate(BYTE_KINDS), np.uint8)
-        for lead, length in SYMBOL_LEADS.items():
-            kinds.put(np.flatnonzero(texts.data == lead)[:, None] + np.arange(length), MARK, "clip")
+        kinds = byte_kinds(texts.data)
         heads = run_heads(kinds)
         heads[texts.offsets[:-1][texts.lengths > 0]] = True
         edges = np.append(np.flatnonzero(heads), len(kinds))
         runs = np.flatnonzero(kinds[edges[:-1]] != GAP)
         starts, ends = edges[runs], edges[runs + 1]
         owners = owners_of(np.diff(np.searchsorted(starts, texts.offsets)))
-        hashes = span_hashes(texts.data, starts, ends)
+        hashes = token_hashes(texts.data, starts, ends)
         return cls(owners, starts, ends, kinds[starts] == WORD, hashes)
 
+    def character_ngrams(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The n-grams inside those words of ``data`` that may be phrases."""
+        is_phrase = self.ends - self.starts > LONG_TOKEN_BYTES
+        wide = np.flatnonzero(data >= 0xE0)
+        places = np.searchsorted(self.starts, wide, "right") - 1
+        is_phrase[places[wide < np.append(self.ends, 0)[places]]] = True
+        phrases = np.flatnonzero(is_phrase & self.is_word)
+
+        lengths = (self.ends - self.starts)[phrases]
+        positions, tokens = ranges(self.starts[phrases], lengths), np.repeat(phrases, lengths)
+        is_lead = data[positions] >> 6 != 2
+        characters = _code_points(data, positions[is_lead])[0].astype(np.uint64)
+        for length in CHARACTER_NGRAMS:
+            found_in, hashes = ngrams(tokens[is_lead], characters, length)
+            yield self.owners[found_in], hashes
+
+
+def byte_kinds(data: np.ndarray) -> np.ndarray:
+    """Whether the character that each byte belongs to is a ``GAP``, ``WORD`` or ``MARK``."""
+    kinds = np.frombuffer(bytearray(data).translate(BYTE_KINDS), np.uint8)
+    leads = np.flatnonzero(data >= 0xC0)
+    codes, lengths = _code_points(data, leads)
+    distinct, numbers = np.unique(codes, return_inverse=True)
+    categories = (unicodedata.category(chr(code)) for code in distinct.tolist())
+    found = np.array([CATEGORY_KINDS.get(name[0], WORD) for name in categories], np.uint8)[numbers]
+    other = found != WORD
+    kinds[ranges(leads[other], lengths[other])] = np.repeat(found[other], lengths[other])
+    return kinds
+
+
+def token_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all the bytes of each non-empty range."""
+    blocks, lengths = eight_bytes(data), ends - starts
+
+    def block_hashes(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        own = blocks[places] << (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+        return scramble(scramble(own.byteswap()) + left.astype(np.uint64))
+
+    hashes, long = block_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    np.add.at(hashes, owners, block_hashes(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes
+
+
+def _code_points(data: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters that start at ``leads``, and their lengths in bytes."""
+    codes = data[leads].astype(np.int64)
+    lengths = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], codes, "right")
+    codes &= 0xFF >> lengths
+    for step in range(1, lengths.max(initial=1)):
+        longer = np.flatnonzero(lengths > step)
+        codes[longer] = codes[longer] << 6 | data[leads[longer] + step] & 0x3F
+    return codes, lengths
+
 
 def lower_case(texts: Texts) -> Texts:
     """Valid UTF-8 texts with all letters in lower case."""
@@ -83,12 +147,8 @@ class Indicators:
         """A row for each text, with a column for each 32-bit hash of a feature."""
         lengths, columns = [], []
         for chunk in texts.chunks():
-            found = [
-                owners << 32 | (hashes >> np.uint64(32)).view(np.int64)
-                for owners, hashes in extract(chunk)
-            ]
-            cells = np.sort(np.concatenate(found))
-            cells = cells[run_heads(cells)]
+            parts = [_cells(piece, extract) + (first << 32) for first, piece in _pieces(chunk)]
+            cells = parts[0] if len(parts) == 1 else _distinct(parts)
             lengths.append(np.diff(np.searchsorted(cells, np.arange(len(chunk) + 1) << 32)))
             columns.append(cells.astype(np.uint32))
         return cls(offsets_of(np.concatenate(lengths)), np.concatenate(columns))
@@ -104,6 +164,24 @@ class Indicators:
         lengths = np.diff(self.offsets)[rows]
         return Indicators(offsets_of(lengths), self.columns[ranges(self.offsets[rows], lengths)])
 
+    def folded(self, width: int) -> "Indicators":
+        """The matrix in ``width`` columns; if it has more, some of them become one."""
+        if self.columns.max(initial=0) < width:
+            return self
+        cells = _distinct([owners_of(np.diff(self.offsets)) * width + self.columns % width])
+        offsets = np.searchsorted(cells, np.arange(len(self) + 1) * width)
+        return Indicators(offsets, (cells % width).astype(np.int32))
+
+    def renumbered(self, number: Callable[[np.ndarray], np.ndarray]) -> "Indicators":
+        """The matrix with each column under a new ``number``, or without it if that is -1."""
+        lengths, columns = [], []
+        for _, block in self.blocks():
+            numbers = number(block.columns)
+            known = np.flatnonzero(numbers >= 0)
+            lengths.append(np.diff(np.searchsorted(known, block.offsets)))
+            columns.append(numbers[known].astype(np.int32))
+        return Indicators(offsets_of(np.concatenate(lengths)), np.concatenate(columns))
+
     def blocks(self, cells: int = 1 << 18) -> Iterable[tuple[slice, "Indicators"]]:
         """Runs of rows with about ``cells`` ones each, to keep working arrays small."""
         cuts = np.flatnonzero(np.diff(self.offsets[:-1] // cells)) + 1
@@ -135,28 +213,55 @@ class Vocabulary:
         self.index = pd.Index(hashes)
 
     @classmethod
-    def of(cls, hashed: Indicators, max_size: int) -> Self:
-        """Up to ``max_size`` features, those in most rows first."""
-        hashes, rows = [], []
+    def of(cls, hashed: Indicators) -> Self:
+        """Every feature of some rows."""
         # One range of hashes at a time, so that no sorted copy of the whole matrix is made.
-        for top_bits in range(8):
-            parts = [b.columns[b.columns >> 29 == top_bits] for _, b in hashed.blocks()]
-            found, counts = np.unique(np.concatenate(parts), return_counts=True)
-            best = np.argsort(-counts, kind="stable")[:max_size]
-            hashes.append(found[best])
-            rows.append(counts[best])
-        best = np.argsort(-np.concatenate(rows), kind="stable")[:max_size]
-        return cls(np.concatenate(hashes)[best])
+        hashes = [
+            _distinct([part.columns[part.columns >> 29 == top_bits] for _, part in hashed.blocks()])
+            for top_bits in range(8)
+        ]
+        return cls(np.concatenate(hashes))
 
     def __len__(self) -> int:
         return len(self.index)
 
     def encode(self, hashed: Indicators) -> Indicators:
         """Renumber the columns, and drop the unknown ones."""
-        lengths, columns = [], []
-        for _, block in hashed.blocks():
-            numbers = self.index.get_indexer(block.columns)
-            known = np.flatnonzero(numbers >= 0)
-            lengths.append(np.diff(np.searchsorted(known, block.offsets)))
-            columns.append(numbers[known].astype(np.int32))
-        return Indicators(offsets_of(np.concatenate(lengths)), np.concatenate(columns))
+        return hashed.renumbered(self.index.get_indexer)
+
+
+def _pieces(chunk: Texts) -> Iterator[tuple[int, Texts]]:
+    """A chunk's texts, with the number of the first. Only its last can be long; that one is cut."""
+    last = len(chunk) - 1
+    if len(chunk.data) <= PIECE_BYTES:
+        yield 0, chunk
+        return
+    start, size = chunk.offsets[last], PIECE_BYTES
+    yield 0, Texts(chunk.data[:start], chunk.offsets[:-1])
+
+    def part(end: int) -> Texts:
+        return Texts(chunk.data[start:end], np.array([0, end - start]))
+
+    while (end := start + size) < len(chunk.data):
+        while chunk.data[end] >> 6 == 2:
+            end -= 1
+        tokens = Tokens.of(part(end))
+        words = start + tokens.starts[tokens.is_word]
+        if len(words) > 2 * OVERLAP_WORDS:
+            yield last, part(words[-1])
+            start, size = words[-1 - OVERLAP_WORDS], PIECE_BYTES
+        else:
+            size *= 2
+    yield last, part(len(chunk.data))
+
+
+def _cells(texts: Texts, extract: Extractor) -> np.ndarray:
+    """Each text's number and the hash of each of its features, joined in one ascending number."""
+    found = extract(texts)
+    return _distinct([n << 32 | (hashes >> np.uint64(32)).view(np.int64) for n, hashes in found])
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(parts)
+    values.sort()
+    return values[run_heads(values)]

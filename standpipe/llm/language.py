@@ -13,16 +13,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standpipe.llm.features import Indicators, Tokens, Vocabulary, lower_case, ngrams
+from standpipe.llm.features import (
+    WORD,
+    Indicators,
+    Vocabulary,
+    byte_kinds,
+    lower_case,
+    ngrams,
+    token_hashes,
+)
 from standpipe.llm.linear import Machine, sigmoid
 from standpipe.llm.rows import with_fields
 from standpipe.llm.sampling import SampleBound, draw_sample
-from standpipe.llm.texts import NOT_ALPHANUMERIC, Texts, Words, owners_of, per_text, struct_array
+from standpipe.llm.texts import SPACE, Texts, Words, owners_of, per_text, struct_array
 
 UNDETERMINED = "und"
 SAMPLE = SampleBound(texts=10_000, text_bytes=16 << 20)
-MAX_FEATURES = 1 << 17
-MAX_WEIGHTS = 1 << 24
+MACHINE_WEIGHTS = 1 << 19
 MIN_SCORE = 0.2
 # A text on the edge of a machine's margin counts as 98% certain.
 STEEPNESS = 4.0
@@ -64,9 +71,10 @@ class Family:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted identifier, with at most ``MAX_WEIGHTS`` weights in all its machines."""
+    """A fitted identifier, whose machines have at most ``width`` weights each."""
 
     vocabulary: Vocabulary
+    width: int
     families: Sequence[Family]
 
     def predict(self, texts: Texts) -> pa.Array:
@@ -78,6 +86,7 @@ class LanguageIdentifier:
         hashed = Indicators.of(texts, _features)
         rows = self.vocabulary.encode(hashed)
         known = np.diff(rows.offsets) / np.maximum(np.diff(hashed.offsets), 1)
+        rows = rows.folded(self.width)
         margins = np.array([family.detector.margins(rows) for family in self.families])
         best = margins.argmax(axis=0)
         odds = np.exp(STEEPNESS * (margins - margins.max(axis=0)) / 2)
@@ -96,9 +105,13 @@ def train_language_identifier(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     sample: SampleBound = SAMPLE,
     cost: float = 1.0,
+    machine_weights: int = MACHINE_WEIGHTS,
 ) -> LanguageIdentifier:
     """Learn the languages named in the column ``label`` from a ``sample`` of the texts.
 
+    Every feature of the sample is used. If there are more than ``machine_weights``, some share a
+    weight, as in feature hashing, so that the model stays small with many languages.
+
     Rows without a label or without a letter teach nothing. A text counts once for each label
     that it has.
     """
@@ -109,10 +122,10 @@ def train_language_identifier(
     for language in np.unique(labels).tolist():
         groups.setdefault(family_of.get(language, language), []).append(language)
 
-    machines = sum(1 + len(group) * (len(group) - 1) // 2 for group in groups.values())
     rows = Indicators.of(drawn.texts, _features)
-    vocabulary = Vocabulary.of(rows, min(MAX_FEATURES, MAX_WEIGHTS // max(machines, 1)))
-    rows, unscaled = vocabulary.encode(rows), np.ones(len(vocabulary), np.float32)
+    vocabulary = Vocabulary.of(rows)
+    rows = vocabulary.encode(rows).folded(machine_weights)
+    unscaled = np.ones(min(len(vocabulary), machine_weights), np.float32)
 
     def fit(languages: list[str]) -> Family:
         members = [1 * (labels == language) for language in languages]
@@ -122,14 +135,16 @@ def train_language_identifier(
         }
         return Family(languages, Machine.fit(rows, 2 * sum(members) - 1, unscaled, cost), duels)
 
-    return LanguageIdentifier(vocabulary, [fit(languages) for languages in groups.values()])
+    return LanguageIdentifier(vocabulary, machine_weights, list(map(fit, groups.values())))
 
 
 def identify_language(documents: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Add, or replace, ``lang_pred`` and ``lang_score`` (0 to 1), from the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0. So is every text if the model
-    has learned no language.
+    has learned no language. A tie between families, or within one, goes to the language code that
+    sorts first. A very long text is read in pieces, with the same result. Repeated rows each get
+    their answer, and an empty table stays empty.
     """
     return with_fields(documents, _prediction(model), ["lang_pred", "lang_score"])
 
@@ -166,7 +181,9 @@ def _prediction(model: LanguageIdentifier) -> Column:
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words, and trigrams of bytes, without case or punctuation."""
-    letters = Words.of(lower_case(texts), NOT_ALPHANUMERIC).texts
-    words = Tokens.of(letters)
-    yield words.owners, words.hashes
-    yield ngrams(owners_of(letters.lengths), letters.data, 3)
+    lowered = lower_case(texts)
+    blanked = np.where(byte_kinds(lowered.data) == WORD, lowered.data, np.uint8(SPACE))
+    words = Words.of(Texts(blanked, lowered.offsets))
+    owners, before, after = words.windows(1)
+    yield owners, token_hashes(words.texts.data, before + 1, after)
+    yield ngrams(owners_of(words.texts.lengths), words.texts.data, 3)

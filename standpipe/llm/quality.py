@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from standpipe.llm.features import Indicators, Tokens, Vocabulary, ngrams
 from standpipe.llm.linear import Calibration, Machine, log_count_ratios
@@ -13,7 +14,6 @@ from standpipe.llm.sampling import SampleBound, draw_sample
 from standpipe.llm.texts import Texts, per_text, scramble
 
 SAMPLE = SampleBound(texts=10_000, text_bytes=16 << 20)
-MAX_FEATURES = 1 << 18
 TOKEN_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (2, 5)
 
@@ -23,7 +23,7 @@ BYTE_SHAPES = np.array([bytes([n]).isupper() + 2 * bytes([n]).isdigit() for n in
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier. Its size is bounded by its number of features."""
+    """A fitted classifier. It has every n-gram of the sample, which thus bounds its size."""
 
     vocabulary: Vocabulary
     machine: Machine
@@ -40,7 +40,6 @@ def train_quality_model(
     labels: DataFrame,
     label: str = "quality",
     sample: SampleBound = SAMPLE,
-    max_features: int = MAX_FEATURES,
     cost: float = 1.0,
 ) -> QualityModel:
     """Learn from ``labels``, which has a ``doc_id`` and in ``label`` a 1 for good and 0 for bad.
@@ -54,11 +53,12 @@ def train_quality_model(
     drawn = draw_sample(documents, label, sample, labels)
     signs = np.where(drawn.labels == 1, 1, -1)
     rows = Indicators.of(drawn.texts, _features)
-    vocabulary = Vocabulary.of(rows, max_features)
+    vocabulary = Vocabulary.of(rows)
     rows = vocabulary.encode(rows)
 
     def fit(used: np.ndarray) -> Machine:
-        return Machine.fit(rows, used, log_count_ratios(rows, used, len(vocabulary)) ** 2, cost)
+        ratios = log_count_ratios(rows, used, len(vocabulary)).astype(np.float32)
+        return Machine.fit(rows, used, ratios**2, cost)
 
     calibration = Calibration.cross_validated(
         lambda used: fit(used).margins(rows), signs, drawn.weights
@@ -69,26 +69,33 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add, or replace, ``quality_score``: from 0 to 1, and a function of the whole text alone.
 
-    A null text is empty, and scores like any text without a known n-gram.
+    A null text is empty, and scores like any text without a known n-gram. A very long one is read
+    in pieces, with the same result. Repeated rows each get their score; an empty table stays empty.
     """
-    return documents.withColumn("quality_score", per_text(model.probabilities, "double")("text"))
+    score = per_text(model.probabilities, "double")
+    return documents.withColumn("quality_score", score(F.make_valid_utf8("text")))
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-grams of tokens, and of their shapes, which carry over to words never seen.
+    """N-grams of tokens, of characters in unspaced text, and of shapes, which suit unseen words.
 
     A shape is a word's casing, or the punctuation itself, and whether the token repeats one of
-    the two before it.
+    the two before it in the n-gram.
     """
     tokens = Tokens.of(texts)
-    casing = 3 * BYTE_SHAPES[texts.data[tokens.starts]] + BYTE_SHAPES[texts.data[tokens.ends - 1]]
-    shapes = np.where(tokens.is_word, casing.astype(np.uint64), tokens.hashes)
-    for back in (1, 2):
-        same_text = tokens.owners[back:] == tokens.owners[:-back]
-        shapes <<= np.uint64(1)
-        shapes[back:] |= same_text & (tokens.hashes[back:] == tokens.hashes[:-back])
-    shapes = scramble(shapes + np.uint64(1))
+    owners, hashes = tokens.owners, tokens.hashes
     for length in TOKEN_NGRAMS:
-        yield ngrams(tokens.owners, tokens.hashes, length)
-    for length in SHAPE_NGRAMS:
-        yield ngrams(tokens.owners, shapes, length)
+        yield ngrams(owners, hashes, length)
+    yield from tokens.character_ngrams(texts.data)
+
+    casing = 3 * BYTE_SHAPES[texts.data[tokens.starts]] + BYTE_SHAPES[texts.data[tokens.ends - 1]]
+    shapes = np.where(tokens.is_word, casing.astype(np.uint64) + np.uint64(1), hashes)
+    runs = scramble(shapes)
+    for back in range(1, max(SHAPE_NGRAMS)):
+        shapes = shapes[1:]
+        if back <= 2:
+            shapes = shapes << np.uint64(1) | (hashes[back:] == hashes[:-back])
+        runs = scramble(runs[:-1] + shapes)
+        if back + 1 in SHAPE_NGRAMS:
+            within = owners[back:] == owners[:-back]
+            yield owners[back:][within], runs[within]

@@ -12,6 +12,9 @@ from standpipe.llm.rows import spill
 from standpipe.llm.texts import Texts
 from standpipe.operators.joins import with_group_totals
 
+# A text that would take more than this share of a sample's bytes waits until all others are in.
+LONG_TEXT_SHARE = 1 / 64
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -56,7 +59,8 @@ def draw_sample(
     queue = with_group_totals(candidates, ["label"], class_size=F.count("*"))
     queue = queue.where(turn <= 2 * bound.texts + 50)
     chosen, room = [], bound.text_bytes
-    for row in queue.orderBy(turn, "text_hash", "label").limit(bound.texts).collect():
+    waiting = queue.orderBy(turn, "text_hash", "label").limit(bound.texts).collect()
+    for row in sorted(waiting, key=lambda row: row.size > LONG_TEXT_SHARE * bound.text_bytes):
         if row.size <= room:
             chosen.append(row)
             room -= row.size

@@ -22,8 +22,6 @@ from standpipe.llm.sampling import Sample, SampleBound, draw_sample
 from standpipe.llm.texts import Texts, eight_bytes, per_text, run_heads, scramble
 
 SAMPLE = SampleBound(texts=20_000, text_bytes=24 << 20)
-CANDIDATE_FEATURES = 1 << 19
-MAX_FEATURES = 1 << 13
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A stem that returns within this many words is an echo, and a feature of its own.
 ECHO_WORDS = 64
@@ -48,7 +46,7 @@ IDENTITY_TERMS = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over at most ``MAX_FEATURES`` words, word pairs, stems and echoes."""
+    """A logistic model over those features of the sample that earned a weight."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -66,7 +64,7 @@ def train_toxicity_model(
     label: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    penalty: float = 2.0,
+    penalty: float = 0.5,
     sample: SampleBound = SAMPLE,
 ) -> ToxicityModel:
     """Learn from ``labels``, which has a ``doc_id`` and in ``label`` a 1 for toxic, else 0.
@@ -85,7 +83,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, ``toxicity_score``: from 0 to 1, and a function of the whole text alone.
 
-    A null text is empty, and scores like any text without a known word.
+    A null text is empty, and scores like any text without a known word. A very long one is read in
+    pieces, with the same result. Repeated rows each get their score; an empty table stays empty.
     """
     score = per_text(model.probabilities, "double")
     return documents.withColumn("toxicity_score", score(F.make_valid_utf8("text")))
@@ -112,64 +111,95 @@ def counterfactuals(texts: Texts, identity_terms: Sequence[Sequence[str]]) -> tu
     return Texts.of(pa.array(originals, pa.string())), Texts.of(pa.array(swapped, pa.string()))
 
 
+@dataclass(frozen=True)
+class Objective:
+    """The loss over some features, each of which pays its entry in ``prices`` for its weight.
+
+    ``rows`` are the labelled texts, and ``originals`` and ``swapped`` the pairs of sentences.
+    """
+
+    rows: Indicators
+    originals: Indicators
+    swapped: Indicators
+    prices: np.ndarray
+    targets: np.ndarray
+    importance: np.ndarray
+    pairing: float
+
+    def smooth_loss(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """All but the L1 part, and its gradient, at some weights followed by a bias."""
+        weights, bias, width = point[:-1], point[-1], len(self.prices)
+        logits = self.rows.row_sums(weights) + bias
+        changes = self.originals.row_sums(weights) - self.swapped.row_sums(weights)
+        slopes = self.importance * (sigmoid(logits) - self.targets)
+        log_loss = self.importance @ (np.logaddexp(0, logits) - self.targets * logits)
+        gradient = self.prices * weights
+        loss = log_loss + self.pairing * changes @ changes + gradient @ weights / 2
+        gradient += self.rows.column_sums(slopes, width)
+        gradient += self.originals.column_sums(2 * self.pairing * changes, width)
+        gradient -= self.swapped.column_sums(2 * self.pairing * changes, width)
+        return loss, np.append(gradient, slopes.sum())
+
+    def restricted(self, is_free: np.ndarray) -> "Objective":
+        """The same loss with all other weights held at zero."""
+        numbers = np.where(is_free, np.cumsum(is_free, dtype=np.int32) - 1, -1)
+        matrices = self.rows, self.originals, self.swapped
+        narrow = [matrix.renumbered(numbers.take) for matrix in matrices]
+        return Objective(*narrow, self.prices[is_free], self.targets, self.importance, self.pairing)
+
+    def solve(self, is_allowed: np.ndarray) -> np.ndarray:
+        """The best weights of the allowed features, followed by the bias.
+
+        Few of the millions of features are worth their price. So the loss is minimised over a
+        working set, which then takes in every feature whose gradient exceeds its price. Once there
+        is none, the result is the optimum over all of them.
+        """
+        point, is_free = np.zeros(len(is_allowed) + 1), np.zeros_like(is_allowed)
+        while True:
+            part, moving = self.restricted(is_free), np.append(is_free, True)
+            counts = part.rows.column_sums(self.importance, len(part.prices))
+            curvatures = 1 + np.append(counts + part.prices, self.importance.sum())
+            penalties = np.append(part.prices, 0)
+            point[moving] = _minimise(part.smooth_loss, penalties, curvatures, point[moving])
+            is_wanted = is_allowed & (np.abs(self.smooth_loss(point)[1][:-1]) > self.prices)
+            if not (is_wanted & ~is_free).any():
+                return point
+            is_free |= is_wanted
+
+
 def _fit(
     drawn: Sample, identity_terms: Sequence[Sequence[str]], pairing: float, penalty: float
 ) -> ToxicityModel:
     signs = np.where(drawn.labels == 1, 1, -1)
-    vocabulary, rows, ratios = _telling_features(drawn.texts, signs)
-    originals, swapped = (
-        vocabulary.encode(Indicators.of(sentences, _features))
-        for sentences in counterfactuals(drawn.texts, identity_terms)
-    )
-    width, importance = len(vocabulary), drawn.weights / drawn.weights.min(initial=np.inf)
-    targets = np.where(signs == 1, 1, CLEAN_TARGET)
-    # Features that hardly differ between the classes pay most for their weight.
+    rows = Indicators.of(drawn.texts, _features)
+    vocabulary = Vocabulary.of(rows)
+    rows = vocabulary.encode(rows)
+    sentences = counterfactuals(drawn.texts, identity_terms)
+    pairs = [vocabulary.encode(Indicators.of(side, _features)) for side in sentences]
+
+    # Features that hardly differ between the classes, or that few toxic texts have, pay most for
+    # their weight. Those that point to clean texts get none, so polite words excuse no insult.
+    ratios = log_count_ratios(rows, signs, len(vocabulary))
+    ratios *= 1 - 1 / (1 + rows.column_sums(1.0 * (signs == 1), len(vocabulary)))
     prices = penalty / np.maximum(ratios**4, 1e-4)
-
-    def smooth_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        logits = rows.row_sums(weights) + bias
-        changes = originals.row_sums(weights) - swapped.row_sums(weights)
-        slopes = importance * (sigmoid(logits) - targets)
-        pulls = originals.column_sums(changes, width) - swapped.column_sums(changes, width)
-        log_loss = importance @ (np.logaddexp(0, logits) - targets * logits)
-        loss = log_loss + pairing * changes @ changes
-        gradient = rows.column_sums(slopes, width) + 2 * pairing * pulls
-        ridge = prices * weights
-        return loss + ridge @ weights / 2, np.append(gradient + ridge, slopes.sum())
-
-    curvatures = 1 + np.append(rows.column_sums(importance, width) + prices, importance.sum())
-    point = _minimise(smooth_loss, np.append(prices, 0), curvatures)
+    targets = np.where(signs == 1, 1, CLEAN_TARGET)
+    importance = drawn.weights / drawn.weights.min(initial=np.inf)
+    point = Objective(rows, *pairs, prices, targets, importance, pairing).solve(ratios > 0)
     used = np.flatnonzero(point[:-1])
     return ToxicityModel(Vocabulary(vocabulary.index[used]), point[used], point[-1])
 
 
-def _telling_features(texts: Texts, signs: np.ndarray) -> tuple[Vocabulary, Indicators, np.ndarray]:
-    """The features that point most to toxic texts, their rows and their log-count ratios.
-
-    Those that point to clean texts are left out, so that polite words don't excuse an insult.
-    """
-    hashed = Indicators.of(texts, _features)
-    candidates = Vocabulary.of(hashed, CANDIDATE_FEATURES)
-    rows = candidates.encode(hashed)
-    ratios = log_count_ratios(rows, signs, len(candidates))
-    evidence = ratios**2 * np.log1p(rows.column_sums(np.ones(len(rows)), len(candidates)))
-    best = np.argsort(-evidence, kind="stable")
-    best = best[ratios[best] > 0][:MAX_FEATURES]
-    vocabulary = Vocabulary(candidates.index[best])
-    return vocabulary, vocabulary.encode(hashed), ratios[best]
-
-
 def _minimise(
     smooth_loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
     penalties: np.ndarray,
     curvatures: np.ndarray,
+    start: np.ndarray,
 ) -> np.ndarray:
     """Minimise a smooth loss plus weighted L1 ``penalties`` by accelerated proximal gradient.
 
     Steps are inversely proportional to ``curvatures``, and their length is found by backtracking.
     """
-    point = ahead = np.zeros(len(penalties))
+    point = ahead = start
     length, momentum = 1.0, 0
     for _ in range(MAX_STEPS):
         loss, gradient = smooth_loss(ahead)
@@ -191,13 +221,14 @@ def _minimise(
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words and word pairs in lower case, stems, which catch inflected forms, and echoes."""
+    """In lower case: words, pairs, n-grams of unspaced text, stems for inflections, and echoes."""
     lowered = lower_case(texts)
     tokens = Tokens.of(lowered)
     words = np.flatnonzero(tokens.is_word)
     owners, starts = tokens.owners[words], tokens.starts[words]
     for length in (1, 2):
         yield ngrams(owners, tokens.hashes[words], length)
+    yield from tokens.character_ngrams(lowered.data)
     beginnings, lengths = eight_bytes(lowered.data)[starts], tokens.ends[words] - starts
     for size in STEM_BYTES:
         places = np.flatnonzero(lengths >= size)

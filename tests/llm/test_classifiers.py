@@ -1,18 +1,25 @@
 from collections import Counter
+from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from standpipe.llm import queries
 from standpipe.llm.features import Indicators
-from standpipe.llm.language import identify_language, keep_languages, train_language_identifier
+from standpipe.llm.language import (
+    MACHINE_WEIGHTS,
+    identify_language,
+    keep_languages,
+    train_language_identifier,
+)
 from standpipe.llm.linear import Machine
 from standpipe.llm.quality import score_quality, train_quality_model
 from standpipe.llm.sampling import SampleBound, draw_sample
 from standpipe.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.conftest import LABELS
-from tests.llm.support import frame, odd_rows, prose, stored, with_clashes
+from tests.llm.support import frame, odd_rows, prose, stored, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.filterwarnings("error::RuntimeWarning")
@@ -25,6 +32,7 @@ SYLLABLES = {
     "pt": "el la que ar os de ção nho",
     "el": "κα το να με ρι ος",
 }
+IDEOGRAPHS = "".join(map(chr, range(0x4E00, 0x4F00)))
 
 
 @pytest.mark.parametrize(
@@ -46,16 +54,16 @@ def test_every_row_gets_a_score(spark, corpus_dir, query, fold, folds):
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "label", "answer", "least_recall"),
+    ("query", "source", "label", "answer", "least_recall"),
     [
         (queries.quality_classification, "labels", "quality", "predicted", 0.97),
         (queries.toxicity_classification, "labels", "toxic", "predicted", 0.8),
         (queries.language_identification, "documents", "lang", "lang_pred", 0.99),
     ],
 )
-def test_held_out_accuracy(spark, data_root, query, table, label, answer, least_recall):
+def test_held_out_accuracy(spark, data_root, query, source, label, answer, least_recall):
     folder = str(data_root / "sf0.1")
-    truth = dict(stored(folder, table, "doc_id", label))
+    truth = dict(stored(folder, source, "doc_id", label))
     answers = rows_of(query(spark, folder).where("held_out"), "doc_id", answer)
     outcomes = [(truth[i], found == truth[i]) for i, found in answers if i in truth]
     assert np.mean([right for _, right in outcomes]) >= 0.97
@@ -82,6 +90,66 @@ def test_missing_classes_and_clashing_columns(spark, train, score, column):
     assert min(scores([(1, 1, 1), (2, 1, 1)])) > 0.5
 
 
+@pytest.mark.parametrize(
+    ("query", "fold", "folds", "threshold"),
+    [
+        (queries.quality_classification, 0, 5, 0.3),
+        (queries.toxicity_classification, 1, 3, 0.7),
+        (queries.language_identification, 2, 4, None),
+    ],
+)
+def test_held_out_labels_and_sources_move_no_score(spark, tmp_path, query, fold, folds, threshold):
+    def scores(tampered: bool) -> list:
+        documents, labels = [], []
+        for n in range(90):
+            kind = (n + (tampered and crc32(str(n).encode()) % folds == fold)) % 2
+            lang = "es" if tampered and threshold else ("da", "no")[kind]
+            text = prose(n, 1 + n % 7, SYLLABLES[("da", "no")[n % 2]])
+            documents.append((n, text, lang, f"source {n * tampered}"))
+            labels.append((n, kind, kind))
+        folder = tmp_path / str(tampered)
+        folder.mkdir()
+        pq.write_table(table(documents), folder / "documents.parquet")
+        pq.write_table(table(labels, LABELS), folder / "labels.parquet")
+        return sorted(query(spark, str(folder)).collect())
+
+    rows = scores(tampered=False)
+    assert scores(tampered=True) == rows
+    assert threshold is None or all(row.predicted == (row.score >= threshold) for row in rows)
+
+
+@pytest.mark.parametrize(
+    "threshold, edge", [(queries.QUALITY_THRESHOLD, 0.3), (queries.TOXICITY_THRESHOLD, 0.7)]
+)
+def test_a_score_on_the_threshold_counts(spark, threshold, edge):
+    scored = spark.createDataFrame([(0, edge - 1e-9), (1, edge)], "doc_id bigint, own double")
+    verdicts = queries._verdicts(scored, queries.in_fold(0, of=1), "own", threshold)
+    assert sorted(rows_of(verdicts, "doc_id", "predicted")) == [(0, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("letters", [IDEOGRAPHS + "，。", "aeiklmnost"], ids=["han", "latin"])
+@pytest.mark.parametrize("query", [queries.quality_classification, queries.toxicity_classification])
+def test_a_marker_in_the_middle_of_unspaced_text_is_learned(spark, tmp_path, query, letters):
+    # Random letters, made up for the test; every third text hides the same six.
+    random, marked = Random(0), range(0, 600, 3)
+    halves = [["".join(random.choices(letters, k=60)) for _ in range(2)] for _ in range(600)]
+    texts = [(letters[:6] if n in marked else "").join(pair) for n, pair in enumerate(halves)]
+    labels = [(n, int(n not in marked), int(n in marked)) for n in range(600)]
+    pq.write_table(table(enumerate(texts)), tmp_path / "documents.parquet")
+    pq.write_table(table(labels, LABELS), tmp_path / "labels.parquet")
+
+    truth = [row[1 if query is queries.quality_classification else 2] for row in labels]
+    answers = rows_of(query(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted")
+    for kind in (0, 1):
+        assert np.mean([found == kind for n, found in answers if truth[n] == kind]) >= 0.9
+
+
+def test_one_huge_text_cannot_crowd_out_the_sample(spark):
+    rows = [(n, prose(n, 10), "en") for n in range(100)] + [(100, "x" * 9990, "de")]
+    sample = draw_sample(frame(spark, rows), "lang", SampleBound(200, 10_000))
+    assert Counter(sample.labels) == {"en": 100}
+
+
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     rows = [(n, prose(n % 400, 10), "rare" if n < 10 else "common") for n in range(600)]
     documents = frame(spark, [*rows, (600, prose(0, 5000), "rare"), (601, "no label")])
@@ -134,11 +202,13 @@ def test_a_tirade_is_toxic_in_any_surroundings_but_scattered_uses_are_not(spark)
     assert scores[0] == pytest.approx(scores[1]) and scores[0] > 0.7 and max(scores[2:]) < 0.3
 
 
-def test_families_first_and_then_their_languages(spark):
+@pytest.mark.parametrize("weights", [MACHINE_WEIGHTS, 997])
+def test_families_first_and_then_their_languages(spark, weights):
     def written(seeds):
         return [(n, prose(n, 25, parts), code) for code, parts in SYLLABLES.items() for n in seeds]
 
-    model = train_language_identifier(with_clashes(frame(spark, written(range(40)))))
+    known = with_clashes(frame(spark, written(range(40))))
+    model = train_language_identifier(known, machine_weights=weights)
     assert [family.languages for family in model.families] == [["da", "no"], ["el"], ["es", "pt"]]
 
     unseen = written(range(40, 50))
