@@ -1,14 +1,14 @@
 """Finding passages of benchmark items in documents, by Wu-Manber search."""
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from standpipe.llm.rows import DOCUMENT, KEY, pack, row_key, spill, unpack
+from standpipe.llm.blocks import share_blocks
+from standpipe.llm.rows import DOCUMENT, pack, unpack
 from standpipe.llm.texts import (
     NOT_ALPHANUMERIC,
     Texts,
@@ -16,14 +16,15 @@ from standpipe.llm.texts import (
     list_array,
     merge_ranges,
     offsets_of,
-    per_text,
     ranges,
     struct_array,
 )
 from standpipe.llm.wu_manber import PatternSet
 
 WINDOW_WORDS = 10
-BLOCK_CHARACTERS = 16 << 20
+BLOCK_CHARACTERS = 2 << 20
+# This much text is split into words once, and then meets one block after the other.
+PORTION_BYTES = 8 << 20
 FINDINGS = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
 
 
@@ -42,12 +43,13 @@ def find_contamination(
     Adds, or replaces, ``n_words``, ``hit_words`` (ascending positions, from 0), ``item_ids``
     (as sorted strings) and ``contaminated``.
 
-    Tasks get at most ``block_characters`` of the benchmark at a time. If it has more, each further
-    block takes one more pass over the documents.
+    Tasks index the benchmark in blocks of about ``block_characters``. However many there are, the
+    documents are scanned once and never shuffled.
 
-    Null and empty texts have no words, on either side. Every document row gets its own result,
-    whatever its ``doc_id``. Rows with the same ``item_id`` are one item; an item with a null id
-    marks words but isn't listed.
+    Null and empty texts have no words, on either side, and very long ones are searched whole. Every
+    document row gets its own result, whatever its ``doc_id``. Rows with the same ``item_id`` are
+    one item; an item with a null id marks words but isn't listed. An empty benchmark marks
+    nothing, and an empty table of documents stays empty.
     """
     found = _search(documents, benchmark, window_words, block_characters)
     results = {name: F.col(name) for name in ("n_words", "hit_words", "item_ids")}
@@ -68,42 +70,38 @@ def drop_contaminated(
 def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, block_characters: int
 ) -> DataFrame:
-    """Packed documents with their ``FINDINGS``. A single block takes no shuffle."""
+    """Packed documents with their ``FINDINGS``."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    blocks = _blocks(benchmark, block_characters)
-    searches = (per_text(ItemIndex(block, window_words).search, FINDINGS) for block in blocks)
-    found = pack(documents, *row_key(), next(searches)("text").alias("found"))
-    found = found.select(DOCUMENT, *KEY, "found.*")
-
-    later = []
-    for search in searches:
-        with_hits = F.filter(F.array(search("text")), lambda one: F.size(one["hit_words"]) > 0)
-        later.append(spill(documents.select(*row_key(), F.inline(with_hits))))
-    if not later:
-        return found
-
-    def merged(name: str) -> Column:
-        more = F.coalesce(F.flatten(f"more_{name}"), F.array())
-        return F.sort_array(F.array_union(name, more))
-
-    lists = ("hit_words", "item_ids")
-    more = reduce(DataFrame.union, later).groupBy(*KEY)
-    more = more.agg(*(F.collect_set(name).alias(f"more_{name}") for name in lists))
-    return found.join(more, KEY, "left").withColumns({name: merged(name) for name in lists})
-
-
-def _blocks(benchmark: DataFrame, characters: int) -> Iterator[list[Row]]:
-    """The items in blocks of at most ``characters``, or of one longer item; at least one block."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    block, size = [], 0
-    for item in items.where(F.length("text") > 0).toLocalIterator():
-        if block and size + len(item.text) > characters:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    yield block
+    # A wordless item makes sure of one block, which counts the words even if nothing is sought.
+    items = items.union(items.sparkSession.range(1).select(F.lit(None), F.lit(""))).distinct()
+    index = partial(ItemIndex, window_words=window_words)
+    blocks = share_blocks(items, F.length("text"), block_characters, index)
+
+    def in_all_blocks(texts: Texts) -> pa.StructArray:
+        chunks = [Words.of(chunk, NOT_ALPHANUMERIC) for chunk in texts.chunks()]
+        return reduce(_merged, (pa.concat_arrays(map(block.search, chunks)) for block in blocks))
+
+    def search(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(in_all_blocks, Texts.of(column).chunks(PORTION_BYTES)))
+
+    found = pack(documents, F.arrow_udf(search, FINDINGS)("text").alias("found"))
+    return found.select(DOCUMENT, "found.*")
+
+
+def _merged(*findings: pa.StructArray) -> pa.StructArray:
+    """What several blocks found in the same texts."""
+
+    def union(name: str) -> pa.ListArray:
+        lists = [found.field(name) for found in findings]
+        pairs = [pa.table({"text": at.value_parent_indices(), name: at.flatten()}) for at in lists]
+        distinct = pa.concat_tables(pairs).group_by(["text", name], use_threads=False).aggregate([])
+        texts, values = distinct.sort_by([("text", "ascending"), (name, "ascending")]).columns
+        return list_array(texts.to_numpy(), values.combine_chunks(), len(findings[0]))
+
+    lists = {name: union(name) for name in ("hit_words", "item_ids")}
+    return struct_array(n_words=findings[0].field("n_words"), **lists)
 
 
 class ItemIndex:
@@ -112,9 +110,8 @@ class ItemIndex:
     A pattern includes the spaces around it, so it matches whole words only.
     """
 
-    def __init__(self, items: list[Row], window_words: int):
-        texts = Texts.of(pa.array([item.text for item in items], pa.large_string()))
-        words = Words.of(texts, NOT_ALPHANUMERIC)
+    def __init__(self, items: pa.Table, window_words: int):
+        words = Words.of(Texts.of(items["text"].combine_chunks()), NOT_ALPHANUMERIC)
         source = words.texts.data.tobytes()
         owners, before, after = words.windows(window_words)
         windows = pa.array((source[a : b + 1] for a, b in zip(before, after)), pa.large_binary())
@@ -122,16 +119,16 @@ class ItemIndex:
         _, first_seen = np.unique(numbers, return_index=True)
         self.patterns = PatternSet(source, before[first_seen], after[first_seen] + 1)
 
-        ids = sorted({item.item_id for item in items} - {None})
+        item_ids = items["item_id"].to_pylist()
+        ids = sorted(set(item_ids) - {None})
         places = {item_id: place for place, item_id in enumerate(ids)}
-        sources = np.array([places.get(item.item_id, -1) for item in items], np.int64)[owners]
+        sources = np.array([places.get(item_id, -1) for item_id in item_ids], np.int64)[owners]
         listed, self.items = _distinct_pairs(numbers[sources >= 0], sources[sources >= 0])
         self.item_offsets = offsets_of(np.bincount(listed, minlength=len(first_seen)))
         self.ids = pa.array(ids, pa.string())
 
-    def search(self, texts: Texts) -> pa.Array:
+    def search(self, words: Words) -> pa.StructArray:
         """The ``FINDINGS`` of each text."""
-        words = Words.of(texts, NOT_ALPHANUMERIC)
         positions, patterns = self.patterns.find(words.texts.data)
 
         last_spaces = positions + self.patterns.ends[patterns] - self.patterns.starts[patterns] - 1
@@ -145,8 +142,8 @@ class ItemIndex:
         item_owners, items = _distinct_pairs(np.repeat(owners, per_pattern), items)
         return struct_array(
             n_words=words.counts,
-            hit_words=list_array(hit_owners, hits - words.first[hit_owners], len(texts)),
-            item_ids=list_array(item_owners, self.ids.take(items), len(texts)),
+            hit_words=list_array(hit_owners, hits - words.first[hit_owners], len(words.texts)),
+            item_ids=list_array(item_owners, self.ids.take(items), len(words.texts)),
         )
 
 

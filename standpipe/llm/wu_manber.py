@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from standpipe.llm.texts import eight_bytes, scramble
+from standpipe.llm.texts import eight_bytes, run_heads, scramble
 
 MAX_WINDOW = 64
 MAX_TABLE_BITS = 25
@@ -37,11 +37,10 @@ class PatternSet:
         patterns = map(self.pattern, range(len(starts)))
         in_order = pc.sort_indices(pa.array(patterns, pa.large_binary())).cast("int64").to_numpy()
         classes = np.frexp(np.minimum(lengths[in_order], MAX_WINDOW // 2))[1]
-        self.longest, self.tables = int(lengths.max(initial=0)), []
+        self.tables = []
         for length_class in np.unique(classes):
             members = in_order[classes == length_class]
-            window = min(int(lengths[members].min()), MAX_WINDOW)
-            self.tables.append(ShiftTable(blocks, starts[members], members, window))
+            self.tables.append(ShiftTable(blocks, starts[members], lengths[members], members))
 
     def pattern(self, number: int) -> bytes:
         """The bytes of one pattern."""
@@ -53,8 +52,8 @@ class PatternSet:
         found = [
             (position, pattern)
             for table in self.tables
-            for position, bucket in table.candidates(blocks, len(data))
-            for pattern in self._prefixes(text[position : position + self.longest], bucket)
+            for position, longest, bucket in table.candidates(blocks, len(data))
+            for pattern in self._prefixes(text[position : position + longest], bucket)
         ]
         positions, patterns = np.array(found, np.int64).reshape(-1, 2).T
         return positions, patterns
@@ -78,7 +77,10 @@ class PatternSet:
 class ShiftTable:
     """The shifts and buckets for the first ``window`` bytes of patterns in byte order."""
 
-    def __init__(self, blocks: np.ndarray, starts: np.ndarray, numbers: np.ndarray, window: int):
+    def __init__(
+        self, blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray
+    ):
+        window = min(int(lengths.min()), MAX_WINDOW)
         block = min(8, window // 2 + 1)
         self.window, self.last_block = window, window - block
         self.block_mask = np.uint64((1 << 8 * block) - 1)
@@ -91,14 +93,17 @@ class ShiftTable:
         buckets = self._bucket(blocks, starts)
         order = np.argsort(buckets, kind="stable")
         self.buckets, self.numbers = buckets[order], numbers[order]
+        heads = np.flatnonzero(run_heads(self.buckets))
+        self.longest = np.zeros(len(order), np.int32)
+        self.longest[heads] = np.maximum.reduceat(lengths[order], heads)
 
-    def candidates(self, blocks: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Positions in a text of ``size`` bytes, each with the patterns that may start there."""
+    def candidates(self, blocks: np.ndarray, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Where in ``size`` bytes some patterns may start, their greatest length, and which."""
         stops = self.stops(blocks, size)
         buckets = self._bucket(blocks, stops)
         first, last = (np.searchsorted(self.buckets, buckets, side) for side in ("left", "right"))
         for stop in np.flatnonzero(first < last):
-            yield stops[stop], self.numbers[first[stop] : last[stop]]
+            yield stops[stop], self.longest[first[stop]], self.numbers[first[stop] : last[stop]]
 
     def stops(self, blocks: np.ndarray, size: int) -> np.ndarray:
         """The positions at which the window can't jump."""

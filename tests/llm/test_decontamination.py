@@ -1,3 +1,6 @@
+import hashlib
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +11,9 @@ from standpipe.llm.queries import benchmark_decontamination
 from standpipe.llm.texts import eight_bytes, offsets_of
 from standpipe.llm.wu_manber import PatternSet
 from tests.llm.conftest import BENCHMARK
-from tests.llm.support import assert_matches_statement, frame, prose, with_clashes
+from tests.llm.support import assert_matches_statement, frame, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import plan_of
 
 ITEMS = [(10, "one two three four"), (9, "Two three FOUR"), (2, "été"), (None, "x y"), (4, "?!")]
 DOCUMENTS = [
@@ -59,6 +63,32 @@ def test_shifts_skip_most_of_a_clean_text():
     assert len(table.stops(eight_bytes(text), len(text))) < len(text) / 100
 
 
+def test_a_huge_pattern_does_not_slow_the_buckets_of_others():
+    (table,) = patterns_of([b"a" * 40, b"b" * 100_000]).tables
+    text = np.frombuffer(b"a" * 50, np.uint8)
+    assert {longest for _, longest, _ in table.candidates(eight_bytes(text), len(text))} == {40}
+
+
+def test_report_matches_plain_python(spark, corpus_dir):
+    def words(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    windows = {}
+    for item_id, text in stored(corpus_dir, "benchmark"):
+        item = words(text)
+        for start in range(max(len(item) - 9, bool(item))):
+            windows.setdefault(item[start : start + 10], set()).add(item_id)
+    expected, widths = [], set(map(len, windows))
+    for doc_id, text in stored(corpus_dir, "documents", "doc_id", "text"):
+        found = words(text)
+        runs = [(start, found[start : start + n]) for n in widths for start in range(len(found))]
+        hits = {start + n for start, run in runs if run in windows for n in range(len(run))}
+        items = sorted({str(i) for _, run in runs for i in windows.get(run, ()) if i is not None})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((doc_id, len(found), len(hits), len(items), digest, bool(hits)))
+    assert_same_rows(rows_of(benchmark_decontamination(spark, corpus_dir)), expected)
+
+
 def test_report_matches_its_sql(spark, corpus_dir):
     result = benchmark_decontamination(spark, corpus_dir)
     assert_matches_statement(result, corpus_dir, "benchmark_decontamination")
@@ -80,6 +110,7 @@ def test_marked_words_and_items_do_not_depend_on_blocks(spark, block_characters)
             (6, 0, [], [], False, "own"),
         ],
     )
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
     clean = drop_contaminated(documents, items, 3, block_characters)
     assert_same_rows(rows_of(clean), rows_of(documents.where("doc_id in (2, 3, 6)")))
 
