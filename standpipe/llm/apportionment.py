@@ -3,10 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe.llm.rows import spill
+from standpipe.operators.joins import join_on
 from standpipe.operators.ordering import WindowOrder, in_group_order
 from standpipe.workspace import task_count
 
 
+def apportion(parties: DataFrame, seats: int) -> DataFrame:
+    """The ``seats`` of each ``party`` that wins any, by its ``votes`` and up to its ``limit``.
+
+    Seats that a party wins beyond its limit are awarded again among the others.
+    """
+    settled = parties.select("party", F.col("limit").alias("seats")).limit(0)
+    while True:
+        won = sainte_lague(parties.select("party", "votes"), seats, max(seats, 1))
+        won = spill(join_on(won, parties, ["party"]))
+        full = won.where(F.col("seats") > F.col("limit")).select("party", "limit")
+        filled = full.agg(F.sum("limit")).first()[0]
+        if filled is None:
+            return settled.union(won.select("party", "seats"))
+        settled, seats = settled.union(full), seats - filled
+        parties = spill(join_on(parties, full, ["party"], "left_anti"))
+
+
 def sainte_lague(parties: DataFrame, seats: int, batch_seats: int) -> DataFrame:
     """Award ``seats`` by highest quotients ``votes / 1``, ``votes / 3``, ``votes / 5`` and so on.
 

@@ -8,18 +8,23 @@ next blocks. Every shard is then a fair mix, and no word returns before all othe
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.llm.apportionment import sainte_lague
+from standpipe.llm.apportionment import apportion, sainte_lague
 from standpipe.llm.rows import pack, spill, unpack
 from standpipe.operators.joins import join_on
 from standpipe.operators.ordering import WindowOrder, in_group_order
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Unless a recipe says otherwise, blocks have as many words, up to the first number, as leave every
+# source the second number of blocks. A shard has about the third number of words.
+MAX_BLOCK_WORDS, MIN_SOURCE_BLOCKS, SHARD_WORDS = 64, 64, 1 << 23
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -27,28 +32,47 @@ class Recipe:
 
     share: float = 1.0
     max_epochs: int = 3
-    block_words: int = 64
-    shard_blocks: int = 1 << 17
+    block_words: int | None = None
+    shard_blocks: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.share < 0 or min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
+        counts = {self.max_epochs, self.block_words, self.shard_blocks} - {None}
+        if self.share < 0 or min(counts) < 1:
             raise ValueError("share must not be negative, and the counts must be positive")
 
+    def fitted_to(self, least_target: float) -> "Recipe":
+        """The recipe with its open sizes chosen for the source with the least positive target."""
+        fitting = min(max(int(least_target // MIN_SOURCE_BLOCKS), 1), MAX_BLOCK_WORDS)
+        words = self.block_words or fitting
+        blocks = self.shard_blocks or math.ceil(SHARD_WORDS / words)
+        return replace(self, block_words=words, shard_blocks=blocks)
+
 
 @dataclass(frozen=True)
 class Mixture:
     """The plan of a mix; all sizes are in words.
 
-    ``quotas``: per ``shard`` and ``source``, the ``first_block`` and the number of ``blocks``.
+    ``awards``: each ``source`` that gets any, with its number of ``blocks`` in the whole mix.
     ``shares``: per document row, its ``doc_id``, ``source``, ``size``, its ``draw`` and ``offset``
     in the source's stream, the ``source_size`` and ``target``, and the words ``taken`` from it.
     """
 
     recipe: Recipe
-    quotas: DataFrame
+    awards: DataFrame
     shares: DataFrame
 
+    @cached_property
+    def quotas(self) -> DataFrame:
+        """Per ``shard`` and ``source``, the ``first_block`` and the number of ``blocks``.
+
+        A growing house never takes a seat back, so a source's quotas add up to its award, and no
+        document's share depends on them. They cost a few rows per source and shard.
+        """
+        blocks = self.awards.agg(F.sum("blocks")).first()[0] or 0
+        won = sainte_lague(self.awards.toDF("party", "votes"), blocks, self.recipe.shard_blocks)
+        return spill(won.toDF("shard", "source", "first_block", "blocks"))
+
     def contents(self) -> DataFrame:
         """What each ``block`` of a ``shard`` and ``source`` holds, for a loader to read.
 
@@ -89,26 +113,29 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
 
     ``weights`` has ``source`` and ``weight``. Targets are proportional to weights, but stop at
     ``max_epochs`` times the source's size; the excess goes to the others, again by weight. A
-    source's taken words are within a few blocks of its target, and all its documents but one are
-    taken a whole number of times.
+    source's taken words are its target rounded to blocks, by one divisor that makes the whole mix
+    come out right. All its documents but one are taken a whole number of times.
 
     Null is a source of its own. A source without a positive weight gets nothing, and repeated
-    weights add up. A null text has no words. Repeated rows are separate documents.
+    weights add up. A null text has no words, and a very long one fills many blocks. Repeated rows
+    are separate documents. Equal quotients go to the source that sorts first, and an empty table
+    gives an empty plan.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = spill(documents.select("doc_id", "source", _draw(recipe), size.alias("size")))
     sources = spill(_targets(sized, weights, recipe))
 
+    target, limit = F.col("target"), F.col("source_size") * recipe.max_epochs
+    budget, least = sources.where(target > 0).agg(F.sum(target), F.min(target)).first()
+    recipe = recipe.fitted_to(round(least or 0))
+    width = recipe.block_words
     # Whole words first, so that float noise can't decide about half a block.
-    budget = round(sources.agg(F.sum("target")).first()[0] or 0)
-    blocks = (budget + recipe.block_words // 2) // recipe.block_words
-    parties = sources.select(F.col("source").alias("party"), F.col("target").alias("votes"))
-    awarded = sainte_lague(parties, blocks, recipe.shard_blocks)
-    quotas = spill(awarded.toDF("shard", "source", "first_block", "blocks"))
+    blocks = (round(budget or 0) + width // 2) // width
+    parties = sources.select("source", target, _div(limit + width - 1, width))
+    awards = apportion(parties.toDF("party", "votes", "limit"), blocks).toDF("source", "blocks")
 
-    totals = quotas.groupBy("source").agg((F.sum("blocks") * recipe.block_words).alias("words"))
-    words = F.least(F.coalesce("words", F.lit(0)), F.col("source_size") * recipe.max_epochs)
-    streams = join_on(sources, totals, ["source"], "left").withColumn("words", words)
+    words = F.least(F.coalesce("blocks", F.lit(0)) * width, limit)
+    streams = join_on(sources, awards, ["source"], "left").withColumn("words", words)
 
     length = F.greatest("source_size", F.lit(1))
     epochs = _div(F.col("words"), length)
@@ -116,7 +143,7 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
     taken = epochs * F.col("size") + in_last_epoch
     shares = _with_offsets(sized, streams).withColumn("taken", taken)
     columns = ["doc_id", "source", "size", "draw", "offset", "source_size", "target", "taken"]
-    return Mixture(recipe, quotas, shares.select(*columns))
+    return Mixture(recipe, awards, shares.select(*columns))
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

@@ -4,8 +4,14 @@ from itertools import cycle
 
 import pytest
 
-from standpipe.llm.apportionment import sainte_lague
-from standpipe.llm.mixing import Recipe, mix_documents, plan_mixture
+from standpipe.llm.apportionment import apportion, sainte_lague
+from standpipe.llm.mixing import (
+    MAX_BLOCK_WORDS,
+    Recipe,
+    cyclic_weights,
+    mix_documents,
+    plan_mixture,
+)
 from standpipe.llm.queries import source_mixing
 from tests.llm.support import frame, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
@@ -42,7 +48,7 @@ def test_report_meets_the_targets(spark, corpus_dir):
     for source, size, words in rows_of(result, "source", "size", "taken"):
         assert 0 <= words <= 3 * size
         taken[source] += words
-    assert all(abs(taken[source] - targets[source]) <= Recipe.block_words for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= MAX_BLOCK_WORDS for source in sizes)
 
 
 @pytest.mark.parametrize(
@@ -59,6 +65,26 @@ def test_seats_go_to_the_highest_quotients(spark, votes):
     assert_same_rows(actual, [(*key, *seats) for key, seats in expected.items()])
 
 
+def test_seats_beyond_a_limit_go_to_the_next_highest_quotients(spark):
+    parties = [(0, 100.0, 3), (1, 10.0, 12), (2, 4.0, 50), (3, 3.0, 50), (4, 0.0, 50)]
+    held = Counter()
+    for _ in range(40):
+        quotients = {n: votes / (2 * held[n] + 1) for n, votes, limit in parties if held[n] < limit}
+        held[max(quotients, key=quotients.get)] += 1
+    won = apportion(spark.createDataFrame(parties, "party int, votes double, limit bigint"), 40)
+    assert dict(rows_of(won)) == held and (held[0], held[1]) == (3, 12)
+
+
+@pytest.mark.parametrize("sizes", [[10] * 600, [1 + n * n % 97 for n in range(300)]])
+def test_tiny_sources_get_their_targets_to_a_word_or_two(spark, sizes):
+    documents = frame(spark, [(n, prose(n, size), None, str(n)) for n, size in enumerate(sizes)])
+    mixture = plan_mixture(documents, cyclic_weights(documents, (1, 2, 3)))
+    shares = mixture.shares.collect()
+    assert sum(row.taken for row in shares) == sum(sizes)
+    assert all(abs(row.taken - row.target) < 2 and row.taken <= 3 * row.size for row in shares)
+    assert "quotas" not in vars(mixture)
+
+
 def test_the_seed_alone_selects_the_blocks(spark):
     documents = frame(spark, [(n, prose(n, 10), None, "ab"[n % 2]) for n in range(80)])
     weights = spark.createDataFrame([("a", 1), ("b", 3)], "source string, weight int")
