@@ -80,7 +80,7 @@ def exact_duplicate_groups(
 
     A null text is empty, and a null ``doc_id`` comes after all others. Repeated rows each get a
     row and count in ``group_size``; exactly one row of a group is ``kept``. Further columns are
-    ignored.
+    ignored, and an empty table gives no rows.
     """
     return _judge(documents, ignored, bucket_bytes, max_fan_out).drop(*KEY)
 

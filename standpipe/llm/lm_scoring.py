@@ -73,7 +73,8 @@ def score_documents(
     its ``train_tokens``. Tasks hold up to ``head_items`` of each model, which affects only cost.
 
     A null text is empty, and has only its end. Repeated rows and null ids each get a row. Under a
-    model of no documents, all symbols are equally likely. Further columns are ignored.
+    model of no documents, all symbols are equally likely. Further columns are ignored. A very long
+    text is scored whole, by a task whose memory grows with it. An empty table gives no rows.
     """
     gram_values = spill(ppm.seen_grams(model.trie, model.order).toDF("item", "count", "value"))
     token_values = model.tokens.withColumn("value", F.log10(F.col("count") + 1))

@@ -56,7 +56,8 @@ def remove_repeats(
     and ``kept`` (the remaining bytes; binary, since a cut may fall inside a character).
 
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. Every row is a text of
-    its own, whether its ``doc_id`` is null or repeated, so repeated rows remove each other.
+    its own, whether its ``doc_id`` is null or repeated, so repeated rows remove each other. A very
+    long text is parsed whole, by a task whose memory grows with it. An empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -1,6 +1,7 @@
 """Carrying documents through an operator without touching, or tripping over, their own columns."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ SPILL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# A Bloom filter has a 64-bit word for every few keys, and sets a few bits of it for each.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
+MAX_FILTER_WORDS = 1 << 20
+
 
 def row_key() -> list[Column]:
     """The ``KEY`` columns. They are never null, and rows share them if id and text are equal."""
@@ -39,21 +45,55 @@ def with_fields(documents: DataFrame, struct: Column, names: Sequence[str]) -> D
     return documents.withColumns({name: struct[name] for name in names})
 
 
-def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_once(documents: DataFrame, keys: DataFrame, present: DataFrame | None = None) -> DataFrame:
     """One row of ``documents`` for each ``KEY`` in ``keys``.
 
-    Of rows with equal id and text, the one whose other columns come first as a string stays.
+    Of rows with equal id and text, the one whose other columns come first as a string stays. Only
+    rows that may be repeated or unwanted are shuffled. ``present`` has the ``KEY`` of every row, if
+    the caller has stored that already.
     """
-    first = F.min_by(DOCUMENT, F.col(DOCUMENT).dropFields("text").cast("string"))
-    once = pack(documents, *row_key()).groupBy(*KEY).agg(first.alias(DOCUMENT))
-    return unpack(once.join(keys, KEY, "left_semi"))
+    present = documents.select(*row_key()) if present is None else present
+    wanted = keys.select(*KEY, F.lit(True).alias("wanted"))
+    counted = present.groupBy(*KEY).count().join(wanted, KEY, "left")
+    contested = spill(counted.where((F.col("count") > 1) | F.isnull("wanted")))
+
+    clear, suspect = split_suspects(pack(documents, *row_key()), contested, KEY)
+    first = F.min_by(DOCUMENT, other_columns())
+    once = suspect.groupBy(*KEY).agg(first.alias(DOCUMENT))
+    return unpack(clear.unionByName(once.join(contested.where(F.isnull("wanted")), KEY, "anti")))
+
+
+def other_columns() -> Column:
+    """All but the text of a packed row, as a string that settles ties."""
+    return F.col(DOCUMENT).dropFields("text").cast("string")
+
+
+def split_suspects(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose keys are surely not ``listed``, and those whose may be.
+
+    The test is a Bloom filter of at most ``MAX_FILTER_WORDS``, which can thus be broadcast. A list
+    too long for it only makes more rows suspect.
+    """
+    size = min(listed.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    code, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(code, F.lit(size)).alias("_word")
+    places = [F.shiftright(code, 58 - 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+    words = spill(listed.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
+    tested = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    is_suspect = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(tested.where(test).drop("_word", "_bits") for test in (~is_suspect, is_suspect))
 
 
 def spill(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that it took to make them.
 
-    A job of several phases then needs the disk of its largest phase, and a lost executor costs
-    no more than the current one.
+    A lost executor then costs a job of several phases no more than the current one. The table
+    lasts as long as any other ``stash``.
     """
     with session_defaults(rows.sparkSession, SPILL_SETTINGS):
         return stash(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
-from standpipe.llm.rows import pack, spill, unpack
+from standpipe.llm.rows import other_columns, pack, spill, split_suspects, unpack
 from standpipe.operators.ordering import WindowOrder, in_group_order
 
 SHARD_BYTES = 32 << 20
@@ -22,20 +22,25 @@ BITS_PER_PASS = 4
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
     """Give each row a shard whose texts have at most ``max_bytes`` in UTF-8.
 
-    Adds, or replaces, ``n_bytes``, ``shard`` (``s`` and the bits of its prefix), ``shard_depth``
-    and ``shard_bytes``. The result depends only on the ids, the texts and the seed.
+    Adds, or replaces, ``n_bytes``, ``shard`` (``s`` and the bits of its prefix), ``shard_depth``,
+    ``shard_bytes`` and ``shard_order``, by which the rows of a shard are shuffled. The result
+    depends only on the rows and the seed, not on their order.
 
     A null text has no bytes, and a null ``doc_id`` hashes like any other. A text over the limit
-    gets a shard to itself. No bit tells repeated rows apart, so they share a shard; if they don't
-    fit, they fill overflow shards, whose names end in ``-1``, ``-2`` and so on.
+    gets a shard to itself. Each repeat of a row is hashed with its number, so the epochs of a mix
+    are spread like unrelated documents. An empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    code = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS)
+    code = _code(F.lit(seed), "doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     rows = pack(documents, code.alias("code"), size.alias("size"))
 
     sizes = spill(rows.select("code", "size"))
+    repeated = spill(sizes.groupBy("code").count().where(F.col("count") > 1))
+    if not repeated.isEmpty():
+        rows = _with_repeats_apart(rows, repeated)
+        sizes = spill(rows.select("code", "size"))
     load = sizes.agg(F.sum(F.least("size", F.lit(max_bytes)))).first()[0] or 0
     slot_bits = (load // max_bytes).bit_length()
     buckets = _buckets(sizes, max_bytes, slot_bits)
@@ -43,28 +48,43 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, seed: int
     in_slot = _prefix("code", F.lit(slot_bits)) == F.col("slot")
     in_bucket = _prefix("code", F.col("depth")) == F.col("prefix")
     placed = rows.join(spill(_directory(buckets, slot_bits)), in_slot & in_bucket)
-
-    overflows = (F.col("bytes") > max_bytes) & (F.col("rows") > 1)
-    if not buckets.where(overflows).isEmpty():
-        placed = placed.where(~overflows).unionByName(_paged(placed.where(overflows), max_bytes))
     return unpack(
         placed,
         n_bytes=F.col("size"),
         shard=F.col("shard"),
         shard_depth=F.col("depth"),
         shard_bytes=F.col("bytes"),
+        shard_order=F.col("code"),
     )
 
 
 def write_shards(
     documents: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, seed: int = 0
 ) -> DataFrame:
-    """Write one Parquet file per shard into the new ``folder``, and return them as a table."""
+    """Write each shard in its order as a Parquet file into the new ``folder``; return them all."""
     sharded = assign_shards(documents, max_bytes, seed)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "shard_order")
+    in_order.write.partitionBy("shard").parquet(folder)
     return documents.sparkSession.read.schema(sharded.schema).parquet(filesystem.literal(folder))
 
 
+def _code(*values: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - HASH_BITS)
+
+
+def _with_repeats_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give new codes to all but the first of the rows with each ``repeated`` code."""
+
+    def recode(copies: DataFrame, in_turn: WindowOrder) -> DataFrame:
+        code = F.when(F.col("copy") > 1, _code("code", "copy")).otherwise(F.col("code"))
+        return in_turn.numbered(copies, "copy").withColumn("code", code).select(*rows.columns)
+
+    single, suspect = split_suspects(rows, repeated, ["code"])
+    order = {"others": F.xxhash64(other_columns()), "arrival": F.monotonically_increasing_id()}
+    recoded = in_group_order(spill(suspect.withColumns(order)), ["code"], list(order), recode)
+    return single.unionByName(spill(recoded))
+
+
 def _prefix(code: str, depth: Column) -> Column:
     return F.call_function("shiftright", F.col(code), HASH_BITS - depth)
 
@@ -127,20 +147,3 @@ def _directory(buckets: DataFrame, slot_bits: int) -> DataFrame:
         .select(*buckets.columns, F.concat(F.lit("s"), bits).alias("shard"), slots.alias("slot"))
         .withColumn("slot", F.explode("slot"))
     )
-
-
-def _paged(repeated: DataFrame, max_bytes: int) -> DataFrame:
-    """Deal the equal rows of each overflowing bucket into as many shards as they need."""
-
-    def deal(rows: DataFrame, by_arrival: WindowOrder) -> DataFrame:
-        per_page = F.greatest(F.floor(max_bytes / F.col("size")), F.lit(1))
-        page = F.floor((F.col("number") - 1) / per_page)
-        return by_arrival.numbered(rows, "number").withColumns(
-            {
-                "shard": F.concat_ws("-", "shard", F.nullif(page, F.lit(0)).cast("string")),
-                "bytes": F.least(per_page, F.col("rows") - page * per_page) * F.col("size"),
-            }
-        )
-
-    stored = spill(repeated.withColumn("arrival", F.monotonically_increasing_id()))
-    return in_group_order(stored, ["code"], ["arrival"], deal).drop("arrival", "number")

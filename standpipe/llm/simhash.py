@@ -61,7 +61,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint zero and are linked like any other. Repeated rows
     each get a row. Only texts link rows, never equal ids. A null ``doc_id`` names a component only
-    if that has no other. Further columns are ignored.
+    if that has no other. Further columns are ignored, and an empty table gives no rows. A very long
+    text is read whole, by a task whose memory grows with it.
     """
     signed, groups = _group(documents, shingle_words, max_distance, trie_leaves)
     named = join_on(groups, _leaders(groups), ["root"])
@@ -79,8 +80,8 @@ def drop_near_duplicates(
 
     A tie is settled by the rows' other values, never by their order or partitioning.
     """
-    _, groups = _group(documents, shingle_words, max_distance, trie_leaves)
-    return keep_once(documents, _leaders(groups).select("leader.*"))
+    signed, groups = _group(documents, shingle_words, max_distance, trie_leaves)
+    return keep_once(documents, _leaders(groups).select("leader.*"), signed)
 
 
 def _group(

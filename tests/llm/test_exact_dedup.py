@@ -1,13 +1,23 @@
+import hashlib
+
 from pyspark.sql import functions as F
 
 from standpipe.llm import exact_dedup as grace
 from standpipe.llm.queries import exact_dedup
-from tests.llm.support import assert_matches_statement, frame, prose, with_clashes
+from tests.llm.support import assert_matches_statement, frame, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 
-def test_report_matches_its_sql(spark, corpus_dir):
-    assert_matches_statement(exact_dedup(spark, corpus_dir), corpus_dir, "exact_dedup")
+def test_report_matches_its_sql_and_plain_python(spark, corpus_dir):
+    result, groups, expected = exact_dedup(spark, corpus_dir), {}, []
+    assert_matches_statement(result, corpus_dir, "exact_dedup")
+    for doc_id, text in stored(corpus_dir, "documents", "doc_id", "text"):
+        content = b"".join((text or "").encode().split())
+        groups.setdefault(content, []).append((-len(text or ""), doc_id is None, doc_id))
+    for content, members in groups.items():
+        digest = hashlib.sha256(content).hexdigest()
+        expected += [(member[2], min(members)[2], len(members), digest) for member in members]
+    assert_same_rows(rows_of(result.drop("kept")), expected)
 
 
 def test_the_table_tells_colliding_contents_apart():

@@ -5,10 +5,11 @@ import pytest
 
 import corpus_pipeline
 from standpipe.llm import queries
+from standpipe.llm.rows import split_suspects
 from tests.llm.support import frame, odd_rows, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import lose_shuffle_output
-from tests.support.jobs import recorded_plans
+from tests.support.faults import lose_shuffle_output, scratch_files
+from tests.support.jobs import plan_of, recorded_plans
 
 ALL_IDS = [row[0] for row in odd_rows()]
 KEPT_IDS = {
@@ -55,9 +56,17 @@ def test_the_decisions_of_all_stages_take_effect(spark, corpora, tmp_path):
     assert max(copies.values()) == 3
 
 
-def test_an_empty_corpus_stays_empty(spark, corpora):
+def test_an_empty_corpus_stays_empty_and_only_the_result_is_left(spark, corpora):
+    before = scratch_files(spark)
     result = corpus_pipeline.run(spark, corpora["empty"])
     assert result.count() == 0 and "shard" in result.columns
+    assert len({path.parent for path in scratch_files(spark) - before}) == 1
+
+
+def test_nearly_all_rows_that_are_not_listed_pass_without_a_shuffle(spark, as_if_large):
+    clear, suspect = split_suspects(spark.range(20_000), spark.range(0, 20_000, 10), ["id"])
+    assert "Exchange hash" not in plan_of(clear) and clear.where("id % 10 = 0").isEmpty()
+    assert 20_000 - clear.count() == suspect.count() < 2400
 
 
 @pytest.mark.parametrize("query", [queries.source_mixing, queries.shard_assignment])

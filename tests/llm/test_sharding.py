@@ -1,5 +1,10 @@
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow.parquet as pq
+import pytest
+
+from standpipe.llm.mixing import cyclic_weights, mix_documents
 from standpipe.llm.queries import shard_assignment
 from standpipe.llm.sharding import assign_shards, write_shards
 from tests.llm.support import frame, odd_rows, prose, stored, with_clashes
@@ -19,7 +24,7 @@ def test_only_oversized_buckets_split(spark, as_if_large):
     documents = frame(spark, [(n, prose(n, 5 if n % 3 else 90 + n // 3)) for n in range(240)])
     hashed = documents.selectExpr("doc_id", "xxhash64(0, doc_id, text)", "octet_length(text)")
     rows = [(doc_id, f"{code % 2**64:064b}", size) for doc_id, code, size in rows_of(hashed)]
-    sharded = assign_shards(documents, 1000).drop("text", "lang", "source")
+    sharded = assign_shards(documents, 1000).drop("text", "lang", "source", "shard_order")
     assert_same_rows(rows_of(sharded), split_recursively(rows, 1000))
 
 
@@ -29,7 +34,36 @@ def test_a_small_corpus_is_one_shard(spark, corpus_dir):
     assert_same_rows(rows_of(shard_assignment(spark, corpus_dir)), split_recursively(rows, 1 << 25))
 
 
-def test_repeated_rows_overflow_and_a_long_text_stands_alone(spark, as_if_large):
+def test_the_report_cuts_a_larger_corpus_into_several_shards(spark, tmp_path):
+    documents = spark.range(90).selectExpr("id AS doc_id", "repeat('x', 1000000 + int(id)) AS text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    hashed = documents.selectExpr("doc_id", "xxhash64(0, doc_id, text)", "octet_length(text)")
+    rows = [(doc_id, f"{code % 2**64:064b}", size) for doc_id, code, size in rows_of(hashed)]
+    found = rows_of(shard_assignment(spark, str(tmp_path)))
+    assert_same_rows(found, split_recursively(rows, 1 << 25))
+    assert len({row[2] for row in found}) >= 3
+
+
+def test_the_shards_of_a_mix_are_fit_to_train_on(spark, tmp_path):
+    documents = frame(spark, [(n, prose(n, 10), "en", "aaaabc"[n % 6]) for n in range(3000)])
+    mixed = mix_documents(documents, cyclic_weights(documents, (1, 2, 3)))
+
+    def shards(name: str, rows, seed: int) -> list[list[tuple]]:
+        write_shards(rows, str(tmp_path / name), 40_000, seed)
+        files = sorted((tmp_path / name).glob("shard=*/*.parquet"))
+        return [rows_of(pq.read_table(file), "doc_id", "source") for file in files]
+
+    written = shards("first", mixed, 1)
+    assert shards("again", mixed.repartition(5), 1) == written != shards("reseeded", mixed, 2)
+    assert sum(one == other for shard in written for one, other in pairwise(shard)) < 10
+    shards_of = Counter(row for shard in written for row in set(shard) if row[1] == "c")
+    assert len(written) >= 5 and sum(count > 1 for count in shards_of.values()) > 0.9 * 500
+    for shard in written:
+        shares = [sum(row[1] == source for row in shard) / len(shard) for source in "abc"]
+        assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.08)
+
+
+def test_repeated_rows_keep_to_the_limit_and_a_long_text_stands_alone(spark, as_if_large):
     rows = odd_rows() + [(20, "x" * 400, None, None)] * 7
     sharded = assign_shards(with_clashes(frame(spark, rows)), 1000).collect()
     assert_same_rows([(*row[:4], row.code) for row in sharded], [(*row, "own") for row in rows])
