@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return rows of their input unchanged, extra columns included, and an empty table
-stays empty.
+stays empty. Every stage reads a text whole, however long it is.
 
 As a script: ``python corpus_pipeline.py --data tables --output shards``.
 """
@@ -20,36 +20,48 @@ from standpipe.llm.sharding import assign_shards, write_shards
 from standpipe.llm.simhash import drop_near_duplicates
 from standpipe.llm.tables import read_corpus_table
 from standpipe.session import build_session
+from standpipe.workspace import release, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that are clearly in none of them.
 
     Texts that are null or have no letter go. A null ``lang`` only means that a row teaches nothing.
+    Repeated rows teach once and share their fate, and a tie between languages rejects nothing.
     """
     return keep_languages(docs, train_language_identifier(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the least id, of each group of repeated rows, copies and near copies.
+
+    Null and wordless texts are all copies of each other, so one of them stays. A null id comes
+    last, and a tie is settled by the rows' other values.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each text that shares a window of words with the benchmark; null and empty ones stay."""
+    """Drop each text that shares a window of words with the benchmark; null and empty ones stay.
+
+    Only the text matters, so repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents until the sources, null too, have their shares of the words.
 
-    Texts without words go.
+    Texts without words go. Repeated rows count separately, and are all taken equally often.
     """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard, replacing columns of the same names. A null text has no bytes."""
+    """Add each row's shard and its place in that, replacing columns of the same names.
+
+    A null text has no bytes, and one over the limit is a shard. Repeated rows go separate ways.
+    """
     return assign_shards(docs)
 
 
@@ -63,7 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, with each one's result stored in the shared folder."""
+    """Apply all stages to ``documents``, storing each result until the next one is stored."""
     return _through(STAGES, spark, sf_dir)
 
 
@@ -80,7 +92,12 @@ def main(arguments: list[str] | None = None) -> None:
 def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in stages:
-        docs = spill(stage(spark, docs, sf_dir))
+        with scratch_scope() as working:
+            kept = stage(spark, docs, sf_dir)
+            with working.outside():
+                kept = spill(kept)
+        release(docs)
+        docs = kept
     return docs
 
 
