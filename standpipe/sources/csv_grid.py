@@ -39,13 +39,13 @@ class CsvFiles(NamedTuple):
     pieces: DataFrame | None
 
 
-def open_csv_files(files: DataFrame) -> CsvFiles:
+def open_csv_files(files: DataFrame, piece_columns: int | None = None) -> CsvFiles:
     """Read each file by one task or by many, according to its size."""
     limit = large_file_bytes(files.sparkSession)
     small, large = split_large(files, limit) if is_listing(files) else (files, None)
     if large is None:
         return CsvFiles(fetch(small), None)
-    pieces, barren = cut_files(large, limit, STRIP_COLUMNS)
+    pieces, barren = cut_files(large, limit, piece_columns)
     return CsvFiles(fetch(small).unionByName(barren.withColumn("content", F.lit(b""))), pieces)
 
 
@@ -76,10 +76,9 @@ def numbered_records(files: DataFrame) -> DataFrame:
 
 
 def joined_records(pieces: DataFrame) -> DataFrame:
-    """Put together, as ``record``, the pieces that differ only in ``col_no`` and ``text``."""
-    in_order = F.sort_array(F.collect_list(F.struct("col_no", "text")))
-    records = pieces.groupBy(*pieces.drop("col_no", "text").columns)
-    return records.agg(F.array_join(in_order["text"], "").alias("record"))
+    """Each ``record`` of some pieces. Only those that were cut take a shuffle."""
+    whole = pieces.where("is_whole").drop("is_whole", "col_no").withColumnRenamed("text", "record")
+    return whole.unionByName(_joined(pieces.where(~F.col("is_whole"))))
 
 
 def grid_strips(files: DataFrame, header_records: int) -> DataFrame:
@@ -91,7 +90,7 @@ def grid_strips(files: DataFrame, header_records: int) -> DataFrame:
     A strip of a large file has only the ``header_records`` and one band of the others, before
     which it has ``skipped`` some. A file that can't be read is one empty strip with an ``error``.
     """
-    whole, pieces = open_csv_files(files)
+    whole, pieces = open_csv_files(files, STRIP_COLUMNS)
     strips = _strips_of_files(whole)
     if pieces is not None:
         bands = _strips_of_pieces(pieces, own_columns(files), header_records)
@@ -149,13 +148,19 @@ def _strips_of_pieces(pieces: DataFrame, own: list[str], header_records: int) ->
     )
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "record")))
     return (
-        joined_records(dealt)
+        _joined(dealt)
         .groupBy(*own, *strip)
         .agg(in_order["record"].alias("strip"))
         .select(*own, "strip_no", "strip", (F.col("band") * BAND_RECORDS).alias("skipped"))
     )
 
 
+def _joined(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("col_no", "text")))
+    records = pieces.groupBy(*pieces.drop("col_no", "text", "is_whole").columns)
+    return records.agg(F.array_join(in_order["text"], "").alias("record"))
+
+
 def _cut_record(record: Column) -> Column:
     """The text of column 0, followed by that of each strip with its leading comma."""
     first = F.regexp_extract(record, rf"\A{CELL_PATTERN}", 0)

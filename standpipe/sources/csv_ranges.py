@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standpipe.sources.folders import all_or_nothing, expand, own_columns
+from standpipe.sources.folders import all_or_nothing, dealt_in_turn, expand, own_columns
 from standpipe.storage import FileFault, OpenFile, reading
-from standpipe.workspace import task_count
 
 QUOTE, COMMA, LF, CR = b'",\n\r'
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -32,8 +31,8 @@ SUMMARY_SCHEMA = """
     cases array<struct<records bigint, commas bigint, leading bigint, trailing bigint,
         widest bigint>>,
     error string"""
-PIECE_SCHEMA = "row_no int, col_no int, text binary, error string"
-PIECE_TYPES = (pa.int32(), pa.int32(), pa.binary(), pa.string())
+PIECE_SCHEMA = "row_no int, col_no int, text binary, is_whole boolean, error string"
+PIECE_TYPES = (pa.int32(), pa.int32(), pa.binary(), pa.bool_(), pa.string())
 
 
 class CutFiles(NamedTuple):
@@ -41,7 +40,7 @@ class CutFiles(NamedTuple):
 
     A piece has its file's own columns, ``location``, number of ``records`` and ``last_column``.
     Its ``text`` is a run of whole cells of record ``row_no`` from ``col_no`` on, each with the
-    comma before it. Column 0 is always a piece of its own, even if it is empty.
+    comma before it. If it ``is_whole``, its record has no other piece.
     """
 
     pieces: DataFrame
@@ -93,13 +92,13 @@ class ByteRange:
         return Counts(int(openings.sum()), int(commas.sum()), int(commas[0]), trailing, widest)
 
 
-def cut_files(listing: DataFrame, range_bytes: int, piece_columns: int) -> CutFiles:
-    """Cut files into pieces that start at least at column 1 and every ``piece_columns`` after it.
+def cut_files(listing: DataFrame, range_bytes: int, piece_columns: int | None) -> CutFiles:
+    """Cut files at their records and ranges, and optionally at every ``piece_columns`` from 1 on.
 
-    A file that goes or changes while its ranges are read gives no piece at all.
+    In that case column 0 is a piece of its own, even if it is empty. A file that goes or changes
+    while its ranges are read gives no piece at all.
     """
     file = [*own_columns(listing), "location"]
-    tasks = task_count(listing.sparkSession)
     range_bytes = max(range_bytes, len(BYTE_ORDER_MARK))
 
     def summarise(unit: dict) -> Iterator[list[pa.Array]]:
@@ -120,13 +119,13 @@ def cut_files(listing: DataFrame, range_bytes: int, piece_columns: int) -> CutFi
                     pieces = _pieces(opened, unit, range_bytes, piece_columns)
             except FileFault as fault:
                 error, pieces = str(fault), None
-        yield pieces or list(map(pa.array, zip((None, None, None, error)), PIECE_TYPES))
+        yield pieces or list(map(pa.array, zip([None] * 4 + [error]), PIECE_TYPES))
 
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(range_bytes))
     ranges = listing.select(*file, "stamp", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(tasks, "location", "start")
-    placed = _placed(expand(ranges, ranges.columns, summarise, SUMMARY_SCHEMA))
-    placed = placed.repartition(tasks, "location", "start")
+    number = F.floor(F.col("start") / range_bytes)
+    summaries = expand(dealt_in_turn(ranges, number), ranges.columns, summarise, SUMMARY_SCHEMA)
+    placed = dealt_in_turn(_placed(summaries), number)
     made = expand(placed, [*file, "records", "last_column"], cut, PIECE_SCHEMA)
 
     sound, failed = all_or_nothing(made, file)
@@ -164,7 +163,7 @@ def _placed(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(file: OpenFile, unit: dict, range_bytes: int, piece_columns: int) -> list[pa.Array]:
+def _pieces(file: OpenFile, unit: dict, range_bytes: int, width: int | None) -> list[pa.Array]:
     part = ByteRange(file, unit["start"], range_bytes)
     places, breaks, openings = part.delimiters(unit["quoted"])
     if not len(places):
@@ -175,9 +174,11 @@ def _pieces(file: OpenFile, unit: dict, range_bytes: int, piece_columns: int) ->
     numbers = np.arange(len(places))
     rows = unit["in_record"] + np.cumsum(openings)
     columns = numbers - np.maximum.accumulate(np.where(breaks, numbers, -1 - unit["in_column"]))
-    cuts = np.flatnonzero(breaks | ((columns - 1) % piece_columns == 0) | (numbers == 0))
+    starts_strip = width is not None and (columns - 1) % width == 0
+    cuts = np.flatnonzero(breaks | (numbers == 0) | starts_strip)
     starts = places[cuts] + breaks[cuts]
     ends = np.append(places[cuts[1:]], len(text) - 1)
+    is_whole = breaks[cuts] & (text[ends] == LF)
     ends -= (ends > starts) & (text[ends] == LF) & (text[ends - 1] == CR)
 
     # Every second slice of this array is a piece, or an empty line, which isn't kept.
@@ -186,7 +187,8 @@ def _pieces(file: OpenFile, unit: dict, range_bytes: int, piece_columns: int) ->
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
     slices = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
     row_no, col_no = (pa.array(counted[cuts[kept]], pa.int32()) for counted in (rows, columns))
-    return [row_no, col_no, slices.take(2 * kept), pa.nulls(len(kept), pa.string())]
+    no_errors = pa.nulls(len(kept), pa.string())
+    return [row_no, col_no, slices.take(2 * kept), pa.array(is_whole[kept]), no_errors]
 
 
 def _rest_of_cell(file: OpenFile, start: int, quoted: int) -> bytes:

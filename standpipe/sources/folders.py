@@ -20,7 +20,7 @@ from fnmatch import fnmatchcase
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,6 +146,13 @@ def fetch(files: DataFrame) -> DataFrame:
     return files.mapInArrow(fetch_files, _schema(files, own, "content binary, error string"))
 
 
+def dealt_in_turn(units: DataFrame, number: Column) -> DataFrame:
+    """Give the numbered parts of each file to one task after the other."""
+    tasks = task_count(units.sparkSession)
+    turn = F.pmod(F.hash("file_name").cast("bigint") + number, F.lit(tasks))
+    return units.repartitionById(tasks, turn.cast("int"))
+
+
 def expand(
     units: DataFrame,
     kept: Sequence[str],

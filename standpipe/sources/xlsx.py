@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from standpipe.sources.folders import (
     all_or_nothing,
     content_of,
+    dealt_in_turn,
     expand,
     is_listing,
     large_file_bytes,
@@ -152,11 +153,9 @@ def _decode_by_sheet(files: DataFrame, wanted: Collection[str] | None) -> DataFr
         except DAMAGE as damage:
             yield from _as_columns([_workbook_row(_described(damage))])
 
-    tasks = task_count(files.sparkSession)
     made = "unit_no bigint, sheet string, part string, error string"
     units = expand(files, files.drop("error").columns, list_units, made)
-    in_turn = F.pmod(F.hash("file_name") + F.col("unit_no"), F.lit(tasks)).cast("int")
-    return expand(units.repartitionById(tasks, in_turn), own_columns(files), decode, ROW_SCHEMA)
+    return expand(dealt_in_turn(units, F.col("unit_no")), own_columns(files), decode, ROW_SCHEMA)
 
 
 @contextmanager
