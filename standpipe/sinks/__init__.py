@@ -1 +1 @@
-"""Writers for reports and tables. None of them deletes anything, and all can be rerun."""
+"""Writers for reports and tables. None of them deletes an output, and all can be rerun."""
