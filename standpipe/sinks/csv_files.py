@@ -45,9 +45,12 @@ def write_files(
     """Write each row's ``line`` in ``order``, into files of less than ``max_file_bytes``.
 
     Rows that fit into one file get one. Otherwise files are on average over a third full, and
-    nearly full if all lines are short. ``rows`` is read more than once.
+    nearly full if all lines are short. ``rows`` is read more than once. The name must be new in
+    the folder.
     """
     spark = rows.sparkSession
+    if filesystem.exists(spark, first := filesystem.join(folder, _file_name(name, 1))):
+        raise FileExistsError(first)
     heading = io.StringIO()
     csv.writer(heading, lineterminator="\n").writerow(header)
     heading = heading.getvalue()
@@ -59,7 +62,7 @@ def write_files(
     if (longest or 0) > room:
         raise ValueError(f"a row of {name} does not fit into a file of {max_file_bytes} bytes")
     if total is None:
-        filesystem.write_text(spark, filesystem.join(folder, _file_name(name, 1)), heading)
+        filesystem.write_text(spark, first, heading)
         return [WrittenFile(_file_name(name, 1), len(heading.encode()))]
 
     filesystem.make_folder(spark, folder)

@@ -62,6 +62,8 @@ def test_one_huge_row_barely_changes_the_number_of_files(spark, folder):
     assert max(file.size for file in even + uneven) < 5000
     with pytest.raises(ValueError, match="does not fit"):
         write("impossible", 5000)
+    with pytest.raises(FileExistsError):
+        write("even", 20)
 
 
 def test_name_order_holds_for_over_a_thousand_files_of_one_task(spark, configure, folder):
