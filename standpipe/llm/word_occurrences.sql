@@ -1,3 +1,4 @@
+-- Every run of letters in every document, with A-Z in lower case.
 SELECT doc_id,
        unnest(regexp_extract_all(
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
