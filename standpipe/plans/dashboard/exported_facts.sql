@@ -1,3 +1,4 @@
+-- The labelled points of the archived exports, before zero filling and running totals.
 WITH labels AS (SELECT kind, code, nullif(label, '') AS label FROM ${labels_in_force} WHERE code <> ''),
 points AS (
     SELECT *, regexp_replace(indicator_code, '\[[0-9]+\]', '', 'g') AS plain_code,

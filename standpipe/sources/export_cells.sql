@@ -1,3 +1,4 @@
+-- Every place in the grid of each export, with its cell, its record's year and its headers.
 WITH records AS (
     SELECT *,
            CASE WHEN row_no >= 6 AND regexp_full_match(cells[1], '[0-9]{4}(\.0)?')

@@ -1,3 +1,4 @@
+-- Each record of each archived export, numbered and split into cells.
 WITH files AS (
     -- A carriage return that ends no line is text. It is hidden while the lines are found.
     SELECT file_name,

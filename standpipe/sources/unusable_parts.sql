@@ -1,3 +1,4 @@
+-- The files, columns and records of the archived exports that yield no points.
 WITH cells AS ${export_cells},
 files AS (
     SELECT f.file_name, count(cell) AS cells,
