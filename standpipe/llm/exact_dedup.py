@@ -2,12 +2,13 @@
 
 Records are spilled to the shared folder and partitioned by hash. Buckets that would not fit a
 task's memory are spilled and partitioned again. Each bucket then goes through an open-addressing
-table in which only complete content decides what is equal.
+table in which only complete content decides what is equal. The copies of a very common text
+meet in several *heats* first, so that no bucket gets them all.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -24,6 +25,8 @@ BUCKET_BYTES = 32 << 20
 MAX_FAN_OUT = 1 << 24
 # What the table needs for an entry besides its content.
 ENTRY_BYTES = 400
+HEAT_RECORDS = 128
+VERDICT = ("winner", "keep_id", "group_size")
 
 
 @dataclass(slots=True)
@@ -70,19 +73,21 @@ def exact_duplicate_groups(
     ignored: bytes = WHITESPACE,
     bucket_bytes: int = BUCKET_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
+    heat_records: int = HEAT_RECORDS,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical without the ``ignored`` ASCII characters; the digest is
     of that form. Of equal texts, the row with the most code points stays, then the least id.
     A table holds at most ``bucket_bytes``, or one longer text, and one level of partitioning cuts
-    a bucket into at most ``max_fan_out`` parts.
+    a bucket into at most ``max_fan_out`` parts. A text is sent to one bucket about ``heat_records``
+    times at most, however many copies it has.
 
     A null text is empty, and a null ``doc_id`` comes after all others. Repeated rows each get a
     row and count in ``group_size``; exactly one row of a group is ``kept``. Further columns are
     ignored, and an empty table gives no rows.
     """
-    return _judge(documents, ignored, bucket_bytes, max_fan_out).drop(*KEY)
+    return _judge(documents, ignored, bucket_bytes, max_fan_out, heat_records).drop(*KEY)
 
 
 def drop_exact_duplicates(
@@ -90,27 +95,34 @@ def drop_exact_duplicates(
     ignored: bytes = WHITESPACE,
     bucket_bytes: int = BUCKET_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
+    heat_records: int = HEAT_RECORDS,
 ) -> DataFrame:
     """The rows, unchanged, that ``exact_duplicate_groups`` keeps; ``keep_once`` settles ties."""
-    return keep_once(documents, _judge(documents, ignored, bucket_bytes, max_fan_out).where("kept"))
+    judged = _judge(documents, ignored, bucket_bytes, max_fan_out, heat_records)
+    return keep_once(documents, judged.where("kept"))
 
 
-def _judge(documents: DataFrame, ignored: bytes, bucket_bytes: int, max_fan_out: int) -> DataFrame:
-    if bucket_bytes < 1 or max_fan_out < 2:
-        raise ValueError("bucket_bytes must be positive, and max_fan_out at least 2")
+def _judge(
+    documents: DataFrame, ignored: bytes, bucket_bytes: int, max_fan_out: int, heat_records: int
+) -> DataFrame:
+    if bucket_bytes < 1 or min(max_fan_out, heat_records) < 2:
+        raise ValueError("bucket_bytes must be positive, max_fan_out and heat_records at least 2")
     id_type = documents.select("doc_id").dtypes[0][1]
+    schema = f"record bigint, winner bigint, keep_id {id_type}, group_size bigint"
+
+    def settle(records: DataFrame) -> DataFrame:
+        buckets = _partition(records, bucket_bytes, max_fan_out).groupBy("bucket")
+        return buckets.applyInArrow(_settle, schema)
+
     records = _spill_records(documents, ignored, id_type)
-    verdicts = (
-        _partition(records.drop("members", "text_sha256"), bucket_bytes, max_fan_out)
-        .groupBy("bucket")
-        .applyInArrow(_settle, f"record bigint, keep_id {id_type}, group_size bigint, won boolean")
-    )
+    copies = records.groupBy("code").count()
+    verdicts = _in_heats(records.drop("members", "text_sha256"), copies, heat_records, settle)
     members = records.select("record", "members", "text_sha256").join(verdicts, "record")
     return members.select("*", F.posexplode("members").alias("place", "member")).select(
         "member.doc_id",
         "keep_id",
         "group_size",
-        (F.col("won") & (F.col("place") == 0)).alias("kept"),
+        ((F.col("record") == F.col("winner")) & (F.col("place") == 0)).alias("kept"),
         "text_sha256",
         *(f"member.{name}" for name in KEY),
     )
@@ -163,6 +175,35 @@ def _spill_records(documents: DataFrame, ignored: bytes, id_type: str) -> DataFr
     return spill(records.withColumns({"record": F.monotonically_increasing_id(), "size": size}))
 
 
+def _in_heats(
+    records: DataFrame,
+    copies: DataFrame,
+    heat_records: int,
+    settle: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each ``record``'s ``VERDICT``, where ``copies`` has the ``count`` of records of each code.
+
+    A code with too many records is salted into heats. Only the winners of those go on, each for
+    all the rows of its heat, and what becomes of them is passed back to the records they beat.
+    """
+    crowded = copies.where(F.col("count") > heat_records)
+    heats = spill(crowded.withColumn("count", F.ceil(F.col("count") / heat_records)))
+    if heats.isEmpty():
+        return settle(records)
+
+    heat = F.pmod(F.xxhash64("record"), F.coalesce("count", F.lit(1)))
+    salted = records.join(heats, "code", "left").withColumn("code", F.xxhash64("code", heat))
+    verdicts = spill(settle(salted.drop("count")))
+
+    won = verdicts.where(F.col("record") == F.col("winner"))
+    won = won.select("record", F.col("group_size").alias("rows"))
+    winners = spill(records.join(heats, "code", "left_semi").drop("rows").join(won, "record"))
+    finals = _in_heats(winners, heats, heat_records, settle)
+    finals = finals.select(F.col("record").alias("winner"), F.struct(*VERDICT).alias("final"))
+    last = F.coalesce("final", F.struct(*VERDICT)).alias("last")
+    return verdicts.join(finals, "winner", "left").select("record", last).select("record", "last.*")
+
+
 def _partition(records: DataFrame, bucket_bytes: int, max_fan_out: int) -> DataFrame:
     """Add each record's ``bucket``, such that the distinct contents of a bucket fit a table."""
     pending = records.withColumn("bucket", F.lit(0).cast("bigint"))
@@ -197,6 +238,6 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in table.entries:
         (*_, keep_id), winner, _ = min(entry.members)
         size = sum(rows for *_, rows in entry.members)
-        verdicts += [(record, keep_id, size, record == winner) for _, record, _ in entry.members]
-    fields = {"record": pa.int64(), "keep_id": id_type, "group_size": pa.int64(), "won": pa.bool_()}
+        verdicts += [(record, winner, keep_id, size) for _, record, _ in entry.members]
+    fields = dict.fromkeys(("record", *VERDICT), pa.int64()) | {"keep_id": id_type}
     yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(fields)))

@@ -1,4 +1,5 @@
 import hashlib
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,23 @@ def test_every_bucket_fits_or_holds_one_content(spark):
     buckets = rows_of(buckets)
     assert all(size <= 5000 or count == 1 for _, size, count in buckets)
     assert sum(count for *_, count in buckets) == 60
+
+
+def test_no_bucket_gets_all_copies_of_a_common_text(spark, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    texts = ["not found" if n % 3 else prose(n % 45, 5) for n in range(90)] + ["not  found"]
+    partition, most_copies = grace._partition, []
+
+    def count_copies(records, *limits):
+        most_copies.append(records.groupBy("code").count().agg(F.max("count")).first()[0])
+        return partition(records, *limits)
+
+    with mock.patch.object(grace, "_partition", count_copies):
+        groups = grace.exact_duplicate_groups(frame(spark, enumerate(texts)), heat_records=6)
+    keepers = [90 if text.startswith("not ") else n % 45 for n, text in enumerate(texts)]
+    assert_same_rows(
+        rows_of(groups.drop("text_sha256")),
+        [(n, keeper, keepers.count(keeper), n == keeper) for n, keeper in enumerate(keepers)],
+    )
+    assert len(most_copies) == 3
+    assert max(most_copies) <= 15
