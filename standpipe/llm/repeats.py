@@ -9,7 +9,8 @@ The suffix array of a corpus is several times its size, so it is never stored wh
 3. What gathers in a bucket is highly repetitive. There, the suffix arrays of dictionary and parse
    are combined into the order of the suffixes, in which equal windows are neighbours.
 
-Rolling hashes only decide where work is done, so a collision never changes the result.
+Rolling hashes only decide where work is done, so a collision never changes the result. A whole text
+is shuffled only at the end, and only if it may have something to lose.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,21 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe.llm.prefix_free import Parser, suffix_order
-from standpipe.llm.rows import DOCUMENT, KEY, batch_number, pack, row_key, spill, unpack
+from standpipe.llm.rows import (
+    DOCUMENT,
+    KEY,
+    batch_number,
+    pack,
+    row_key,
+    spill,
+    spilled_in_buckets,
+    split_suspects,
+    unpack,
+)
 from standpipe.llm.texts import (
     Texts,
     list_array,
@@ -33,11 +44,15 @@ from standpipe.llm.texts import (
     run_heads,
     struct_array,
 )
-from standpipe.workspace import task_count
+from standpipe.workspace import scratch_scope, task_count
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 PIECES = "id_hash bigint, text_hash bigint, offset bigint, anchor bigint, piece binary"
 BATCH_PIECES = 512
+# A piece with more copies than this is counted on its way to the bucket.
+PIECE_COPIES = 16
+# Two to this power of neighbouring texts are a block, which is stored in one bucket.
+BLOCK_BITS = 10
 
 
 def remove_repeats(
@@ -61,15 +76,25 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = documents.select(*row_key(), F.col("text").cast("binary").alias("piece"))
-    suspects = texts.join(_unique_phrases(texts, min_bytes, parser), KEY, "left")
-    pieces = _bucketed(suspects.withColumn("offset", F.lit(0)), min_bytes, bucket_pieces)
-    repeats = _repeated_spans(pieces, min_bytes, parser)
-
+    texts = documents.select(
+        *row_key(),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("text").cast("binary").alias("piece"),
+    )
+    with scratch_scope() as scope:
+        with spilled_in_buckets(texts.select("*", _block()), "block") as texts:
+            unique = _unique_phrases(texts, min_bytes, parser).hint("merge")
+            suspects = texts.join(unique, ["block", "row"], "left").withColumn("offset", F.lit(0))
+            pieces = _bucketed(suspects, min_bytes, bucket_pieces)
+        repeats = _repeated_spans(pieces, min_bytes, parser)
+        with scope.outside():
+            repeats = spill(repeats)
+
+    whole, affected = split_suspects(pack(documents, *row_key()), repeats, KEY)
     cut = F.arrow_udf(_cut_out, f"removed {SPANS}, kept binary")(f"{DOCUMENT}.text", "spans")
     size = F.coalesce(F.octet_length(f"{DOCUMENT}.text"), F.lit(0)).cast("bigint")
     return unpack(
-        pack(documents, *row_key()).join(repeats, KEY, "left"),
+        affected.join(repeats, KEY, "left").unionByName(whole, allowMissingColumns=True),
         n_bytes=size,
         n_removed=size - F.length(cut["kept"]),
         removed=cut["removed"],
@@ -77,6 +102,14 @@ def remove_repeats(
     )
 
 
+def _block() -> Column:
+    return F.shiftright("row", BLOCK_BITS).alias("block")
+
+
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2("piece", 256), 1, 32))
+
+
 def _unique_phrases(texts: DataFrame, min_bytes: int, parser: Parser) -> DataFrame:
     """For each text, the ``spans`` of phrases that fit into a window and occur nowhere else."""
 
@@ -93,14 +126,19 @@ def _unique_phrases(texts: DataFrame, min_bytes: int, parser: Parser) -> DataFra
         return list_array(owners, phrases, len(chunk))
 
     phrases = per_text(parse, "array<struct<phrase: bigint, start: bigint, end: bigint>>")
-    place = [F.first(name).alias(name) for name in (*KEY, "start", "end")]
+    place = [F.min(name).alias(name) for name in ("row", "start", "end")]
     dictionary = (
-        texts.select(*KEY, F.inline_outer(phrases("piece")))
+        texts.select("row", F.inline_outer(phrases("piece")))
         .groupBy("phrase")
         .agg(F.count("phrase").alias("occurrences"), *place)
     )
-    unique = dictionary.where(F.col("occurrences") == 1)
-    return spill(unique.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return (
+        dictionary.where(F.col("occurrences") == 1)
+        .select(_block(), "row", "start", "end")
+        .repartition(task_count(texts.sparkSession), "block")
+        .groupBy("block", "row")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
 
 
 def _bucketed(suspects: DataFrame, min_bytes: int, bucket_pieces: int) -> DataFrame:
@@ -109,11 +147,10 @@ def _bucketed(suspects: DataFrame, min_bytes: int, bucket_pieces: int) -> DataFr
     A passage with many different surroundings crowds its anchors. Those pieces are cut again by
     longer anchors, at last by whole windows, which have no surroundings.
     """
-    digest = F.unhex(F.substring(F.sha2("piece", 256), 1, 32))
     settled = []
     for anchor_bytes in sorted({max(min_bytes // 5, 1), min_bytes - min_bytes // 8, min_bytes}):
         cut = partial(_cut_pieces, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-        pieces = spill(suspects.mapInArrow(cut, PIECES).withColumn("digest", digest))
+        pieces = spill(suspects.mapInArrow(cut, PIECES).withColumn("digest", _digest()))
         variety = pieces.select("anchor", "digest").distinct().groupBy("anchor").count()
         crowded = spill(variety.where(F.col("count") > bucket_pieces))
         if anchor_bytes == min_bytes or crowded.isEmpty():
@@ -183,13 +220,15 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 def _repeated_spans(pieces: DataFrame, min_bytes: int, parser: Parser) -> DataFrame:
     """For each text, ``spans`` that together cover its repeated windows.
 
-    Equal pieces are sorted as one, however many texts hold them.
+    Equal pieces are sorted as one, however many texts hold them. Most go straight to their bucket;
+    only those with many copies take a further shuffle, in which they are counted.
     """
 
     def find(batch: pa.Table) -> pa.Table:
+        batch = batch.group_by(["digest", "piece"], use_threads=False).aggregate([("count", "sum")])
         texts = Texts.of(batch["piece"].combine_chunks())
         positions, same_as_next = suffix_order(texts, min_bytes, parser)
-        repeated = np.repeat(batch["count"].to_numpy() > 1, texts.lengths)[positions]
+        repeated = np.repeat(batch["count_sum"].to_numpy() > 1, texts.lengths)[positions]
         repeated[:-1] |= same_as_next
         repeated[1:] |= same_as_next
         found = np.sort(positions[repeated])
@@ -204,16 +243,22 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, parser: Parser) -> DataFr
             }
         )
 
+    coded = pieces.select("anchor", "piece", F.xxhash64("digest").alias("code"))
+    frequent = spill(coded.groupBy("code").count().where(F.col("count") > PIECE_COPIES))
+    rare, common = (part.drop("code") for part in split_suspects(coded, frequent, ["code"]))
+    batch = batch_number(pieces, ["anchor"], pieces.count(), BATCH_PIECES)
     runs = (
-        pieces.groupBy("anchor", "digest", "piece")
+        common.groupBy("anchor", "piece")
         .count()
-        .withColumn("batch", batch_number(pieces, ["anchor"], pieces.count(), BATCH_PIECES))
+        .unionByName(rare.withColumn("count", F.lit(1)))
+        .select(batch.alias("batch"), "count", "piece")
         .repartition(task_count(pieces.sparkSession), "batch")
+        .withColumn("digest", _digest())
         .groupBy("batch")
         .applyInArrow(find, "digest binary, start bigint, end bigint")
     )
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    return spill(pieces.join(runs, "digest").groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
+    return pieces.join(runs, "digest").groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def _cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:

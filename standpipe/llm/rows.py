@@ -1,13 +1,17 @@
 """Carrying documents through an operator without touching, or tripping over, their own columns."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standpipe import filesystem
 from standpipe.session import session_defaults
-from standpipe.workspace import stash, task_count
+from standpipe.workspace import session_folder, stash, task_count
 
 KEY = ["id_hash", "text_hash"]
 DOCUMENT = "document"
@@ -16,6 +20,8 @@ SPILL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# Lets a join use the buckets of a table although it has further keys.
+BUCKET_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # A Bloom filter has a 64-bit word for every few keys, and sets a few bits of it for each.
 KEYS_PER_WORD = 4
@@ -99,6 +105,25 @@ def spill(rows: DataFrame) -> DataFrame:
         return stash(rows)
 
 
+@contextmanager
+def spilled_in_buckets(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``rows`` as a bucketed table, which within the block joins on ``key`` without being shuffled.
+
+    Writing takes no shuffle either, but a file for each task and bucket, so a task should hold few
+    values of ``key``. The table is in the catalog only during the block; its files last as long as
+    those of a ``spill``.
+    """
+    spark, name = rows.sparkSession, f"spill_{uuid.uuid4().hex}"
+    # The catalog would take a relative path to lie in the warehouse.
+    path = unquote(filesystem.uri(spark, session_folder(spark)))
+    with session_defaults(spark, SPILL_SETTINGS | BUCKET_JOIN_SETTINGS):
+        rows.write.bucketBy(task_count(spark), key).saveAsTable(name, format="parquet", path=path)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def batch_number(rows: DataFrame, keys: Sequence[str], count: int, batch_rows: int) -> Column:
     """Deal small groups, of ``count`` rows in all, into batches of about ``batch_rows`` rows."""
     batches = max(count // batch_rows, 2 * task_count(rows.sparkSession))

@@ -1,6 +1,8 @@
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
+from unittest import mock
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -8,10 +10,12 @@ from hypothesis import strategies as st
 
 from standpipe.llm.prefix_free import Parser, suffix_order
 from standpipe.llm.queries import suffix_array_dedup
-from standpipe.llm.repeats import remove_repeats
+from standpipe.llm.repeats import PIECE_COPIES, remove_repeats
 from standpipe.llm.texts import Texts
+from standpipe.workspace import stash
 from tests.llm.support import frame, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import plan_of
 
 
 def brute_force(rows, length):
@@ -73,3 +77,23 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, as_if_large):
     passage = prose(0, 12)
     rows = [(n, f"{prose(n % 17, 6)} {passage} {prose(n % 29, 6)}") for n in range(60)]
     assert_exact(spark, rows, 40, parser=Parser(4, 5), bucket_pieces=2)
+
+
+def test_counted_pieces_still_meet_those_that_travel_alone(spark, as_if_large):
+    common, pair = prose(1, 30), prose(2, 30)
+    texts = [*[common] * (PIECE_COPIES + 5), f"<{common[20:70]}>", pair, pair, prose(3, 30)]
+    assert_exact(spark, list(enumerate(texts)), 40, parser=Parser(4, 5))
+
+
+def test_texts_meet_their_phrases_without_moving(spark, as_if_large):
+    plans = []
+
+    def note_plan(table):
+        plans.append(plan_of(table))
+        return stash(table)
+
+    with mock.patch("standpipe.llm.rows.stash", note_plan):
+        remove_repeats(frame(spark, [(n, prose(n % 5, 60)) for n in range(8)]))
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#", plans[0])
+    assert sorted(shuffled_by) == ["block", "phrase"]
+    assert not spark.catalog.listTables(pattern="spill_*")
