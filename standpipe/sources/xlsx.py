@@ -4,7 +4,8 @@ Spark has no reader for them, so each task unzips its workbooks in Python and ha
 batches. Nothing is interpreted here: headers, cleaning and types are left to Spark.
 
 A small workbook is fetched and decoded by one task. Of a large one, a task reads only the zip
-directory and the list of sheets, and each sheet goes to a task that reads just the bytes it needs.
+directory and the list of sheets. Each sheet, or each band of a long one, then goes to a task that
+reads just the bytes it needs.
 """
 
 import io
@@ -15,6 +16,7 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from itertools import chain, islice
 from xml.etree import ElementTree
+from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -31,11 +33,14 @@ from standpipe.sources.folders import (
     own_columns,
     split_large,
 )
+from standpipe.sources.sheet_bands import Band, band_xml, bands_of, blocks_of
 from standpipe.storage import FileFault, reading
 from standpipe.workspace import task_count
 
 ROW_SCHEMA = "sheet string, row_no int, cells array<string>, numeric array<boolean>, error string"
 ROW_TYPES = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.string())
+UNIT_SCHEMA = "unit_no bigint, sheet string, part string, band array<bigint>, error string"
+UNIT_TYPES = (pa.int64(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.string())
 ROWS_PER_BATCH = 10_000
 # A workbook unzips to about this many times its size.
 INFLATION = 8
@@ -83,8 +88,12 @@ class Workbook:
                 found.append((name, self._parts[link][1]))
         return found
 
-    def rows(self, sheets: Iterable[tuple[str, str]]) -> Iterator[tuple]:
-        """The rows of some sheets in ``ROW_SCHEMA``."""
+    def bands(self, part: str, band_bytes: int) -> list[Band]:
+        """The bands of a sheet, by the size that the zip directory states."""
+        return bands_of(self._package.getinfo(part).file_size, band_bytes)
+
+    def rows(self, sheets: Iterable[tuple[str, str]], band: Band | None = None) -> Iterator[tuple]:
+        """The rows of some sheets, or of one band of them, in ``ROW_SCHEMA``."""
         shared = [
             _joined_runs(item)
             for kind, path in self._parts.values()
@@ -92,8 +101,9 @@ class Workbook:
             for item in _elements(self._package, path, "si")
         ]
         for name, part in sheets:
-            yield name, None, None, None, None
-            for row in _sheet_rows(self._package, part, shared):
+            if band is None or band.start == 0:
+                yield name, None, None, None, None
+            for row in _sheet_rows(_elements(self._package, part, "row", band), shared):
                 yield name, *row, None
 
 
@@ -131,30 +141,36 @@ def _decode_whole(files: DataFrame, wanted: Collection[str] | None) -> DataFrame
 
 
 def _decode_by_sheet(files: DataFrame, wanted: Collection[str] | None) -> DataFrame:
-    """Stream the rows of each sheet from a task of its own; an error may follow any of them."""
+    """Stream the rows of each band from a task of its own; an error may follow any of them.
+
+    The sheets of an archived workbook stay whole, since each band would need a copy of the file.
+    """
+    band_bytes = large_file_bytes(files.sparkSession) if is_listing(files) else None
 
     def list_units(file: dict) -> list[list[pa.Array]]:
+        units, error = [], None
         try:
             with _opened(file) as workbook:
-                sheets, error = workbook.sheets(wanted), None
+                for name, part in workbook.sheets(wanted):
+                    bands = workbook.bands(part, band_bytes) if band_bytes else [None]
+                    units += [(name, part, band, None) for band in bands]
         except DAMAGE as damage:
-            sheets, error = [], _described(damage)
-        units = [(None, None, error), *((name, part, None) for name, part in sheets)]
-        texts = [pa.array(column, pa.string()) for column in zip(*units)]
-        return [[pa.array(range(len(units)), pa.int64()), *texts]]
+            units, error = [], _described(damage)
+        units.append((None, None, None, error))
+        return [list(map(pa.array, [range(len(units)), *zip(*units)], UNIT_TYPES))]
 
     def decode(unit: dict) -> Iterator[list[pa.Array]]:
         if unit["part"] is None:
             yield from _as_columns([_workbook_row(unit["error"])])
             return
+        band = Band(*unit["band"]) if unit["band"] else None
         try:
             with _opened(unit) as workbook:
-                yield from _as_columns(workbook.rows([(unit["sheet"], unit["part"])]))
+                yield from _as_columns(workbook.rows([(unit["sheet"], unit["part"])], band))
         except DAMAGE as damage:
             yield from _as_columns([_workbook_row(_described(damage))])
 
-    made = "unit_no bigint, sheet string, part string, error string"
-    units = expand(files, files.drop("error").columns, list_units, made)
+    units = expand(files, files.drop("error").columns, list_units, UNIT_SCHEMA)
     return expand(dealt_in_turn(units, F.col("unit_no")), own_columns(files), decode, ROW_SCHEMA)
 
 
@@ -173,6 +189,9 @@ def _workbook_row(error: str | None = None) -> tuple:
 
 
 def _described(damage: Exception) -> str:
+    if isinstance(damage, ElementTree.ParseError):
+        # Its line and column would count from the start of a band, and not of the sheet.
+        return f"ParseError: {expat.ErrorString(damage.code)}"
     return str(damage) if isinstance(damage, FileFault) else f"{type(damage).__name__}: {damage}"
 
 
@@ -196,20 +215,30 @@ def _relationships(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(package: ZipFile, path: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one kind, freeing each after use."""
-    suffix = "}" + tag
-    with package.open(path) as stream:
-        for _, element in ElementTree.iterparse(stream):
+def _elements(
+    package: ZipFile, path: str, tag: str, band: Band | None = None
+) -> Iterator[ElementTree.Element]:
+    """Stream the elements of one kind in a part or in a band of it, freeing each after use."""
+    suffix, parser = "}" + tag, ElementTree.XMLPullParser()
+
+    def finished() -> Iterator[ElementTree.Element]:
+        for _, element in parser.read_events():
             if element.tag.endswith(suffix):
                 yield element
                 element.clear()
 
+    with package.open(path) as stream:
+        for block in blocks_of(stream) if band is None else band_xml(stream, band):
+            parser.feed(block)
+            yield from finished()
+    parser.close()
+    yield from finished()
+
 
-def _sheet_rows(package: ZipFile, path: str, shared: list[str]) -> Iterator[tuple]:
+def _sheet_rows(rows: Iterable[ElementTree.Element], shared: list[str]) -> Iterator[tuple]:
     # Rows and cells may omit their address, and then follow the one before.
     row_no, columns = -1, {}
-    for row in _elements(package, path, "row"):
+    for row in rows:
         row_no = int(row.get("r", row_no + 2)) - 1
         if not 0 <= row_no < MAX_ROWS:
             raise ValueError(f"row {row_no + 1} lies outside the sheet")
