@@ -43,9 +43,9 @@ from standpipe.workspace import (
     no_rows,
     output_folder,
     scratch_scope,
+    shared_out,
     side_by_side,
     stash,
-    task_count,
 )
 
 RECEIVED = "received"
@@ -171,7 +171,7 @@ def _take_in(
         replaced = again.where(~is_outdated).select("file_name")
         files = join_on(files, again.where(is_outdated), ["file_name"], "left_anti")
         if is_listing(files):
-            files = files.repartition(task_count(state.spark), "file_name")
+            files = shared_out(files, "file_name")
     return {table: Update(rows, replaced) for table, rows in {ledger: files, **read(files)}.items()}
 
 

@@ -37,7 +37,7 @@ from standpipe.sources.exports import (
 from standpipe.sources.folders import list_folder
 from standpipe.sources.lookups import Lookups, given_lookups
 from standpipe.storage import CHANGED, MISSING, UNREADABLE
-from standpipe.workspace import materialize, scratch_scope, side_by_side, stash, task_count
+from standpipe.workspace import materialize, scratch_scope, shared_out, side_by_side, stash
 
 SYNCED_EXPORTS = "synced_exports"
 FILES, SERIES, UNUSABLE = "files", "series", "unusable_parts"
@@ -121,7 +121,7 @@ def sync_export_folder(
         unknown = listing.join(known, VERSION, "left_anti")
         fresh, stale, rules = side_by_side(
             spark,
-            lambda: materialize(unknown.repartition(task_count(spark), "file_name")),
+            lambda: materialize(shared_out(unknown, "file_name")),
             lambda: stash(known.join(listing, VERSION, "left_anti").select("file_name")),
             lambda: _fingerprint(lookups, settings),
         )

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from standpipe import filesystem
 from standpipe.operators.joins import join_on
 from standpipe.storage import FileFault, child, names_in, reading, status
-from standpipe.workspace import materialize, of_unknown_size, stash, task_count
+from standpipe.workspace import materialize, of_unknown_size, shared_out, stash, task_count
 
 DELIVERY_LOG = "_deliveries"
 DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
@@ -232,8 +232,7 @@ def _names(
 
 def _looked_up(names: DataFrame, folder: str) -> DataFrame:
     """The listing of named files, as they are when a task gets to them."""
-    spark = names.sparkSession
-    uri = filesystem.uri(spark, folder)
+    uri = filesystem.uri(names.sparkSession, folder)
 
     def describe(stored_as: bytes) -> tuple:
         name = stored_as.rpartition(b"/")[2].decode(errors="backslashreplace")
@@ -251,7 +250,7 @@ def _looked_up(names: DataFrame, folder: str) -> DataFrame:
 
     schema = _schema(names, names.columns, STATUS_SCHEMA)
     columns = schema.names
-    found = names.repartition(task_count(spark), "stored_as").mapInArrow(look_up, schema)
+    found = shared_out(names, "stored_as").mapInArrow(look_up, schema)
     return found.where(F.col("size").isNotNull()).select(
         F.coalesce("file_name", "name").alias("file_name"),
         F.coalesce("arrived_at", F.timestamp_micros("modified")).alias("arrived_at"),

@@ -35,7 +35,7 @@ from standpipe.sources.folders import (
 )
 from standpipe.sources.sheet_bands import Band, band_xml, bands_of, blocks_of
 from standpipe.storage import FileFault, reading
-from standpipe.workspace import task_count
+from standpipe.workspace import shared_out
 
 ROW_SCHEMA = "sheet string, row_no int, cells array<string>, numeric array<boolean>, error string"
 ROW_TYPES = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.string())
@@ -136,7 +136,7 @@ def _decode_whole(files: DataFrame, wanted: Collection[str] | None) -> DataFrame
             return list(_as_columns([_workbook_row(_described(damage))]))
 
     if not is_listing(files):
-        files = files.repartition(task_count(files.sparkSession), "file_name")
+        files = shared_out(files, "file_name")
     return expand(files, own_columns(files), decode, ROW_SCHEMA)
 
 

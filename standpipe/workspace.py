@@ -154,6 +154,15 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that each stand for much work, such as files to be read, among all tasks.
+
+    Spark skips a shuffle by the keys themselves if a join or an aggregate has just made one, and
+    then merges the few bytes into a single task. It never skips one by their hash.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -120,6 +120,16 @@ def test_a_delivery_log_overrides_name_and_arrival(spark, tmp_path):
     assert_same_rows(rows_of(fetch(list_folder(spark, folder))), expected)
 
 
+@pytest.mark.parametrize("logged", [False, True])
+def test_all_tasks_share_the_files_of_a_folder(spark, tmp_path, logged):
+    folder = write_files(tmp_path, {f"{number}.csv": "a" for number in range(200)})
+    if logged:
+        log = frame(spark, [("1.csv", "first.csv", NEW_YEAR)], DELIVERY_LOG_SCHEMA)
+        log.write.parquet(str(tmp_path / DELIVERY_LOG))
+    tasks = fetch(list_folder(spark, folder)).selectExpr("spark_partition_id()")
+    assert tasks.distinct().count() == 8
+
+
 def test_lookup_files_are_read_by_header(spark, tmp_path):
     edits = load_lookup_files(spark, write_files(tmp_path / "in", ODD_LOOKUP_FILES), str(tmp_path))
     assert_same_rows(
