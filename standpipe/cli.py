@@ -5,18 +5,22 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.sql import SparkSession
+
 from standpipe import filesystem
 from standpipe.catalog import table_jobs
 from standpipe.plans.dashboard.build import build_dashboard
 from standpipe.plans.dashboard.lineage import publish_lineage
 from standpipe.plans.dashboard.publication import publish_dashboard
 from standpipe.plans.dashboard.refresh import Arrivals, refresh_dashboard
+from standpipe.plans.intake.inventory import publish_inventory
 from standpipe.plans.store.folder_sync import sync_export_folder
 from standpipe.plans.survey.history import build_survey_history
 from standpipe.session import build_session
 from standpipe.settings import PRESETS, Settings
 from standpipe.sinks.csv_files import MAX_FILE_BYTES
 from standpipe.sinks.publish import current_edition, publish_table
+from standpipe.sources.folders import SUBFOLDER_SETTING
 from standpipe.sources.lookups import read_lookup_folder
 from standpipe.streaming.deliveries import ingest_export_folder
 
@@ -39,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     tuning.add_argument("--progress-years", type=int, nargs=2, metavar=("FIRST", "LAST"))
     tuning.add_argument("--milestone-years", type=int, nargs="+", metavar="YEAR")
 
+    nesting = argparse.ArgumentParser(add_help=False)
+    nesting.add_argument("--subfolders", action="store_true", help="also read those of deliveries")
+
     forecasts = argparse.ArgumentParser(add_help=False)
     forecasts.add_argument("--exports", required=True, help="folder of wide CSV exports")
     forecasts.add_argument("--lookups", required=True, help="folder of the three lookup CSVs")
@@ -54,21 +61,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("dashboard", _dashboard, forecasts, output, tuning)
-    publish = add("publish", _publish, forecasts, surveys, output, tuning)
+    add("dashboard", _dashboard, forecasts, nesting, output, tuning)
+    publish = add("publish", _publish, forecasts, surveys, nesting, output, tuning)
     publish.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
-    refresh = add("refresh", _refresh, output, tuning)
+    refresh = add("refresh", _refresh, nesting, output, tuning)
     refresh.add_argument("--state", required=True, help="folder of all that was received so far")
     refresh.add_argument("--exports", help="folder of new exports")
     refresh.add_argument("--workbooks", help="folder of new workbooks")
     refresh.add_argument("--lookup-edits", help="folder of new lookup files")
     refresh.add_argument("--lookups", help="folder of the three lookup CSVs to start from")
     refresh.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
-    add("sync", _sync, forecasts, output, tuning)
-    add("trace", _trace, forecasts, output)
+    add("sync", _sync, forecasts, nesting, output, tuning)
+    add("trace", _trace, forecasts, nesting, output)
+    add("inventory", _inventory, output).add_argument("folder", help="top folder of deliveries")
     add("locate", _locate, output).add_argument("name", help="an output, such as dashboard")
-    add("ingest", _ingest, forecasts, output)
-    survey = add("survey", _survey, surveys, output)
+    add("ingest", _ingest, forecasts, nesting, output)
+    survey = add("survey", _survey, surveys, nesting, output)
     survey.add_argument("--settings", choices=PRESETS, default="faithful")
     run = add("run", _run, output, tuning)
     run.add_argument("job", choices=table_jobs(), metavar="JOB")
@@ -77,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _delivery_session(options: argparse.Namespace) -> SparkSession:
+    return build_session(overrides={SUBFOLDER_SETTING: "true"} if options.subfolders else None)
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     settings = PRESETS[options.settings]
     return replace(
@@ -90,14 +102,14 @@ def _settings(options: argparse.Namespace) -> Settings:
 def _dashboard(options: argparse.Namespace) -> None:
     """Turn exports and lookups into the five dashboard reports."""
     folders = options.exports, options.lookups, options.output
-    build_dashboard(build_session(), *folders, _settings(options)).show(truncate=False)
+    build_dashboard(_delivery_session(options), *folders, _settings(options)).show(truncate=False)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Publish all eleven files of the dashboard together, under stable names."""
     folders = options.exports, options.workbooks, options.lookups, options.output
-    limit = options.max_file_bytes
-    publish_dashboard(build_session(), *folders, _settings(options), limit).show(truncate=False)
+    tuning = _settings(options), options.max_file_bytes
+    publish_dashboard(_delivery_session(options), *folders, *tuning).show(truncate=False)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -105,20 +117,26 @@ def _refresh(options: argparse.Namespace) -> None:
     arrivals = Arrivals(options.exports, options.workbooks, options.lookup_edits)
     folders = options.state, options.output, options.lookups
     tuning = _settings(options), options.max_file_bytes
-    refresh_dashboard(build_session(), arrivals, *folders, *tuning).show(truncate=False)
+    refresh_dashboard(_delivery_session(options), arrivals, *folders, *tuning).show(truncate=False)
 
 
 def _sync(options: argparse.Namespace) -> None:
     """Bring the stored facts in line with the exports that a folder holds now."""
     folders = options.exports, options.lookups, options.output
-    done = sync_export_folder(build_session(), *folders, _settings(options))
+    done = sync_export_folder(_delivery_session(options), *folders, _settings(options))
     print(f"{done.files_read} files read, {done.files_withdrawn} earlier versions withdrawn")
 
 
 def _trace(options: argparse.Namespace) -> None:
     """Store the export cells behind every figure of the forecast reports."""
-    trace = publish_lineage(build_session(), options.exports, options.lookups, options.output)
-    print(f"{trace.count()} links stored")
+    folders = options.exports, options.lookups, options.output
+    print(f"{publish_lineage(_delivery_session(options), *folders).count()} links stored")
+
+
+def _inventory(options: argparse.Namespace) -> None:
+    """Count the files, bytes and copies in each folder of a tree of deliveries."""
+    inventory = publish_inventory(build_session(), options.folder, options.output)
+    inventory.orderBy("depth", "folder").show(truncate=False)
 
 
 def _locate(options: argparse.Namespace) -> None:
@@ -131,7 +149,7 @@ def _locate(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the facts of the exports that are new since the last call."""
-    spark = build_session()
+    spark = _delivery_session(options)
     lookups = read_lookup_folder(spark, options.lookups)
     facts = ingest_export_folder(spark, options.exports, lookups, options.output)
     print(f"{facts.count()} facts stored")
@@ -139,8 +157,8 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _survey(options: argparse.Namespace) -> None:
     """Turn survey workbooks into one history of observed coverage."""
-    settings = PRESETS[options.settings]
-    history = build_survey_history(build_session(), options.workbooks, options.output, settings)
+    spark, settings = _delivery_session(options), PRESETS[options.settings]
+    history = build_survey_history(spark, options.workbooks, options.output, settings)
     print(f"{history.count()} rows written")
 
 

@@ -9,14 +9,15 @@ Spark's own file sources pass over empty files and names that start with ``_`` o
 colon, and hold all names in the driver. Here a task streams a folder's names in pages, and all
 tasks share the work of looking the files up. A name that isn't UTF-8 shows as ``caf\\xe9.csv``.
 
+With ``spark.standpipe.readSubfolders``, every folder of deliveries is read as a tree, and a file's
+name is its path in that, such as ``2025/05/a.csv``.
+
 A file arrives when it was last modified. Copying resets that time and some names can't be stored
 everywhere, so a folder may hold a delivery log that overrides both: a Parquet table
 ``_deliveries`` with the columns ``stored_as``, ``file_name`` and ``arrived_at``.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from fnmatch import fnmatchcase
 from itertools import islice
 
 import pyarrow as pa
@@ -26,12 +27,20 @@ from pyspark.sql.types import StructType
 
 from standpipe import filesystem
 from standpipe.operators.joins import join_on
-from standpipe.storage import FileFault, child, names_in, reading, status
-from standpipe.workspace import materialize, of_unknown_size, shared_out, stash, task_count
+from standpipe.sources.trees import NAMES_PER_PAGE, is_wanted, walk
+from standpipe.storage import FileFault, child, descendant, names_in, reading, status
+from standpipe.workspace import (
+    materialize,
+    of_unknown_size,
+    scratch_scope,
+    shared_out,
+    stash,
+    task_count,
+)
 
 DELIVERY_LOG = "_deliveries"
 DELIVERY_LOG_SCHEMA = "stored_as string, file_name string, arrived_at timestamp"
-JOURNAL_SCHEMA = "stored_as binary, file_name string, arrived_at timestamp"
+JOURNAL_SCHEMA = "stored_as binary, file_name string, arrived_at timestamp, fault string"
 FILES_PER_BATCH = 100_000
 
 # The columns through which a file's bytes are reached. All others are the caller's own.
@@ -42,18 +51,34 @@ STATUS_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), p
 
 LARGE_FILE_SETTING = "spark.standpipe.largeFileBytes"
 DEFAULT_LARGE_FILE_BYTES = 8 * 1024**2
+SUBFOLDER_SETTING = "spark.standpipe.readSubfolders"
 
-# What Hadoop's writers, and unfinished ones of this library, leave beside the files they write.
-BOOKKEEPING = r"_SUCCESS|\..*\.crc|.*\._COPYING_|\.draft-[0-9a-f]{32}"
-NAMES_PER_PAGE = 10_000
 BYTES_PER_TRANSFER = 16 * 1024**2
 
 
 def list_folder(
     spark: SparkSession, folder: str, pattern: str = "*", subfolders: Sequence[str] = ()
 ) -> DataFrame:
-    """A stored listing of the files that match ``pattern`` in ``folder`` or its ``subfolders``."""
-    return materialize(_looked_up(_names(spark, folder, pattern, subfolders), folder))
+    """A stored listing of the files that match ``pattern`` in ``folder`` or its ``subfolders``.
+
+    If none are named, the session says whether to read all subfolders or none.
+    """
+    with scratch_scope() as walking:
+        names = _names(spark, folder, pattern, subfolders)
+        with walking.outside():
+            return materialize(_looked_up(names, folder))
+
+
+def list_tree(
+    spark: SparkSession, folder: str, pattern: str = "*", hidden: bool = False
+) -> DataFrame:
+    """A stored listing of the files at any depth, by their paths and regardless of any log."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    with scratch_scope() as walking:
+        names = walk(spark, folder, pattern, hidden).to(StructType.fromDDL(JOURNAL_SCHEMA))
+        with walking.outside():
+            return materialize(_looked_up(names, folder))
 
 
 def delivered_files(spark: SparkSession, source: DataFrame | str, pattern: str = "*") -> DataFrame:
@@ -75,8 +100,9 @@ def note_arrivals(
     """
     filesystem.make_folder(spark, journal)
     noted = spark.read.schema(JOURNAL_SCHEMA).parquet(filesystem.literal(journal))
-    new = _names(spark, folder, pattern).join(noted, "stored_as", "left_anti")
-    new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(journal)
+    with scratch_scope():
+        new = _names(spark, folder, pattern).join(noted, "stored_as", "left_anti")
+        new.write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(journal)
 
 
 def watch_folder(spark: SparkSession, folder: str, journal: str) -> DataFrame:
@@ -186,13 +212,8 @@ def all_or_nothing(parts: DataFrame, file: Sequence[str]) -> tuple[DataFrame, Da
 
 def pages_of_names(folder: str, place: str, pattern: str) -> Iterator[list[bytes]]:
     """In a task: the relative paths that match ``pattern`` in a ``place`` of a folder."""
-    wanted, bookkeeping = pattern.encode(), re.compile(BOOKKEEPING.encode())
     prefix = f"{place}/".encode() if place else b""
-    paths = (
-        prefix + name
-        for name in names_in(child(folder, place))
-        if fnmatchcase(name, wanted) and not bookkeeping.fullmatch(name)
-    )
+    paths = (prefix + name for name in names_in(child(folder, place)) if is_wanted(name, pattern))
     while page := list(islice(paths, NAMES_PER_PAGE)):
         yield page
 
@@ -200,9 +221,35 @@ def pages_of_names(folder: str, place: str, pattern: str) -> Iterator[list[bytes
 def _names(
     spark: SparkSession, folder: str, pattern: str, subfolders: Sequence[str] = ()
 ) -> DataFrame:
-    """What a folder holds, in ``JOURNAL_SCHEMA``. Name and arrival are null unless logged."""
+    """What a folder holds, in ``JOURNAL_SCHEMA``. A null name or arrival is the file's own."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
+    if not subfolders and spark.conf.get(SUBFOLDER_SETTING, "false").lower() == "true":
+        names = walk(spark, folder, pattern)
+    else:
+        names = _paged_names(spark, folder, pattern, subfolders)
+    names = names.to(StructType.fromDDL(JOURNAL_SCHEMA))
+    log_path = filesystem.join(folder, DELIVERY_LOG)
+    if not filesystem.exists(spark, log_path):
+        return names
+
+    log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
+    log = spark.read.schema(JOURNAL_SCHEMA).parquet(log_files)
+    logged = log.select("stored_as", F.struct("arrived_at", "file_name").alias("logged"))
+    found = names.select("stored_as", F.struct("file_name", "fault").alias("found"))
+    name = F.coalesce("logged.file_name", "found.file_name").alias("file_name")
+    return (
+        found.unionByName(logged, allowMissingColumns=True)
+        .groupBy("stored_as")
+        .agg(F.max("found").alias("found"), F.max("logged").alias("logged"))
+        .where(F.col("found").isNotNull())
+        .select("stored_as", name, "logged.arrived_at", "found.fault")
+    )
+
+
+def _paged_names(
+    spark: SparkSession, folder: str, pattern: str, subfolders: Sequence[str]
+) -> DataFrame:
     uri = filesystem.uri(spark, folder)
     present = [sub for sub in subfolders if filesystem.exists(spark, filesystem.join(folder, sub))]
     places = ["", *present]
@@ -213,21 +260,7 @@ def _names(
                 yield pa.record_batch({"stored_as": pa.array(page, pa.binary())})
 
     tasks = spark.range(len(places), numPartitions=len(places))
-    names = of_unknown_size(tasks.mapInArrow(list_places, "stored_as binary"))
-    log_path = filesystem.join(folder, DELIVERY_LOG)
-    if not filesystem.exists(spark, log_path):
-        return names.to(StructType.fromDDL(JOURNAL_SCHEMA))
-
-    log_files = filesystem.join(filesystem.literal(log_path), "*.parquet")
-    log = spark.read.schema(JOURNAL_SCHEMA).parquet(log_files)
-    entries = log.select("stored_as", F.struct("arrived_at", "file_name").alias("entry"))
-    return (
-        names.unionByName(entries, allowMissingColumns=True)
-        .groupBy("stored_as")
-        .agg(F.max("entry").alias("entry"), F.bool_or(F.isnull("entry")).alias("is_there"))
-        .where("is_there")
-        .select("stored_as", "entry.file_name", "entry.arrived_at")
-    )
+    return of_unknown_size(tasks.mapInArrow(list_places, "stored_as binary"))
 
 
 def _looked_up(names: DataFrame, folder: str) -> DataFrame:
@@ -236,7 +269,7 @@ def _looked_up(names: DataFrame, folder: str) -> DataFrame:
 
     def describe(stored_as: bytes) -> tuple:
         name = stored_as.rpartition(b"/")[2].decode(errors="backslashreplace")
-        location = child(uri, stored_as)
+        location = descendant(uri, stored_as)
         try:
             return name, location, *(status(location) or [None] * 3), None
         except FileFault as fault:
@@ -254,7 +287,8 @@ def _looked_up(names: DataFrame, folder: str) -> DataFrame:
     return found.where(F.col("size").isNotNull()).select(
         F.coalesce("file_name", "name").alias("file_name"),
         F.coalesce("arrived_at", F.timestamp_micros("modified")).alias("arrived_at"),
-        *("location", "size", "stamp", "error"),
+        *("location", "size", "stamp"),
+        F.coalesce("fault", "error").alias("error"),
     )
 
 

@@ -32,6 +32,9 @@ LASTING_ERRORS = {
     errno.ENAMETOOLONG: UNREADABLE,
 }
 
+# In a location, this ends the folder that was listed and starts the path below it.
+TOP_MARK = "/./"
+
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
@@ -56,6 +59,15 @@ def child(folder: str, name: bytes | str) -> str:
     return f"{folder.rstrip('/')}/{quote(name)}"
 
 
+def descendant(top: str, path: bytes | str) -> str:
+    """Like ``child``, but the location remembers ``top`` if the path leads through subfolders.
+
+    If one of those is removed, its files are just missing. Only losing ``top`` fails a task.
+    """
+    encoded = quote(path)
+    return top.rstrip("/") + (TOP_MARK if "/" in encoded and is_mounted(top) else "/") + encoded
+
+
 def is_mounted(location: str) -> bool:
     """Whether the operating system can reach a location."""
     return location.startswith("file:")
@@ -63,12 +75,19 @@ def is_mounted(location: str) -> bool:
 
 def names_in(folder: str) -> Iterator[bytes]:
     """The names in a folder. Those of a mounted one are streamed, and never held all at once."""
-    if is_mounted(folder):
-        with os.scandir(_path(folder)) as entries:
-            yield from (entry.name for entry in entries)
-    else:
-        system, path = _connect(folder)
-        yield from (entry.base_name.encode() for entry in system.get_file_info(FileSelector(path)))
+    return (name for name, _ in entries_in(folder))
+
+
+def entries_in(folder: str) -> Iterator[tuple[bytes, bool]]:
+    """Each name in a folder, and whether it is a subfolder. A link to one is not."""
+    with _sorting_out_errors(folder):
+        if is_mounted(folder):
+            with os.scandir(_path(folder)) as entries:
+                yield from ((entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries)
+        else:
+            system, path = _connect(folder)
+            for entry in system.get_file_info(FileSelector(path.rstrip("/"))):
+                yield entry.base_name.encode(), entry.type == FileType.Directory
 
 
 def status(location: str) -> Status | None:
@@ -208,7 +227,8 @@ def _sorting_out_errors(location: str) -> Iterator[None]:
         yield
     except OSError as error:
         # On a machine that has lost the whole folder, every file would seem to be at fault.
-        folder = os.path.dirname(_path(location))
+        top, has_mark, _ = location.rpartition(TOP_MARK)
+        folder = _path(top) if has_mark else os.path.dirname(_path(location))
         has_folder = not is_mounted(location) or os.access(folder, os.X_OK)
         if has_folder and error.errno in LASTING_ERRORS:
             raise FileFault(LASTING_ERRORS[error.errno]) from error
