@@ -13,12 +13,14 @@ from standpipe.plans.dashboard.build import build_dashboard
 from standpipe.plans.dashboard.lineage import publish_lineage
 from standpipe.plans.dashboard.publication import publish_dashboard
 from standpipe.plans.dashboard.refresh import Arrivals, refresh_dashboard
+from standpipe.plans.dashboard.revisions import edition_changes
 from standpipe.plans.intake.inventory import publish_inventory
 from standpipe.plans.store.folder_sync import sync_export_folder
 from standpipe.plans.survey.history import build_survey_history
 from standpipe.session import build_session
 from standpipe.settings import PRESETS, Settings
 from standpipe.sinks.csv_files import MAX_FILE_BYTES
+from standpipe.sinks.editions import INTACT, Output
 from standpipe.sinks.publish import current_edition, publish_table
 from standpipe.sources.folders import SUBFOLDER_SETTING
 from standpipe.sources.lookups import read_lookup_folder
@@ -37,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder to publish into")
 
+    published = argparse.ArgumentParser(add_help=False, parents=[output])
+    published.add_argument("name", help="an output, such as publication")
+
     tuning = argparse.ArgumentParser(add_help=False)
     tuning.add_argument("--settings", choices=PRESETS, default="faithful")
     tuning.add_argument("--end-year", type=int, help="last forecast year to keep")
@@ -74,7 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     add("sync", _sync, forecasts, nesting, output, tuning)
     add("trace", _trace, forecasts, nesting, output)
     add("inventory", _inventory, output).add_argument("folder", help="top folder of deliveries")
-    add("locate", _locate, output).add_argument("name", help="an output, such as dashboard")
+    add("locate", _locate, published)
+    add("verify", _verify, published).add_argument("--number", type=int, help="an earlier edition")
+    add("rollback", _roll_back, published).add_argument("--to", type=int, metavar="NUMBER")
+    add("editions", _editions, published).add_argument("--keep", type=int, default=2)
+    changes = add("changes", _changes, output)
+    changes.add_argument("--between", type=int, nargs=2, default=(), metavar=("OLD", "NEW"))
     add("ingest", _ingest, forecasts, nesting, output)
     survey = add("survey", _survey, surveys, nesting, output)
     survey.add_argument("--settings", choices=PRESETS, default="faithful")
@@ -147,6 +157,35 @@ def _locate(options: argparse.Namespace) -> None:
     print(edition)
 
 
+def _verify(options: argparse.Namespace) -> None:
+    """Compare an edition's files with the checksums that were taken when they were written."""
+    files = Output(build_session(), options.output, options.name).verify(options.number).collect()
+    faults = sorted(f"{file} is {state}" for file, state in files if state != INTACT)
+    if faults or not files:
+        raise SystemExit("\n".join(faults) or f"{options.name} has no checksums")
+    print(f"{len(files)} files are intact")
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    """Make an earlier edition current again."""
+    manifest = Output(build_session(), options.output, options.name).roll_back(options.to)
+    print(f"{manifest['edition']} is current again, as number {manifest['number']}")
+
+
+def _editions(options: argparse.Namespace) -> None:
+    """List an output's editions with their sizes, and which of them may be deleted."""
+    editions = Output(build_session(), options.output, options.name).retention(options.keep)
+    for row in editions.orderBy("edition").toLocalIterator():
+        print(f"{row.edition}  {row.state:8}{row.files:8} files{row.bytes:18,} bytes")
+
+
+def _changes(options: argparse.Namespace) -> None:
+    """Store the records in which two editions of the publication differ."""
+    found = edition_changes(build_session(), options.output, *options.between)
+    stored = publish_table(found, filesystem.join(options.output, RESULTS), "edition_changes")
+    stored.groupBy("report").count().show(truncate=False)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Append the facts of the exports that are new since the last call."""
     spark = _delivery_session(options)

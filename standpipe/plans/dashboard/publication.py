@@ -2,7 +2,8 @@
 
 A reader needs only the path of the manifest, ``publication/current.json``. It names the folder of
 the ``edition``, and for each of the ``reports`` its ``files`` in row order, their ``file_bytes``,
-its ``header`` and the ``measure`` that control totals are taken of.
+its ``header`` and the ``measure`` that control totals are taken of. ``sha256`` has each file's
+checksum.
 """
 
 from collections.abc import Callable, Mapping
@@ -23,7 +24,7 @@ from standpipe.plans.dashboard.build import (
 )
 from standpipe.plans.survey.history import HISTORY_REPORT, delivered_sheets, write_survey_history
 from standpipe.settings import FAITHFUL, Settings
-from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile
+from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile, checksums
 from standpipe.sinks.csv_report import read_column, write_listing
 from standpipe.sinks.publish import new_edition, read_manifest
 from standpipe.sources.exports import ParsedExports
@@ -77,13 +78,14 @@ class Publisher:
         **listings: DataFrame,
     ) -> None:
         """Publish an edition. ``sheets`` gives decoded workbooks; ``listings`` get subfolders."""
-        spark, settings, reports = self.spark, self.settings, {}
+        spark, settings, reports, sha256 = self.spark, self.settings, {}, {}
 
         def write(report: FilledReport) -> None:
             layout, rows, measure = report
             files = layout.write_files(rows, edition, self._names[layout.name], self.max_file_bytes)
             header = list(layout.headers.values())
             reports[layout.name] = _entry(files, header, layout.headers[measure])
+            sha256.update(checksums(files))
 
         def forecasts() -> None:
             facts, labels = load_facts(spark, exports, lookups, edition, settings)
@@ -102,9 +104,10 @@ class Publisher:
             with scratch_scope():
                 _, header, files = write_survey_history(sheets(), edition, settings, name, limit)
             reports[HISTORY_REPORT] = _entry(files, header, TOTAL_COLUMNS["total_basic"])
+            sha256.update(checksums(files))
 
-        publishing = new_edition(spark, self.output_dir, PUBLICATION, {"reports": reports})
-        with scratch_scope(), publishing as edition:
+        details = {"reports": reports, "sha256": sha256}
+        with scratch_scope(), new_edition(spark, self.output_dir, PUBLICATION, details) as edition:
             listed = [
                 partial(write_listing, rows, filesystem.join(edition, name))
                 for name, rows in listings.items()
@@ -180,7 +183,7 @@ def run_dashboard_publication(
 
 
 def _entry(files: list[WrittenFile], header: list[str], measure: str) -> dict[str, Any]:
-    names, sizes = zip(*files)
+    names, sizes, _ = zip(*files)
     return {"files": names, "file_bytes": sizes, "header": header, "measure": measure}
 
 

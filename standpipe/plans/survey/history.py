@@ -11,7 +11,7 @@ from standpipe import filesystem
 from standpipe.functions.arithmetic import round_scaled
 from standpipe.functions.text import NO_FIGURE, display_missing, survey_reading
 from standpipe.settings import FAITHFUL, Settings
-from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile, write_files
+from standpipe.sinks.csv_files import MAX_FILE_BYTES, WrittenFile, checksums, write_files
 from standpipe.sinks.csv_report import csv_line, write_listing
 from standpipe.sinks.publish import new_edition
 from standpipe.sources.folders import delivered_files
@@ -55,8 +55,11 @@ def build_survey_history(
     Workbooks that don't open, or lack a sheet or a required column, are listed with the reason in
     the same edition, which also has the rows as Parquet.
     """
-    with scratch_scope(), new_edition(spark, output_dir, HISTORY_REPORT) as edition:
-        return write_survey_history(delivered_sheets(spark, workbooks), edition, settings).rows
+    details = {}
+    with scratch_scope(), new_edition(spark, output_dir, HISTORY_REPORT, details) as edition:
+        written = write_survey_history(delivered_sheets(spark, workbooks), edition, settings)
+        details["sha256"] = checksums(written.files)
+        return written.rows
 
 
 def delivered_sheets(spark: SparkSession, workbooks: DataFrame | str) -> DataFrame:

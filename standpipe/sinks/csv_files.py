@@ -6,6 +6,7 @@ depends on the rows alone, so a task that runs twice puts the same bytes in the
 """
 
 import csv
+import hashlib
 import io
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -27,10 +28,16 @@ MAX_FILE_BYTES = 100_000_000
 
 
 class WrittenFile(NamedTuple):
-    """A file's name, without its folder, and its size in bytes."""
+    """A file's name, without its folder, its size in bytes, and its SHA-256 in hexadecimal."""
 
     name: str
     size: int
+    sha256: str
+
+
+def checksums(files: Sequence[WrittenFile]) -> dict[str, str]:
+    """What a manifest holds as ``sha256``, so that the files can be verified later."""
+    return {file.name: file.sha256 for file in files}
 
 
 def write_files(
@@ -63,7 +70,8 @@ def write_files(
         raise ValueError(f"a row of {name} does not fit into a file of {max_file_bytes} bytes")
     if total is None:
         filesystem.write_text(spark, first, heading)
-        return [WrittenFile(_file_name(name, 1), len(heading.encode()))]
+        content = heading.encode()
+        return [WrittenFile(_file_name(name, 1), len(content), hashlib.sha256(content).hexdigest())]
 
     filesystem.make_folder(spark, folder)
     location = filesystem.uri(spark, folder)
@@ -80,7 +88,7 @@ def write_files(
         else:
             lines = _dealt_into_files(lines, order, room, longest).repartition("_file")
         lines = lines.sortWithinPartitions("_file", *order).select("_file", "_line")
-        written = lines.mapInArrow(write, "name string, size bigint").collect()
+        written = lines.mapInArrow(write, "name string, size bigint, sha256 string").collect()
     return sorted(WrittenFile(*file) for file in written)
 
 
@@ -89,12 +97,14 @@ def write_lines(
 ) -> Iterator[WrittenFile]:
     """In a task: write sorted rows of ``_file`` and ``_line`` into the folder at a location."""
     for position, runs in groupby(_runs(batches), key=itemgetter(0)):
+        checksum = hashlib.sha256(heading.encode())
         with Draft(folder) as draft:
             draft.write(heading.encode())
             for _, text in runs:
                 draft.write(text)
+                checksum.update(text)
             draft.publish(_file_name(name, position))
-        yield WrittenFile(_file_name(name, position), draft.size)
+        yield WrittenFile(_file_name(name, position), draft.size, checksum.hexdigest())
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:

@@ -101,7 +101,12 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv([filesystem.literal(path) for path in paths])
 
 
+def read_cells(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    """Each record of files of ``width`` columns as text, from ``cell_0`` on."""
+    schema = StructType([StructField(f"cell_{number}", StringType()) for number in range(width)])
+    return read_csv(spark, paths, schema)
+
+
 def read_column(spark: SparkSession, paths: Sequence[str], width: int, position: int) -> DataFrame:
     """Each record's ``cell`` at a position, as text, from files of ``width`` columns."""
-    schema = StructType([StructField(f"cell_{number}", StringType()) for number in range(width)])
-    return read_csv(spark, paths, schema).select(F.col(f"cell_{position}").alias("cell"))
+    return read_cells(spark, paths, width).select(F.col(f"cell_{position}").alias("cell"))

@@ -7,6 +7,8 @@ reader of the previous edition is never disturbed.
 
 For tools that can't follow a manifest, a mounted folder also gets the symbolic link
 ``folder/name/current``. It is switched right after the manifest, and in one step too.
+
+A manifest that is replaced is first put on record as ``folder/name/history/<number>.json``.
 """
 
 import json
@@ -23,6 +25,10 @@ from standpipe.workspace import store
 
 MANIFEST = "current.json"
 LINK = "current"
+HISTORY = "history"
+EDITION_NAME = "[0-9]{10}-[0-9a-f]{12}"
+
+Manifest = dict[str, Any]
 
 
 @contextmanager
@@ -34,24 +40,36 @@ def new_edition(
     ``details`` go into the manifest as they are by then. An output has one writer at a time; a
     run that finds it has been overtaken by another fails instead of undoing that one's work.
     """
-    address = filesystem.join(folder, name)
     previous = read_manifest(spark, folder, name)
-    number = previous["number"] + 1 if previous else 1
-    edition = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-    yield filesystem.join(address, edition)
+    edition = f"{_number_after(previous):010d}-{uuid.uuid4().hex[:12]}"
+    yield filesystem.join(folder, name, edition)
+    commit_manifest(spark, folder, name, {**(details or {}), "edition": edition}, previous)
 
+
+def commit_manifest(
+    spark: SparkSession, folder: str, name: str, manifest: Manifest, previous: Manifest | None
+) -> Manifest:
+    """Number a manifest and make it current, provided that ``previous`` still is."""
+    address = filesystem.join(folder, name)
     if read_manifest(spark, folder, name) != previous:
         raise RuntimeError(f"another run has published {address} in the meantime")
-    manifest = {**(details or {}), "edition": edition, "number": number}
-    text = json.dumps(manifest, indent=1, sort_keys=True)
-    filesystem.replace_text(spark, filesystem.join(address, MANIFEST), text)
-    point_link(filesystem.uri(spark, address), LINK, edition)
-
-
-def read_manifest(spark: SparkSession, folder: str, name: str) -> dict[str, Any] | None:
-    """The ``edition`` that is current, its ``number`` and its details; None if there is none."""
-    path = filesystem.join(folder, name, MANIFEST)
-    return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else None
+    if previous:
+        _write(spark, _on_record(address, previous["number"]), previous)
+    manifest = manifest | {"number": _number_after(previous)}
+    _write(spark, filesystem.join(address, MANIFEST), manifest)
+    point_link(filesystem.uri(spark, address), LINK, manifest["edition"])
+    return manifest
+
+
+def read_manifest(
+    spark: SparkSession, folder: str, name: str, number: int | None = None
+) -> Manifest | None:
+    """The ``edition`` with a ``number``, or the current one, and its details; else None."""
+    address = filesystem.join(folder, name)
+    current = _read(spark, filesystem.join(address, MANIFEST))
+    if current is None or number in (None, current["number"]):
+        return current
+    return _read(spark, _on_record(address, number))
 
 
 def current_edition(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -72,3 +90,19 @@ def read_published(spark: SparkSession, folder: str, name: str, *inside: str) ->
     if edition is None:
         return None
     return spark.read.parquet(filesystem.literal(filesystem.join(edition, *inside)))
+
+
+def _number_after(previous: Manifest | None) -> int:
+    return previous["number"] + 1 if previous else 1
+
+
+def _on_record(address: str, number: int) -> str:
+    return filesystem.join(address, HISTORY, f"{number:010d}.json")
+
+
+def _read(spark: SparkSession, path: str) -> Manifest | None:
+    return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else None
+
+
+def _write(spark: SparkSession, path: str, manifest: Manifest) -> None:
+    filesystem.replace_text(spark, path, json.dumps(manifest, indent=1, sort_keys=True))

@@ -1,3 +1,4 @@
+import hashlib
 import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -58,7 +59,7 @@ def test_one_huge_row_barely_changes_the_number_of_files(spark, folder):
     sequels = [f"uneven_{position:010d}.csv" for position in range(2, len(uneven) + 1)]
     assert [file.name for file in uneven] == ["uneven.csv", *sequels]
     on_disk = {path.name: path.stat().st_size for path in Path(folder).glob("[!.]*")}
-    assert on_disk == dict(even + uneven)
+    assert on_disk == {file.name: file.size for file in even + uneven}
     assert max(file.size for file in even + uneven) < 5000
     with pytest.raises(ValueError, match="does not fit"):
         write("impossible", 5000)
@@ -82,8 +83,9 @@ def test_tasks_name_the_files_and_leave_nothing_else(spark, as_if_large, folder)
 
     again = str(Path(folder).with_name("again"))
     Report.plain("ids", rows, ["tied"]).write_files(rows.repartition(5), again, "n", 200)
-    for name, _ in files:
+    for name, _, checksum in files:
         assert Path(folder, name).read_bytes() == Path(again, name).read_bytes()
+        assert hashlib.sha256(Path(folder, name).read_bytes()).hexdigest() == checksum
 
 
 def test_a_task_that_dies_leaves_no_half_file_and_can_run_again(tmp_path):
@@ -102,7 +104,7 @@ def test_a_task_that_dies_leaves_no_half_file_and_can_run_again(tmp_path):
     assert on_disk() == {"n.csv": "H\na\nb\n"}
     for _ in range(2):
         written = list(write_lines(batches(dies=False), tmp_path.as_uri(), "n", "H\n"))
-        assert written == [("n.csv", 6), ("n_0000000002.csv", 6)]
+        assert [file[:2] for file in written] == [("n.csv", 6), ("n_0000000002.csv", 6)]
         assert on_disk() == {"n.csv": "H\na\nb\n", "n_0000000002.csv": "H\nc\nd\n"}
 
 
@@ -131,6 +133,7 @@ def test_the_fixed_address_leads_to_a_whole_edition_at_every_moment(spark, folde
     [
         (filesystem, "write_text", 2, "old"),
         (filesystem, "_write", 3, "old"),
+        (filesystem, "_write", 4, "old"),
         (publish, "point_link", 1, "new"),
     ],
 )
