@@ -4,6 +4,7 @@ An archive is a folder of ``*.warc.gz`` files, which any WARC reader can open, a
 ``index`` with the ``file``, ``offset``, ``length``, ``url`` and ``payload_digest`` of every record.
 Readers choose records in the index, with any DataFrame operation, and only then touch the files:
 the chosen byte ranges are sorted, and those that lie close together are fetched in one read.
+Files that other crawlers wrote get their index from ``warc_scan``.
 """
 
 import hashlib
@@ -35,10 +36,11 @@ from standpipe.llm.warc_records import (
 from standpipe.operators.grouping import first_per_key
 from standpipe.operators.joins import join_on
 from standpipe.operators.skew import Salting
-from standpipe.storage import Draft, FileFault, child, reading
+from standpipe.storage import Draft, FileFault, descendant, reading
 from standpipe.workspace import of_unknown_size, scratch_scope, store
 
 INDEX = "index"
+NO_ORIGINAL = "the archive lacks the response"
 FILE_BYTES = 1_000_000_000
 # Skipping fewer bytes than this saves less time than a further request takes.
 MAX_GAP_BYTES = 64 << 10
@@ -96,7 +98,8 @@ class Archive:
         """Like ``read_records``, for the whole index by default, with every page's full payload.
 
         A revisit gets that of its response, whose ``page_id`` it ``refers_to``. That is read once
-        for all its revisits, whether or not it is selected itself.
+        for all its revisits, whether or not it is selected itself. If the index doesn't have it,
+        they have an ``error``; if it has it several times, the first place counts.
         """
         selection = self.index if selection is None else spill(selection)
         revisits = selection.where(F.col("record_type") == REVISIT)
@@ -106,22 +109,26 @@ class Archive:
             return pages
 
         needed = revisits.select(F.col("original").alias("record_id")).distinct()
-        originals = self.read_records(spill(self.index.join(needed, "record_id", "left_semi")))
+        responses = self.index.where(F.col("record_type") == RESPONSE)
+        places = responses.join(needed, "record_id", "left_semi")
+        places = first_per_key(places, ["record_id"], ["file", "offset"])
+        originals = self.read_records(spill(places))
         source = F.struct("page_id", "payload", "error").alias("source")
         originals = originals.select(F.col("record_id").alias("original"), source)
         salting = Salting.measure(revisits, ["original"])
         resolved = salting.join(self.read_records(revisits), originals, F.hash("record_id"), "left")
         inherited = {
             "payload": F.when(F.isnull("error"), F.col("source.payload")),
-            "error": F.coalesce("error", "source.error"),
+            "error": F.coalesce("error", "source.error", F.when(F.isnull("source"), NO_ORIGINAL)),
             "refers_to": F.col("source.page_id"),
         }
         return pages.unionByName(resolved.withColumns(inherited).drop("source"))
 
 
-def open_archive(spark: SparkSession, folder: str) -> Archive:
-    """The archive that ``write_archive`` has finished in a folder."""
-    return Archive(folder, spark.read.parquet(filesystem.literal(filesystem.join(folder, INDEX))))
+def open_archive(spark: SparkSession, folder: str, index_dir: str | None = None) -> Archive:
+    """The archive that was written into a folder, or whose files were indexed in ``index_dir``."""
+    index = filesystem.join(index_dir or folder, INDEX)
+    return Archive(folder, spark.read.parquet(filesystem.literal(index)))
 
 
 def write_archive(
@@ -262,7 +269,7 @@ def _read_records(
     for run in coalesced(_rows(batches), max_gap_bytes, max_read_bytes):
         start = run[0]["offset"]
         try:
-            with reading(child(location, run[0]["file"])) as file:
+            with reading(descendant(location, run[0]["file"])) as file:
                 data = file.read_at(start, _end(run[-1]) - start)
         except FileFault as fault:
             records = [entry | {"error": str(fault)} for entry in run]
@@ -276,6 +283,8 @@ def _parsed(entry: dict, member: bytes) -> dict:
         capture, payload = parse_page_record(member)
     except DAMAGE as damage:
         return entry | {"error": f"damaged: {damage}"}
+    # Only the index knows the original of a revisit that quotes just a digest.
+    capture = capture._replace(original=capture.original or entry["original"])
     if capture != tuple(entry[name] for name in Capture._fields):
         return entry | {"error": "the record isn't the one in the index"}
     return capture._asdict() | {"payload": payload}

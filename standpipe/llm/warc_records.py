@@ -7,6 +7,7 @@ JSON if it is null or had to be escaped to be a target URI.
 import base64
 import hashlib
 import json
+import re
 import string
 import zlib
 from collections.abc import Mapping
@@ -19,6 +20,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL = "about:blank"
 BLANK_LINE = b"\r\n\r\n"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
+MAX_HEAD_BYTES = 16 << 20
+
+END_OF_HEAD = re.compile(rb"\n\r?\n")
+CHUNK_MARK = re.compile(rb"([0-9A-Fa-f]{1,15})(?:;[^\r\n]*)? *\r\n")
+SIZE = re.compile("[0-9]{1,18}")
 
 # What reading a cut, altered or misplaced record raises.
 DAMAGE = (KeyError, ValueError, zlib.error)
@@ -32,8 +38,16 @@ class Capture(NamedTuple):
     record_id: str
     record_type: str
     original: str | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
+
+
+class Page(NamedTuple):
+    """A ``capture`` with the ``payload`` of a response, which ``is_sound`` if its digest fits."""
+
+    capture: Capture
+    payload: bytes | None
+    is_sound: bool
 
 
 def digest(data: bytes) -> str:
@@ -76,25 +90,84 @@ def page_record(capture: Capture, date: str, payload: bytes, original_url: str |
 
 def parse_page_record(member: bytes) -> tuple[Capture, bytes | None]:
     """A record's capture, and if it is a response its payload, which must match its digest."""
-    fields, rest = _split_head(zlib.decompress(member, GZIP_FORMAT))
-    length = int(fields["Content-Length"])
+    page = page_in(zlib.decompress(member, GZIP_FORMAT))
+    if page is None:
+        raise ValueError("the record is no page")
+    if not page.is_sound:
+        raise ValueError("the payload doesn't match its digest")
+    return page.capture, page.payload
+
+
+def page_in(record: bytes) -> Page | None:
+    """The page in an unzipped record of any crawler; None for a request, metadata and the like.
+
+    A payload that was sent in chunks is joined, but keeps its content encoding. A response that
+    quotes no SHA-1 gets its own; for a revisit, a digest or size that isn't stated is null.
+    """
+    fields, rest = _split_head(record)
+    length = int(fields["content-length"])
     if rest[length:] != BLANK_LINE:
         raise ValueError("the record doesn't have its stated length")
-    http, payload = _split_head(rest[:length])
+    kind, body, http = fields["warc-type"], rest[:length], {}
+    if kind not in (RESPONSE, REVISIT):
+        return None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, body = _split_head(body)
+
+    quoted, payload, is_sound = _sha1_in(fields.get("warc-payload-digest", "")), None, True
+    if kind == REVISIT:
+        size = int(stated) if SIZE.fullmatch(stated := http.get("content-length", "")) else None
+    else:
+        is_chunked = "chunked" in http.get("transfer-encoding", "").lower()
+        payload = _joined_chunks(body) if is_chunked else body
+        size, own = len(payload), digest(payload)
+        # Crawlers disagree on whether a digest covers the marks between the chunks.
+        is_sound = quoted in (None, own) or quoted == digest(body)
+        quoted = quoted or own
+
+    url = fields["warc-target-uri"]
+    if record.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
     capture = Capture(
-        page_id=int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        url=json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields["WARC-Target-URI"],
-        record_id=fields["WARC-Record-ID"],
-        record_type=fields["WARC-Type"],
-        original=fields.get("WARC-Refers-To"),
-        payload_bytes=int(http["Content-Length"]),
-        payload_digest=fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        page_id=int(fields["page-id"]) if "page-id" in fields else None,
+        url=json.loads(fields["page-url"]) if "page-url" in fields else url,
+        record_id=fields["warc-record-id"],
+        record_type=kind,
+        original=fields.get("warc-refers-to"),
+        payload_bytes=size,
+        payload_digest=quoted,
     )
-    if capture.record_type == REVISIT:
-        return capture, None
-    if digest(payload) != capture.payload_digest:
-        raise ValueError("the payload doesn't match its digest")
-    return capture, payload
+    return Page(capture, payload, is_sound)
+
+
+def stated_size(beginning: bytes) -> int | None:
+    """The bytes that a record with this beginning must have, or None until its head is whole."""
+    end = END_OF_HEAD.search(beginning, 0, MAX_HEAD_BYTES)
+    if not b"WARC/".startswith(beginning[:5]) or (end is None and len(beginning) > MAX_HEAD_BYTES):
+        raise ValueError("these bytes are no record")
+    if end is None:
+        return None
+    fields, _ = _split_head(beginning[: end.end()])
+    return end.end() + int(fields["content-length"]) + len(BLANK_LINE)
+
+
+def _sha1_in(field: str) -> str | None:
+    algorithm, _, value = field.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    return base64.b32encode(bytes.fromhex(value)).decode() if len(value) == 40 else value
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; or the body itself, if its chunks are joined or cut."""
+    chunks, place = [], 0
+    while mark := CHUNK_MARK.match(body, place):
+        size = int(mark[1], 16)
+        if size == 0:
+            return b"".join(chunks)
+        chunks.append(body[mark.end() : mark.end() + size])
+        place = mark.end() + size + 2
+    return body
 
 
 def _target(url: str | None) -> str:
@@ -113,5 +186,8 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    """A message's fields, by their names in lower case, and what follows them."""
+    end = END_OF_HEAD.search(message)
+    head, rest = (message[: end.start()], message[end.end() :]) if end else (message, b"")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
