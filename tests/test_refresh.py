@@ -17,6 +17,7 @@ from standpipe.plans.dashboard.refresh import (
     refresh_dashboard,
     run_dashboard_live_refresh,
 )
+from standpipe.plans.dashboard.revisions import edition_changes
 from standpipe.plans.intake.lookups import lookup_merge
 from standpipe.sources.lookups import LOOKUP_HEADERS, Lookups, read_lookup_tables
 from standpipe.sources.tables import SCHEMAS, read_table
@@ -154,3 +155,19 @@ def test_the_command_applies_later_edits_to_earlier_exports(spark, tmp_path):
     main(["refresh", f"--lookup-edits={second}", f"--state={tmp_path}", f"--output={tmp_path}"])
     countries = (tmp_path / "publication" / "current" / "KEYCountries.csv").read_text()
     assert countries.splitlines()[1:] == ["1,Corvo", "2,New Arden"]
+
+
+def test_a_refresh_shows_what_it_changed_and_can_be_taken_back(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    folder, exports = str(tmp_path), write_files(tmp_path / "in", {"a.csv": export("Arden")})
+    first = write_files(tmp_path / "first", {"a.csv": "old_name,new_name\nArden,"})
+    refresh_dashboard(spark, Arrivals(exports, lookup_edits=first), folder, folder)
+    before = at_fixed_address(tmp_path)
+    second = write_files(tmp_path / "second", {"b.csv": "old_name,new_name\nArden,New Arden"})
+    refresh_dashboard(spark, Arrivals(lookup_edits=second), folder, folder)
+
+    countries = edition_changes(spark, folder).where("report = 'country'").orderBy("change")
+    changes = [(sorted(row.record.values()), row.change) for row in countries.collect()]
+    assert changes == [(["1", "Arden"], -1), (["1", "New Arden"], 1)]
+    main(["rollback", "publication", f"--output={folder}"])
+    assert at_fixed_address(tmp_path) == before
