@@ -156,8 +156,8 @@ def in_group_order(
     The ordinary groups come gathered, so aggregates inside them share the windows' shuffle.
     ``sized_by`` may name fewer keys to measure by, which is cheaper if groups are tiny.
     """
-    ordinary, hot = split_hot_groups(rows, sized_by or keys)
-    result = compute(ordinary.repartition(*keys), WindowOrder(keys, order))
+    ordinary, hot = split_hot_groups(rows, sized_by or keys, gather_by=keys)
+    result = compute(ordinary, WindowOrder(keys, order))
     return result if hot is None else result.unionByName(compute(hot, SlicedOrder(keys, order)))
 
 
