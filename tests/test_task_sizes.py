@@ -50,3 +50,8 @@ def test_ordinary_groups_stay_in_small_tasks_beside_a_hot_one(spark, facts, conf
     )
     expected = [(2020, 1), (2021, 2), (2023, 3)]
     assert_in_small_tasks(numbered.where("year >= 2020"), ["year", "n"], expected)
+
+
+def test_suspect_zeros_are_found_in_small_tasks(facts):
+    columns = ["previous_year", "year", "next_year", "repaired_value"]
+    assert_in_small_tasks(audits.zero_fill_suspects(facts), columns, [(2020, 2021, 2023, 4.0)])
