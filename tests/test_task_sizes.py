@@ -4,6 +4,7 @@ import pytest
 
 from standpipe.operators.ordering import in_group_order
 from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
+from standpipe.plans.forecast import series
 from standpipe.plans.store import audits
 from tests.support import builders, jobs
 from tests.support.compare import rows_of
@@ -55,3 +56,8 @@ def test_ordinary_groups_stay_in_small_tasks_beside_a_hot_one(spark, facts, conf
 def test_suspect_zeros_are_found_in_small_tasks(facts):
     columns = ["previous_year", "year", "next_year", "repaired_value"]
     assert_in_small_tasks(audits.zero_fill_suspects(facts), columns, [(2020, 2021, 2023, 4.0)])
+
+
+def test_gaps_are_filled_in_small_tasks(facts):
+    expected = [(2020, 2.0, False), (2021, 0.0, False), (2022, 4.0, True), (2023, 8.0, False)]
+    assert_in_small_tasks(series.series_gap_fill(facts), ["year", "value", "filled"], expected)
