@@ -61,3 +61,9 @@ def test_suspect_zeros_are_found_in_small_tasks(facts):
 def test_gaps_are_filled_in_small_tasks(facts):
     expected = [(2020, 2.0, False), (2021, 0.0, False), (2022, 4.0, True), (2023, 8.0, False)]
     assert_in_small_tasks(series.series_gap_fill(facts), ["year", "value", "filled"], expected)
+
+
+def test_steps_are_taken_in_small_tasks_after_one_shuffle(facts):
+    steps = series.yearly_steps(facts)
+    assert jobs.plan_of(steps).count("Exchange") == 1
+    assert_in_small_tasks(steps, ["year", "step_per_year"], [(2021, -2.0), (2023, 4.0)])
