@@ -1,11 +1,15 @@
 """A larger table gets more tasks rather than larger ones, and moves no more than it has to."""
 
+import re
+from datetime import timedelta
+
 import pytest
 
 from standpipe.operators.ordering import in_group_order
 from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from standpipe.plans.forecast import series
 from standpipe.plans.store import audits
+from standpipe.plans.store.upsert import newest_facts_table, upsert_by_month
 from tests.support import builders, jobs
 from tests.support.compare import rows_of
 
@@ -67,3 +71,15 @@ def test_steps_are_taken_in_small_tasks_after_one_shuffle(facts):
     steps = series.yearly_steps(facts)
     assert jobs.plan_of(steps).count("Exchange") == 1
     assert_in_small_tasks(steps, ["year", "step_per_year"], [(2021, -2.0), (2023, 4.0)])
+
+
+def test_an_upsert_sorts_only_series_that_it_has_gathered(spark, tmp_path):
+    later = builders.NEW_YEAR + timedelta(days=31)
+    first = [builders.fact(2020, 1.0), builders.fact(2021, 2.0)]
+    facts = in_every_country(spark, [*first, builders.fact(2020, 3.0, loaded_at=later)])
+    table = newest_facts_table(spark, str(tmp_path))
+    with jobs.recorded_plans() as plans:
+        upsert_by_month(facts, table)
+        assert_in_small_tasks(table.read(), ["year", "value"], [(2020, 3.0), (2021, 2.0)])
+    assert len(table.commits()) == 2
+    assert not re.search(r"Exchange hashpartitioning\(.*year", "\n".join(plans[None]))
