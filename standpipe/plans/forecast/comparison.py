@@ -9,7 +9,7 @@ from standpipe.operators.joins import attach_baseline
 from standpipe.operators.ordering import WindowOrder, in_group_order, percentile_of_numbered
 from standpipe.operators.reshape import replicate
 from standpipe.operators.series import change_per_year, first_crossing, path_of
-from standpipe.plans.measures import coverage, current_columns, current_values
+from standpipe.plans.measures import coverage, current_columns, current_values, pick_current_values
 from standpipe.sinks.publish import publish_table
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import BOTH_SECTORS, PAIRING, SANITATION, SERIES, TRAJECTORY, WATER
@@ -29,7 +29,7 @@ def yearly_scenario_differences(facts: DataFrame) -> DataFrame:
 
     def with_baseline(part: DataFrame, pairings: WindowOrder) -> DataFrame:
         of_baseline = F.max(F.when(is_baseline(), value))
-        return pairings.overall(current_values(part), "baseline_value", of_baseline)
+        return pairings.overall(pick_current_values(part), "baseline_value", of_baseline)
 
     diverges = first_crossing(F.abs("percent_change"), DIVERGENCE)
     return (

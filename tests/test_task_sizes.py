@@ -8,6 +8,7 @@ import pytest
 from standpipe.operators.ordering import in_group_order
 from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from standpipe.plans.forecast import series
+from standpipe.plans.forecast.comparison import combined_scenario_synergy
 from standpipe.plans.store import audits
 from standpipe.plans.store.upsert import newest_facts_table, upsert_by_month
 from tests.support import builders, jobs
@@ -83,3 +84,17 @@ def test_an_upsert_sorts_only_series_that_it_has_gathered(spark, tmp_path):
         assert_in_small_tasks(table.read(), ["year", "value"], [(2020, 3.0), (2021, 2.0)])
     assert len(table.commits()) == 2
     assert not re.search(r"Exchange hashpartitioning\(.*year", "\n".join(plans[None]))
+
+
+def test_synergy_holds_no_facts_in_memory_before_they_are_gathered(spark):
+    values = {"Water": 3.0, "Sanitation": 4.0, "Water + Sanitation": 10.0}
+    scenarios = [
+        builders.fact(2020, value, **builders.FASTER | {"sector": sector})
+        for sector, value in values.items()
+    ]
+    facts = in_every_country(spark, [builders.fact(2020, 1.0), *scenarios])
+    result = combined_scenario_synergy(facts)
+    plan = jobs.plan_of(result)
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert not re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
+    assert rows_of(result, "combined_effect", "synergy") == [(9.0, 4.0)] * COUNTRIES
