@@ -8,21 +8,25 @@ depends on the rows alone, so a task that runs twice puts the same bytes in the
 import csv
 import hashlib
 import io
+import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standpipe import filesystem
 from standpipe.operators.joins import join_on
-from standpipe.operators.ordering import SlicedOrder
+from standpipe.operators.ordering import SLICE, SlicedOrder
+from standpipe.operators.skew import tasks_for
 from standpipe.storage import Draft
-from standpipe.workspace import scratch_scope
+from standpipe.workspace import materialize, scratch_scope, task_count
 
 MAX_FILE_BYTES = 100_000_000
 
@@ -53,7 +57,7 @@ def write_files(
 
     Rows that fit into one file get one. Otherwise files are on average over a third full, and
     nearly full if all lines are short. ``rows`` is read more than once. The name must be new in
-    the folder.
+    the folder. Rows that tie in ``order`` are sorted by one task, so it should tell most apart.
     """
     spark = rows.sparkSession
     if filesystem.exists(spark, first := filesystem.join(folder, _file_name(name, 1))):
@@ -62,33 +66,43 @@ def write_files(
     csv.writer(heading, lineterminator="\n").writerow(header)
     heading = heading.getvalue()
     room = max_file_bytes - 1 - len(heading.encode())
+    text = F.concat(line, F.lit("\n")).cast("binary")
 
-    lines = rows.withColumn("_line", F.concat(line, F.lit("\n")).cast("binary"))
-    lines = lines.withColumn("_size", F.octet_length("_line"))
-    total, longest = lines.agg(F.sum("_size"), F.max("_size")).first()
-    if (longest or 0) > room:
-        raise ValueError(f"a row of {name} does not fit into a file of {max_file_bytes} bytes")
-    if total is None:
-        filesystem.write_text(spark, first, heading)
-        content = heading.encode()
-        return [WrittenFile(_file_name(name, 1), len(content), hashlib.sha256(content).hexdigest())]
+    def in_order(lines: DataFrame) -> DataFrame:
+        # With the line as the last key, rows that tie can't change places between attempts.
+        return lines.sortWithinPartitions(*order, "_line").select("_line")
 
-    filesystem.make_folder(spark, folder)
-    location = filesystem.uri(spark, folder)
+    def in_slices(tasks: int) -> DataFrame:
+        # Spark draws the ranges anew on every evaluation, so the slices are materialized.
+        lines = in_order(rows.repartitionByRange(tasks, *order).withColumn("_line", text))
+        return materialize(lines.withColumn(SLICE, F.spark_partition_id()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in write_lines(batches, location, name, heading):
             yield pa.RecordBatch.from_pylist([file._asdict()])
 
-    # With the line as the last key, rows that tie can't change places between attempts.
-    order = [*order, "_line"]
     with scratch_scope():
-        if total <= room:
-            lines = lines.withColumn("_file", F.lit(1)).repartition(1)
+        # Formatting is the costly part, so many rows are formatted once and measured afterwards.
+        tasks = tasks_for(spark, rows.count())
+        lines = in_slices(tasks) if tasks else rows.withColumns({"_line": text, SLICE: F.lit(0)})
+        sizes, longest = _measure(lines)
+        if longest > room:
+            raise ValueError(f"a row of {name} does not fit into a file of {max_file_bytes} bytes")
+        if not sizes:
+            filesystem.write_text(spark, first, heading)
+            checksum = hashlib.sha256(heading.encode()).hexdigest()
+            return [WrittenFile(_file_name(name, 1), len(heading.encode()), checksum)]
+
+        filesystem.make_folder(spark, folder)
+        location = filesystem.uri(spark, folder)
+        if tasks:
+            dealt = _dealt_into_files(lines, sizes, longest, room)
+        elif sizes[0] <= room:
+            dealt = in_order(lines.repartition(1)).withColumn("_file", F.lit(1))
         else:
-            lines = _dealt_into_files(lines, order, room, longest).repartition("_file")
-        lines = lines.sortWithinPartitions("_file", *order).select("_file", "_line")
-        written = lines.mapInArrow(write, "name string, size bigint, sha256 string").collect()
+            lines = in_slices(task_count(spark))
+            dealt = _dealt_into_files(lines, *_measure(lines), room)
+        written = dealt.mapInArrow(write, "name string, size bigint, sha256 string").collect()
     return sorted(WrittenFile(*file) for file in written)
 
 
@@ -119,21 +133,55 @@ def _file_name(name: str, position: int) -> str:
     return f"{name}.csv" if position == 1 else f"{name}_{position:010d}.csv"
 
 
+def _measure(lines: DataFrame) -> tuple[dict[int, int], int]:
+    """The bytes in each slice that has lines, in slice order, and those of the longest line."""
+    sized = lines.select(SLICE, F.octet_length("_line").alias("_size"))
+    slices = sorted(sized.groupBy(SLICE).agg(F.sum("_size"), F.max("_size")).collect())
+    sizes = {number: size for number, size, _ in slices}
+    return sizes, max((longest for *_, longest in slices), default=0)
+
+
 def _dealt_into_files(
-    lines: DataFrame, order: Sequence[Column | str], room: int, longest: int
+    slices: DataFrame, sizes: dict[int, int], longest: int, room: int
 ) -> DataFrame:
-    """Add ``_file``, from 1 and without gaps, by the running total of bytes before each line.
+    """Sorted rows of ``_file``, from 1 and without gaps, and ``_line``, which holds many lines.
 
     A file takes the lines that start in its stretch of bytes, and keeps a reserve for the last of
     them. A line that overruns even that gets a file to itself, so it costs the others nothing.
     """
+    *starts, total = accumulate(sizes.values(), initial=0)
     reserve = min(longest, room // 16)
-    stretch = room - reserve
-    ended = SlicedOrder([], order).running(lines, "_end", F.col("_size"))
-    number = F.call_function("div", F.col("_end") - F.col("_size"), F.lit(stretch))
-    if longest == reserve:
-        return ended.withColumn("_file", number + 1)
-    overruns = F.col("_end") - number * stretch > room
-    slotted = ended.withColumn("_slot", 2 * number + overruns.cast("int"))
-    used = SlicedOrder([], ["_slot"]).numbered(slotted.select("_slot").distinct(), "_file")
-    return join_on(slotted, used, ["_slot"])
+    stretch = room if total <= room else room - reserve
+    join = partial(_blocks, starts=dict(zip(sizes, starts)), stretch=stretch, room=room)
+    blocks = slices.mapInArrow(join, "_slot bigint, _start bigint, _line binary")
+    if total <= room or longest == reserve:
+        blocks = blocks.withColumn("_file", F.shiftright("_slot", 1) + 1)
+    else:
+        used = SlicedOrder([], ["_slot"]).numbered(blocks.select("_slot").distinct(), "_file")
+        blocks = join_on(blocks, used, ["_slot"])
+
+    # A large file has a task to itself; small ones share.
+    most = max(task_count(slices.sparkSession), math.ceil(2 * total / MAX_FILE_BYTES))
+    tasks = min(math.ceil(total / stretch), most)
+    dealt = blocks.repartitionById(tasks, (F.col("_file") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("_start").select("_file", "_line")
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], starts: dict[int, int], stretch: int, room: int
+) -> Iterator[pa.RecordBatch]:
+    """In the task of one slice: join the lines of each batch that go into the same file.
+
+    ``_start`` counts the bytes before a block, and ``starts`` those before each slice. ``_slot``
+    is twice the number of the block's stretch, plus 1 for a line that overruns it.
+    """
+    passed = 0
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch["_line"]).to_numpy().astype(np.int64)
+        before = starts[batch[SLICE][0].as_py()] + passed + sizes.cumsum() - sizes
+        passed += sizes.sum()
+        numbers, offsets = np.divmod(before, stretch)
+        slots, firsts = np.unique(2 * numbers + (offsets + sizes > room), return_index=True)
+        runs = pa.ListArray.from_arrays([*firsts.tolist(), len(batch)], batch["_line"])
+        texts = pc.binary_join(runs, pa.scalar(b"", batch["_line"].type))
+        yield pa.record_batch({"_slot": slots, "_start": before[firsts], "_line": texts})

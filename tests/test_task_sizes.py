@@ -10,7 +10,9 @@ from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from standpipe.plans.forecast import series
 from standpipe.plans.forecast.comparison import combined_scenario_synergy
 from standpipe.plans.store import audits
+from standpipe.plans.store.csv_export import read_ordered_facts, write_ordered_facts
 from standpipe.plans.store.upsert import newest_facts_table, upsert_by_month
+from standpipe.sinks.csv_report import Report
 from tests.support import builders, jobs
 from tests.support.compare import rows_of
 
@@ -98,3 +100,26 @@ def test_synergy_holds_no_facts_in_memory_before_they_are_gathered(spark):
     assert plan.count("REPARTITION_BY_NUM") == 2
     assert not re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
     assert rows_of(result, "combined_effect", "synergy") == [(9.0, 4.0)] * COUNTRIES
+
+
+def test_an_ordered_export_shuffles_its_facts_once(spark, facts, tmp_path):
+    with jobs.recorded_plans() as plans:
+        write_ordered_facts(facts, str(tmp_path), 50_000)
+    shuffles = re.findall(r"Exchange (.*), REPARTITION", "\n".join(plans[None]))
+    assert len(shuffles) == 2 and "fact_id" in shuffles[0] and "_file" in shuffles[1]
+    places = rows_of(read_ordered_facts(spark, str(tmp_path)), "fact_id", "position")
+    assert sorted(places) == [(number, number) for number in range(1, 3 * COUNTRIES + 1)]
+
+
+@pytest.mark.parametrize("longest, max_file_bytes", [(20, 900), (850, 900), (850, 50_000)])
+def test_files_do_not_depend_on_task_sizes(spark, configure, tmp_path, longest, max_file_bytes):
+    label = F.repeat(F.lit("x"), F.when(F.col("id") == 77, longest).otherwise(F.col("id") % 20))
+    rows = spark.range(400).select((F.col("id") % 50).alias("tied"), "id", label.alias("label"))
+    report = Report.plain("labels", rows, ["-tied"])
+
+    def write(task_rows: str, batch_rows: str):
+        batch_setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        configure({TASK_ROWS_SETTING: task_rows, batch_setting: batch_rows})
+        return report.write_files(rows, str(tmp_path / task_rows), "labels", max_file_bytes)
+
+    assert write("30", "7") == write("1000", "1000")
