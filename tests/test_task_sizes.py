@@ -123,3 +123,16 @@ def test_files_do_not_depend_on_task_sizes(spark, configure, tmp_path, longest,
         return report.write_files(rows, str(tmp_path / task_rows), "labels", max_file_bytes)
 
     assert write("30", "7") == write("1000", "1000")
+
+
+def test_running_totals_are_taken_in_small_tasks(spark):
+    points = [
+        builders.fact(year, 2.0, indicator=indicator)
+        for indicator in ("GDP (MER)", "Other")
+        for year in (2020, 2021)
+    ]
+    totals = series.cumulative_by_series(in_every_country(spark, points))
+    assert jobs.plan_of(totals).count("Exchange") == 1
+    for kind, last in {"accumulated": 4.0, "not accumulated": 2.0}.items():
+        expected = [(2020, 2.0), (2021, last)]
+        assert_in_small_tasks(totals.where(kind), ["year", "value"], expected, facts_each=2)
