@@ -121,12 +121,15 @@ def write_lines(
         yield WrittenFile(_file_name(name, position), draft.size, checksum.hexdigest())
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-    """Each batch's files, with the text that it holds of them."""
-    for batch in batches:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    """Each batch's files, with the text that it holds of them, which Arrow keeps end to end."""
+    for batch in filter(len, batches):
         positions, starts = np.unique(batch["_file"], return_index=True)
-        for position, (start, end) in zip(positions.tolist(), pairwise([*starts, len(batch)])):
-            yield position, b"".join(batch["_line"][start:end].to_numpy(zero_copy_only=False))
+        lines = batch["_line"].cast(pa.large_binary())
+        _, offsets, text = lines.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[lines.offset :][[*starts, len(batch)]]
+        for position, (start, end) in zip(positions.tolist(), pairwise(bounds)):
+            yield position, memoryview(text)[start:end]
 
 
 def _file_name(name: str, position: int) -> str:

@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from standpipe.operators.ordering import in_group_order
 from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
@@ -136,3 +137,13 @@ def test_running_totals_are_taken_in_small_tasks(spark):
     for kind, last in {"accumulated": 4.0, "not accumulated": 2.0}.items():
         expected = [(2020, 2.0), (2021, last)]
         assert_in_small_tasks(totals.where(kind), ["year", "value"], expected, facts_each=2)
+
+
+def test_a_large_report_is_formatted_once_and_sorted_once(spark, tmp_path):
+    rows = spark.range(1000)
+    with jobs.recorded_plans() as plans:
+        files = Report.plain("ids", rows, ["-id"]).write_files(rows, str(tmp_path), "ids", 1000)
+    assert sum("to_csv" in plan for plan in plans[None]) == 1
+    assert not any("Window" in plan for plan in plans[None])
+    lines = [line for file in files for line in (tmp_path / file.name).read_text().split()[1:]]
+    assert lines == [str(number) for number in reversed(range(1000))]
