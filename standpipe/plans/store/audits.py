@@ -10,7 +10,13 @@ from standpipe.functions.text import strip_semicolons
 from standpipe.operators.reshape import scaffold
 from standpipe.operators.series import by_year, point
 from standpipe.operators.skew import within_groups
-from standpipe.plans.measures import against_baseline, current_values, pick_current_facts, valued
+from standpipe.plans.measures import (
+    against_baseline,
+    along_series,
+    current_values,
+    pick_current_facts,
+    valued,
+)
 from standpipe.sources.lookups import Lookups, labels_in_force, read_lookup_tables
 from standpipe.sources.tables import read_facts
 from standpipe.vocabulary import (
@@ -117,7 +123,7 @@ def zero_fill_suspects(facts: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     same_sign = F.signum(before["value"]) * F.signum(after["value"]) > 0
     return (
-        within_groups(facts, SERIES, lambda part: pick_current_facts(part).withColumns(neighbours))
+        along_series(facts, pick_current_facts, lambda current: current.withColumns(neighbours))
         .where((F.col("value") == 0) & same_sign)
         .select(
             "fact_id",

@@ -10,6 +10,7 @@ from standpipe.operators.ordering import in_group_order
 from standpipe.operators.skew import GROUP_LIMIT_SETTING, TASK_ROWS_SETTING
 from standpipe.plans.forecast import series
 from standpipe.plans.forecast.comparison import combined_scenario_synergy
+from standpipe.plans.measures import pick_current_facts
 from standpipe.plans.store import audits
 from standpipe.plans.store.csv_export import read_ordered_facts, write_ordered_facts
 from standpipe.plans.store.upsert import newest_facts_table, upsert_by_month
@@ -45,6 +46,11 @@ def assert_in_small_tasks(result, columns: list[str], per_country: list[tuple],
     assert max(countries["country_count_distinct"].to_pylist()) * facts_each <= 2 * TASK_ROWS
 
 
+def assert_held_once(result):
+    """One sort is all that keeps a task's facts in memory."""
+    assert re.findall(r"HashAggregate|\bSort\b", jobs.plan_of(result)) == ["Sort"]
+
+
 def test_repeated_keys_are_found_in_small_tasks(spark):
     facts = in_every_country(spark, [builders.fact(2020, value) for value in (None, 1.0, 2.0)])
     columns = ["row_count", "null_count", "first_fact_value", "kind"]
@@ -66,6 +72,38 @@ def test_suspect_zeros_are_found_in_small_tasks(facts):
     assert_in_small_tasks(audits.zero_fill_suspects(facts), columns, [(2020, 2021, 2023, 4.0)])
 
 
+def test_suspect_zeros_are_found_from_one_sort(facts):
+    assert_held_once(audits.zero_fill_suspects(facts))
+
+
+def test_a_hot_series_is_reduced_before_it_is_sorted(spark, facts, configure):
+    configure({GROUP_LIMIT_SETTING: "3"})
+    points = [(2020, 1.0), *[(2021, 7.0)] * 10, (2021, 0.0), (2022, 3.0)]
+    hot = builders.facts_frame(spark, [builders.fact(*point) for point in points])
+    suspects = audits.zero_fill_suspects(facts.union(hot))
+    ahead_of_shuffle = r"Exchange hashpartitioning.*\n\W*(\w+).*partial_max_by"
+    assert re.findall(ahead_of_shuffle, jobs.plan_of(suspects)) == ["HashAggregate"]
+    assert sorted(rows_of(suspects, "repaired_value")) == [(2.0,)] + [(4.0,)] * COUNTRIES
+
+
+@pytest.mark.parametrize("by_sorting", [False, True])
+def test_sorting_and_hashing_pick_the_same_facts(spark, by_sorting):
+    later = builders.NEW_YEAR + timedelta(microseconds=1)
+    rivals = [
+        builders.fact(2020, 1.0, exported_at=later),
+        builders.fact(2020, 2.0),
+        builders.fact(2021, 3.0, fact_id=2**63 - 1),
+        builders.fact(2021, 4.0, fact_id=-(2**63)),
+        builders.fact(2022, 5.0),
+        builders.fact(2022, None, exported_at=later),
+        builders.fact(2022, 6.0, exported_at=later, fact_id=None),
+        builders.fact(2023, 7.0, exported_at=None),
+    ]
+    picked = pick_current_facts(builders.facts_frame(spark, rivals), by_sorting=by_sorting)
+    expected = [(2020, 1.0), (2021, 3.0), (2022, 5.0), (2023, None)]
+    assert sorted(rows_of(picked, "year", "value")) == expected
+
+
 def test_gaps_are_filled_in_small_tasks(facts):
     expected = [(2020, 2.0, False), (2021, 0.0, False), (2022, 4.0, True), (2023, 8.0, False)]
     assert_in_small_tasks(series.series_gap_fill(facts), ["year", "value", "filled"], expected)
