@@ -109,6 +109,10 @@ def test_gaps_are_filled_in_small_tasks(facts):
     assert_in_small_tasks(series.series_gap_fill(facts), ["year", "value", "filled"], expected)
 
 
+def test_gaps_are_filled_from_one_sort(facts):
+    assert_held_once(series.series_gap_fill(facts))
+
+
 def test_steps_are_taken_in_small_tasks_after_one_shuffle(facts):
     steps = series.yearly_steps(facts)
     assert jobs.plan_of(steps).count("Exchange") == 1
