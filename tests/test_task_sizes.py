@@ -119,6 +119,14 @@ def test_steps_are_taken_in_small_tasks_after_one_shuffle(facts):
     assert_in_small_tasks(steps, ["year", "step_per_year"], [(2021, -2.0), (2023, 4.0)])
 
 
+def test_steps_are_taken_from_one_sort(facts):
+    assert_held_once(series.yearly_steps(facts))
+
+
+def test_running_totals_are_taken_from_one_sort(facts):
+    assert_held_once(series.cumulative_by_series(facts))
+
+
 def test_an_upsert_sorts_only_series_that_it_has_gathered(spark, tmp_path):
     later = builders.NEW_YEAR + timedelta(days=31)
     first = [builders.fact(2020, 1.0), builders.fact(2021, 2.0)]
